@@ -14,6 +14,7 @@ from tillhouse.sales.schema import (
     LINEAGE_DDL,
     SALE_VALUES_DDL,
     UNITS_SUM_TYPE,
+    amount,
 )
 from tillhouse.sources.table import Table
 
@@ -63,9 +64,9 @@ def ledger_table(spark: SparkSession, path: str) -> Table:
 
 
 def import_sales(table: Table, sales: DataFrame) -> Table:
-    """Start a sales table from sales cleaned elsewhere; columns that they lack are null."""
+    """Start a sales table from sales cleaned elsewhere; lineage that they lack is null."""
     absent = {name: F.lit(None) for name in table.schema.names if name not in sales.columns}
-    table.replace(sales.withColumns(absent | {ACTION: F.lit(KEPT)}))
+    table.replace(sales.withColumns(absent | {"importe": amount(), ACTION: F.lit(KEPT)}))
     return table
 
 
