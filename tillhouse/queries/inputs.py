@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sales.cleaning import ARRIVAL_ORDER, last_wins
 from tillhouse.sales.rules import Limits, strict_rules
+from tillhouse.sales.tables import import_sales, sales_table
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.table import Table
 
 # The queries describe the close of 2026. Fixed times keep their results the same on any day.
 RUN_TIME = datetime(2027, 1, 5, tzinfo=UTC)
@@ -28,6 +30,12 @@ def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "stored_ventas")
 
 
+def working_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> Table:
+    """Stored sales as a partitioned table that may be changed; the input stays as it is."""
+    table = sales_table(spark, f"{output_folder(spark, output)}/ventas")
+    return import_sales(table, stored_sales(spark, data_dir))
+
+
 def raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze catalog rows, with any number of versions per product."""
     return read_dataset(spark, data_dir, "raw_productos")

@@ -19,6 +19,7 @@ from tillhouse.queries.inputs import (
     stored_sales,
     strict_silver,
     strictly_checked,
+    working_copy,
 )
 from tillhouse.sales import tables
 from tillhouse.sales.cleaning import ARRIVAL_ORDER
@@ -27,17 +28,10 @@ from tillhouse.sales.rules import RuleSet, basic_rules, first_failure_rules, str
 from tillhouse.sales.schema import LINEAGE, MEASURES, SALE_KEY, SALE_VALUES
 from tillhouse.scratch import checkpoint
 from tillhouse.sources.datasets import read_dataset
-from tillhouse.sources.table import Table
 
 MERGED_COLUMNS = (*SALE_VALUES, "_ingest_ts", ACTION)
 
 
-def working_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> Table:
-    """Stored sales as a partitioned table that may be changed; the input stays as it is."""
-    table = tables.sales_table(spark, f"{output_folder(spark, output)}/ventas")
-    return tables.import_sales(table, stored_sales(spark, data_dir))
-
-
 def sales_etl_basic_rules(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: RuleSet | None = None
 ) -> DataFrame:
