@@ -32,3 +32,21 @@ def sample_dir() -> str:
 def out(tmp_path) -> str:
     """A job's output folder."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def settings_for_test(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

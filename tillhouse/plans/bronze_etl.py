@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.merge import ACTION, INSERTED, REPLACED
 from tillhouse.operators.validation import split_reasons, validate_mask
 from tillhouse.plans.lake import SalesLake
-from tillhouse.sales.cleaning import (
-    ARRIVAL_ORDER,
-    last_wins,
-    standardize_ids,
-    unpack_rows,
-    valid_sales,
-)
+from tillhouse.sales.cleaning import standardize_ids, unpack_rows, valid_sales
 from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import SALE_VALUES
 from tillhouse.scratch import materialize
@@ -28,7 +22,7 @@ def load_bronze(lake: SalesLake, bronze: DataFrame, rules: RuleSet) -> None:
     """Quarantine the rows that break the rules and upsert the last version of the others."""
     checked = rules.check(bronze)
     lake.store_rejected(checked)
-    lake.upsert_silver(last_wins(lake.silver_columns(checked)), ARRIVAL_ORDER)
+    lake.store_valid(checked)
 
 
 def run_bronze_etl(lake: SalesLake, bronze: DataFrame, rules: RuleSet) -> None:
@@ -47,21 +41,22 @@ def replay_quarantine(
     Recovered rows keep their place in the order of arrival, so silver ends up as if they had
     been sound from the start. Returns each row's ``outcome`` and remaining ``_reason``.
     """
-    repaired = repair(unpack_rows(lake.quarantine.read()))
+    stored = lake.quarantine.read().withColumn("corrupt", F.col("_line").isNotNull())
+    repaired = repair(unpack_rows(stored))
     checked = materialize(rules.check(repaired).drop(*SALE_VALUES))
-    lake.upsert_silver(last_wins(lake.silver_columns(checked)), ARRIVAL_ORDER)
+    lake.store_valid(checked)
 
     # Silver comes first: after a stop, a row may be in both layers but never in neither.
     count = F.array_size(split_reasons(F.col("_reason")))
     failing = checked.where("NOT is_valid").withColumn("reason_count", count)
-    lake.quarantine.merge(checked.select("_ingest_ts"), lambda stored, touched: failing)
+    lake.quarantine.merge(checked.select("_ingest_ts"), lambda old, touched: failing)
 
-    winners = lake.silver.read_touched(valid_sales(checked)).select("row_id", ACTION)
+    row = ["_batch_id", lake.position]
+    winners = lake.silver.read_touched(valid_sales(checked)).select(*row, ACTION)
     outcome = (
         F.when(~F.col("is_valid"), "rejected")
         .when(F.col(ACTION).isNull(), "superseded")
         .when(F.col(ACTION) == INSERTED, INSERTED)
         .otherwise(REPLACED)
     )
-    outcomes = checked.join(winners, "row_id", "left")
-    return outcomes.select("row_id", outcome.alias("outcome"), "_reason")
+    return checked.join(winners, row, "left").select(*row, outcome.alias("outcome"), "_reason")

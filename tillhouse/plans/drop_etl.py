@@ -17,7 +17,7 @@ from tillhouse.sales.cleaning import last_wins
 from tillhouse.sales.metrics import PRICE_CAP
 from tillhouse.sales.rules import Limits, RuleSet, strict_rules
 from tillhouse.sales.schema import SALE_CELLS
-from tillhouse.sources.drops import add_ingest_time, list_drops, load_order, read_drops
+from tillhouse.sources.drops import add_ingest_time, list_drops, read_drops
 from tillhouse.sources.filesystem import exists
 
 Progress = Callable[[str], None]
@@ -98,7 +98,7 @@ def _load_pending(
     on_step("quarantine")
 
     # A stopped run may have left bronze rows with an earlier time, which must not sway the order.
-    winners = last_wins(lake.silver_columns(checked), [*load_order(), lake.position])
+    winners = last_wins(lake.silver_columns(checked), lake.order_within_load())
     lake.upsert_silver(winners.withColumn("_ingest_ts", F.lit(run_time)), ["_ingest_ts"])
     on_step("silver")
     return delivery

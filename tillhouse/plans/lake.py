@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.merge import Version, upsert_newer
 from tillhouse.sales import reports, tables
-from tillhouse.sales.cleaning import quarantine_rows, unpack_rows
+from tillhouse.sales.cleaning import last_wins, quarantine_rows, unpack_rows
 from tillhouse.sales.metrics import DAILY_SALES_VIEW, PRICE_CAP
 from tillhouse.sales.quality import layer_counts
 from tillhouse.sales.schema import LINEAGE, LINEAGE_DDL, SALE_CELLS, SALE_CELLS_DDL, SALE_KEY
 from tillhouse.scratch import checkpoint
 from tillhouse.sources.catalog import Database
+from tillhouse.sources.drops import load_order
 from tillhouse.sources.exports import write_csv, write_markdown
 
 
 class SalesLake:
     """Bronze, quarantine, silver and the load ledger, with their exports and report.
 
-    ``position`` names the column that numbers a row within its batch.
+    ``position`` is ``record_no`` for rows numbered within their drop file. Any other column is
+    taken to number all rows in order of arrival.
     """
 
     def __init__(
@@ -71,6 +73,15 @@ class SalesLake:
         """Only what silver needs of checked rows, to keep the shuffle narrow."""
         return checked.select("sale", "is_valid", "nombre_producto", self.position, *LINEAGE)
 
+    def order_within_load(self) -> Version:
+        """The order of rows that have the same load time."""
+        return [*load_order(), self.position] if self.position == "record_no" else [self.position]
+
+    def store_valid(self, checked: DataFrame) -> None:
+        """Upsert the rows that passed their check. The order of calls makes no difference."""
+        version = ["_ingest_ts", *self.order_within_load()]
+        self.upsert_silver(last_wins(self.silver_columns(checked), version), version)
+
     def upsert_silver(self, winners: DataFrame, version: Version) -> None:
         self.silver.merge(winners, partial(upsert_newer, keys=SALE_KEY, version=version))
 

@@ -55,7 +55,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = N
     """What becomes of each quarantined row once its ids are standardized."""
     lake, rules = bronze_lake(spark, output_folder(spark, output)), strict_rules(LIMITS)
     load_bronze(lake, raw_sales(spark, data_dir), rules)
-    return replay_quarantine(lake, rules)
+    return replay_quarantine(lake, rules).drop("_batch_id")
 
 
 def clean_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,12 +4,13 @@ Rules see the raw cells under their own names and the typed values in the struct
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import utc_date
 from tillhouse.functions.parsing import parse_date, parse_money, parse_number
 from tillhouse.functions.text import matches, trim_to_null
 from tillhouse.operators.columns import compute_once, conform
@@ -39,10 +40,14 @@ PRICE_NOT_POSITIVE = "precio debe ser positivo"
 
 @dataclass(frozen=True)
 class Limits:
-    """What the strict rules allow. All bounds are inclusive; patterns must fit the whole id."""
+    """What the strict rules allow. All bounds are inclusive; patterns must fit the whole id.
+
+    Without ``as_of``, dates are valid up to the UTC day on which a row is checked, so the limit
+    moves along with a long-running stream.
+    """
 
     min_date: date = date(2025, 1, 1)
-    as_of: date = field(default_factory=lambda: datetime.now(UTC).date())
+    as_of: date | None = None
     max_units: float = 100
     max_price: float = 1000
     customer_pattern: str = r"C\d{3}"
@@ -87,11 +92,12 @@ class RuleSet:
 def strict_rules(limits: Limits | None = None) -> RuleSet:
     """The default: every value present, well formed and within its limits."""
     limits = limits or Limits()
+    as_of = limits.as_of or utc_date(F.current_timestamp())
     day, customer, product, units, price = _typed_values()
     return RuleSet(
         [
             Rule(DATE_UNREADABLE, day.isNull()),
-            Rule(DATE_OUT_OF_RANGE, ~day.between(limits.min_date, limits.as_of)),
+            Rule(DATE_OUT_OF_RANGE, ~day.between(limits.min_date, as_of)),
             Rule(CUSTOMER_MISSING, customer.isNull()),
             Rule(CUSTOMER_MALFORMED, ~matches(customer, limits.customer_pattern)),
             Rule(PRODUCT_MISSING, product.isNull()),

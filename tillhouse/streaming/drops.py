@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.ledger import Delivery
-from tillhouse.sales.cleaning import last_wins
 from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import SALE_CELLS
-from tillhouse.sources.drops import FORMATS, load_order, read_drops
+from tillhouse.sources.drops import FORMATS, read_drops
 from tillhouse.streaming.runner import Schedule
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -52,7 +51,6 @@ def ingest_drops(
         lake.store_bronze(records.withColumn("_ingest_ts", F.col("mtime")), delivery.manifest)
         checked = rules.check(lake.bronze_of(delivery.manifest))
         lake.store_rejected(checked)
-        version = ["_ingest_ts", *load_order(), lake.position]
-        lake.upsert_silver(last_wins(lake.silver_columns(checked), version), version)
+        lake.store_valid(checked)
 
     return schedule.for_each_batch(watch_drops(lake.spark, drop_dir, files_per_batch), load)
