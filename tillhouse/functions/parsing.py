@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import matches, trim
+from tillhouse.functions.text import matches, trim_to_null
 
 UNITS_TYPE = "decimal(12,3)"
 PRICE_TYPE = "decimal(14,4)"
@@ -17,26 +17,30 @@ _TIME = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
-def parse_number(cell: Column, decimal_type: str = UNITS_TYPE) -> Column:
-    """Read a number with a decimal point and an optional exponent.
+def parse_number(cell: Column) -> Column:
+    """Read a count of units, with a decimal point and an optional exponent.
 
     Extra digits round half away from zero, and a value too large for the type is null.
     """
-    text = trim(cell)
-    value = text.try_cast(decimal_type)
-    # Casting an extreme exponent straight to a decimal overflows instead of giving null.
-    magnitude = F.abs(text.try_cast("double"))
-    scientific = F.when(magnitude < 1e-40, F.lit(0).cast(decimal_type)).when(
-        magnitude < 1e40, value
-    )
-    return F.when(matches(text, PLAIN_NUMBER), value).when(
-        matches(text, PLAIN_NUMBER + EXPONENT), scientific
-    )
+    one_digit = (F.octet_length(cell) == 1) & cell.between("0", "9")
+    general = _decimal(trim_to_null(cell), UNITS_TYPE)
+    return F.when(one_digit, cell.try_cast("int").cast(UNITS_TYPE)).otherwise(general)
 
 
 def parse_money(cell: Column) -> Column:
-    """Read a price, where a comma is a decimal mark and thousands separators are a fault."""
-    return parse_number(F.replace(cell, F.lit(","), F.lit(".")), PRICE_TYPE)
+    """Read a price like a number, but with a comma as another decimal mark."""
+    return _decimal(F.replace(trim_to_null(cell), F.lit(","), F.lit(".")), PRICE_TYPE)
+
+
+def _decimal(text: Column, decimal_type: str) -> Column:
+    # Casting an extreme exponent straight to a decimal overflows instead of giving null.
+    magnitude = F.abs(text.try_cast("double"))
+    scientific = F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, text)
+    return (
+        F.when(matches(text, PLAIN_NUMBER), text)
+        .when(matches(text, PLAIN_NUMBER + EXPONENT), scientific)
+        .try_cast(decimal_type)
+    )
 
 
 def parse_date(cell: Column) -> Column:
@@ -44,7 +48,7 @@ def parse_date(cell: Column) -> Column:
 
     The forms are yyyy-MM-dd with an optional time of day, yyyyMMdd, MM/dd/yyyy and dd/MM/yyyy.
     """
-    text = trim(cell)
+    text = trim_to_null(cell)
 
     def date_at(year: int, month: int, day: int) -> Column:
         parts = text.substr(year, 4), text.substr(month, 2), text.substr(day, 2)

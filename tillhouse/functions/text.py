@@ -1,6 +1,7 @@
 """Trimming, splitting and folding text by Unicode rules."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +19,13 @@ def trim(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def trim_to_null(text: Column) -> Column:
-    """The trimmed text, or null if nothing is left."""
-    return empty_to_null(trim(text))
+def trim_to_null(cell: Column) -> Column:
+    """The trimmed cell, or null if nothing is left.
+
+    Nearly every cell has printable ASCII at both ends, and testing that is far cheaper.
+    """
+    unpadded = cell.between("!", "~") & cell.substr(-1, 1).between("!", "~")
+    return F.when(unpadded, cell).otherwise(empty_to_null(trim(cell)))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -48,9 +53,9 @@ def fold_accents(text: Column) -> Column:
     Spark has no Unicode normalization, so non-ASCII values take one Arrow trip to Python.
     """
 
-    @F.pandas_udf("string")
-    def decompose(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFD")
+    @F.arrow_udf("string")
+    def decompose(values: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(values, "NFD")
 
     non_ascii = F.when(F.octet_length(text) != F.length(text), text)
     return F.coalesce(F.regexp_replace(decompose(non_ascii), r"\p{Mn}", ""), text)

@@ -1,7 +1,7 @@
 """Creating a session, and changing its settings for the length of one step."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +38,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many paths with one task per core, where Spark would start one task per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    )
+
+
+def partitioned_write_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Use all cores even for few rows, since opening a file costs the same however small it is."""
+    return default_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import listing_settings
+from tillhouse.session import listing_settings
 from tillhouse.sources.filesystem import make_folder, qualified
 from tillhouse.sources.table import Table
 

@@ -103,13 +103,14 @@ def read_csv_drops(
     rows = compute_once(lines, cells=csv_cells(F.col("line")))
     sound = F.size(cells) <= F.size(header)
 
-    def cell(name: str | Column) -> Column:
-        index = (F.array_position(header, name) - 1).cast("int")
-        return F.when(sound, csv_value(F.get(cells, index)))
-
-    extra_names = F.array_except(header, F.lit(list(columns)))
-    extra = F.map_from_arrays(extra_names, F.transform(extra_names, cell))
-    return _records(rows, {name: cell(name) for name in columns}, extra, ~sound)
+    def under(name: str | Column) -> Column:
+        return F.when(sound, F.get(cells, (F.array_position(header, name) - 1).cast("int")))
+
+    bound = rows.withColumns({f"_cell_{name}": under(name) for name in columns})
+    values = {name: csv_value(F.col(f"_cell_{name}")) for name in columns}
+    others = F.array_except(header, F.lit(list(columns)))
+    extra = F.map_from_arrays(others, F.transform(others, lambda name: csv_value(under(name))))
+    return _records(bound, values, extra, ~sound)
 
 
 def read_ndjson_drops(

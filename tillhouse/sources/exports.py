@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import partitioned_write_settings
 from tillhouse.sources.filesystem import write_lines
 
 NO_DATA = "_(sin datos)_"
@@ -27,12 +28,12 @@ def write_csv(rows: DataFrame, path: str, apart_by: str | None = None) -> None:
 
     With ``apart_by``, each value of that column gets a folder, and other folders stay as they are.
     """
-    if apart_by:
-        writer = rows.hint("rebalance", apart_by).write.partitionBy(apart_by)
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = rows.write
-    writer.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    if not apart_by:
+        rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+        return
+    writer = rows.hint("rebalance", apart_by).write.partitionBy(apart_by)
+    with partitioned_write_settings(rows.sparkSession):
+        writer.options(**CSV_OPTIONS, partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
 
 
 def markdown_table(rows: DataFrame) -> Iterator[str]:

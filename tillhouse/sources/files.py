@@ -6,7 +6,6 @@ Every frame here describes its file by ``path`` (relative to the folder), ``size
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +15,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import SPACE
 from tillhouse.operators.columns import union_by_name
 from tillhouse.scratch import materialize
-from tillhouse.session import default_settings
+from tillhouse.session import listing_settings
 from tillhouse.sources.filesystem import FileEntry, qualified
 
 FILE_COLUMNS = ("path", "size_bytes", "mtime")
@@ -27,14 +26,6 @@ _UNREADABLE_BY_SPARK = re.compile(r"(?:^|/)[_.][^/]*$|:")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """List many paths with one task per core, where Spark would start one task per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return default_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    )
-
-
 def describe_files(spark: SparkSession, entries: Sequence[FileEntry]) -> DataFrame:
     """A folder listing as a DataFrame."""
     types = {"path": pa.string(), "size_bytes": pa.int64(), "mtime_millis": pa.int64()}

@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.scratch import cached
-from tillhouse.session import default_settings
-from tillhouse.sources.files import listing_settings
+from tillhouse.session import listing_settings, partitioned_write_settings
 from tillhouse.sources.filesystem import exists, list_files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Opening a file costs the same however few rows it gets, so small writes should use all cores.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -114,7 +110,7 @@ class Table:
             # Rebalancing gathers each partition into few files, and splits an oversized one.
             typed = typed.hint("rebalance", *self.partitions)
         writer = typed.write.format(self.format).mode(mode).options(**options)
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with partitioned_write_settings(rows.sparkSession):
             writer.partitionBy(*self.partitions).save(self.path)
 
     def _folder(self) -> Column:
