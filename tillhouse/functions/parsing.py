@@ -1,21 +1,32 @@
-"""Lenient parsing of raw cells. An unreadable cell becomes null and never fails the job."""
+"""Lenient parsing of raw cells. An unreadable cell becomes null and never fails the job.
+
+Each parser first tries the usual spelling, which costs one pattern test and one cast.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import matches, trim_to_null
+from tillhouse.functions.text import matches, trim
 
 UNITS_TYPE = "decimal(12,3)"
 PRICE_TYPE = "decimal(14,4)"
 
 PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-EXPONENT = r"[eE][+-]?\d++"
+NUMBER = rf"{PLAIN_NUMBER}(?:[eE][+-]?\d++)?"
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _TIME = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
+# The accepted spellings of a date, in the order in which they are tried, each with its ISO form.
+_DATE_FORMS = (
+    (f"({_ISO_DATE})(?:{_TIME}Z?)?", "$1"),
+    (rf"({_YEAR})(\d\d)(\d\d)", "$1-$2-$3"),
+    (rf"(\d\d)/(\d\d)/({_YEAR})", "$3-$1-$2"),
+    (rf"(\d\d)/(\d\d)/({_YEAR})", "$3-$2-$1"),
+)
+
 
 def parse_number(cell: Column) -> Column:
     """Read a count of units, with a decimal point and an optional exponent.
@@ -23,22 +34,23 @@ def parse_number(cell: Column) -> Column:
     Extra digits round half away from zero, and a value too large for the type is null.
     """
     one_digit = (F.octet_length(cell) == 1) & cell.between("0", "9")
-    general = _decimal(trim_to_null(cell), UNITS_TYPE)
+    general = _decimal(cell, UNITS_TYPE)
     return F.when(one_digit, cell.try_cast("int").cast(UNITS_TYPE)).otherwise(general)
 
 
 def parse_money(cell: Column) -> Column:
     """Read a price like a number, but with a comma as another decimal mark."""
-    return _decimal(F.replace(trim_to_null(cell), F.lit(","), F.lit(".")), PRICE_TYPE)
+    return _decimal(F.replace(cell, F.lit(","), F.lit(".")), PRICE_TYPE)
 
 
-def _decimal(text: Column, decimal_type: str) -> Column:
+def _decimal(cell: Column, decimal_type: str) -> Column:
     # Casting an extreme exponent straight to a decimal overflows instead of giving null.
+    text = trim(cell)
     magnitude = F.abs(text.try_cast("double"))
-    scientific = F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, text)
+    tamed = F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, text)
     return (
-        F.when(matches(text, PLAIN_NUMBER), text)
-        .when(matches(text, PLAIN_NUMBER + EXPONENT), scientific)
+        F.when(matches(cell, PLAIN_NUMBER), cell)
+        .when(matches(text, NUMBER), tamed)
         .try_cast(decimal_type)
     )
 
@@ -48,17 +60,12 @@ def parse_date(cell: Column) -> Column:
 
     The forms are yyyy-MM-dd with an optional time of day, yyyyMMdd, MM/dd/yyyy and dd/MM/yyyy.
     """
-    text = trim_to_null(cell)
-
-    def date_at(year: int, month: int, day: int) -> Column:
-        parts = text.substr(year, 4), text.substr(month, 2), text.substr(day, 2)
-        return F.concat_ws("-", *parts).try_cast("date")
-
-    return (
-        F.when(matches(text, f"{_ISO_DATE}(?:{_TIME}Z?)?"), text.substr(1, 10).try_cast("date"))
-        .when(matches(text, rf"{_YEAR}\d{{4}}"), date_at(1, 5, 7))
-        .when(matches(text, rf"\d\d/\d\d/{_YEAR}"), F.coalesce(date_at(7, 1, 4), date_at(7, 4, 1)))
-    )
+    text = trim(cell)
+    usual = F.when(matches(cell, _ISO_DATE), cell)
+    respelled = [
+        F.when(matches(text, form), F.regexp_replace(text, form, iso)) for form, iso in _DATE_FORMS
+    ]
+    return F.coalesce(*[candidate.try_cast("date") for candidate in (usual, *respelled)])
 
 
 def parse_instant(text: Column) -> Column:

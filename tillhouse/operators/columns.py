@@ -18,6 +18,15 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*kept, F.inline(F.array(row)))
 
 
+def compiled_apart(value: Column) -> Column:
+    """The same value, computed in a generated method of its own when used in a projection.
+
+    The JVM only interprets methods over 8 kB, which is ten times slower. Spark puts a whole stage
+    into one method, except for the expressions that a projection mentions twice.
+    """
+    return F.least(value, value)
+
+
 def conform(df: DataFrame, columns: Sequence[str], keep_extra: bool = False) -> DataFrame:
     """Select the given text columns, adding absent ones as null."""
     wanted = [

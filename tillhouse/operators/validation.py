@@ -23,7 +23,7 @@ class Rule:
 
 def validate_all(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``is_valid`` and, as ``_reason``, every broken rule in order (empty if none)."""
-    reasons = F.concat_ws(REASON_SEPARATOR, *_reasons(rules))
+    reasons = F.when(F.col("is_valid"), "").otherwise(join_reasons(*_reasons(rules)))
     return validate_mask(df, rules).withColumn("_reason", reasons)
 
 
@@ -48,6 +48,11 @@ def _reasons(rules: Sequence[Rule]) -> list[Column]:
     return [F.when(rule.broken, rule.reason) for rule in rules]
 
 
+def join_reasons(*reasons: Column) -> Column:
+    """The ``_reason`` text of single reasons; nulls are left out."""
+    return F.concat_ws(REASON_SEPARATOR, *reasons)
+
+
 def split_reasons(reason: Column) -> Column:
     """The single reasons of a ``_reason`` text."""
     return F.split(reason, REASON_SEPARATOR)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.parsing import parse_date, parse_money, parse_number
 from tillhouse.functions.text import matches, trim_to_null
-from tillhouse.operators.columns import compute_once, conform
+from tillhouse.operators.columns import compiled_apart, compute_once, conform
 from tillhouse.operators.validation import Rule, validate_all, validate_first, validate_mask
 from tillhouse.sales.schema import SALE_CELLS, SALE_VALUES
 
@@ -57,18 +57,14 @@ class Limits:
 def parse_sales(raw: DataFrame, null_ids: Sequence[str] = ()) -> DataFrame:
     """Add ``sale``, the typed key and measures. Ids among ``null_ids`` count as missing."""
 
-    def identifier(name: str) -> Column:
-        text = trim_to_null(F.col(name))
-        return (F.when(~text.isin(*null_ids), text) if null_ids else text).alias(name)
+    def parse_id(cell: Column) -> Column:
+        text = trim_to_null(cell)
+        return F.when(~text.isin(*null_ids), text) if null_ids else text
 
-    sale = F.struct(
-        parse_date(F.col("fecha")).alias("fecha"),
-        identifier("id_cliente"),
-        identifier("id_producto"),
-        parse_number(F.col("unidades")).alias("unidades"),
-        parse_money(F.col("precio_unitario")).alias("precio_unitario"),
-    )
-    return compute_once(conform(raw, SALE_CELLS, keep_extra=True), sale=sale)
+    parsers = zip(SALE_VALUES, (parse_date, parse_id, parse_id, parse_number, parse_money))
+    sale = F.struct(*[compiled_apart(parse(F.col(name))).alias(name) for name, parse in parsers])
+    parsed = conform(raw, SALE_CELLS, keep_extra=True).withColumn("sale", sale)
+    return compute_once(parsed, sale=F.col("sale"))
 
 
 @dataclass(frozen=True)

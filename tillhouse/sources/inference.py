@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import EXPONENT, PLAIN_NUMBER
+from tillhouse.functions.parsing import NUMBER
 from tillhouse.functions.records import csv_cells, csv_value
 from tillhouse.functions.text import matches
 from tillhouse.operators.columns import compute_once
@@ -11,7 +11,7 @@ from tillhouse.operators.columns import compute_once
 # A column has the first of these types that fits all its cells, and is a string otherwise.
 TYPE_PATTERNS = {
     "bigint": r"[+-]?\d{1,18}",
-    "double": f"{PLAIN_NUMBER}(?:{EXPONENT})?",
+    "double": NUMBER,
     "boolean": "(?i)true|false",
 }
 
