@@ -128,7 +128,7 @@ def test_the_quarantine_keeps_raw_cells_exactly_and_once(spark, out):
     faulty = {"fecha": " 2025-13-01\t", "id_cliente": "", "nombre_producto": '5" ñ', "unidades": None}
     raw, lake = bronze(spark, faulty, faulty, {}), bronze_lake(spark, out)
     for _ in range(2):
-        run_bronze_etl(lake, raw, rules.mask_rules())
+        run_bronze_etl(lake, raw, rules.mask_rules(), at(0))
     stored = unpack_rows(lake.quarantine.read()).select(*SALE_CELLS)
     assert_rows(stored, rows(raw.where("row_id < 3").select(*SALE_CELLS)))
     exported = csv_rows(lake.rejects_path)

@@ -26,8 +26,10 @@ GROUPS = [
 ]
 
 
-@pytest.fixture
-def skewed(spark):
+@pytest.fixture(params=["sliced", "whole"])
+def skewed(request, spark, monkeypatch):
+    if request.param == "sliced":
+        monkeypatch.setattr(ordering, "SMALL_GROUP", 0)
     return frame(spark, ROWS, "key string, n int, value int").repartition(5)
 
 

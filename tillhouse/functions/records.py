@@ -7,8 +7,6 @@ columns from file to file, and bronze must keep the original text, so neither wi
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import empty_to_null
-
 _CSV_CELL = r'\G("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -25,12 +23,13 @@ def csv_cells(line: Column) -> Column:
 
 def csv_unquote(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)
+    quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
+    return F.when(quoted, inner).otherwise(cell)
 
 
 def csv_value(cell: Column) -> Column:
     """The text of a cell; null if it is empty, quoted or not."""
-    return empty_to_null(csv_unquote(cell))
+    return F.when(~cell.isin("", '""'), csv_unquote(cell))
 
 
 def json_values(line: Column) -> Column:

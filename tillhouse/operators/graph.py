@@ -96,7 +96,7 @@ def _shortcuts(arcs: DataFrame, junctions: Sequence[str]) -> DataFrame:
         walking = walks.where("onward IS NOT NULL")
         walking_now = walking.count()
         if walking_now in (0, walking_before):
-            return union_by_name(arrived).distinct() if len(arrived) > 1 else arrived[0]
+            return materialize(union_by_name(arrived).distinct())
         walking_before = walking_now
         rest = walks.where("inside").select(
             F.col("src").alias("dst"),

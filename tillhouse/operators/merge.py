@@ -4,7 +4,7 @@ The merges expect non-null keys, unique on each side and of the same types on bo
 in ``action`` how a row got its current values, and leave it as it is on rows they do not change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +15,22 @@ KEPT, INSERTED, UPDATED, REPLACED = "kept", "inserted", "updated", "replaced"
 DELETE = "delete"
 OPERATIONS = ("add", "change", DELETE)
 
+# The most keys that ``merge_few`` may be given; it broadcasts eight bytes for each.
+FEW_UPDATES = 2_000_000
+
 Version = Sequence[str | Column]
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], version: Version) -> DataFrame:
     """The row with the highest version for each key. Null keys equal one another.
 
-    This is an aggregation, so each task reduces a hot key to one row before the shuffle. It is
-    sort-based, and leading with a hash lets the sort compare one number instead of the key.
+    This is an aggregation, so each task reduces a hot key to one row before the shuffle. The result
+    is partitioned and sorted by the key, which a merge can use as it is.
     """
     others = [name for name in df.columns if name not in keys]
     return (
-        df.groupBy(F.xxhash64(*keys), *keys)
+        df.groupBy(*keys)
         .agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_latest"))
         .select(*keys, "_latest.*")
         .select(*df.columns)
@@ -61,6 +65,18 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return _choose(remaining, target, keys, F.col("_new").isNotNull(), UPDATED)
 
 
+def merge_few(target: DataFrame, updates: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
+    """``merge(target, updates)`` for at most ``FEW_UPDATES``, without shuffling the whole target.
+
+    Only the rows whose key hashes like an update's enter the merge. One that enters by a
+    collision finds no partner there and is kept like all the others.
+    """
+    hashes = F.broadcast(updates.select(F.xxhash64(*keys).alias("_hash")))
+    alike = F.xxhash64(*keys) == F.col("_hash")
+    merged = merge(target.join(hashes, alike, "left_semi"), updates)
+    return merged.union(target.join(hashes, alike, "left_anti").select(merged.columns))
+
+
 def _value_columns(target: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in target.columns if name not in (*keys, ACTION)]
 
@@ -71,12 +87,9 @@ def _pair(
     """Each key's stored and incoming values side by side, with a tag to decide between them."""
     values = F.struct(*_value_columns(target, keys))
     action = F.col(ACTION) if ACTION in target.columns else F.lit(KEPT)
-    hashed = [F.xxhash64(*keys).alias("_hash"), *keys]
-    old = target.select(
-        *hashed, values.alias("_old"), old_tag.alias("_old_tag"), action.alias(ACTION)
-    )
-    new = incoming.select(*hashed, values.alias("_new"), new_tag.alias("_new_tag"))
-    return old.join(new, ["_hash", *keys], "full_outer")
+    old = target.select(*keys, values.alias("_old"), old_tag.alias("_old_tag"), action.alias(ACTION))
+    new = incoming.select(*keys, values.alias("_new"), new_tag.alias("_new_tag"))
+    return old.join(new, list(keys), "full_outer")
 
 
 def _choose(

@@ -1,19 +1,26 @@
 """Order-dependent operators that stay parallel when one group holds most of the rows.
 
-A plain window sends each group to one task. Here rows are first cut into *slices*, contiguous
-ranges of the sort order of about equal size, so a large group spans many of them. Windows run
-inside a slice, and a table with at most two rows per slice carries values across the cuts.
+A plain window sends each group to one task. Here a *crowded* group, one with more than a task's
+fair share of the rows, is first cut into *slices*: ranges of the sort order of about equal size.
+Windows run inside a slice, and a table with one row per slice carries values across the cuts.
 """
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, materialize
+
+# A group of up to this many rows is never worth slicing.
+SMALL_GROUP = 20_000
+
+# A sample in which a barely crowded group has this many rows is enough to spot it.
+_SAMPLED_PER_CROWD = 200
 
 _SLICE = "_slice"
 
@@ -43,23 +50,29 @@ def running_count(
     order: Sequence[SortKey],
     name: str,
     weight: str | None = None,
+    total: str | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1, or with ``weight`` add that column up row by row."""
-    rows = _sliced(df, keys, order)
-    step = F.col(weight) if weight else F.lit(1)
-    carried = (
-        _near_cuts(rows, keys)
-        .groupBy(*keys, _SLICE)
-        .agg(F.sum(step).alias("_size"))
-        .select(*keys, _SLICE, _earlier_slices(keys).alias("_before"))
-    )
-    so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = rows.withColumn(name, F.sum(step).over(so_far))
-    return (
-        _join_per_slice(counted, carried, [*keys, _SLICE], "left")
-        .withColumn(name, F.col(name) + or_zero(F.col("_before")))
-        .drop(_SLICE, "_before")
-    )
+    """Number each group's rows from 1, or with ``weight`` add that column up row by row.
+
+    With ``total``, a column of that name tells where the group's count ends.
+    """
+    rows, crowded = _sliced(df, keys, order)
+    added = F.sum(F.col(weight) if weight else F.lit(1))
+    window = _within_slice(keys, order)
+    sums = {name: added.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
+    if total:
+        sums[total] = added.over(_whole(window))
+    counted = rows.withColumns(sums)
+    if crowded is None:
+        return counted.drop(_SLICE)
+
+    size, slices = F.col("_size"), _across_slices(keys)
+    elsewhere = {name: _earlier_sizes(keys)}
+    if total:
+        elsewhere[total] = F.sum(size).over(_whole(slices)) - size
+    sizes = crowded.groupBy(*keys, _SLICE).agg(added.alias("_size"))
+    completed = {column: F.col(column) + or_zero(F.col("_carried")[column]) for column in sums}
+    return _carry(counted, keys, sizes, elsewhere).withColumns(completed).drop("_carried")
 
 
 def with_successor(
@@ -69,56 +82,92 @@ def with_successor(
 
     ``order`` is ascending and must be unique within a group. The last row's successor is null.
     """
-    rows = _sliced(df, keys, order)
+    rows, crowded = _sliced(df, keys, order)
     row = F.struct(*order, *[name for name in df.columns if name not in (*keys, *order)])
-    carried = (
-        _near_cuts(rows, keys)
-        .groupBy(*keys, _SLICE)
-        .agg(F.count("*").alias("_size"), F.min(row).alias("_first"))
-        .select(
-            *keys,
-            _SLICE,
-            _earlier_slices(keys).alias("_before"),
-            F.lead("_first").over(Window.partitionBy(*keys).orderBy(_SLICE)).alias("_after"),
-        )
-    )
     window = _within_slice(keys, order)
     linked = rows.withColumns(
-        {position: F.row_number().over(window), successor: F.lead(row).over(window)}
+        {position: F.row_number().over(window).cast("bigint"), successor: F.lead(row).over(window)}
     )
+    if crowded is None:
+        return linked.drop(_SLICE)
+
+    heads = crowded.groupBy(*keys, _SLICE).agg(F.count("*").alias("_size"), F.min(row).alias("_head"))
+    elsewhere = {"before": _earlier_sizes(keys), "after": F.lead("_head").over(_across_slices(keys))}
     return (
-        _join_per_slice(linked, carried, [*keys, _SLICE], "left")
-        .withColumn(position, F.col(position) + or_zero(F.col("_before")))
-        .withColumn(successor, F.coalesce(successor, "_after"))
-        .drop(_SLICE, "_before", "_after")
+        _carry(linked, keys, heads, elsewhere)
+        .withColumn(position, F.col(position) + or_zero(F.col("_carried.before")))
+        .withColumn(successor, F.coalesce(successor, "_carried.after"))
+        .drop("_carried")
     )
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
-    """Label rows with their slice. The cuts come from a sample, so a checkpoint pins them."""
-    ranged = df.repartitionByRange(*keys, *order)
-    return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+class _Sliced(NamedTuple):
+    rows: DataFrame
+    crowded: DataFrame | None
+
 
+def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> _Sliced:
+    """All rows with their slice, and the rows of the crowded groups if there are any."""
+
+    def cut(rows: DataFrame) -> DataFrame:
+        # The cuts come from a random sample, so a checkpoint has to pin them.
+        ranged = rows.repartitionByRange(*keys, *order)
+        return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
-def _near_cuts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the groups that open a slice; no other group can span a cut."""
     if not keys:
-        return rows
-    openers = rows.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
-    return _join_per_slice(rows, openers, keys, "left_semi")
+        everything = cut(df)
+        return _Sliced(everything, everything)
+    stored = materialize(df).withColumn(_SLICE, F.lit(0))
+    groups = _crowded_groups(stored, keys)
+    if groups is None:
+        return _Sliced(stored, None)
+    crowded = cut(_join_small(stored, groups, keys, "left_semi"))
+    return _Sliced(_join_small(stored, groups, keys, "left_anti").unionByName(crowded), crowded)
+
 
+def _crowded_groups(stored: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups above a task's fair share, of which there is at most one per task.
 
-def _within_slice(keys: Sequence[str], order: Sequence[SortKey]):
+    They are judged from a sample. A misjudged group is only handled more slowly than it could be.
+    """
+    tasks, size = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), stored.count()
+    if size <= SMALL_GROUP:
+        return None
+    crowd = max(SMALL_GROUP, size / tasks)
+    fraction = min(1.0, _SAMPLED_PER_CROWD / crowd)
+    seen = stored.sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_seen"))
+    large = seen.where(F.col("_seen") > crowd * fraction).orderBy(F.desc("_seen"))
+    groups = checkpoint(large.limit(tasks).drop("_seen"))
+    return None if groups.isEmpty() else groups
+
+
+def _within_slice(keys: Sequence[str], order: Sequence[SortKey]) -> WindowSpec:
     return Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
 
-def _earlier_slices(keys: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return F.sum("_size").over(earlier)
+def _across_slices(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(_SLICE)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _earlier_sizes(keys: Sequence[str]) -> Column:
+    return F.sum("_size").over(_across_slices(keys).rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _carry(
+    rows: DataFrame, keys: Sequence[str], slices: DataFrame, values: dict[str, Column]
+) -> DataFrame:
+    """Give the rows of each of the ``slices`` its ``values``, as the struct ``_carried``."""
+    packed = F.struct(*[value.alias(name) for name, value in values.items()])
+    carried = slices.select(*keys, _SLICE, packed.alias("_carried"))
+    return _join_small(rows, carried, [*keys, _SLICE], "left").drop(_SLICE)
 
 
-def _join_per_slice(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Null-safe join with a table of at most two rows per slice, hence safe to broadcast."""
+def _join_small(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Null-safe join with a table of at most two rows per task, hence safe to broadcast."""
     renamed = {name: f"_their_{name}" for name in on}
     same = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
     joined = rows.join(F.broadcast(small.withColumnsRenamed(renamed)), same, how)

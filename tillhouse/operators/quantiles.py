@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import running_count
-from tillhouse.scratch import materialize
 
 _FRACTION_TYPE = "decimal(5,4)"
 
@@ -21,9 +20,7 @@ def exact_quantiles(
     counts equal values first and ranks the counts in parallel.
     """
     histogram = df.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranked = running_count(histogram, keys, [value], "_through", weight="count")
-    ranked = ranked.withColumn("_group", F.struct(*keys))
-    sizes = materialize(ranked.groupBy("_group").agg(F.max("_through").alias("_n")))
+    ranked = running_count(histogram, keys, [value], "_through", weight="count", total="_n")
 
     def value_at(position: Column) -> Column:
         covers = position.between(F.col("_through") - F.col("count"), F.col("_through") - 1)
@@ -35,8 +32,7 @@ def exact_quantiles(
         return low + (high - low) * (position % 1).cast(_FRACTION_TYPE)
 
     return (
-        ranked.join(sizes, "_group")
-        .groupBy(*keys, "_n")
+        ranked.groupBy(*keys, "_n")
         .agg(*[quantile(q).alias(name) for name, q in quantiles.items()])
         .drop("_n")
     )

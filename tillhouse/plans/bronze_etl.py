@@ -1,12 +1,13 @@
 """Jobs that start from a bronze table, whose rows have ``row_id`` and lineage, not from files."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import ACTION, INSERTED, REPLACED
-from tillhouse.operators.validation import split_reasons, validate_mask
+from tillhouse.operators.validation import split_reasons
 from tillhouse.plans.lake import SalesLake
 from tillhouse.sales.cleaning import standardize_ids, unpack_rows, valid_sales
 from tillhouse.sales.rules import RuleSet
@@ -18,19 +19,16 @@ def bronze_lake(spark: SparkSession, root: str) -> SalesLake:
     return SalesLake(spark, root, position="row_id")
 
 
-def load_bronze(lake: SalesLake, bronze: DataFrame, rules: RuleSet) -> None:
-    """Quarantine the rows that break the rules and upsert the last version of the others."""
-    checked = rules.check(bronze)
-    lake.store_rejected(checked)
-    lake.store_valid(checked)
-
+def run_bronze_etl(
+    lake: SalesLake, bronze: DataFrame, rules: RuleSet, run_time: datetime, full_report: bool = False
+) -> DataFrame:
+    """Load the rows, renew the SQL tables, exports and report, and return the report's figures.
 
-def run_bronze_etl(lake: SalesLake, bronze: DataFrame, rules: RuleSet) -> None:
-    """``load_bronze``, then renew the SQL tables and both exports."""
-    load_bronze(lake, bronze, rules)
-    lake.register()
-    lake.export_rejected(with_reasons=rules.validate is not validate_mask)
-    lake.export_snapshot()
+    The full report lists every product and day, where the main one has the best and the latest.
+    """
+    lake.load(bronze, rules)
+    write_report = lake.write_full_report if full_report else lake.write_report
+    return lake.publish(rules, lambda: write_report(run_time, bronze))
 
 
 def replay_quarantine(
@@ -51,7 +49,7 @@ def replay_quarantine(
     failing = checked.where("NOT is_valid").withColumn("reason_count", count)
     lake.quarantine.merge(checked.select("_ingest_ts"), lambda old, touched: failing)
 
-    row = ["_batch_id", lake.position]
+    row = lake.row_identity
     winners = lake.silver.read_touched(valid_sales(checked)).select(*row, ACTION)
     outcome = (
         F.when(~F.col("is_valid"), "rejected")

@@ -17,8 +17,8 @@ from tillhouse.sales.cleaning import last_wins
 from tillhouse.sales.metrics import PRICE_CAP
 from tillhouse.sales.rules import Limits, RuleSet, strict_rules
 from tillhouse.sales.schema import SALE_CELLS
+from tillhouse.session import side_by_side
 from tillhouse.sources.drops import add_ingest_time, list_drops, read_drops
-from tillhouse.sources.filesystem import exists
 
 Progress = Callable[[str], None]
 
@@ -47,13 +47,11 @@ def run_sales_etl(
     rules = rules or strict_rules(limits or Limits(as_of=run_time.astimezone(UTC).date()))
 
     delivery = _load_pending(lake, drop_dir, run_time, rules, on_step)
-    lake.register()
-    if delivery.entries or not exists(spark, lake.report_path):
-        lake.export_rejected()
-        lake.export_snapshot()
-        on_step("exports")
-        lake.write_report(run_time, cap=cap)
+    if delivery.entries or not lake.is_published():
+        lake.publish(rules, lambda: lake.write_report(run_time, cap=cap))
         on_step("report")
+    else:
+        lake.register()
     record_loaded(lake.ledger, delivery, run_time)
     on_step("ledger")
     return lake
@@ -93,12 +91,17 @@ def _load_pending(
         return delivery
     on_step("bronze")
 
-    checked = rules.check(lake.bronze_of(delivery.manifest))
-    lake.store_rejected(checked)
-    on_step("quarantine")
+    records = lake.bronze_of(delivery.manifest)
 
-    # A stopped run may have left bronze rows with an earlier time, which must not sway the order.
-    winners = last_wins(lake.silver_columns(checked), lake.order_within_load())
-    lake.upsert_silver(winners.withColumn("_ingest_ts", F.lit(run_time)), ["_ingest_ts"])
-    on_step("silver")
+    def store_rejected() -> None:
+        lake.store_rejected(records, rules)
+        on_step("quarantine")
+
+    def store_valid() -> None:
+        # Bronze rows that a stopped run left have an earlier time, which must not sway the order.
+        winners = last_wins(lake.silver_columns(rules.check(records)), lake.order_within_load())
+        lake.upsert_silver(winners.withColumn("_ingest_ts", F.lit(run_time)), ["_ingest_ts"])
+        on_step("silver")
+
+    side_by_side(lake.spark, store_rejected, store_valid)
     return delivery

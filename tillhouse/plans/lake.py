@@ -1,5 +1,6 @@
 """The layers that the sales jobs keep under one output folder, and the steps that write them."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -12,11 +13,16 @@ from tillhouse.sales import reports, tables
 from tillhouse.sales.cleaning import last_wins, quarantine_rows, unpack_rows
 from tillhouse.sales.metrics import DAILY_SALES_VIEW, PRICE_CAP
 from tillhouse.sales.quality import layer_counts
+from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import LINEAGE, LINEAGE_DDL, SALE_CELLS, SALE_CELLS_DDL, SALE_KEY
 from tillhouse.scratch import checkpoint
+from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.drops import load_order
 from tillhouse.sources.exports import write_csv, write_markdown
+from tillhouse.sources.filesystem import Folder
+
+_REPORT = "reporte.md"
 
 
 class SalesLake:
@@ -35,6 +41,7 @@ class SalesLake:
         database: str | None = None,
     ):
         self.spark, self.root, self.position, self.database = spark, root, position, database
+        self.row_identity = ["_batch_id", position]
         # A batch's modification time is part of its id, so a retry looks in the same partition.
         self.bronze = tables.monthly_table(
             spark,
@@ -54,20 +61,28 @@ class SalesLake:
         self.ledger = tables.ledger_table(spark, f"{root}/load_ledger")
         self.snapshot_path = f"{root}/exports/clean_ventas"
         self.rejects_path = f"{root}/exports/ventas_invalidas"
-        self.report_path = f"{root}/reporte.md"
+        self.report_path = f"{root}/{_REPORT}"
 
     def store_bronze(self, records: DataFrame, manifest: DataFrame) -> None:
         """Append the records of the manifest's files, once each."""
-        self.bronze.append_new(records, ["_batch_id", self.position], self.bronze_of(manifest))
+        self.bronze.append_new(records, self.row_identity, batches=manifest)
 
     def bronze_of(self, manifest: DataFrame) -> DataFrame:
         """The stored records of the manifest's files."""
-        return self.bronze.read_matching(manifest, ["_batch_id"]).drop(*self.bronze.partitions)
+        nearby = self.bronze.read_touched(manifest).drop(*self.bronze.partitions)
+        return nearby.join(manifest.select("_batch_id"), "_batch_id", "left_semi")
+
+    def load(self, raw: DataFrame, rules: RuleSet) -> None:
+        """Quarantine the rows that break the rules and upsert the last version of the others."""
+        side_by_side(
+            self.spark,
+            lambda: self.store_rejected(raw, rules),
+            lambda: self.store_valid(rules.check(raw)),
+        )
 
-    def store_rejected(self, checked: DataFrame) -> None:
-        """Append the rows that failed their check to the quarantine, once each."""
-        stored = self.quarantine.read_touched(checked)
-        self.quarantine.append_new(quarantine_rows(checked), ["_batch_id", self.position], stored)
+    def store_rejected(self, raw: DataFrame, rules: RuleSet) -> None:
+        """Append the rows that break the rules to the quarantine, once each."""
+        self.quarantine.append_new(quarantine_rows(rules.check(raw)), self.row_identity, batches=raw)
 
     def silver_columns(self, checked: DataFrame) -> DataFrame:
         """Only what silver needs of checked rows, to keep the shuffle narrow."""
@@ -85,6 +100,15 @@ class SalesLake:
     def upsert_silver(self, winners: DataFrame, version: Version) -> None:
         self.silver.merge(winners, partial(upsert_newer, keys=SALE_KEY, version=version))
 
+    def publish(self, rules: RuleSet, write_report: Callable[[], DataFrame]) -> DataFrame:
+        """Renew the SQL tables, both exports and a report, and return the report's figures."""
+        export_rejected = partial(self.export_rejected, rules.gives_reasons)
+        steps = write_report, self.register, export_rejected, self.export_snapshot
+        return side_by_side(self.spark, *steps)[0]
+
+    def is_published(self) -> bool:
+        return Folder(self.spark, self.root).exists(_REPORT)
+
     def export_rejected(self, with_reasons: bool = True) -> None:
         """Write the quarantine as CSV, for the people who fix the feeds."""
         columns = [*SALE_CELLS, self.position, *LINEAGE, "_line"]

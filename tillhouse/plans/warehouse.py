@@ -12,6 +12,7 @@ from tillhouse.sales import metrics, products, reports, tables
 from tillhouse.sales.cleaning import ARRIVAL_ORDER, quarantine_rows
 from tillhouse.sales.schema import SALE_KEY
 from tillhouse.scratch import checkpoint
+from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.exports import write_markdown
 from tillhouse.sources.table import Table
@@ -48,21 +49,22 @@ class Warehouse:
     def load(self, catalog: DataFrame, sales: DataFrame) -> Database:
         """Load the raw catalog and raw sales, and renew the SQL tables and views."""
         self.load_catalog(catalog)
-        self.quarantine_sales(sales)
-        self.load_fact(sales)
+        side_by_side(self.spark, lambda: self.quarantine_sales(sales), lambda: self.load_fact(sales))
         return self.register()
 
     def load_catalog(self, catalog: DataFrame) -> DataFrame:
         """Rebuild the dimension from all catalog rows, quarantine the invalid, and return it."""
         checked = products.check_catalog(catalog)
-        self.rejected_products.replace(split_valid(checked).rejected)
-        self.dimension.replace(products.build_dimension(checked))
+        side_by_side(
+            self.spark,
+            lambda: self.rejected_products.replace(split_valid(checked).rejected),
+            lambda: self.dimension.replace(products.build_dimension(checked)),
+        )
         return self.dimension.read()
 
     def quarantine_sales(self, sales: DataFrame) -> None:
         rejected = quarantine_rows(products.check_sales(sales, self.dimension.read()))
-        stored = self.rejected_sales.read_touched(sales)
-        self.rejected_sales.append_new(rejected, ["_batch_id", "row_id"], stored)
+        self.rejected_sales.append_new(rejected, ["_batch_id", "row_id"], batches=sales)
 
     def load_fact(self, sales: DataFrame) -> None:
         """Put a batch's valid sales in place of the stored ones with the same key, however old."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.merge import ACTION
 from tillhouse.plans import maintenance
-from tillhouse.plans.bronze_etl import bronze_lake, load_bronze, replay_quarantine, run_bronze_etl
+from tillhouse.plans.bronze_etl import bronze_lake, replay_quarantine, run_bronze_etl
 from tillhouse.plans.staged import StagedChain
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.inputs import (
@@ -37,15 +37,14 @@ def sales_etl_basic_rules(
 ) -> DataFrame:
     """Silver after loading bronze under the lenient rules, with exports and the main report."""
     lake, bronze = bronze_lake(spark, output_folder(spark, output)), raw_sales(spark, data_dir)
-    run_bronze_etl(lake, bronze, rules or basic_rules())
-    lake.write_report(RUN_TIME, bronze)
+    run_bronze_etl(lake, bronze, rules or basic_rules(), RUN_TIME)
     return lake.silver.read().select(*SALE_VALUES, "importe", "row_id", "_ingest_ts")
 
 
 def quarantine_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored quarantine of the strict rules, which is also exported as CSV."""
     lake = bronze_lake(spark, output_folder(spark, output))
-    lake.store_rejected(strictly_checked(spark, data_dir))
+    lake.store_rejected(raw_sales(spark, data_dir), strict_rules(LIMITS))
     lake.register()
     lake.export_rejected()
     return lake.quarantine.read().select("row_id", "_reason", "reason_count", "_row", *LINEAGE)
@@ -54,7 +53,7 @@ def quarantine_table(spark: SparkSession, data_dir: str, output: str | None = No
 def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What becomes of each quarantined row once its ids are standardized."""
     lake, rules = bronze_lake(spark, output_folder(spark, output)), strict_rules(LIMITS)
-    load_bronze(lake, raw_sales(spark, data_dir), rules)
+    lake.load(raw_sales(spark, data_dir), rules)
     return replay_quarantine(lake, rules).drop("_batch_id")
 
 

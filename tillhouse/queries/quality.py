@@ -41,7 +41,8 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's rows, accounted for as silver, quarantined or superseded."""
-    return quality.reconcile_loads(strictly_checked(spark, data_dir), ["_source_file", "_batch_id"])
+    bronze, load = raw_sales(spark, data_dir), ["_source_file", "_batch_id"]
+    return quality.reconcile_loads(bronze, rules.strict_rules(LIMITS), load)
 
 
 def quarantine_rate_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import or_zero, percentage, ratio
 from tillhouse.operators.columns import union_by_name
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.validation import passes, split_reasons
-from tillhouse.sales.cleaning import ARRIVAL_ORDER, last_wins
+from tillhouse.sales.cleaning import ARRIVAL_ORDER
 from tillhouse.sales.rules import RuleSet, parse_sales
 from tillhouse.sales.schema import MEASURES, SALE_KEY, amount
 from tillhouse.scratch import materialize
@@ -46,22 +46,38 @@ def layer_counts(
 ) -> DataFrame:
     """Rows per layer. What is in neither silver nor quarantine was superseded."""
     layers = {"bronce": bronze, "plata": silver, "cuarentena": quarantine}
-    flagged = [rows.select(*by, F.lit(True).alias(name)) for name, rows in layers.items()]
-    return _count_layers(flagged, by)
+    return _add_up_layers([_ones(rows, by, name) for name, rows in layers.items()], by)
+
+
+def reconcile_loads(bronze: DataFrame, rules: RuleSet, by: Sequence[str]) -> DataFrame:
+    """``layer_counts`` straight from bronze, parsing it once and storing no layer.
+
+    One aggregation reduces the valid rows of each sale to their winner, and the rejected rows of
+    each group to their number.
+    """
+    valid, group = F.col("is_valid"), F.struct(*by)
+    sale_key = [F.when(valid, F.col("sale")[name]).alias(name) for name in SALE_KEY]
+    outcomes = (
+        rules.check(bronze)
+        .groupBy(*sale_key, F.when(~valid, group).alias("rejected_in"))
+        .agg(
+            F.max_by(group, F.struct(*ARRIVAL_ORDER)).alias("group"),
+            F.max(valid).cast("bigint").alias("plata"),
+            F.count_if(~valid).alias("cuarentena"),
+        )
+        .select("group.*", "plata", "cuarentena")
+    )
+    return _add_up_layers([_ones(bronze, by, "bronce"), outcomes], by)
 
 
-def reconcile_loads(checked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``layer_counts`` straight from checked bronze rows, without storing the layers."""
-    rejected = ~F.col("is_valid")
-    bronze = checked.select(*by, F.lit(True).alias("bronce"), rejected.alias("cuarentena"))
-    silver = last_wins(checked.select("sale", "is_valid", *ARRIVAL_ORDER, *by))
-    return _count_layers([bronze, silver.select(*by, F.lit(True).alias("plata"))], by)
+def _ones(rows: DataFrame, by: Sequence[str], layer: str) -> DataFrame:
+    return rows.select(*by, F.lit(1).alias(layer))
 
 
-def _count_layers(flagged: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
-    counts = [F.count_if(name).alias(name) for name in ("bronce", "plata", "cuarentena")]
+def _add_up_layers(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    counts = [or_zero(F.sum(name)).alias(name) for name in ("bronce", "plata", "cuarentena")]
     superseded = F.col("bronce") - F.col("plata") - F.col("cuarentena")
-    return union_by_name(flagged).groupBy(*by).agg(*counts).withColumn("superadas", superseded)
+    return union_by_name(parts).groupBy(*by).agg(*counts).withColumn("superadas", superseded)
 
 
 def quarantine_rate(checked: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -75,6 +75,10 @@ class RuleSet:
     validate: Callable[[DataFrame, Sequence[Rule]], DataFrame] = validate_all
     null_ids: Sequence[str] = ()
 
+    @property
+    def gives_reasons(self) -> bool:
+        return self.validate is not validate_mask
+
     def check(self, raw: DataFrame) -> DataFrame:
         """Add ``sale`` if it is absent, then the verdict. A corrupt record has no other fault."""
         parsed = raw if "sale" in raw.columns else parse_sales(raw, self.null_ids)

@@ -1,5 +1,6 @@
 """The schemas and layouts of the stored sales tables."""
 
+from dataclasses import replace
 from datetime import date
 from enum import StrEnum
 
@@ -12,6 +13,7 @@ from tillhouse.sales.schema import (
     AMOUNT_SUM_TYPE,
     AMOUNT_TYPE,
     LINEAGE_DDL,
+    SALE_KEY,
     SALE_VALUES_DDL,
     UNITS_SUM_TYPE,
     amount,
@@ -41,8 +43,8 @@ def sales_table(spark: SparkSession, path: str, *extra: str, grain: Grain = Grai
     """
     ddl = ", ".join([SALE_VALUES_DDL, *extra, "_ingest_ts timestamp", f"{ACTION} string"])
     if grain == Grain.DAY:
-        return Table(spark, path, ddl, {"fecha": F.col("fecha")})
-    return monthly_table(spark, path, ddl, F.col("fecha"))
+        return Table(spark, path, ddl, {"fecha": F.col("fecha")}, SALE_KEY)
+    return replace(monthly_table(spark, path, ddl, F.col("fecha")), key=SALE_KEY)
 
 
 def quarantine_table(spark: SparkSession, path: str, position: str) -> Table:

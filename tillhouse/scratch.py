@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.filesystem import make_temporary_folder
+from tillhouse.sources.filesystem import Folder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_root(spark), f"{label}-{uuid4().hex}")
+    return Folder(spark, shared_root(spark)).create_temporary(f"{label}-{uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

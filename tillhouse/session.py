@@ -1,8 +1,10 @@
-"""Creating a session, and changing its settings for the length of one step."""
+"""Creating a session, tuning it for the length of one step, and running steps side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -10,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -40,16 +43,26 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """List many paths with one task per core, where Spark would start one task per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return default_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    )
+def file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Suit Spark to steps that touch many files, each of which has a fixed cost.
 
+    Paths are listed by one task per core, not one per path, and a partitioned write uses all
+    cores even if it has few rows.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    return default_settings(spark, settings)
 
-def partitioned_write_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Use all cores even for few rows, since opening a file costs the same however small it is."""
-    return default_settings(
-        spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-    )
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each fills the cores that the others leave idle.
+
+    Returns their results in order. If one fails, the others end before its error is raised.
+    """
+    in_same_job_group = inheritable_thread_target(spark)
+    with file_settings(spark), ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(in_same_job_group(step)) for step in steps]
+        return [step.result() for step in running]

@@ -9,14 +9,14 @@ from tillhouse.operators.columns import compute_once, spread, union_by_name
 from tillhouse.site import front_matter, markdown
 from tillhouse.site.slugs import owning_pages
 from tillhouse.sources.files import describe_files, read_whole
-from tillhouse.sources.filesystem import list_files
+from tillhouse.sources.filesystem import Folder
 
 POLICIES = {"remove_drafts": "NOT draft", "explicit_publish": "publish"}
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """A content folder as a table of files. Only Markdown files have their ``content`` read."""
-    entries = list_files(spark, folder, recursive=True)
+    entries = Folder(spark, folder).files(recursive=True)
     texts = {entry for entry in entries if entry.path.endswith(".md") and entry.size_bytes}
     others = describe_files(spark, [entry for entry in entries if entry not in texts])
     unknown = F.lit(None).cast("timestamp")

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import listing_settings
-from tillhouse.sources.filesystem import make_folder, qualified
+from tillhouse.session import file_settings
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.table import Table
 
 
@@ -21,7 +21,7 @@ class Database:
     @classmethod
     def create(cls, spark: SparkSession, location: str, name: str | None = None) -> "Database":
         """Create the database if it is absent. The default name is derived from the location."""
-        location = qualified(spark, location)
+        location = Folder(spark, location).location
         name = name or database_name(location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(location)}")
         return cls(spark, name)
@@ -32,8 +32,8 @@ class Database:
         """Create a table over existing files if it is absent, and bring it up to date."""
         table = f"`{self.name}`.`{name}`"
         layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        location = _literal(qualified(self.spark, path))
-        with listing_settings(self.spark):
+        location = _literal(Folder(self.spark, path).location)
+        with file_settings(self.spark):
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING {using} {layout} "
                 f"LOCATION {location}"
@@ -45,7 +45,7 @@ class Database:
 
     def add_tables(self, *tables: Table) -> None:
         for table in tables:
-            make_folder(self.spark, table.path)
+            table.folder.create()
             partitions = list(table.partitions)
             self.add_location(table.name, table.path, table.ddl, partitions, table.format)
 

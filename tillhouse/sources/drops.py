@@ -16,6 +16,7 @@ from tillhouse.functions.records import (
 from tillhouse.functions.text import SPACE
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.ordering import running_count
+from tillhouse.scratch import checkpoint
 from tillhouse.sources.files import (
     is_filled,
     is_regular,
@@ -23,7 +24,7 @@ from tillhouse.sources.files import (
     read_whole,
     without_carriage_return,
 )
-from tillhouse.sources.filesystem import FileEntry, list_files
+from tillhouse.sources.filesystem import FileEntry, Folder
 
 # File endings in load order. Of two versions of a record, the one loaded later wins.
 FORMATS = ("csv", "ndjson", "jsonl")
@@ -37,7 +38,7 @@ _FIRST_FILLED_LINE = rf"(?dm)^(?=.*?[^{SPACE}])(.*?)\r?$"
 def list_drops(spark: SparkSession, folder: str) -> list[FileEntry]:
     """The loadable files directly in the folder, empty ones included."""
     endings = tuple(f".{name}" for name in FORMATS)
-    return [entry for entry in list_files(spark, folder) if entry.path.endswith(endings)]
+    return [entry for entry in Folder(spark, folder).files() if entry.path.endswith(endings)]
 
 
 def file_format(name: Column) -> Column:
@@ -69,7 +70,7 @@ def drop_manifest(files: DataFrame) -> DataFrame:
 
 def in_load_order(manifest: DataFrame) -> DataFrame:
     """Number a manifest's files from 1 as ``load_order``."""
-    return running_count(manifest, [], load_order(), "load_order")
+    return running_count(checkpoint(manifest), [], load_order(), "load_order")
 
 
 def read_drops(
@@ -152,10 +153,12 @@ def split_lines(files: DataFrame, headed: bool) -> DataFrame:
         unmarked = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2)))
         files = files.withColumn("content", unmarked.otherwise(content))
     index, line = F.col("index"), F.col("line")
+    # For a plain explode, Spark would split each file twice more to test whether it has lines.
     return (
         files.withColumn("first_line", F.regexp_extract(content, _FIRST_FILLED_LINE, 1))
         .select(*_file_columns(), F.filter(F.split(content, "\n"), is_filled).alias("lines"))
-        .select("*", F.posexplode("lines").alias("index", "line"))
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .where(index.isNotNull())
         .withColumns(
             {"record_no": _record_no(index, headed), "line": without_carriage_return(line)}
         )

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import partitioned_write_settings
-from tillhouse.sources.filesystem import write_lines
+from tillhouse.session import file_settings
+from tillhouse.sources.filesystem import Folder
 
 NO_DATA = "_(sin datos)_"
 UNDEFINED = "—"
@@ -32,7 +32,7 @@ def write_csv(rows: DataFrame, path: str, apart_by: str | None = None) -> None:
         rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
         return
     writer = rows.hint("rebalance", apart_by).write.partitionBy(apart_by)
-    with partitioned_write_settings(rows.sparkSession):
+    with file_settings(rows.sparkSession):
         writer.options(**CSV_OPTIONS, partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
 
 
@@ -75,4 +75,5 @@ def write_markdown(spark: SparkSession, path: str, blocks: Iterable[Block]) -> N
             yield from [block] if isinstance(block, str) else block
             yield ""
 
-    write_lines(spark, path, lines())
+    folder, _, name = path.rpartition("/")
+    Folder(spark, folder or ".").write_lines(name, lines())

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import SPACE
-from tillhouse.operators.columns import union_by_name
 from tillhouse.scratch import materialize
-from tillhouse.session import listing_settings
-from tillhouse.sources.filesystem import FileEntry, qualified
+from tillhouse.session import file_settings
+from tillhouse.sources.filesystem import FileEntry, Folder
 
 FILE_COLUMNS = ("path", "size_bytes", "mtime")
 _FILE_SCHEMA = "path string, size_bytes bigint, mtime timestamp"
 
-# Spark's readers skip names like `_index.md` or `.late.csv`, and fail on a colon.
-_UNREADABLE_BY_SPARK = re.compile(r"(?:^|/)[_.][^/]*$|:")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
+# A scan task opens a few dozen files at most. Files this small are regrouped into fuller tasks.
+_SMALL_FILE_BYTES = 256 * 1024
+_TASK_BYTES = 32 * 1024 * 1024
+
 
 def describe_files(spark: SparkSession, entries: Sequence[FileEntry]) -> DataFrame:
     """A folder listing as a DataFrame."""
@@ -40,15 +41,18 @@ def read_whole(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -
     filled = [entry for entry in entries if entry.size_bytes]
     regular = [entry for entry in filled if is_regular(entry)]
     irregular = [entry for entry in filled if not is_regular(entry)]
-    frames = [_scan(spark, folder, regular, wholetext=True).drop("_split")]
+    files = _scan(spark, folder, regular, "binaryFile").drop("_split")
     if irregular:
-        frames.append(_read_in_python(spark, folder, irregular))
-    return union_by_name(frames)
+        files = files.unionByName(_read_in_python(spark, folder, irregular))
+    size = sum(entry.size_bytes for entry in filled)
+    if size >= len(filled) * _SMALL_FILE_BYTES:
+        return files
+    return files.repartition(max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES), "path")
 
 
 def is_regular(entry: FileEntry) -> bool:
-    """Whether Spark's own readers accept the file's name."""
-    return not _UNREADABLE_BY_SPARK.search(entry.path)
+    """Whether Spark's readers accept the name. They skip ``_index.md`` and fail on a colon."""
+    return not entry.is_hidden and ":" not in entry.path
 
 
 def is_filled(line: Column) -> Column:
@@ -68,7 +72,7 @@ def read_numbered_lines(
     inside their split, and a table with one row per split supplies the rest.
     """
     lines = materialize(
-        _scan(spark, folder, entries, lineSep="\n")
+        _scan(spark, folder, entries, "text", lineSep="\n")
         .where(is_filled(F.col("content")))
         .select(
             *FILE_COLUMNS,
@@ -94,23 +98,25 @@ def read_numbered_lines(
     )
 
 
-def _scan(spark: SparkSession, folder: str, entries: Sequence[FileEntry], **options) -> DataFrame:
-    root = qualified(spark, folder).rstrip("/")
+def _scan(
+    spark: SparkSession, folder: str, entries: Sequence[FileEntry], source: str, **options: str
+) -> DataFrame:
+    root = Folder(spark, folder).location
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{root}/{entry.path}") for entry in entries]
-    with listing_settings(spark):
-        text = spark.read.text(paths, **options)
+    with file_settings(spark):
+        text = spark.read.load(paths, source, **options)
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return text.select(
         F.substr(location, F.lit(len(root) + 2)).alias("path"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("mtime"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.col("value").alias("content"),
+        F.col(text.columns[-1]).cast("string").alias("content"),
     )
 
 
 def _read_in_python(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> DataFrame:
-    root = re.sub(r"^s3a:", "s3:", qualified(spark, folder)).removeprefix("file:")
+    root = re.sub(r"^s3a:", "s3:", Folder(spark, folder).location).removeprefix("file:")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow.fs import FileSystem

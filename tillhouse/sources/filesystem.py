@@ -18,75 +18,74 @@ class FileEntry(NamedTuple):
     size_bytes: int
     mtime_millis: int
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers would skip the file, taking it for bookkeeping."""
+        return self.path.rpartition("/")[2].startswith(("_", "."))
 
-def _open(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return filesystem, filesystem.makeQualified(path)
 
+class Folder:
+    """A folder, which need not exist. ``location`` is absolute and has its scheme.
 
-def exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _open(spark, location)
-    return filesystem.exists(path)
-
-
-def qualified(spark: SparkSession, location: str) -> str:
-    """The absolute location, with its scheme."""
-    return _open(spark, location)[1].toString()
-
-
-def make_folder(spark: SparkSession, location: str) -> None:
-    filesystem, path = _open(spark, location)
-    filesystem.mkdirs(path)
-
-
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that did not exist before, to be removed when the application ends."""
-    filesystem, path = _open(spark, f"{parent}/{name}")
-    if filesystem.exists(path) or not filesystem.mkdirs(path):
-        raise OSError(f"Cannot create the new folder {name} in {parent}.")
-    filesystem.deleteOnExit(path)
-    return path.toString()
-
-
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[FileEntry]:
-    """The files in a folder, by relative path; none if it is absent.
-
-    Unlike Spark's file index, this includes empty files and names starting with ``_`` or ``.``.
+    Names that the methods take and give are relative to the folder.
     """
-    filesystem, path = _open(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    if path.toUri().getScheme() == "file":
-        return list(_list_mounted(path.toUri().getPath(), "", recursive))
-    return list(_list_remote(filesystem, path, "", recursive))
-
-
-def _list_mounted(folder: str, prefix: str, recursive: bool) -> Iterator[FileEntry]:
-    with os.scandir(folder) as entries:
-        for entry in entries:
-            if entry.is_file():
-                status = entry.stat()
-                yield FileEntry(prefix + entry.name, status.st_size, status.st_mtime_ns // 10**6)
-            elif recursive and entry.is_dir():
-                yield from _list_mounted(entry.path, f"{prefix}{entry.name}/", recursive)
-
-
-def _list_remote(filesystem, folder, prefix: str, recursive: bool) -> Iterator[FileEntry]:
-    for status in filesystem.listStatus(folder):
-        name = prefix + status.getPath().getName()
-        if status.isFile():
-            yield FileEntry(name, status.getLen(), status.getModificationTime())
-        elif recursive:
-            yield from _list_remote(filesystem, status.getPath(), f"{name}/", recursive)
-
-
-def write_lines(spark: SparkSession, location: str, lines: Iterable[str]) -> None:
-    """Stream lines into one UTF-8 file."""
-    filesystem, path = _open(spark, location)
-    stream = filesystem.create(path, True)
-    try:
-        for chunk in batched(lines, _LINES_PER_WRITE):
-            stream.write(bytearray("".join(f"{line}\n" for line in chunk), "utf-8"))
-    finally:
-        stream.close()
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._path_class(location)
+        self._filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._filesystem.makeQualified(path).toString().rstrip("/")
+
+    def exists(self, name: str = "") -> bool:
+        return self._filesystem.exists(self._path(name))
+
+    def create(self) -> None:
+        self._filesystem.mkdirs(self._path(""))
+
+    def create_temporary(self, name: str) -> str:
+        """Create a subfolder that did not exist before, to be removed when the application ends."""
+        path = self._path(name)
+        if self._filesystem.exists(path) or not self._filesystem.mkdirs(path):
+            raise OSError(f"Cannot create the new folder {name} in {self.location}.")
+        self._filesystem.deleteOnExit(path)
+        return f"{self.location}/{name}"
+
+    def files(self, subfolder: str = "", recursive: bool = False) -> list[FileEntry]:
+        """The files, with the empty and hidden ones that Spark's file index leaves out."""
+        found = []
+        for entry, is_folder in self._children(subfolder):
+            if not is_folder:
+                found.append(entry)
+            elif recursive:
+                found += self.files(entry.path, recursive)
+        return found
+
+    def subfolders(self) -> list[str]:
+        return [entry.path for entry, is_folder in self._children("") if is_folder]
+
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Stream lines into one UTF-8 file."""
+        stream = self._filesystem.create(self._path(name), True)
+        try:
+            for chunk in batched(lines, _LINES_PER_WRITE):
+                stream.write(bytearray("".join(f"{line}\n" for line in chunk), "utf-8"))
+        finally:
+            stream.close()
+
+    def _path(self, name: str):
+        return self._path_class(f"{self.location}/{name}")
+
+    def _children(self, subfolder: str) -> Iterator[tuple[FileEntry, bool]]:
+        """Each direct child, and whether it is a folder. A mounted folder needs no JVM calls."""
+        prefix = f"{subfolder}/" if subfolder else ""
+        if self.location.startswith("file:"):
+            mounted = f"{self.location.removeprefix('file:')}/{subfolder}"
+            for child in os.scandir(mounted) if os.path.isdir(mounted) else ():
+                if child.is_file() or child.is_dir():
+                    status = child.stat()
+                    millis = status.st_mtime_ns // 10**6
+                    yield FileEntry(prefix + child.name, status.st_size, millis), child.is_dir()
+        elif self.exists(subfolder):
+            for status in self._filesystem.listStatus(self._path(subfolder)):
+                name, millis = status.getPath().getName(), status.getModificationTime()
+                yield FileEntry(prefix + name, status.getLen(), millis), status.isDirectory()

@@ -5,7 +5,7 @@ they touch and not the size of the table. Nothing is published until every task
 The final swap is done partition by partition, so a table allows one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -13,27 +13,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.merge import FEW_UPDATES, Merge, merge_few
 from tillhouse.scratch import cached
-from tillhouse.session import listing_settings, partitioned_write_settings
-from tillhouse.sources.filesystem import exists, list_files
+from tillhouse.session import file_settings
+from tillhouse.sources.filesystem import FileEntry, Folder
 
+# The names that Spark gives to a null partition value and to the output of a pending overwrite.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STAGING_PREFIX = ".spark-staging-"
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# With more stored bytes per update than this, most stored rows will stay as they are.
+_SPARSE_UPDATE_BYTES = 100
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``. It reads as empty until something is written.
 
-    ``ddl`` lists every column. ``partitions`` maps each partition column to the expression that
-    computes it from a row; merges need it to depend on the key alone.
+    ``ddl`` lists every column. ``partitions`` maps each partition column, a number or a date, to
+    the expression that computes it from a row. If rows are merged by a ``key``, that expression
+    must depend on the key alone.
     """
 
     spark: SparkSession
     path: str
     ddl: str
     partitions: Mapping[str, Column] = field(default_factory=dict)
+    key: Sequence[str] = ()
     format: str = "parquet"
 
     @property
@@ -44,92 +50,123 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @cached_property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
     def exists(self) -> bool:
-        return exists(self.spark, self.path)
+        return self.folder.exists()
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format(self.format).schema(self.schema)
-        with listing_settings(self.spark):
-            return reader.load([self.path] if self.exists() else []).select(*self.schema.names)
+        return self._load(self.path, [""] if self.exists() else [])
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong to."""
-        if not (self.partitions and self.exists()):
-            return self.read()
-        return self._read_folders(self._folders_of(rows))
-
-    def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in partition and in ``on``."""
-        return self.read_touched(rows).join(rows.select(*on), list(on), "left_semi")
+        """The stored rows of the partitions that ``rows`` belong to; no others are even listed."""
+        touched = self._rows_per_folder(self._located(rows)) if self.exists() else ()
+        return self._load(self.path, self._files_in(touched))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(self._located(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        self._write(self._located(rows), "append")
 
     def append_new(
-        self, rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None
+        self, rows: DataFrame, identity: Sequence[str], batches: DataFrame | None = None
     ) -> None:
-        """Append the rows whose key is not stored yet, so that repeating the call adds nothing.
+        """Append the rows that are not stored yet, so that repeating the call adds nothing.
 
-        Pass ``stored`` if it is known which of the stored rows could have the same keys.
+        The first ``identity`` column names a row's batch, and only stored rows of the same
+        batches and partitions are compared. ``batches`` may stand in for the rows to find those.
         """
-        if self.exists():
-            stored = self.read_touched(rows) if stored is None else stored
-            rows = rows.join(stored.select(*key), list(key), "left_anti")
-        self.append(rows)
+        if not self.exists():
+            self.append(rows)
+            return
+        self._finish_interrupted_swap()
+        batch = identity[0]
+        places = self._located(rows if batches is None else batches).select(batch, *self.partitions)
+        with cached(places.distinct()) as places:
+            nearby = self._load(self.path, self._files_in(self._rows_per_folder(places)))
+            stored = nearby.select(*identity).join(places.select(batch), batch, "left_semi")
+            self.append(rows if stored.isEmpty() else rows.join(stored, [*identity], "left_anti"))
 
     def merge(self, updates: DataFrame, merge: Merge) -> None:
         """Rewrite the partitions that ``updates`` touch as ``merge(stored rows, updates)``."""
-        updates = updates.withColumns(dict(self.partitions))
+        updates = self._located(updates)
         if not self.exists():
-            self.append(merge(self.read().limit(0), updates))
+            self.append(merge(self.read(), updates))
             return
+        self._finish_interrupted_swap()
         with cached(updates):
-            if folders := self._folders_of(updates):
-                self._rewrite(folders, merge(self._read_folders(folders), updates))
-
-    def _rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
-        before = self._files_in(folders)
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+            counts = self._rows_per_folder(updates)
+            if not counts:
+                return
+            files = self._files_in(counts)
+            stored = self._load(self.path, files)
+            stored_bytes = sum(file.size_bytes for held in files.values() for file in held)
+            few = sum(counts.values()) <= min(FEW_UPDATES, stored_bytes / _SPARSE_UPDATE_BYTES)
+            if few and self.key:
+                self._rewrite(files, merge_few(stored, updates, self.key, merge))
+            else:
+                self._rewrite(files, merge(stored, updates))
+
+    def _rewrite(self, old_files: Mapping[str, Sequence[FileEntry]], rows: DataFrame) -> None:
+        self._write(self._located(rows), "overwrite", partitionOverwriteMode="dynamic")
 
         # Spark passes over a partition for which the merge left no row, so write it as empty.
-        after = self._files_in(folders)
-        for folder in folders:
-            if before[folder] and before[folder] == after[folder]:
-                nothing = self.read().drop(*self.partitions).limit(0)
+        for folder, (old_file, *_) in old_files.items():
+            if self.folder.exists(old_file.path):
+                nothing = self._load(self.path, []).drop(*self.partitions)
                 nothing.write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        typed = rows.withColumns(dict(self.partitions)).select(
-            *[F.col(column.name).cast(column.dataType) for column in self.schema]
+    def _finish_interrupted_swap(self) -> None:
+        """Publish what a writer that was killed during its swap had staged completely.
+
+        Such a writer may have dropped a partition's old files without moving the new ones in.
+        """
+        for name in self.folder.subfolders():
+            complete = name.startswith(_STAGING_PREFIX) and self.folder.exists(f"{name}/_SUCCESS")
+            if complete and not self.folder.exists(f"{name}/_PUBLISHED"):
+                staged = self._load(f"{self.path}/{name}", [""])
+                self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
+                self.folder.write_lines(f"{name}/_PUBLISHED", [])
+
+    def _load(self, root: str, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{root}/{folder}" for folder in folders]
+        reader = self.spark.read.format(self.format).schema(self.schema)
+        if not paths:
+            return reader.load([]).limit(0)
+        with file_settings(self.spark):
+            return reader.load(paths, basePath=root).selectExpr(*self.schema.names)
+
+    def _write(self, located: DataFrame, mode: str, **options: str) -> None:
+        typed = located.selectExpr(
+            *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         )
         if self.partitions:
             # Rebalancing gathers each partition into few files, and splits an oversized one.
             typed = typed.hint("rebalance", *self.partitions)
         writer = typed.write.format(self.format).mode(mode).options(**options)
-        with partitioned_write_settings(rows.sparkSession):
+        with file_settings(located.sparkSession):
             writer.partitionBy(*self.partitions).save(self.path)
 
-    def _folder(self) -> Column:
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(self.partitions))
+
+    def _rows_per_folder(self, located: DataFrame) -> dict[str, int]:
+        """How many of the rows belong in each partition's folder: one entry per partition."""
         levels = [
             F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
             for name in self.partitions
         ]
-        return F.concat_ws("/", *levels)
-
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        """The partition folders that rows belong to: one short name per partition."""
-        folders = rows.withColumns(dict(self.partitions)).select(self._folder()).distinct()
-        return [folder for (folder,) in folders.collect()]
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        return self.read().where(F.find_in_set(self._folder(), F.lit(",".join(folders))) > 0)
+        counts = located.groupBy(*self.partitions).count()
+        return dict(counts.select(F.concat_ws("/", *levels), "count").collect())
 
-    def _files_in(self, folders: Sequence[str]) -> dict[str, set[str]]:
-        return {
-            folder: {entry.path for entry in list_files(self.spark, f"{self.path}/{folder}")}
+    def _files_in(self, folders: Iterable[str]) -> dict[str, list[FileEntry]]:
+        """The data files of those of the folders that have any."""
+        held = {
+            folder: [file for file in self.folder.files(folder) if not file.is_hidden]
             for folder in folders
         }
+        return {folder: files for folder, files in held.items() if files}

@@ -8,6 +8,8 @@ from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.ledger import Delivery
 from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import SALE_CELLS
+from tillhouse.scratch import cached
+from tillhouse.session import side_by_side
 from tillhouse.sources.drops import FORMATS, read_drops
 from tillhouse.streaming.runner import Schedule
 
@@ -48,9 +50,11 @@ def ingest_drops(
     def load(files: DataFrame) -> None:
         delivery = Delivery.of(files)
         records = read_drops(lake.spark, drop_dir, SALE_CELLS, delivery.entries)
-        lake.store_bronze(records.withColumn("_ingest_ts", F.col("mtime")), delivery.manifest)
-        checked = rules.check(lake.bronze_of(delivery.manifest))
-        lake.store_rejected(checked)
-        lake.store_valid(checked)
+        with cached(records.withColumn("_ingest_ts", F.col("mtime"))) as records:
+            side_by_side(
+                lake.spark,
+                lambda: lake.store_bronze(records, delivery.manifest),
+                lambda: lake.load(records, rules),
+            )
 
     return schedule.for_each_batch(watch_drops(lake.spark, drop_dir, files_per_batch), load)

@@ -20,6 +20,7 @@ from tillhouse.sales.cleaning import last_wins, valid_sales
 from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import SALE_CELLS
 from tillhouse.scratch import cached
+from tillhouse.session import side_by_side
 from tillhouse.sources.drops import with_json_fields
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import Schedule, read_parquet_stream
@@ -154,8 +155,11 @@ def _route(
     def handle(batch: DataFrame) -> None:
         with cached(batch):
             rejected = split_valid(batch).rejected.drop("sale").dropDuplicates(["event_id"])
-            lake.dead_letters.append_new(rejected, ["event_id"])
-            store(batch.select("sale", "is_valid", *EVENT_ORDER))
+            side_by_side(
+                lake.spark,
+                lambda: lake.dead_letters.append_new(rejected, ["event_id"]),
+                lambda: store(batch.select("sale", "is_valid", *EVENT_ORDER)),
+            )
 
     checked = check(open_payloads(events)).select(*events.columns, "sale", "is_valid", "_reason")
     return schedule.for_each_batch(checked, handle)

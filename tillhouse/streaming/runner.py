@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import default_settings
+from tillhouse.session import default_settings, file_settings
 
 # No lateness limit applies by default, so state only grows. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -30,7 +30,7 @@ class Schedule:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(spark, _STATE_SETTINGS):
+        with default_settings(spark, _STATE_SETTINGS), file_settings(spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
