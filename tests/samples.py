@@ -28,6 +28,7 @@ SALES_DATASETS = {
     "ventas_changes": CHANGE_DDL,
     "expected_volume": "tienda string, fecha date, lineas_esperadas int",
     "drop_files": "path string, mtime timestamp, content string",
+    "load_ledger": "_source_file string, size_bytes bigint, mtime timestamp, loaded_at timestamp",
 }
 
 HEADER = ",".join(SALE_CELLS)
@@ -118,7 +119,9 @@ def awkward_sales(seed: int = 1) -> dict[str, list[tuple]]:
 
     sales = [(*sale_key, *values()) for sale_key in sorted({key() for _ in range(400)})]
     operations = ["add", "change", "delete", "delete", "DELETE", None]
-    changes = [(n, pick(operations), *pick([key(), pick(sales)[:3]]), *values()) for n in range(200)]
+    changes = [
+        (n, pick(operations), *pick([key(), pick(sales)[:3]]), *values()) for n in range(200)
+    ]
     changes += [(200, "add", None, "C001", "P001", *values()), *changes[:20]]
     changes += [
         (300 + n, "delete", *row[:3], None, None, at(2000))
@@ -140,8 +143,16 @@ def awkward_sales(seed: int = 1) -> dict[str, list[tuple]]:
     catalog.append((50, "P007", "Atril", "Baño", "-1", at(0), "catalogo.csv"))
     plan = [(pick("ab"), pick(dates[:9]), pick([None, 0, 0, 3])) for _ in range(16)]
     names = ["b.csv", "Z.csv", "a.jsonl", "ñ.ndjson", "x.CSV", "sub/a.csv", "a.csv.tmp", "csv"]
+    ledger = [("b.csv", 0, at(0), at(hour)) for hour in (1, 1, 2)] + [("b.csv", 9, at(0), at(3))]
+    ledger += [("Z.csv", 2, at(0), at(1)), ("a.jsonl", 3, at(2), at(3)), ("x.CSV", 8, at(4), at(5))]
+    first_load = [row[1:7] for row in raw if row[-1] == "b0"]
+    reloads = {"again": first_load[::-1], "third": first_load, "shorter": first_load[1:]}
+    reloads |= {"left": [("x", *[None] * 5)], "right": [(None, "x", *[None] * 4)]}
+    for name, lines in reloads.items():
+        raw += [(len(raw) + n, *line, at(-1), f"{name}.csv", name) for n, line in enumerate(lines)]
     return {
         "raw_ventas": raw,
+        "load_ledger": ledger,
         "stored_ventas": sales,
         "raw_productos": catalog,
         "ventas_changes": changes,

@@ -27,7 +27,8 @@ for kind in ("bool", "int", "float", "timestamp"):
 
 
 def url_safe(text: str) -> str:
-    return re.sub(r"[?#]", "", re.sub(r"\s", "-", text).replace("&", "-and-").replace("%", "-percent"))
+    spelled = re.sub(r"\s", "-", text).replace("&", "-and-").replace("%", "-percent")
+    return re.sub(r"[?#]", "", spelled)
 
 
 def slug_of(path: str) -> str:
@@ -306,7 +307,8 @@ class SiteModel:
         out, into = Counter(s for s, _ in self.edges), Counter(d for _, d in self.edges)
         touching = Counter(node for edge in self.edges for node in set(edge))
         for node in self.nodes:
-            yield node, "page" if node in self.live else "tag", out[node], into[node], touching[node]
+            kind = "page" if node in self.live else "tag"
+            yield node, kind, out[node], into[node], touching[node]
 
     def site_local_graphs(self):
         around = adjacency(self.edges)
@@ -319,6 +321,10 @@ class SiteModel:
         hops = distances(adjacency(self.edges), ["index"])
         return [(node, hops.get(node)) for node in self.nodes]
 
+    def site_neighbourhood(self):
+        near = {node for node, hops in self.site_hops_from_home() if hops in (0, 1, 2)}
+        return [edge for edge in self.edges if set(edge) <= near]
+
     def site_link_components(self):
         return components(self.live, self.page_edges)
 
@@ -358,7 +364,8 @@ class SiteModel:
             crumbs = [("/", "Home")]
             for folder, written in zip(prefixes(slug)[:-1], page.path.split("/")):
                 index = self.live.get(f"{folder}/index")
-                crumbs.append((folder, index.title if index and index.title != "index" else written))
+                titled = index and index.title != "index"
+                crumbs.append((folder, index.title if titled else written))
             if posixpath.basename(slug) != "index":
                 crumbs.append((slug, page.title))
             for depth, (crumb, name) in enumerate(crumbs):

@@ -19,12 +19,15 @@ CONTENTS = {
     "a/_index.md": "---\ntitle: Sección A\nlastmod: 2026-03-01T10:00:00+02:00\n---\n[[../index]]",
     "a/b/index.md": "[[c]] [[./c]] [[../../../../x]] [[/]] [[.]] [[a//b/./c|]] [[?]]",
     "a/b/c.md": "---\r\ntag: uno , dos,,Tres tres\r\ndate: 2026-02-30\r\n---\r\n# A\r\n## A\r\n",
-    "a/c.md": "---\naliases: ['../viejo', ./x/../y, ../../../z, 'r&d?', index]\npermalink: p q\n---",
+    "a/c.md": "---\naliases: ['../viejo', ./x/../y, ../../../z, 'r&d?', index]\n"
+    "permalink: p q\n---",
     "d/e/f/único.md": "---\nalias: viejo, ,a/_index\npublish: 'true'\ndraft: yes\n---\n[[index]]",
-    "borrador.md": "---\ndraft: true\npublish: true\naliases: oculto\n---\n[[isla]] [[index]] #solo",
+    "borrador.md": "---\ndraft: true\npublish: true\naliases: oculto\n---\n"
+    "[[isla]] [[index]] #solo",
     "isla.md": "[[borrador]] [[isla]] [[oculto]] [[private/x]] [[INDEX]]",
     "con espacio.md": "pierde",
-    "con-espacio.md": "gana [a](con%20espacio) [b](%C3%BAnico) [c](100%) [d](%FF) [e](a+b) [f](%-0)",
+    "con-espacio.md": "gana [a](con%20espacio) [b](%C3%BAnico) [c](100%) [d](%FF) "
+    "[e](a+b) [f](%-0)",
     "Compras & stock/50% ¿qué?.md": "---\ntitle: ''\ndescription: >\n  dos\n  líneas\n---\nx",
     "web.html": None,
     "foto.png": None,
@@ -34,12 +37,14 @@ CONTENTS = {
     "roto.md": "---\ntitle: [sin cerrar\ndraft: true\n---\nSigue. aquí.. y más. . nunca",
     "lista.md": "---\n- a\n- b\n---\n. empieza con punto",
     "abierto.md": "---\ntitle: nunca se cierra\n--- \ntexto",
-    "mapas.md": "---\ntitle: [a]\ntags: {a: b}\ntag: no\nupdated: ~\ncreated: 2026-05-01 08:00:00\n---",
+    "mapas.md": "---\ntitle: [a]\ntags: {a: b}\ntag: no\nupdated: ~\n"
+    "created: 2026-05-01 08:00:00\n---",
     "código.md": "%%[[no]]\n# no #no%% `[[no]]` [[sí|**Sí**]] `a\n```\n# no\n[[no]] #no\n```\n"
     "> cita #sí/ya, x#no #12/3 #1a/ ##no #ñandú\n- ![[foto.png|f]] ![f](foto.png) ![[isla]] !\n"
     "[w](https://example.org) [m](mailto:a) [[#arriba]] [a](b c) [[]] [[a\nb]] [[x]](y)\n"
     "####### siete\n```\n[[sin cierre]] %% suelto",
-    "índice.md": "## Uno\n### *Uno*\n## Uno 1\n## uno\n#### cuatro\n#sin\n## ¿Qué `tal`?\xa0\n## \n## ",
+    "índice.md": "## Uno\n### *Uno*\n## Uno 1\n## uno\n#### cuatro\n#sin\n"
+    "## ¿Qué `tal`?\xa0\n## \n## ",
     "sin índice.md": "---\nenableToc: false\n---\n# a\n# b",
     "largo.md": "😀 palabra " * 60 + "Fin. " + "relleno " * 50 + "FINAL fino " + "cola " * 70,
     "frases.md": "Una frase corta. " * 20,

@@ -66,7 +66,8 @@ def test_json_values_stay_as_written(read):
 
 def test_a_broken_json_line_affects_no_other(read):
     broken = ['{"a":"x', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}', '{"a":1},{}]', '[{"a":1}]']
-    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1.}', '{"a":1,}', "{1:2}", "null", "17", "]"]
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1.}', '{"a":1,}', "{1:2}"]
+    broken += ["null", "17", "]"]
     records = read({"x.ndjson": "\n".join([*broken, '{"a":1}'])})
     expected = [(number, None, True, line) for number, line in enumerate(broken, 1)]
     expected.append((len(broken) + 1, "1", False, None))

@@ -54,7 +54,8 @@ def test_dates(spark, either_ansi_mode):
 def test_instants_and_days_ignore_the_session_zone(spark, settings_for_test):
     settings_for_test({"spark.sql.session.timeZone": "America/Los_Angeles"})
     midnight = datetime(2025, 3, 9, tzinfo=UTC)
-    forms = ["2025-03-09", "2025-03-09 00:00:00", "2025-03-09T00:00:00Z", "2025-03-09T02:00:00+02:00"]
+    forms = ["2025-03-09", "2025-03-09 00:00:00", "2025-03-09T00:00:00Z"]
+    forms += ["2025-03-09T02:00:00+02:00"]
     unreadable = ["ayer", "2025-02-30", "2025-03-09T00:00", " 2025-03-09"]
     check(spark, parsing.parse_instant, dict.fromkeys(forms, midnight) | dict.fromkeys(unreadable))
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 5, tzinfo=UTC)

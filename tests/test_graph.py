@@ -16,7 +16,7 @@ def path(*nodes) -> list[tuple[str, str]]:
 
 
 def tangle() -> set[tuple[str, str]]:
-    """A hub, mutual links, loops, rings, a lasso, and routes of unequal length between two nodes."""
+    """A hub, mutual links, loops, rings, a lasso, and unequal routes between two nodes."""
     chance = random.Random(2)
     edges = {(f"r{chance.randrange(60)}", f"r{chance.randrange(60)}") for _ in range(110)}
     edges |= {(f"r{n}", "hub") for n in range(0, 60, 2)}
@@ -45,7 +45,7 @@ def test_hops(spark, edges):
     assert_rows(graph.hops_from(edge_table(spark, edges), ["start"]), expected)
 
 
-@pytest.mark.parametrize("depth", [0, 3])
+@pytest.mark.parametrize("depth", [0, 2, 3])
 def test_hops_from_several_starts_up_to_a_depth(spark, depth):
     starts = ["start", "second"]
     expected = [pair for pair in distances(adjacency(tangle()), starts).items() if pair[1] <= depth]
@@ -56,12 +56,14 @@ def test_neighbourhood_includes_edges_between_neighbours(spark):
     inside = adjacency(tangle())["hub"]
     expected = [edge for edge in tangle() if set(edge) <= inside]
     assert_rows(graph.neighbourhood(edge_table(spark, tangle()), ["hub"]), expected)
+    assert_rows(graph.neighbourhood(edge_table(spark, tangle()), ["hub"], depth=-1), tangle())
 
 
 def test_components(spark, edges):
     nodes = sorted({"isolated", *adjacency(edges)})
     table = frame(spark, [(node,) for node in nodes], "node string")
-    assert_rows(graph.connected_components(table, edge_table(spark, edges)), components(nodes, edges))
+    found = graph.connected_components(table, edge_table(spark, edges))
+    assert_rows(found, components(nodes, edges))
 
 
 def test_local_edge_counts(spark):

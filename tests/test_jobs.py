@@ -94,6 +94,34 @@ def test_a_stopped_run_is_finished_by_the_next(spark, drops, out, last_step):
     assert_rows(silver(lake), SILVER)
 
 
+@pytest.mark.parametrize("step", ["store_rejected", "upsert_silver", "export_snapshot"])
+def test_a_step_that_fails_beside_others_is_made_up_for(spark, drops, out, monkeypatch, step):
+    def stop(*args) -> None:
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SalesLake, step, stop)
+        run_sales_etl(spark, drops, out, at(0))
+    lake = run_sales_etl(spark, drops, out, at(1))
+    assert_rows(lake.file_counts(), COUNTS)
+    assert spark.read.parquet(lake.snapshot_path).count() == len(SILVER)
+
+
+def test_the_main_job_on_a_file_system_that_is_not_mounted(spark, drops, tmp_path):
+    mount = "fs.viewfs.mounttable.lake.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    root = "viewfs://lake/data"
+    run_sales_etl(spark, f"{root}/drops", f"{root}/out", at(0))
+    write_files(Path(drops), {"c.csv": f"{HEADER}\n2025-01-03,C001,P001,,1,7"})
+    lake = run_sales_etl(spark, f"{root}/drops", f"{root}/out", at(1))
+    assert_rows(silver(lake), [("C001", 7, "c.csv"), SILVER[1]])
+
+
+def test_any_query_runs_from_the_command_line(spark, sample_dir, out):
+    cli.main(["query", "top_products_capped", sample_dir, out])
+    assert spark.read.parquet(out).count() == 5
+
+
 def test_an_empty_folder_gives_empty_layers_and_a_report_of_zeros(spark, tmp_path, out):
     lake = run_sales_etl(spark, str(tmp_path), out, at(0))
     assert lake.register().read("ventas_diarias").isEmpty()
@@ -125,14 +153,15 @@ def test_replay_moves_repaired_rows_from_quarantine_to_silver(spark, drops, out)
 
 
 def test_the_quarantine_keeps_raw_cells_exactly_and_once(spark, out):
-    faulty = {"fecha": " 2025-13-01\t", "id_cliente": "", "nombre_producto": '5" ñ', "unidades": None}
+    day, name = " 2025-13-01\t", '5" ñ'
+    faulty = {"fecha": day, "id_cliente": "", "nombre_producto": name, "unidades": None}
     raw, lake = bronze(spark, faulty, faulty, {}), bronze_lake(spark, out)
     for _ in range(2):
         run_bronze_etl(lake, raw, rules.mask_rules(), at(0))
     stored = unpack_rows(lake.quarantine.read()).select(*SALE_CELLS)
     assert_rows(stored, rows(raw.where("row_id < 3").select(*SALE_CELLS)))
     exported = csv_rows(lake.rejects_path)
-    assert [(row["fecha"], row["nombre_producto"]) for row in exported] == [(" 2025-13-01\t", '5" ñ')] * 2
+    assert [(row["fecha"], row["nombre_producto"]) for row in exported] == [(day, name)] * 2
     assert "_reason" not in exported[0]
     assert lake.silver.read().count() == 1
 
@@ -170,7 +199,10 @@ def test_the_warehouse_report_adds_up(spark, out):
         ("2025-01-05", "C005", "P030", None, "1", "5"),
     ]
     prices = [("P010", "99"), ("P010", "98"), ("P020", "1,5"), ("P020", "-1"), ("P030", "caro")]
-    listed = [(n, id_, None, "Papeleria", price, at(0), "c") for n, (id_, price) in enumerate(prices)]
+    listed = [
+        (n, product, None, "Papeleria", price, at(0), "c")
+        for n, (product, price) in enumerate(prices)
+    ]
     sales = bronze(spark, *[dict(zip(SALE_CELLS, line)) for line in lines])
     warehouse = Warehouse(spark, out)
     for _ in range(2):

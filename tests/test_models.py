@@ -118,7 +118,8 @@ def test_segments_describe_every_customer(spark, data_dir):
                coalesce(sum(unidades::DECIMAL(20, 3) * precio_unitario), 0)
         FROM stored_ventas GROUP BY id_cliente"""
     segments = analytics.customer_segments(spark, data_dir)
-    assert_rows(segments.where("segment BETWEEN 0 AND 3").drop("segment"), rows(run_sql(sql, data_dir)))
+    assigned = segments.where("segment BETWEEN 0 AND 3").drop("segment")
+    assert_rows(assigned, rows(run_sql(sql, data_dir)))
 
 
 def test_advice_points_at_what_was_planted(spark):

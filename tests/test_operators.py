@@ -71,7 +71,8 @@ def test_exact_quantiles_interpolate(skewed):
 
 def test_kmeans_finds_clear_groups_however_rows_are_partitioned(spark):
     means = np.array([(0, 0), (0, 9), (9, 0), (30, 30)], dtype=float)
-    cloud = np.repeat(means, [900, 50, 50, 20], axis=0) + np.random.default_rng(1).normal(size=(1020, 2))
+    noise = np.random.default_rng(1).normal(size=(1020, 2))
+    cloud = np.repeat(means, [900, 50, 50, 20], axis=0) + noise
     points = frame(spark, cloud.tolist(), "x double, y double")
     first, second = (fit_centers(points.repartition(n), ["x", "y"], 4) for n in (1, 7))
     np.testing.assert_allclose(first, second, atol=1e-8)

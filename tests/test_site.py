@@ -2,15 +2,19 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows
 from tests.samples import at, frame, write_files
-from tests.site_model import SiteModel
+from tests.site_model import SiteModel, prefixes
 from tests.site_samples import CONTENTS, EVENTS_DDL, FILES_DDL, awkward_site, file_rows
 from tillhouse import cli
+from tillhouse.operators import ordering
 from tillhouse.plans.site_build import SiteBuild, build_site
+from tillhouse.queries.site import site_explorer_tree
 from tillhouse.site.links import resolve_links, unique_names
+from tillhouse.site.navigation import explorer_tree
 from tillhouse.site.pages import parse_pages
 from tillhouse.site.slugs import with_slugs
 from tillhouse.site.transclusion import expand_embeds
@@ -53,7 +57,8 @@ def test_the_three_link_strategies(spark):
 
 
 def test_pages_sections_and_blocks_are_embedded(spark):
-    source = "intro\n## Uno\nuno\n```\n# código\n```\n### Más\nmás\n## Uno\notro\n\n- a ^x\n- b\n\nfin\n\n^y"
+    source = "intro\n## Uno\nuno\n```\n# código\n```\n### Más\nmás\n"
+    source += "## Uno\notro\n\n- a ^x\n- b\n\nfin\n\n^y"
     hosts = {
         "![[corta|alias]]!": "# Título\n\ntexto!",
         "![[fuente#Uno]]": "## Uno\nuno\n```\n# código\n```\n### Más\nmás",
@@ -107,3 +112,47 @@ def test_updates_can_be_repeated_and_rewrite_little(spark, out):
     before = set(Path(site.index.path).rglob("*.json"))
     site.update(frame(spark, [(99, "change", "frases.md", at(0), "nuevo")], EVENTS_DDL))
     assert len(before - set(Path(site.index.path).rglob("*.json"))) == 1
+
+
+def test_build_options_also_hold_for_updates(spark, out):
+    marked = "---\npublish: true\n---\n"
+    contents = {"a/x.md": f"{marked}[[y]]", "a/y.md": marked, "z.md": "sin marcar"}
+    options = {"policy": "explicit_publish", "strategy": "relative", "keep_empty": False}
+    site = build_site(spark, files_of(spark, contents), out, buckets=3, **options)
+    assert_rows(site.content_index().select("slug", "links"), [("a/x", ["a/y"])])
+
+    events = [(1, "change", "a/x.md", at(0), marked), (2, "add", "b.md", at(0), f"{marked}b")]
+    SiteBuild(spark, out, **options).update(frame(spark, events, EVENTS_DDL))
+    assert_rows(site.content_index().select("slug", "links"), [("b", [])])
+
+
+def test_the_explorer_lists_folders_first_and_names_in_natural_order(spark):
+    paths = ["index.md", "Zeta.md", "árbol.md", "b.md", "tags/x.md", "m/tags.md", "z/uno.md"]
+    paths += ["m/nota 10.md", "m/Nota 9.md", "m/nota 011.md"]
+    contents = dict.fromkeys(paths, "") | {"z/_index.md": "---\ntitle: Ayuda\n---"}
+    tree = explorer_tree(parse_pages(with_slugs(files_of(spark, contents))))
+    assert_rows(
+        tree.select("parent", "pos", "name", "is_folder", "pages"),
+        [
+            ("/", 1, "Ayuda", True, 2),
+            ("/", 2, "m", True, 4),
+            ("/", 3, "árbol", False, 1),
+            ("/", 4, "b", False, 1),
+            ("/", 5, "Zeta", False, 1),
+            ("m", 1, "Nota 9", False, 1),
+            ("m", 2, "nota 10", False, 1),
+            ("m", 3, "nota 011", False, 1),
+            ("z", 1, "uno", False, 1),
+        ],
+    )
+
+
+def test_the_explorer_holds_every_page_and_folder_once(spark, sample_dir, monkeypatch):
+    model = SiteModel(rows(pq.read_table(f"{sample_dir}/site_files.parquet")))
+    nodes = {(folder, True) for slug in model.live for folder in prefixes(slug)[:-1]}
+    nodes |= {(slug, False) for slug in model.live if slug.rpartition("/")[2] != "index"}
+    tree = site_explorer_tree(spark, sample_dir)
+    shown = [node for node in nodes if "tags" not in node[0].split("/")]
+    assert_rows(tree.select("node", "is_folder"), shown)
+    monkeypatch.setattr(ordering, "SMALL_GROUP", 0)
+    assert_rows(site_explorer_tree(spark, sample_dir), rows(tree))

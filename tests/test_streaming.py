@@ -115,7 +115,8 @@ def test_rates_count_deliveries_and_events_apart(spark, inbox, deliver, schedule
     lake, stream = events.EventLake(spark, out), events.read_events(spark, str(inbox))
     for delivery, early_day in [(FIRST, (3, 2, 1, 50.0)), (SECOND, (9, 5, 2, 40.0))]:
         deliver(delivery)
-        events.monitor_quarantine_rate(stream, lake, rules.basic_rules(), schedule).awaitTermination()
+        query = events.monitor_quarantine_rate(stream, lake, rules.basic_rules(), schedule)
+        query.awaitTermination()
         expected = [(at(0).date(), *early_day), (at(YEAR).date(), 1, 1, 0, 0.0)]
         assert_rows(lake.rates.read(), expected)
 
@@ -139,6 +140,15 @@ def test_a_late_change_does_not_revive_a_deleted_sale(
     assert_rows(table.read().select("id_cliente", "unidades"), [("b", 2), ("c", 1), ("d", 4)])
 
 
+def test_changes_reach_the_silver_of_the_main_job(spark, inbox, deliver, out):
+    silver = SalesLake(spark, out).silver
+    tables.import_sales(silver, stored(spark, sale(DAY, "a", 1), sale(DAY, "b", 1)))
+    deliver([(1, "delete", *sale(DAY, "a", None)), (2, "change", *sale(DAY, "b", 2))], CHANGE_DDL)
+    cli.main(["changes", str(inbox), out])
+    cli.main(["compact", out])
+    assert_rows(silver.read().select("id_cliente", "importe"), [("b", 20)])
+
+
 def test_files_may_land_in_any_order(spark, inbox, out, crash_after_merge):
     lake, schedule = SalesLake(spark, out), Schedule(f"{out}/checkpoints/watch")
 

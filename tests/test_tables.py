@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows
-from tests.samples import frame, sale, stored
+from tests.samples import bronze, frame, sale, stored
 from tillhouse.plans import maintenance
 from tillhouse.sales import tables
 from tillhouse.sales.metrics import DAILY_SALES_VIEW, daily_totals
+from tillhouse.sales.rules import basic_rules
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.exports import markdown_table, write_csv
 from tillhouse.streaming.changes import CHANGE_DDL
@@ -30,6 +31,13 @@ def data_files(table) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 
 
+@pytest.fixture(params=["few updates", "many updates"])
+def either_merge_plan(request, monkeypatch):
+    if request.param == "many updates":
+        monkeypatch.setattr("tillhouse.sources.table.FEW_UPDATES", 0)
+
+
+@pytest.mark.usefixtures("either_merge_plan")
 def test_upsert_takes_only_strictly_newer_rows_and_can_be_repeated(spark, table):
     hours = {"a": 6, "b": 5, "c": 4, "d": 0}
     updates = stored(spark, *[sale(JANUARY, name, 9, hour) for name, hour in hours.items()])
@@ -37,8 +45,9 @@ def test_upsert_takes_only_strictly_newer_rows_and_can_be_repeated(spark, table)
         before = data_files(table)
         maintenance.upsert_sales(table, updates)
         assert len(before & data_files(table)) == 2
+        january = table.read().where(F.col("fecha") == JANUARY)
         assert_rows(
-            table.read().where(F.col("fecha") == JANUARY).select("id_cliente", "unidades", "action"),
+            january.select("id_cliente", "unidades", "action"),
             [("a", 9, "updated"), ("b", 1, "kept"), ("c", 1, "kept"), ("d", 9, "inserted")],
         )
 
@@ -53,6 +62,44 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), before)
 
 
+def test_a_swap_that_was_killed_midway_is_finished_once(spark, table):
+    # Made-up crash: January's old files are gone, and its new ones are still in staging.
+    january = min(data_files(table)).parent
+    staging = Path(table.path, ".spark-staging-killed")
+    staged = staging / january.relative_to(table.path)
+    staged.parent.mkdir(parents=True)
+    january.rename(staged)
+    (staging / "_SUCCESS").touch()
+    assert table.read().count() == 2
+
+    for name in "de":
+        maintenance.upsert_sales(table, stored(spark, sale(JANUARY, name, 1)))
+    customers = table.read().where(F.col("fecha") == JANUARY).select("id_cliente")
+    assert_rows(customers, zip("abcde"))
+
+
+def test_a_stored_table_keeps_its_grain(spark, table):
+    for grain in tables.Grain:
+        reopened = tables.sales_table(spark, table.path, grain=grain)
+        assert list(reopened.partitions) == list(table.partitions)
+
+
+def test_compacting_rewrites_only_cluttered_partitions(spark, table):
+    for name in "xy":
+        table.append(stored(spark, sale(MARCH, name, 1)).withColumn("action", F.lit("kept")))
+    content, before = rows(table.read()), data_files(table)
+    table.compact(max_small_files=2)
+    assert_rows(table.read(), content)
+    assert (len(data_files(table)), len(before & data_files(table))) == (3, 2)
+
+
+def test_a_load_by_date_can_look_back(spark, table):
+    checked = basic_rules().check(bronze(spark, {"fecha": "2025-03-13"}, {"fecha": "2025-03-14"}))
+    maintenance.load_from_last_date(table, checked, look_back_days=1)
+    assert_rows(table.read().where("action = 'inserted'").select("fecha"), [(date(2025, 3, 14),)])
+
+
+@pytest.mark.usefixtures("either_merge_plan")
 def test_deleting_a_whole_partition_empties_it_in_silver_and_gold(spark, table, out):
     gold = tables.daily_gold_table(spark, f"{out}/gold")
     gold.replace(daily_totals(table.read()))
@@ -92,7 +139,8 @@ def test_a_view_follows_its_table(spark, table, out):
         return database.read("diarias").agg(F.sum("lineas")).first()[0]
 
     assert lines() == 5
-    maintenance.upsert_sales(table, stored(spark, sale(JANUARY, "d", 1), sale("2026-01-01", "d", 1)))
+    later = stored(spark, sale(JANUARY, "d", 1), sale("2026-01-01", "d", 1))
+    maintenance.upsert_sales(table, later)
     assert lines() == 7
 
 

@@ -1,7 +1,8 @@
 """The command line: one subcommand per job. Under spark-submit, run ``tillhouse/__main__.py``."""
 
-import argparse
+import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -13,38 +14,63 @@ from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.site_build import SiteBuild, build_site
 from tillhouse.plans.staged import StagedChain
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.queries import analytics, cleaning, loads, quality, reports
+from tillhouse.queries import site as site_queries
 from tillhouse.sales.rules import Limits, RuleSet, basic_rules, mask_rules, strict_rules
 from tillhouse.sales.tables import Grain
 from tillhouse.session import build_session
+from tillhouse.site.links import STRATEGIES
+from tillhouse.site.pages import POLICIES
 from tillhouse.site.slugs import DEFAULT_IGNORE
 from tillhouse.streaming import events
+from tillhouse.streaming.changes import apply_change_stream, read_changes
 from tillhouse.streaming.drops import ingest_drops
 from tillhouse.streaming.runner import Schedule
 
 RULE_SETS = {"strict": strict_rules, "mask": mask_rules, "basic": lambda limits: basic_rules()}
 
+QUERIES = {
+    name: function
+    for module in (cleaning, quality, loads, analytics, reports, site_queries)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 
-def etl(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def etl(spark: SparkSession, args: Namespace) -> None:
     """Load new drops and renew the SQL tables, the exports and the report."""
     run_sales_etl(spark, args.input, _lake(spark, args), args.run_time, rules=_rules(args))
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def load(spark: SparkSession, args: Namespace) -> None:
     """Load new drops into the tables only."""
     load_new_files(_lake(spark, args), args.input, args.run_time, _rules(args))
 
 
-def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+def watch(spark: SparkSession, args: Namespace) -> None:
     """Load drops in micro-batches as they land."""
     ingest_drops(_lake(spark, args), args.input, _rules(args), _schedule(args)).awaitTermination()
 
 
-def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+def changes(spark: SparkSession, args: Namespace) -> None:
+    """Apply a folder of Parquet adds, changes and deletes to silver as they land."""
+    feed = read_changes(spark, args.input)
+    apply_change_stream(feed, _lake(spark, args).silver, _schedule(args)).awaitTermination()
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
     """Standardize the ids of quarantined rows and move those that now pass into silver."""
     replay_quarantine(_lake(spark, args), _rules(args)).groupBy("outcome").count().show()
 
 
-def staged(spark: SparkSession, args: argparse.Namespace) -> None:
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that frequent loads leave in bronze and the quarantine."""
+    lake = SalesLake(spark, args.output)
+    lake.bronze.compact()
+    lake.quarantine.compact()
+
+
+def staged(spark: SparkSession, args: Namespace) -> None:
     """Run the three-stage chain over CSV drops."""
     chain = StagedChain(spark, args.output)
     chain.ingest(args.input, args.run_time)
@@ -52,38 +78,44 @@ def staged(spark: SparkSession, args: argparse.Namespace) -> None:
     chain.write_overview(args.run_time)
 
 
-def warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+def warehouse(spark: SparkSession, args: Namespace) -> None:
     """Load Parquet bronze sales and catalog into the star schema, and write its report."""
     schema = Warehouse(spark, args.output)
     schema.load(spark.read.parquet(args.catalog), spark.read.parquet(args.input))
     schema.write_report(args.run_time)
 
 
-def web(spark: SparkSession, args: argparse.Namespace) -> None:
+def web(spark: SparkSession, args: Namespace) -> None:
     """Keep silver, dead letters and daily totals current from a folder of Parquet events."""
     stream, lake = events.read_events(spark, args.input), events.EventLake(spark, args.output)
-    query = events.upsert_silver(stream, lake, basic_rules(), _schedule(args), with_gold=True)
-    query.awaitTermination()
+    running = events.upsert_silver(stream, lake, basic_rules(), _schedule(args), with_gold=True)
+    running.awaitTermination()
 
 
-def site(spark: SparkSession, args: argparse.Namespace) -> None:
+def site(spark: SparkSession, args: Namespace) -> None:
     """Build the site's data from a content folder, or update it from Parquet file events."""
+    options = {"policy": args.policy, "strategy": args.links, "keep_empty": not args.skip_empty}
     if args.events:
-        SiteBuild(spark, args.output, args.ignore).update(spark.read.parquet(args.input))
+        SiteBuild(spark, args.output, args.ignore, **options).update(spark.read.parquet(args.input))
     else:
-        build_site(spark, args.input, args.output, args.ignore)
+        build_site(spark, args.input, args.output, args.ignore, **options)
 
 
-def _lake(spark: SparkSession, args: argparse.Namespace) -> SalesLake:
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet datasets, and write its rows as Parquet."""
+    QUERIES[args.name](spark, args.input).write.parquet(args.output)
+
+
+def _lake(spark: SparkSession, args: Namespace) -> SalesLake:
     return SalesLake(spark, args.output, grain=args.grain, database=args.database)
 
 
-def _rules(args: argparse.Namespace) -> RuleSet:
+def _rules(args: Namespace) -> RuleSet:
     limits = Limits(args.min_date, args.as_of, args.max_units, args.max_price)
     return RULE_SETS[args.rules](limits)
 
 
-def _schedule(args: argparse.Namespace) -> Schedule:
+def _schedule(args: Namespace) -> Schedule:
     return Schedule(f"{args.output}/checkpoints/{args.job.__name__}", args.every)
 
 
@@ -92,32 +124,44 @@ def _instant(text: str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse")
-    commands = parser.add_subparsers(required=True)
-    for job in (etl, load, watch, replay, staged, warehouse, web, site):
+def _add_arguments(command: ArgumentParser, job) -> None:
+    add = command.add_argument
+    if job is query:
+        add("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    if job not in (replay, compact):
+        add("input", help="folder to read")
+    add("output", help="folder that holds the job's tables and documents")
+    if job in (etl, load, staged, warehouse):
+        add("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time; default: now")
+    if job in (etl, load, watch, replay):
+        add("--rules", choices=RULE_SETS, default="strict")
+        add("--min-date", type=date.fromisoformat, default=Limits.min_date)
+        add("--as-of", type=date.fromisoformat, help="last valid sale date; default: today")
+        add("--max-units", type=float, default=Limits.max_units)
+        add("--max-price", type=float, default=Limits.max_price)
+    if job in (etl, load, watch, changes, replay):
+        add("--grain", type=Grain, choices=list(Grain), default=Grain.MONTH, help="of a new silver")
+        add("--database", help="catalog database for the SQL tables")
+    if job in (watch, changes, web):
+        add("--every", help='interval such as "30 seconds"; default: catch up and end')
+    if job is warehouse:
+        add("--catalog", required=True, help="Parquet table of raw catalog rows")
+    if job is site:
+        add("--ignore", nargs="*", default=DEFAULT_IGNORE, help="glob patterns to skip")
+        add("--policy", choices=POLICIES, default="remove_drafts", help="which pages to publish")
+        add("--links", choices=STRATEGIES, default="shortest", help="how to resolve links")
+        add("--skip-empty", action="store_true", help="leave out pages without text")
+        add("--events", action="store_true", help="the input is a table of file events")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse")
+    commands = parser.add_subparsers(required=True, metavar="job")
+    jobs = etl, load, watch, changes, replay, compact, staged, warehouse, web, site, query
+    for job in jobs:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        add = command.add_argument
-        if job is not replay:
-            add("input", help="folder to read")
-        add("output", help="folder that holds the job's tables and documents")
-        add("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time; default: now")
-        if job in (etl, load, watch, replay):
-            add("--rules", choices=RULE_SETS, default="strict")
-            add("--min-date", type=date.fromisoformat, default=Limits.min_date)
-            add("--as-of", type=date.fromisoformat, help="last valid sale date; default: today")
-            add("--max-units", type=float, default=Limits.max_units)
-            add("--max-price", type=float, default=Limits.max_price)
-            add("--grain", type=Grain, choices=list(Grain), default=Grain.MONTH)
-            add("--database", help="catalog database for the SQL tables")
-        if job in (watch, web):
-            add("--every", help='interval such as "30 seconds"; default: catch up and end')
-        if job is warehouse:
-            add("--catalog", required=True, help="Parquet table of raw catalog rows")
-        if job is site:
-            add("--ignore", nargs="*", default=DEFAULT_IGNORE, help="glob patterns to skip")
-            add("--events", action="store_true", help="the input is a table of file events")
+        _add_arguments(command, job)
     return parser
 
 

@@ -47,6 +47,18 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def natural_order(text: Column) -> Column:
+    """A sort key that ignores case and accents and compares numbers by value: 2 before 10."""
+
+    def with_length(run: Column) -> Column:
+        digits = F.ltrim(run, F.lit("0"))
+        return F.when(run.rlike(r"\d"), F.format_string("%09d%s", F.length(digits), digits))
+
+    runs = F.regexp_extract_all(text, F.lit(r"\d+|\D+"), 0)
+    parts = F.transform(runs, lambda run: F.coalesce(with_length(run), run))
+    return F.collate(F.array_join(parts, ""), "UNICODE_CI_AI")
+
+
 def fold_accents(text: Column) -> Column:
     """Decompose canonically and drop the nonspacing marks, so that ``ñ`` becomes ``n``.
 

@@ -14,6 +14,9 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.columns import compute_once, union_by_name
 from tillhouse.scratch import materialize
 
+# Up to this depth a plain search takes fewer passes than finding shortcuts would.
+_SHALLOW_DEPTH = 2
+
 
 def degrees(edges: DataFrame) -> DataFrame:
     """The edges leaving, entering and touching each node that has any. A loop touches it once."""
@@ -46,10 +49,12 @@ def hops_from(edges: DataFrame, starts: Sequence[str], depth: int | None = None)
     search then runs on the remaining junctions, and a chain's nodes take their nearer end.
     """
     arcs = materialize(neighbours(edges).select("src", "dst"))
-    shortcuts = _shortcuts(arcs, starts)
-    inside = F.col("inside")
-    start = edges.sparkSession.range(1).select(F.explode(F.lit(list(starts))).alias("node"))
-    junctions = _shortest_paths(shortcuts.where(~inside), start.distinct(), depth)
+    one_row = edges.sparkSession.range(1, numPartitions=1)
+    start = one_row.select(F.explode(F.lit(sorted(set(starts)))).alias("node"))
+    if depth is not None and depth <= _SHALLOW_DEPTH:
+        return _shortest_paths(arcs.withColumn("length", F.lit(1)), start, depth)
+    shortcuts, inside = _shortcuts(arcs, starts), F.col("inside")
+    junctions = _shortest_paths(shortcuts.where(~inside), start, depth)
     chained = (
         shortcuts.where(inside)
         .join(junctions.withColumnRenamed("node", "dst"), "dst")
@@ -60,7 +65,9 @@ def hops_from(edges: DataFrame, starts: Sequence[str], depth: int | None = None)
 
 
 def neighbourhood(edges: DataFrame, starts: Sequence[str], depth: int | None = 1) -> DataFrame:
-    """The edges among the nodes within ``depth`` hops of the starts."""
+    """The edges among the nodes within ``depth`` hops of the starts; all if it is negative."""
+    if depth is not None and depth < 0:
+        return edges
     reached = materialize(hops_from(edges, starts, depth).select("node"))
     inner = edges.join(reached.toDF("src"), "src", "left_semi")
     return inner.join(reached.toDF("dst"), "dst", "left_semi").select("src", "dst")

@@ -65,7 +65,9 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return _choose(remaining, target, keys, F.col("_new").isNotNull(), UPDATED)
 
 
-def merge_few(target: DataFrame, updates: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
+def merge_few(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], merge: Merge
+) -> DataFrame:
     """``merge(target, updates)`` for at most ``FEW_UPDATES``, without shuffling the whole target.
 
     Only the rows whose key hashes like an update's enter the merge. One that enters by a
@@ -86,8 +88,8 @@ def _pair(
 ) -> DataFrame:
     """Each key's stored and incoming values side by side, with a tag to decide between them."""
     values = F.struct(*_value_columns(target, keys))
-    action = F.col(ACTION) if ACTION in target.columns else F.lit(KEPT)
-    old = target.select(*keys, values.alias("_old"), old_tag.alias("_old_tag"), action.alias(ACTION))
+    action = F.col(ACTION) if ACTION in target.columns else F.lit(KEPT).alias(ACTION)
+    old = target.select(*keys, values.alias("_old"), old_tag.alias("_old_tag"), action)
     new = incoming.select(*keys, values.alias("_new"), new_tag.alias("_new_tag"))
     return old.join(new, list(keys), "full_outer")
 

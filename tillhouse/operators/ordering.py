@@ -91,8 +91,11 @@ def with_successor(
     if crowded is None:
         return linked.drop(_SLICE)
 
-    heads = crowded.groupBy(*keys, _SLICE).agg(F.count("*").alias("_size"), F.min(row).alias("_head"))
-    elsewhere = {"before": _earlier_sizes(keys), "after": F.lead("_head").over(_across_slices(keys))}
+    heads = crowded.groupBy(*keys, _SLICE).agg(
+        F.count("*").alias("_size"), F.min(row).alias("_head")
+    )
+    next_head = F.lead("_head").over(_across_slices(keys))
+    elsewhere = {"before": _earlier_sizes(keys), "after": next_head}
     return (
         _carry(linked, keys, heads, elsewhere)
         .withColumn(position, F.col(position) + or_zero(F.col("_carried.before")))

@@ -12,15 +12,21 @@ from tillhouse.plans.lake import SalesLake
 from tillhouse.sales.cleaning import standardize_ids, unpack_rows, valid_sales
 from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import SALE_VALUES
+from tillhouse.sales.tables import Grain
 from tillhouse.scratch import materialize
 
 
-def bronze_lake(spark: SparkSession, root: str) -> SalesLake:
-    return SalesLake(spark, root, position="row_id")
+def bronze_lake(spark: SparkSession, root: str, grain: Grain = Grain.MONTH) -> SalesLake:
+    """A lake for rows that ``row_id`` numbers in order of arrival."""
+    return SalesLake(spark, root, position="row_id", grain=grain)
 
 
 def run_bronze_etl(
-    lake: SalesLake, bronze: DataFrame, rules: RuleSet, run_time: datetime, full_report: bool = False
+    lake: SalesLake,
+    bronze: DataFrame,
+    rules: RuleSet,
+    run_time: datetime,
+    full_report: bool = False,
 ) -> DataFrame:
     """Load the rows, renew the SQL tables, exports and report, and return the report's figures.
 

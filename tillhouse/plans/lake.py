@@ -82,7 +82,8 @@ class SalesLake:
 
     def store_rejected(self, raw: DataFrame, rules: RuleSet) -> None:
         """Append the rows that break the rules to the quarantine, once each."""
-        self.quarantine.append_new(quarantine_rows(rules.check(raw)), self.row_identity, batches=raw)
+        rejected = quarantine_rows(rules.check(raw))
+        self.quarantine.append_new(rejected, self.row_identity, batches=raw)
 
     def silver_columns(self, checked: DataFrame) -> DataFrame:
         """Only what silver needs of checked rows, to keep the shuffle narrow."""

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import union_by_name
 from tillhouse.sources.drops import drop_manifest
 from tillhouse.sources.files import describe_files
 from tillhouse.sources.filesystem import FileEntry
@@ -37,6 +38,33 @@ def pending_files(ledger: Table, entries: list[FileEntry]) -> Delivery:
     return Delivery.of(listed.join(loaded, loaded.columns, "left_anti"))
 
 
+def file_status(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What the next load would make of each file that the folder or the ledger names.
+
+    A file is ``new``, ``changed`` since it was loaded, ``loaded`` as it is, or ``gone``. It comes
+    with its present size and modification time, and the time of its last load.
+    """
+    state = ["_source_file", "size_bytes", "mtime"]
+    present, loaded = F.col("present"), F.col("loaded_at").isNotNull()
+    sightings = [manifest.select(*state), ledger.select(*state, "loaded_at")]
+    states = (
+        union_by_name(sightings)
+        .groupBy(*state)
+        .agg(F.bool_or(~loaded).alias("present"), F.max("loaded_at").alias("loaded_at"))
+    )
+    status = (
+        F.when(~F.bool_or(present), "gone")
+        .when(F.bool_or(present & loaded), "loaded")
+        .when(F.bool_or(loaded), "changed")
+        .otherwise("new")
+    )
+    return states.groupBy("_source_file").agg(
+        status.alias("status"),
+        *[F.max(F.when(present, F.col(name))).alias(name) for name in ("size_bytes", "mtime")],
+        F.max("loaded_at").alias("loaded_at"),
+    )
+
+
 def record_loaded(ledger: Table, delivery: Delivery, run_time: datetime) -> None:
     if delivery.entries:
         ledger.append(delivery.manifest.withColumn("loaded_at", F.lit(run_time)).hint("rebalance"))

@@ -1,6 +1,6 @@
 """Keeping stored silver and gold current from newer rows and from change feeds."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from tillhouse.operators.merge import Version, apply_changes, latest_changes, up
 from tillhouse.sales.cleaning import last_wins
 from tillhouse.sales.metrics import daily_totals
 from tillhouse.sales.schema import SALE_KEY
+from tillhouse.sales.tables import fitted_to
 from tillhouse.sources.table import Table
 
 # Of two changes to one sale the later decides, then the one with the higher id.
@@ -26,13 +27,14 @@ def last_sale_date(table: Table) -> date | None:
     return table.read().agg(F.max("fecha")).first()[0]
 
 
-def load_from_last_date(table: Table, checked: DataFrame) -> None:
+def load_from_last_date(table: Table, checked: DataFrame, look_back_days: int = 0) -> None:
     """Upsert the sales dated on or after the table's last date, which may have been incomplete.
 
-    The date is part of the key, so earlier rows can be dropped before the shuffle.
+    Looking further back also picks up late rows. The date is part of the key, so the rows that
+    are too early can be dropped before the shuffle.
     """
-    if cutoff := last_sale_date(table):
-        checked = checked.where(F.col("sale.fecha") >= cutoff)
+    if last := last_sale_date(table):
+        checked = checked.where(F.col("sale.fecha") >= last - timedelta(days=look_back_days))
     upsert_sales(table, last_wins(checked))
 
 
@@ -42,7 +44,7 @@ def apply_change_feed(table: Table, changes: DataFrame) -> None:
 
 
 def apply_deciding_changes(table: Table, deciding: DataFrame) -> None:
-    table.merge(deciding, partial(apply_changes, keys=SALE_KEY))
+    table.merge(fitted_to(table, deciding), partial(apply_changes, keys=SALE_KEY))
 
 
 def refresh_days(gold: Table, silver: Table, touched: DataFrame) -> None:

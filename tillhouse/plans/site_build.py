@@ -1,6 +1,6 @@
 """Building the documentation site's data, in full or from file events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from tillhouse.operators.columns import spread
 from tillhouse.operators.merge import DELETE, apply_changes, latest_changes
 from tillhouse.scratch import materialize
+from tillhouse.session import side_by_side
 from tillhouse.site import pages
 from tillhouse.site.front_matter import page_time
 from tillhouse.site.links import link_destinations, resolve_links, unique_names
 from tillhouse.site.navigation import newest
 from tillhouse.site.slugs import DEFAULT_IGNORE, last_segment, owning_pages, simple_slug, with_slugs
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.table import Table
 
 FEED_ENTRIES = 10
 
+_BUCKET_PREFIX = "bucket_of_"
+_MIN_BUCKETS, _MAX_BUCKETS = 16, 4096
+_FILES_PER_BUCKET = 20_000
+
 _ENTRY_DDL = "slug string, path string, title string, {} array<string>, tags array<string>"
 
 
@@ -27,6 +33,7 @@ class SiteBuild:
     Besides the JSON exports it keeps every file in parsed form, drafts and files that lost their
     slug included, so that an update parses only what changed. That table and the index are
     partitioned into ``buckets`` by slug, and an update rewrites only the buckets it touches.
+    Leave ``buckets`` out to use as many as the stored build has.
     """
 
     def __init__(
@@ -36,21 +43,27 @@ class SiteBuild:
         ignore: Sequence[str] = DEFAULT_IGNORE,
         policy: str = "remove_drafts",
         strategy: str = "shortest",
-        buckets: int = 16,
+        keep_empty: bool = True,
+        buckets: int | None = None,
     ):
         self.ignore, self.policy, self.strategy = ignore, policy, strategy
-        by_slug = {"bucket": F.pmod(F.xxhash64("slug"), F.lit(buckets)).cast("int")}
+        self.keep_empty = keep_empty
+        parsed_path = f"{root}/parsed_files"
+        buckets = buckets or _stored_buckets(Folder(spark, parsed_path))
+        bucket = f"{_BUCKET_PREFIX}{buckets}"
+        by_slug = {bucket: F.pmod(F.xxhash64("slug"), F.lit(buckets)).cast("int")}
         self.parsed = Table(
             spark,
-            f"{root}/parsed_files",
+            parsed_path,
             f"{_ENTRY_DDL.format('targets')}, content string, description string, "
-            "modified timestamp, front_matter string, draft boolean, publish boolean, bucket int",
+            "modified timestamp, front_matter string, draft boolean, publish boolean, "
+            f"{bucket} int",
             by_slug,
         )
         export = partial(Table, spark, format="json")
         self.index = export(
             f"{root}/content_index",
-            f"{_ENTRY_DDL.format('links')}, content string, bucket int",
+            f"{_ENTRY_DDL.format('links')}, content string, {bucket} int",
             by_slug,
         )
         self.sitemap = export(f"{root}/sitemap", "loc string, modified timestamp")
@@ -66,8 +79,8 @@ class SiteBuild:
         self.parsed.replace(_parse(spread(kept, files)))
         parsed = self.parsed.read()
         owners = owning_pages(parsed)
-        self.index.replace(self._entries(owners, unique_names(parsed)))
-        self._write_listings(owners)
+        entries = self._entries(owners, unique_names(parsed))
+        self._export(lambda: self.index.replace(entries), owners)
 
     def update(self, events: DataFrame) -> None:
         """Apply ``add``, ``change`` and ``delete`` events; the highest ``change_id`` decides.
@@ -86,14 +99,18 @@ class SiteBuild:
         entries = self._entries(owners.join(stale, "slug", "left_semi"), names)
         op = F.when(F.col("path").isNull(), DELETE).otherwise("change")
         renewed = stale.join(entries, "slug", "left").withColumn("op", op)
-        self.index.merge(renewed, partial(apply_changes, keys=["slug"]))
-        self._write_listings(owners)
+        by_slug = partial(apply_changes, keys=["slug"])
+        self._export(lambda: self.index.merge(renewed, by_slug), owners)
 
     def content_index(self) -> DataFrame:
-        return self.index.read().drop("bucket")
+        return self.index.read().drop(*self.index.partitions)
 
-    def _entries(self, owners: DataFrame, names: DataFrame) -> DataFrame:
+    def _listed(self, owners: DataFrame) -> DataFrame:
         live = pages.published(owners, self.policy)
+        return live if self.keep_empty else live.where("content != ''")
+
+    def _entries(self, owners: DataFrame, names: DataFrame) -> DataFrame:
+        live = self._listed(owners)
         links = (
             link_destinations(live, names, self.strategy)
             .groupBy(F.col("src").alias("slug"))
@@ -101,11 +118,15 @@ class SiteBuild:
         )
         return live.join(links, "slug", "left").withColumn("links", F.coalesce("links", F.array()))
 
-    def _write_listings(self, owners: DataFrame) -> None:
-        live = pages.published(owners, self.policy).withColumn("loc", simple_slug(F.col("slug")))
-        self.sitemap.replace(live)
-        self.feed.replace(newest(live, FEED_ENTRIES))
-        self.problems.replace(owners.where("front_matter != 'ok'"))
+    def _export(self, write_index: Callable[[], None], owners: DataFrame) -> None:
+        live = self._listed(owners).withColumn("loc", simple_slug(F.col("slug")))
+        side_by_side(
+            owners.sparkSession,
+            write_index,
+            lambda: self.sitemap.replace(live),
+            lambda: self.feed.replace(newest(live, FEED_ENTRIES)),
+            lambda: self.problems.replace(owners.where("front_matter != 'ok'")),
+        )
 
 
 def build_site(
@@ -113,13 +134,27 @@ def build_site(
     content: str | DataFrame,
     output: str,
     ignore: Sequence[str] = DEFAULT_IGNORE,
+    **options,
 ) -> SiteBuild:
-    """Build the site's data from a content folder, or from a table of its files."""
-    site = SiteBuild(spark, output, ignore)
-    site.build(pages.read_corpus(spark, content) if isinstance(content, str) else content)
+    """Build the site's data from a content folder, or from a table of its files.
+
+    ``options`` are those of ``SiteBuild``; the number of buckets follows the site's size.
+    """
+    files = pages.read_corpus(spark, content) if isinstance(content, str) else content
+    buckets = min(max(files.count() // _FILES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+    site = SiteBuild(spark, output, ignore, **{"buckets": buckets} | options)
+    site.build(files)
     return site
 
 
+def _stored_buckets(parsed: Folder) -> int:
+    """The number of buckets, which the partition column carries in its name."""
+    for name in parsed.subfolders():
+        if name.startswith(_BUCKET_PREFIX):
+            return int(name.removeprefix(_BUCKET_PREFIX).partition("=")[0])
+    return _MIN_BUCKETS
+
+
 def _parse(files: DataFrame, *carried: str) -> DataFrame:
     plain_text = F.col("text")
     return (

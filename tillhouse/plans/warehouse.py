@@ -10,6 +10,7 @@ from tillhouse.operators.merge import replace_by_key
 from tillhouse.operators.validation import split_valid
 from tillhouse.sales import metrics, products, reports, tables
 from tillhouse.sales.cleaning import ARRIVAL_ORDER, quarantine_rows
+from tillhouse.sales.rules import warehouse_rules
 from tillhouse.sales.schema import SALE_KEY
 from tillhouse.scratch import checkpoint
 from tillhouse.session import side_by_side
@@ -49,7 +50,9 @@ class Warehouse:
     def load(self, catalog: DataFrame, sales: DataFrame) -> Database:
         """Load the raw catalog and raw sales, and renew the SQL tables and views."""
         self.load_catalog(catalog)
-        side_by_side(self.spark, lambda: self.quarantine_sales(sales), lambda: self.load_fact(sales))
+        side_by_side(
+            self.spark, lambda: self.quarantine_sales(sales), lambda: self.load_fact(sales)
+        )
         return self.register()
 
     def load_catalog(self, catalog: DataFrame) -> DataFrame:
@@ -68,9 +71,8 @@ class Warehouse:
 
     def load_fact(self, sales: DataFrame) -> None:
         """Put a batch's valid sales in place of the stored ones with the same key, however old."""
-        dimension = self.dimension.read()
-        checked = products.check_sales(sales, dimension).select("sale", "is_valid", *ARRIVAL_ORDER)
-        batch = products.build_fact(checked, dimension)
+        checked = warehouse_rules().check(sales).select("sale", "is_valid", *ARRIVAL_ORDER)
+        batch = products.build_fact(checked, self.dimension.read())
         self.fact.merge(batch, partial(replace_by_key, keys=SALE_KEY))
 
     def register(self) -> Database:

@@ -70,6 +70,12 @@ def category_monthly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.category_monthly_leaders(stored_sales(spark, data_dir), dimension)
 
 
+def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly discount against the list price in force on the day of sale."""
+    catalog = products.check_catalog(raw_catalog(spark, data_dir))
+    return products.list_price_discounts(stored_sales(spark, data_dir), catalog)
+
+
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per month and product, and for their totals."""
     summaries = materialize(sketches.customer_sketches(stored_sales(spark, data_dir)))

@@ -1,6 +1,6 @@
 """The results of the analytics queries in DuckDB SQL."""
 
-from tillhouse.queries.inputs_sql import DIMENSION, SILVER, STORED_LINES, percent
+from tillhouse.queries.inputs_sql import CATALOG, DIMENSION, SILVER, STORED_LINES, percent
 
 TOP_PRODUCTS_CAPPED = f"""
 SELECT *, {percent("importe", "sum(importe) OVER ()")} AS pct
@@ -57,8 +57,8 @@ WITH sold AS (
     FROM {STORED_LINES} GROUP BY ALL),
 weeks AS (
     SELECT id_producto,
-           unnest(generate_series(min(semana), (SELECT max(semana) FROM sold), INTERVAL 7 DAY))::DATE
-               AS semana
+           unnest(generate_series(min(semana), (SELECT max(semana) FROM sold), INTERVAL 7 DAY))
+               ::DATE AS semana
     FROM sold GROUP BY id_producto)
 SELECT id_producto, semana, coalesce(earned, 0) AS importe,
        lag(importe) OVER (PARTITION BY id_producto ORDER BY semana) AS importe_previo,
@@ -109,3 +109,15 @@ SELECT id_producto, avg(y) AS media_diaria,
        CASE WHEN max(x) > 0 THEN regr_slope(y, x) END AS pendiente,
        CASE WHEN min(y) < max(y) THEN regr_r2(y, x) END AS r2
 FROM series GROUP BY id_producto"""
+
+LIST_PRICE_DISCOUNTS = f"""
+WITH prices AS (
+    SELECT id_producto, make_timestamp(epoch_us(_ingest_ts))::DATE AS since, precio_lista
+    FROM {CATALOG} WHERE id_producto IS NOT NULL AND precio_lista >= 0
+    QUALIFY row_number()
+        OVER (PARTITION BY id_producto, since ORDER BY _ingest_ts DESC, row_id DESC) = 1)
+SELECT s.id_producto, date_trunc('month', fecha)::DATE AS mes, count(*) AS lineas,
+       sum(amount) AS importe, sum(unidades::DECIMAL(20, 3) * precio_lista) AS importe_lista,
+       100 * (importe_lista - importe) / nullif(importe_lista, 0) AS descuento_pct
+FROM {STORED_LINES} s ASOF JOIN prices p ON s.id_producto = p.id_producto AND fecha >= since
+WHERE amount IS NOT NULL GROUP BY 1, 2"""

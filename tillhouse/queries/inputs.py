@@ -4,11 +4,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.bronze_etl import bronze_lake
+from tillhouse.plans.lake import SalesLake
 from tillhouse.sales.cleaning import ARRIVAL_ORDER, last_wins
 from tillhouse.sales.rules import Limits, strict_rules
-from tillhouse.sales.tables import import_sales, sales_table
+from tillhouse.sales.tables import Grain, import_sales, sales_table
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.datasets import dataset_path, read_dataset
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.table import Table
 
 # The queries describe the close of 2026. Fixed times keep their results the same on any day.
@@ -30,9 +33,22 @@ def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "stored_ventas")
 
 
-def working_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> Table:
+def grain_for(spark: SparkSession, data_dir: str, dataset: str) -> Grain:
+    """How finely to partition a table that is loaded from the dataset."""
+    return Grain.suiting(Folder(spark, dataset_path(data_dir, dataset)).size_bytes())
+
+
+def lake_for_raw_sales(spark: SparkSession, data_dir: str, output: str | None) -> SalesLake:
+    grain = grain_for(spark, data_dir, "raw_ventas")
+    return bronze_lake(spark, output_folder(spark, output), grain)
+
+
+def working_copy(
+    spark: SparkSession, data_dir: str, output: str | None = None, grain: Grain | None = None
+) -> Table:
     """Stored sales as a partitioned table that may be changed; the input stays as it is."""
-    table = sales_table(spark, f"{output_folder(spark, output)}/ventas")
+    grain = grain or grain_for(spark, data_dir, "stored_ventas")
+    table = sales_table(spark, f"{output_folder(spark, output)}/ventas", grain=grain)
     return import_sales(table, stored_sales(spark, data_dir))
 
 

@@ -59,7 +59,8 @@ def judged(raw: str) -> str:
     SELECT *, {AMOUNT} AS importe,
         concat_ws('; ',
             CASE WHEN fecha IS NULL THEN 'fecha inválida o faltante'
-                 WHEN fecha NOT BETWEEN '2025-01-01' AND '2026-12-31' THEN 'fecha fuera de rango' END,
+                 WHEN fecha NOT BETWEEN '2025-01-01' AND '2026-12-31'
+                     THEN 'fecha fuera de rango' END,
             CASE WHEN id_cliente IS NULL THEN 'id_cliente faltante'
                  WHEN id_cliente !~ '^C\d\d\d$' THEN 'id_cliente formato inválido' END,
             CASE WHEN id_producto IS NULL THEN 'id_producto faltante'
@@ -118,7 +119,8 @@ CATALOG = f"""(
 DIMENSION = f"""(
     SELECT id_producto, nombre, categoria, precio_lista, _ingest_ts
     FROM {CATALOG} WHERE id_producto IS NOT NULL AND precio_lista >= 0
-    QUALIFY row_number() OVER (PARTITION BY id_producto ORDER BY _ingest_ts DESC, row_id DESC) = 1)"""
+    QUALIFY row_number()
+        OVER (PARTITION BY id_producto ORDER BY _ingest_ts DESC, row_id DESC) = 1)"""
 
 FACT = f"""(
     SELECT {KEY}, nombre, categoria, unidades, precio_unitario, importe, s._ingest_ts

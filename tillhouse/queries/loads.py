@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.merge import ACTION
 from tillhouse.plans import maintenance
-from tillhouse.plans.bronze_etl import bronze_lake, replay_quarantine, run_bronze_etl
+from tillhouse.plans.bronze_etl import replay_quarantine, run_bronze_etl
 from tillhouse.plans.staged import StagedChain
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.inputs import (
     LIMITS,
     RUN_TIME,
+    lake_for_raw_sales,
     output_folder,
     raw_catalog,
     raw_sales,
@@ -36,14 +37,14 @@ def sales_etl_basic_rules(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: RuleSet | None = None
 ) -> DataFrame:
     """Silver after loading bronze under the lenient rules, with exports and the main report."""
-    lake, bronze = bronze_lake(spark, output_folder(spark, output)), raw_sales(spark, data_dir)
+    lake, bronze = lake_for_raw_sales(spark, data_dir, output), raw_sales(spark, data_dir)
     run_bronze_etl(lake, bronze, rules or basic_rules(), RUN_TIME)
     return lake.silver.read().select(*SALE_VALUES, "importe", "row_id", "_ingest_ts")
 
 
 def quarantine_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored quarantine of the strict rules, which is also exported as CSV."""
-    lake = bronze_lake(spark, output_folder(spark, output))
+    lake = lake_for_raw_sales(spark, data_dir, output)
     lake.store_rejected(raw_sales(spark, data_dir), strict_rules(LIMITS))
     lake.register()
     lake.export_rejected()
@@ -52,7 +53,7 @@ def quarantine_table(spark: SparkSession, data_dir: str, output: str | None = No
 
 def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What becomes of each quarantined row once its ids are standardized."""
-    lake, rules = bronze_lake(spark, output_folder(spark, output)), strict_rules(LIMITS)
+    lake, rules = lake_for_raw_sales(spark, data_dir, output), strict_rules(LIMITS)
     lake.load(raw_sales(spark, data_dir), rules)
     return replay_quarantine(lake, rules).drop("_batch_id")
 
@@ -129,7 +130,7 @@ def read_latest_month(
     period: tuple[date, date] | None = None,
 ) -> DataFrame:
     """One period of sales stored by month; by default the month of the latest sale."""
-    table = working_copy(spark, data_dir, output)
+    table = working_copy(spark, data_dir, output, tables.Grain.MONTH)
     if period is None:
         latest = maintenance.last_sale_date(table) or RUN_TIME.date()
         length = calendar.monthrange(latest.year, latest.month)[1]

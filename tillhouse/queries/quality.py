@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.ledger import file_status
 from tillhouse.queries.inputs import (
     LIMITS,
     raw_sales,
@@ -15,12 +16,31 @@ from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.drops import drop_manifest, in_load_order
 
 
+def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    size = "bigint(octet_length(content)) AS size_bytes"
+    files = read_dataset(spark, data_dir, "drop_files")
+    return drop_manifest(files.selectExpr("path", size, "mtime"))
+
+
 def list_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable files of the drop folder's inventory, in load order, with their batch ids."""
-    files = read_dataset(spark, data_dir, "drop_files")
-    listing = files.selectExpr("path", "bigint(octet_length(content)) AS size_bytes", "mtime")
-    manifest = in_load_order(drop_manifest(listing))
-    return manifest.select("_source_file", "format", "size_bytes", "mtime", "load_order", "_batch_id")
+    files = in_load_order(_manifest(spark, data_dir))
+    return files.select("_source_file", "format", "size_bytes", "mtime", "load_order", "_batch_id")
+
+
+def drop_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the incremental load: which files are new, changed, loaded or gone."""
+    return file_status(_manifest(spark, data_dir), read_dataset(spark, data_dir, "load_ledger"))
+
+
+def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads in bronze that only repeat an earlier one, whatever their file's name."""
+    return quality.repeated_loads(raw_sales(spark, data_dir))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days sales take to arrive in their final form."""
+    return quality.arrival_delays(strict_silver(spark, data_dir))
 
 
 def compare_rule_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.queries.inputs_sql import (
     PASSES_STRICT,
     SILVER,
     STORED_LINES,
+    VALUES,
 )
 
 LIST_DROP_FILES = r"""
@@ -21,6 +22,33 @@ SELECT path AS _source_file,
        md5(concat_ws('/', path, size_bytes, epoch_us(mtime))) AS _batch_id
 FROM drop_files WHERE path ~ '^[^/]*\.(csv|ndjson|jsonl)$'"""
 
+DROP_FILE_STATUS = f"""
+SELECT _source_file,
+       CASE WHEN f.mtime IS NULL THEN 'gone'
+            WHEN loaded_at IS NULL THEN 'new'
+            WHEN EXISTS (FROM load_ledger l WHERE l._source_file = f._source_file
+                         AND l.size_bytes = f.size_bytes AND l.mtime = f.mtime) THEN 'loaded'
+            ELSE 'changed' END AS status,
+       size_bytes, mtime, loaded_at
+FROM ({LIST_DROP_FILES}) f
+FULL JOIN (SELECT _source_file, max(loaded_at) AS loaded_at FROM load_ledger GROUP BY ALL)
+    USING (_source_file)"""
+
+REPEATED_LOADS = f"""
+SELECT _source_file, _batch_id, _ingest_ts, len(lines) AS filas,
+       first(_source_file) OVER copies AS first_file, first(_batch_id) OVER copies AS first_batch_id
+FROM (SELECT _source_file, _batch_id, min(_ingest_ts) AS _ingest_ts,
+             list_sort(list(json_array({VALUES}, nombre_producto)::VARCHAR)) AS lines
+      FROM raw_ventas GROUP BY ALL)
+WINDOW copies AS (PARTITION BY lines ORDER BY _ingest_ts, _source_file, _batch_id)
+QUALIFY row_number() OVER copies > 1"""
+
+ARRIVAL_DELAYS = f"""
+SELECT *, 100 * sum(lineas) OVER (ORDER BY dias_retraso) / sum(lineas) OVER () AS pct_acumulado
+FROM (SELECT make_timestamp(epoch_us(_ingest_ts))::DATE - fecha AS dias_retraso,
+             count(*) AS lineas, sum(importe) AS importe
+      FROM {SILVER} GROUP BY 1)"""
+
 COMPARE_RULE_PROFILES = f"""
 SELECT {PASSES_STRICT} AS strict_ok, {PASSES_BASIC} AS basic_ok, {PASSES_MASK} AS mask_ok,
        {PASSES_FIRST_FAILURE} AS first_failure_ok,

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.bronze_etl import bronze_lake, run_bronze_etl
+from tillhouse.plans.bronze_etl import run_bronze_etl
 from tillhouse.plans.staged import StagedChain
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.inputs import (
     LIMITS,
     RUN_TIME,
+    lake_for_raw_sales,
     output_folder,
     raw_catalog,
     raw_sales,
@@ -24,14 +25,16 @@ from tillhouse.sources.exports import write_markdown
 
 def sales_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main report: KPIs, top products, latest days, row counts and rejection reasons."""
-    lake, bronze = bronze_lake(spark, output_folder(spark, output)), raw_sales(spark, data_dir)
+    lake, bronze = lake_for_raw_sales(spark, data_dir, output), raw_sales(spark, data_dir)
     lake.load(bronze, strict_rules(LIMITS))
     return lake.write_report(RUN_TIME, bronze)
 
 
-def sales_etl_mask_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sales_etl_mask_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load bronze pass-or-fail, then report every product and every day."""
-    lake, bronze = bronze_lake(spark, output_folder(spark, output)), raw_sales(spark, data_dir)
+    lake, bronze = lake_for_raw_sales(spark, data_dir, output), raw_sales(spark, data_dir)
     return run_bronze_etl(lake, bronze, mask_rules(LIMITS), RUN_TIME, full_report=True)
 
 

@@ -24,7 +24,8 @@ def _labelled(section: str, one_row: str) -> str:
 
 def _with_thousands(number: str) -> str:
     text = f"({number})::VARCHAR"
-    return rf"""regexp_extract({text}, '^-') || format('{{:,}}', abs(trunc({text}::DECIMAL(18, 2)))::BIGINT)
+    return rf"""regexp_extract({text}, '^-')
+        || format('{{:,}}', abs(trunc({text}::DECIMAL(18, 2)))::BIGINT)
         || regexp_extract({text}, '\.\d+')"""
 
 
@@ -51,7 +52,8 @@ UNION ALL {_labelled("calidad", "layers")}
 UNION ALL SELECT 'producto', pos || ' ' || id_producto, {money("importe")} FROM products
 UNION ALL SELECT 'dia_importe', fecha::VARCHAR, {money("importe")} FROM days
 UNION ALL SELECT 'dia_transacciones', fecha::VARCHAR, lines::VARCHAR FROM days
-UNION ALL SELECT 'motivo', reason, filas::VARCHAR FROM ({QUARANTINE_REASON_COUNTS}) WHERE pos <= 3"""
+UNION ALL SELECT 'motivo', reason, filas::VARCHAR
+          FROM ({QUARANTINE_REASON_COUNTS}) WHERE pos <= 3"""
 
 SALES_ETL_MASK_RULES = f"""
 WITH silver AS {winners(BRONZE, PASSES_MASK)}

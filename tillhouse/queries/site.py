@@ -145,6 +145,13 @@ def site_hops_from_home(
     return SiteGraph.build(*_pages_and_files(spark, data_dir)).hops(starts, depth)
 
 
+def site_neighbourhood(
+    spark: SparkSession, data_dir: str, starts: Sequence[str] = (HOME,), depth: int = 2
+) -> DataFrame:
+    """The links that a graph view draws around the home page."""
+    return SiteGraph.build(*_pages_and_files(spark, data_dir)).around(starts, depth)
+
+
 def site_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands of pages that links hold together."""
     return SiteGraph.build(*_pages_and_files(spark, data_dir), with_tags=False).components()
@@ -160,6 +167,11 @@ def site_folder_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.folder_index(_pages(spark, data_dir))
 
 
+def site_explorer_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sidebar's tree of folders and pages, in natural order by display name."""
+    return navigation.explorer_tree(_pages(spark, data_dir))
+
+
 def site_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's chain of ancestors, with display names."""
     return navigation.breadcrumbs(_pages(spark, data_dir))

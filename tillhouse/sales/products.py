@@ -2,17 +2,20 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start, utc_date
+from tillhouse.functions.numbers import percentage
 from tillhouse.functions.parsing import parse_money
 from tillhouse.functions.text import trim_to_null
-from tillhouse.operators.columns import compute_once
+from tillhouse.operators.columns import compute_once, union_by_name
 from tillhouse.operators.merge import Version, latest_by_key
 from tillhouse.operators.validation import Rule, split_valid, validate_all
 from tillhouse.sales import rules
 from tillhouse.sales.cleaning import ARRIVAL_ORDER, last_wins
-from tillhouse.sales.schema import SALE_KEY, amount
+from tillhouse.sales.metrics import product_revenue
+from tillhouse.sales.schema import AMOUNT_SUM_TYPE, SALE_KEY, amount
 from tillhouse.scratch import materialize
 
 CATALOG_TEXTS = ("id_producto", "nombre", "categoria")
@@ -58,7 +61,7 @@ def check_sales(raw: DataFrame, dimension: DataFrame) -> DataFrame:
 def build_fact(
     checked: DataFrame, dimension: DataFrame, version: Version = ARRIVAL_ORDER
 ) -> DataFrame:
-    """The last valid version of each sale with its product's attributes.
+    """The last valid version of each sale of a product in the dimension, with its attributes.
 
     The amount comes from the price paid, never the list price, and the load time is the sale's.
     """
@@ -77,3 +80,35 @@ def catalog_orphans(sales: DataFrame, checked_catalog: DataFrame) -> DataFrame:
         .where(~usable.eqNullSafe(True))
         .select(*SALE_KEY, amount().alias("importe"), cause.alias("cause"))
     )
+
+
+def list_price_discounts(sales: DataFrame, checked_catalog: DataFrame) -> DataFrame:
+    """Each product's monthly revenue against what the list price of the day would have brought.
+
+    A catalog version is in force from the UTC day of its load. Only lines that have an amount and
+    a list price count. Both sides are reduced to one row per product and day before they are
+    merged in date order, so the calendar bounds the work for even the busiest product.
+    """
+    product_day = ["id_producto", "fecha"]
+    versions = split_valid(checked_catalog).valid.select(
+        "product.id_producto",
+        utc_date(F.col("_ingest_ts")).alias("fecha"),
+        "product.precio_lista",
+        *ARRIVAL_ORDER,
+    )
+    prices = latest_by_key(versions, product_day, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+    sold = product_revenue(sales.where(amount().isNotNull()), product_day)
+    so_far = Window.partitionBy("id_producto").orderBy("fecha")
+    listed, paid = F.col("importe_lista"), F.col("importe")
+    return (
+        union_by_name([sold, prices])
+        .withColumn("precio_lista", F.last("precio_lista", ignorenulls=True).over(so_far))
+        .dropna(subset=["lineas", "precio_lista"])
+        .groupBy("id_producto", month_start(F.col("fecha")).alias("mes"))
+        .agg(
+            F.sum("lineas").alias("lineas"),
+            F.sum("importe").cast(AMOUNT_SUM_TYPE).alias("importe"),
+            F.sum(F.expr("unidades * precio_lista")).cast(AMOUNT_SUM_TYPE).alias("importe_lista"),
+        )
+        .withColumn("descuento_pct", percentage(listed - paid, listed))
+    )

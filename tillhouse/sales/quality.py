@@ -12,7 +12,7 @@ from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.validation import passes, split_reasons
 from tillhouse.sales.cleaning import ARRIVAL_ORDER
 from tillhouse.sales.rules import RuleSet, parse_sales
-from tillhouse.sales.schema import MEASURES, SALE_KEY, amount
+from tillhouse.sales.schema import LINEAGE, MEASURES, SALE_CELLS, SALE_KEY, amount
 from tillhouse.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -97,6 +97,51 @@ def quarantine_rate_by_load_day(checked: DataFrame) -> DataFrame:
     return quarantine_rate(days, ["dia"]).withColumn("pct_acumulado", running)
 
 
+def repeated_loads(bronze: DataFrame) -> DataFrame:
+    """The loads that brought exactly the lines of an earlier one, and the first to bring them.
+
+    File names and line order do not matter. Loads are compared by their line count and the sum of
+    their lines' 64-bit hashes, which tasks add up without moving a line.
+    """
+    cells = [part for name in SALE_CELLS for part in (F.col(name), F.col(name).isNull())]
+    content = F.struct(F.count("*").alias("filas"), F.sum(F.xxhash64(*cells).cast("decimal(20,0)")))
+    loads = materialize(
+        bronze.groupBy("_source_file", "_batch_id").agg(
+            F.min("_ingest_ts").alias("_ingest_ts"), content.alias("content")
+        )
+    )
+    load = F.struct(*LINEAGE)
+    originals = loads.groupBy("content").agg(F.min(load).alias("first"), F.count("*").alias("n"))
+    return (
+        loads.join(materialize(originals.where("n > 1")), "content")
+        .where(load != F.col("first"))
+        .select(
+            "_source_file",
+            "_batch_id",
+            "_ingest_ts",
+            "content.filas",
+            F.col("first._source_file").alias("first_file"),
+            F.col("first._batch_id").alias("first_batch_id"),
+        )
+    )
+
+
+def arrival_delays(silver: DataFrame) -> DataFrame:
+    """Sales and revenue by the days from the sale to the load of its last version.
+
+    ``pct_acumulado`` is the share of sales settled within that many days, which tells how far a
+    load by date has to look back.
+    """
+    delay = F.datediff(utc_date(F.col("_ingest_ts")), "fecha").alias("dias_retraso")
+    lines = F.sum("lineas")
+    settled = percentage(lines.over(Window.orderBy("dias_retraso")), lines.over(Window.orderBy()))
+    return (
+        silver.groupBy(delay)
+        .agg(F.count("*").alias("lineas"), F.sum(amount()).alias("importe"))
+        .withColumn("pct_acumulado", settled)
+    )
+
+
 def daily_volume_check(silver: DataFrame, plan: DataFrame) -> DataFrame:
     """Each day's lines against the shops' plans. Repeated plan rows count once."""
     actual = silver.groupBy("fecha").agg(F.count("*").alias("lineas"))

@@ -18,10 +18,13 @@ from tillhouse.sales.schema import (
     UNITS_SUM_TYPE,
     amount,
 )
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.table import Table
 
 AMOUNT_DDL = f"importe {AMOUNT_TYPE}"
 
+_LARGE_TABLE_BYTES = 16 * 1024**3
+
 
 class Grain(StrEnum):
     """How finely sales are partitioned by date. A merge rewrites whole partitions, so choose
@@ -30,6 +33,11 @@ class Grain(StrEnum):
     MONTH = "month"
     DAY = "day"
 
+    @classmethod
+    def suiting(cls, size_bytes: int) -> "Grain":
+        """The grain for a few years of sales of that size."""
+        return cls.DAY if size_bytes > _LARGE_TABLE_BYTES else cls.MONTH
+
 
 def monthly_table(spark: SparkSession, path: str, ddl: str, day: Column) -> Table:
     """A table partitioned by the ``year`` and ``month`` of a date."""
@@ -40,9 +48,11 @@ def sales_table(spark: SparkSession, path: str, *extra: str, grain: Grain = Grai
     """One row per sale, with ``extra`` columns in DDL form.
 
     The date is part of the key, so no correction ever moves a sale to another partition.
+    ``grain`` applies to a new table; a stored one keeps the grain that it has.
     """
     ddl = ", ".join([SALE_VALUES_DDL, *extra, "_ingest_ts timestamp", f"{ACTION} string"])
-    if grain == Grain.DAY:
+    stored_by = {name.partition("=")[0] for name in Folder(spark, path).subfolders()}
+    if "fecha" in stored_by or (grain == Grain.DAY and "year" not in stored_by):
         return Table(spark, path, ddl, {"fecha": F.col("fecha")}, SALE_KEY)
     return replace(monthly_table(spark, path, ddl, F.col("fecha")), key=SALE_KEY)
 
@@ -65,10 +75,19 @@ def ledger_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ddl)
 
 
+def fitted_to(table: Table, sales: DataFrame) -> DataFrame:
+    """Typed sales from elsewhere, with their amount, and null in the table's other columns."""
+    absent = {
+        column.name: F.lit(None).cast(column.dataType)
+        for column in table.schema
+        if column.name not in sales.columns
+    }
+    return sales.withColumns(absent | {"importe": amount()})
+
+
 def import_sales(table: Table, sales: DataFrame) -> Table:
-    """Start a sales table from sales cleaned elsewhere; lineage that they lack is null."""
-    absent = {name: F.lit(None) for name in table.schema.names if name not in sales.columns}
-    table.replace(sales.withColumns(absent | {"importe": amount(), ACTION: F.lit(KEPT)}))
+    """Start a sales table from sales cleaned elsewhere."""
+    table.replace(fitted_to(table, sales).withColumn(ACTION, F.lit(KEPT)))
     return table
 
 

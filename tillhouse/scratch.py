@@ -3,11 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.filesystem import Folder
+from tillhouse.session import skew_settings
+from tillhouse.sources.filesystem import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,8 +27,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_root(spark)).create_temporary(f"{label}-{uuid4().hex}")
+    """A new, empty shared folder. It lasts as long as the application or its ``scratch_scope``."""
+    folder = TemporaryFolder(spark, shared_root(spark), label)
+    _made_in_scope.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a stream does not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -36,20 +54,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    df.write.parquet(path)
+    with skew_settings(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, keeping its partitions as they are."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    with skew_settings(df.sparkSession):
+        return df.checkpoint()
 
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Lost blocks are computed again."""
-    df.persist()
+    with skew_settings(df.sparkSession):
+        df.persist()
     try:
         yield df
     finally:

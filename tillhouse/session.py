@@ -3,15 +3,18 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **_SKEW_SETTINGS,
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PATHS_PER_TASK = 200
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,18 +48,23 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+def skew_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark split a join's hot key even where the next operator then needs its own shuffle."""
+    return default_settings(spark, _SKEW_SETTINGS)
+
+
+def file_settings(spark: SparkSession, paths: int = 0) -> AbstractContextManager[None]:
     """Suit Spark to steps that touch many files, each of which has a fixed cost.
 
-    Paths are listed by one task per core, not one per path, and a partitioned write uses all
-    cores even if it has few rows.
+    A task lists many of the ``paths`` and not just one, and a partitioned write uses all cores
+    even if it has few rows.
     """
-    cores = spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, paths // _PATHS_PER_TASK)
     settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
-    return default_settings(spark, settings)
+    return default_settings(spark, settings | _SKEW_SETTINGS)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -64,5 +74,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """
     in_same_job_group = inheritable_thread_target(spark)
     with file_settings(spark), ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(in_same_job_group(step)) for step in steps]
+        running = [pool.submit(copy_context().run, in_same_job_group(step)) for step in steps]
         return [step.result() for step in running]

@@ -18,7 +18,7 @@ HOME = "index"
 
 @dataclass(frozen=True)
 class SiteGraph:
-    """Stored ``pages`` (one column, ``node``) and distinct ``edges`` from pages to pages or tags."""
+    """Stored ``pages`` (one column, ``node``) and their distinct ``edges`` to pages or tags."""
 
     pages: DataFrame
     edges: DataFrame
@@ -47,6 +47,10 @@ class SiteGraph:
         reached = graph.hops_from(self.edges, starts, depth)
         return self.nodes().select("node").join(reached, "node", "left")
 
+    def around(self, starts: Sequence[str] = (HOME,), depth: int = 1) -> DataFrame:
+        """The edges that a graph view shows: those among the nodes within ``depth`` of a start."""
+        return graph.neighbourhood(self.edges, starts, depth)
+
     def components(self) -> DataFrame:
         """Each page's island, named after its smallest slug, and the island's size in pages."""
         return graph.connected_components(self.pages, self.edges).withColumnRenamed("node", "slug")

@@ -74,9 +74,9 @@ def links_between(pages: DataFrame, files: DataFrame, strategy: str = "shortest"
     """The distinct links among stored ``pages`` that have ``slug`` and ``targets``."""
     return (
         link_destinations(pages, unique_names(files), strategy)
+        .distinct()
         .join(pages.select(F.col("slug").alias("dst")), "dst", "left_semi")
         .select("src", "dst")
-        .distinct()
     )
 
 
@@ -109,11 +109,11 @@ def broken_links(pages: DataFrame, files: DataFrame) -> DataFrame:
     cause = F.when(F.col("works").isNull(), "missing").otherwise("draft")
     return (
         link_destinations(live, unique_names(files))
+        .distinct()
         .join(known, "dst", "left")
         .where(~F.col("works").eqNullSafe(True))
         .select("src", "dst", cause)
         .toDF("slug", "target_slug", "cause")
-        .distinct()
     )
 
 

@@ -113,7 +113,8 @@ def links(body: Column) -> Column:
 
 def internal_targets(body: Column) -> Column:
     """The distinct targets of the links into the site, as written."""
-    return F.array_distinct(F.filter(links(body), lambda link: link["kind"] == "internal")["target"])
+    internal = F.filter(links(body), lambda link: link["kind"] == "internal")
+    return F.array_distinct(internal["target"])
 
 
 def inline_tags(body: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import natural_order
 from tillhouse.operators.ordering import running_count, top, top_per_group
 from tillhouse.scratch import materialize
 from tillhouse.site.front_matter import page_time
@@ -72,6 +73,25 @@ def breadcrumbs(pages: DataFrame, root_name: str = "Home") -> DataFrame:
     )
 
 
+def explorer_tree(pages: DataFrame) -> DataFrame:
+    """The sidebar's tree: every folder and page under its ``parent``, which is ``/`` at the top.
+
+    Siblings are numbered as ``pos``: folders first, then by name in natural order. Anything
+    named ``tags`` is left out, since tags have an index of their own.
+    """
+    slug, crumb = F.col("slug"), F.col("crumb")
+    nodes = (
+        breadcrumbs(pages)
+        .where((F.col("depth") > 0) & ~F.array_contains(F.split(crumb, "/"), "tags"))
+        .groupBy(crumb.alias("node"), "depth", (crumb != slug).alias("is_folder"))
+        .agg(F.min("name").alias("name"), F.count("*").alias("pages"))
+        .withColumn("parent", F.when(F.col("depth") > 1, parent(F.col("node"))).otherwise("/"))
+        .withColumn("sort_key", natural_order(F.col("name")))
+    )
+    listed = running_count(nodes, ["parent"], [F.desc("is_folder"), "sort_key", "node"], "pos")
+    return listed.select("parent", "pos", "node", "name", "is_folder", "depth", "pages")
+
+
 def newest(dated: DataFrame, n: int) -> DataFrame:
     """The ``n`` rows modified last, numbered as ``pos``; undated ones come at the end."""
     return top(dated, [F.desc_nulls_last("modified"), "slug"], n)

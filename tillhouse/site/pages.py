@@ -105,10 +105,11 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 def page_tags(pages: DataFrame) -> DataFrame:
     """One row per page and tag, telling whether it is declared, inline or both."""
     found = {"declared": front_matter.tags(), "inline": markdown.inline_tags(F.col("body"))}
+    flags = [F.array_contains(name, F.col("tag")).alias(name) for name in found]
     return (
         pages.withColumns(found)
         .withColumn("tag", F.explode(F.array_union(*found)))
-        .select("slug", "tag", *[F.array_contains(name, F.col("tag")).alias(name) for name in found])
+        .select("slug", "tag", *flags)
     )
 
 

@@ -1,4 +1,4 @@
-"""Answering a whole table of searches (``search_id``, ``search_text``) in one pass over the pages."""
+"""Answering a table of searches (``search_id``, ``search_text``) in one pass over the pages."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import collapse_space, trim, words
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.scratch import materialize
+from tillhouse.scratch import checkpoint, materialize
 from tillhouse.site.pages import all_tags, published, text
 
 HITS_PER_FIELD = 8
@@ -54,7 +54,7 @@ def tag_search(pages: DataFrame, searches: DataFrame, n: int = HITS_PER_FIELD) -
 
     bare = asked.where(~rest.contains(" ")).select("search_id", F.lower(rest).alias("term"))
     carrying = _match_prefixes(page_tags.select("slug", F.lower("tag").alias("token")), bare)
-    listed = top_per_group(carrying.distinct(), ["term"], ["slug"], n)
+    listed = checkpoint(top_per_group(carrying.distinct(), ["term"], ["slug"], n))
     by_tag = bare.join(listed, "term").withColumn("field", F.lit("tags"))
     return by_words.union(by_tag.select(*by_words.columns))
 
@@ -113,9 +113,8 @@ def _answer(
     """List the hits of searches given as ``tag`` and ``terms``; equal searches share the work."""
     searches = searches.where(F.size("terms") > 0)
     distinct = materialize(searches.groupBy("tag", "terms").agg(F.min("search_id").alias("query")))
-    wanted = distinct.select(
-        "query", "tag", F.size("terms").alias("needed"), F.posexplode("terms").alias("index", "term")
-    )
+    each_term = F.posexplode("terms").alias("index", "term")
+    wanted = distinct.select("query", "tag", F.size("terms").alias("needed"), each_term)
     matched = (
         _match_prefixes(_postings(documents), wanted)
         .groupBy("slug", "field", "term")
@@ -131,7 +130,7 @@ def _answer(
     if page_tags is not None:
         matched = matched.join(page_tags, ["slug", "tag"], "left_semi")
     listed = (
-        top_per_group(matched, ["query", "field"], ["position", "slug"], n, "rank")
+        checkpoint(top_per_group(matched, ["query", "field"], ["position", "slug"], n, "rank"))
         .groupBy("query", "slug")
         .agg(F.min(F.struct("field", "rank")).alias("best"))
         .withColumn("pos", F.row_number().over(Window.partitionBy("query").orderBy("best")))
@@ -145,10 +144,10 @@ def _answer(
 
 
 def _postings(documents: DataFrame) -> DataFrame:
-    fields = documents.select("slug", F.posexplode(F.array(*FIELDS.values())).alias("field", "text"))
-    return fields.select(
-        "slug", "field", F.posexplode(tokens(F.col("text"))).alias("position", "token")
-    )
+    """Every token with its place. Moving whole pages first spares shuffling their many matches."""
+    fields = F.posexplode(F.array(*FIELDS.values())).alias("field", "content")
+    placed = F.posexplode(tokens(F.col("content"))).alias("position", "token")
+    return documents.repartition("slug").select("slug", fields).select("slug", "field", placed)
 
 
 def _match_prefixes(rows: DataFrame, wanted: DataFrame) -> DataFrame:

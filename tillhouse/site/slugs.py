@@ -46,7 +46,7 @@ def parent(path: Column) -> Column:
 def prefixes(path: Column) -> Column:
     """``a/b/c`` gives ``a``, ``a/b`` and ``a/b/c``."""
     segments = F.split(path, "/")
-    return F.transform(segments, lambda _, index: F.array_join(F.slice(segments, 1, index + 1), "/"))
+    return F.transform(segments, lambda _, n: F.array_join(F.slice(segments, 1, n + 1), "/"))
 
 
 def folder_segments(slug: Column, up: Column | int = 0) -> Column:

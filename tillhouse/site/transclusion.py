@@ -66,8 +66,8 @@ def _pieces(texts: DataFrame, names: DataFrame) -> DataFrame:
     page = F.when(target.startswith("#"), F.col("slug")).otherwise(F.col("shortest_slug"))
     written = trim(F.regexp_extract(target, r"#([^#]*)\z", 1))
     part = F.when(written.startswith("^"), written).otherwise(markdown.anchor(written))
-    wants = F.when(target != "", _fragment(page, part))
-    return resolve_links(pieces, names).select(*keys, "index", "text", "embed", wants.alias("wants"))
+    wants = F.when(target != "", _fragment(page, part)).alias("wants")
+    return resolve_links(pieces, names).select(*keys, "index", "text", "embed", wants)
 
 
 def _fragment(slug: Column, part: Column) -> Column:

@@ -47,7 +47,8 @@ def read_whole(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -
     size = sum(entry.size_bytes for entry in filled)
     if size >= len(filled) * _SMALL_FILE_BYTES:
         return files
-    return files.repartition(max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES), "path")
+    tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    return files.repartition(tasks, "path")
 
 
 def is_regular(entry: FileEntry) -> bool:
@@ -103,7 +104,7 @@ def _scan(
 ) -> DataFrame:
     root = Folder(spark, folder).location
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{root}/{entry.path}") for entry in entries]
-    with file_settings(spark):
+    with file_settings(spark, len(paths)):
         text = spark.read.load(paths, source, **options)
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return text.select(

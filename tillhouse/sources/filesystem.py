@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -42,13 +43,8 @@ class Folder:
     def create(self) -> None:
         self._filesystem.mkdirs(self._path(""))
 
-    def create_temporary(self, name: str) -> str:
-        """Create a subfolder that did not exist before, to be removed when the application ends."""
-        path = self._path(name)
-        if self._filesystem.exists(path) or not self._filesystem.mkdirs(path):
-            raise OSError(f"Cannot create the new folder {name} in {self.location}.")
-        self._filesystem.deleteOnExit(path)
-        return f"{self.location}/{name}"
+    def size_bytes(self) -> int:
+        return self._filesystem.getContentSummary(self._path("")).getLength()
 
     def files(self, subfolder: str = "", recursive: bool = False) -> list[FileEntry]:
         """The files, with the empty and hidden ones that Spark's file index leaves out."""
@@ -89,3 +85,18 @@ class Folder:
             for status in self._filesystem.listStatus(self._path(subfolder)):
                 name, millis = status.getPath().getName(), status.getModificationTime()
                 yield FileEntry(prefix + name, status.getLen(), millis), status.isDirectory()
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a unique name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.location)
+        self.create()
+        self._filesystem.deleteOnExit(self._path(""))
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path(""), True)
+        self._filesystem.cancelDeleteOnExit(self._path(""))

@@ -5,6 +5,7 @@ they touch and not the size of the table. Nothing is published until every task
 The final swap is done partition by partition, so a table allows one writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -25,6 +26,8 @@ _STAGING_PREFIX = ".spark-staging-"
 # With more stored bytes per update than this, most stored rows will stay as they are.
 _SPARSE_UPDATE_BYTES = 100
 
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
@@ -111,8 +114,21 @@ class Table:
             else:
                 self._rewrite(files, merge(stored, updates))
 
+    def compact(self, max_small_files: int = 8) -> None:
+        """Rewrite the partitions in which repeated appends have left too many small files."""
+        self._finish_interrupted_swap()
+        small = Counter(
+            file.path.rpartition("/")[0]
+            for file in self.folder.files(recursive=True)
+            if file.path.startswith(tuple(f"{name}=" for name in self.partitions))
+            and file.size_bytes < _SMALL_FILE_BYTES
+            and not file.is_hidden
+        )
+        if cluttered := [folder for folder, files in small.items() if files > max_small_files]:
+            self._swap_in(self._load(self.path, cluttered))
+
     def _rewrite(self, old_files: Mapping[str, Sequence[FileEntry]], rows: DataFrame) -> None:
-        self._write(self._located(rows), "overwrite", partitionOverwriteMode="dynamic")
+        self._swap_in(self._located(rows))
 
         # Spark passes over a partition for which the merge left no row, so write it as empty.
         for folder, (old_file, *_) in old_files.items():
@@ -120,6 +136,9 @@ class Table:
                 nothing = self._load(self.path, []).drop(*self.partitions)
                 nothing.write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
 
+    def _swap_in(self, located: DataFrame) -> None:
+        self._write(located, "overwrite", partitionOverwriteMode="dynamic")
+
     def _finish_interrupted_swap(self) -> None:
         """Publish what a writer that was killed during its swap had staged completely.
 
@@ -128,8 +147,7 @@ class Table:
         for name in self.folder.subfolders():
             complete = name.startswith(_STAGING_PREFIX) and self.folder.exists(f"{name}/_SUCCESS")
             if complete and not self.folder.exists(f"{name}/_PUBLISHED"):
-                staged = self._load(f"{self.path}/{name}", [""])
-                self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
+                self._swap_in(self._load(f"{self.path}/{name}", [""]))
                 self.folder.write_lines(f"{name}/_PUBLISHED", [])
 
     def _load(self, root: str, folders: Iterable[str]) -> DataFrame:
@@ -137,7 +155,7 @@ class Table:
         reader = self.spark.read.format(self.format).schema(self.schema)
         if not paths:
             return reader.load([]).limit(0)
-        with file_settings(self.spark):
+        with file_settings(self.spark, len(paths)):
             return reader.load(paths, basePath=root).selectExpr(*self.schema.names)
 
     def _write(self, located: DataFrame, mode: str, **options: str) -> None:

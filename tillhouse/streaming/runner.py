@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.scratch import scratch_scope
 from tillhouse.session import default_settings, file_settings
 
 # No lateness limit applies by default, so state only grows. RocksDB keeps it off the heap.
@@ -37,8 +38,13 @@ class Schedule:
         self, stream: DataFrame, store: Callable[[DataFrame], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Call ``store`` on each micro-batch. After a failure it gets the same batch again."""
-        writer = stream.writeStream.outputMode(output_mode)
-        return self.start(stream.sparkSession, writer.foreachBatch(lambda batch, _: store(batch)))
+
+        def handle(batch: DataFrame, _batch_number: int) -> None:
+            with scratch_scope():
+                store(batch)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        return self.start(stream.sparkSession, writer)
 
 
 def read_parquet_stream(
