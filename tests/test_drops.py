@@ -56,6 +56,8 @@ def test_json_values_stay_as_written(read):
         '{"a":1.50,"b":-1E+2}': ("1.50", "-1E+2"),
         ' {"a":"", "b":true, "A":1} ': ("", "true"),
         r'{"a":"\u00f1 \"7\" 1.0\\","c":{"d":[1,2.0]},"b":0.10}': ('ñ "7" 1.0\\', "0.10"),
+        '{"a":":1.0","c":[": 2"],"b" :\t2.50}': (":1.0", "2.50"),
+        r'{"a":"x\":1.0","b":-0}': ('x":1.0', "-0"),
         '{"a":null}': (None, None),
         "{}": (None, None),
     }

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_rows
 from tests.samples import HEADER, at, frame, sale, stored, write_files
 from tillhouse import cli
+from tillhouse.plans.drop_etl import load_new_files
 from tillhouse.plans.lake import SalesLake
 from tillhouse.sales import rules, tables
 from tillhouse.sources.table import Table
@@ -166,3 +167,18 @@ def test_files_may_land_in_any_order(spark, inbox, out, crash_after_merge):
 
     assert_rows(lake.silver.read().select("unidades", "_source_file"), [(2, "b 50%+.csv")])
     assert (lake.bronze.read().count(), lake.quarantine.read().count()) == (6, 3)
+
+
+def test_the_stream_and_the_batch_job_take_over_from_each_other(spark, inbox, out):
+    lake, strict = SalesLake(spark, out), rules.strict_rules()
+
+    def land(*names: str) -> None:
+        write_files(inbox, dict.fromkeys(names, f"{HEADER}\n{DAY},C001,P001,,1,1\nroto\n"))
+
+    land("a.csv")
+    assert load_new_files(lake, str(inbox), at(YEAR), strict) == 1
+    land("b 10:30.csv", "_c.csv")
+    cli.main(["watch", str(inbox), out])
+    assert load_new_files(lake, str(inbox), at(YEAR), strict) == 0
+    counts = lake.file_counts().select("_source_file", "bronce", "cuarentena")
+    assert_rows(counts, [(name, 2, 1) for name in ("a.csv", "b 10:30.csv", "_c.csv")])

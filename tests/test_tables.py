@@ -14,6 +14,7 @@ from tillhouse.sales.metrics import DAILY_SALES_VIEW, daily_totals
 from tillhouse.sales.rules import basic_rules
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.exports import markdown_table, write_csv
+from tillhouse.sources.table import Table
 from tillhouse.streaming.changes import CHANGE_DDL
 
 JANUARY, FEBRUARY, MARCH = "2025-01-31", "2025-02-01", "2025-03-15"
@@ -78,6 +79,14 @@ def test_a_swap_that_was_killed_midway_is_finished_once(spark, table):
     assert_rows(customers, zip("abcde"))
 
 
+def test_what_a_killed_append_left_pending_is_never_published(spark, out):
+    table, batch = Table(spark, out, "id bigint"), spark.range(3)
+    # Made-up crash: a task has committed its rows, but its job never did.
+    batch.write.parquet(f"{out}/_temporary/0/task_202601010000_0001_m_000000")
+    table.append_new(batch, ["id"])
+    assert_rows(table.read(), zip(range(3)))
+
+
 def test_a_stored_table_keeps_its_grain(spark, table):
     for grain in tables.Grain:
         reopened = tables.sales_table(spark, table.path, grain=grain)

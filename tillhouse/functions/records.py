@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 _CSV_CELL = r'\G("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G((?:{_JSON_STRING}|[^"\d-]++)*+)({_JSON_NUMBER})(?!\s*:)'
+# A quote that is not escaped and does not stand where a string may begin must end one.
+_NUMERIC_FIELD = rf'"(?<![\\{{\[,:\s]")(\s*+:\s*+)({_JSON_NUMBER})'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -38,7 +38,7 @@ def json_values(line: Column) -> Column:
     Numbers are put in quotes first, so that ``1.50`` stays ``1.50``. The parser ignores whatever
     follows a complete value, so only reaching the marker proves that it read the whole line.
     """
-    quoted = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(line, _NUMERIC_FIELD, '"$1"$2"')
     listed = F.concat(F.lit("["), quoted, F.lit(',{"end":"'), _marker(line), F.lit('"}]'))
     return F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
 

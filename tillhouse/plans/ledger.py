@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_by_name
 from tillhouse.sources.drops import drop_manifest
-from tillhouse.sources.files import describe_files
+from tillhouse.sources.files import describe_files, entries_of
 from tillhouse.sources.filesystem import FileEntry
 from tillhouse.sources.table import Table
 
@@ -19,23 +19,18 @@ class Delivery(NamedTuple):
     entries: list[FileEntry]
     manifest: DataFrame
 
-    @classmethod
-    def of(cls, files: DataFrame) -> "Delivery":
-        """Fetch the names in a listing, as a file scan must know them before it can start."""
-        rows = files.select("path", "size_bytes", F.unix_millis("mtime")).collect()
-        entries = [FileEntry(*row) for row in rows]
-        return cls(entries, drop_manifest(describe_files(files.sparkSession, entries)))
-
 
 def pending_files(ledger: Table, entries: list[FileEntry]) -> Delivery:
     """The files that the ledger does not hold with their present size and modification time."""
-    loaded = ledger.read().select(
-        F.col("_source_file").alias("path"),
-        "size_bytes",
-        F.date_trunc("millisecond", "mtime").alias("mtime"),
-    )
-    listed = describe_files(ledger.spark, entries)
-    return Delivery.of(listed.join(loaded, loaded.columns, "left_anti"))
+    spark = ledger.spark
+    if entries and ledger.exists():
+        loaded = ledger.read().select(
+            F.col("_source_file").alias("path"),
+            "size_bytes",
+            F.date_trunc("millisecond", "mtime").alias("mtime"),
+        )
+        entries = entries_of(describe_files(spark, entries).join(loaded, loaded.columns, "anti"))
+    return Delivery(entries, drop_manifest(describe_files(spark, entries)))
 
 
 def file_status(manifest: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -111,7 +111,9 @@ def read_csv_drops(
     values = {name: csv_value(F.col(f"_cell_{name}")) for name in columns}
     others = F.array_except(header, F.lit(list(columns)))
     extra = F.map_from_arrays(others, F.transform(others, lambda name: csv_value(under(name))))
-    return _records(bound, values, extra, ~sound)
+    declared = sum(F.array_contains(header, name).cast("int") for name in columns)
+    if_any = F.when(F.size(header) > declared, extra).otherwise(F.create_map())
+    return _records(bound, values, if_any, ~sound)
 
 
 def read_ndjson_drops(
@@ -153,10 +155,11 @@ def split_lines(files: DataFrame, headed: bool) -> DataFrame:
         unmarked = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2)))
         files = files.withColumn("content", unmarked.otherwise(content))
     index, line = F.col("index"), F.col("line")
+    filled_lines = F.filter(F.split(content, "\n"), is_filled)
     # For a plain explode, Spark would split each file twice more to test whether it has lines.
     return (
         files.withColumn("first_line", F.regexp_extract(content, _FIRST_FILLED_LINE, 1))
-        .select(*_file_columns(), F.filter(F.split(content, "\n"), is_filled).alias("lines"))
+        .select(*_file_columns(headed), filled_lines.alias("lines"))
         .select("*", F.posexplode_outer("lines").alias("index", "line"))
         .where(index.isNotNull())
         .withColumns(
@@ -189,18 +192,16 @@ def _read_lines(
     lines = split_lines(read_whole(spark, folder, [e for e in entries if e not in large]), headed)
     if not large:
         return lines
-    numbered = read_numbered_lines(spark, folder, sorted(large))
-    record_no = _record_no(F.col("line_no"), headed).alias("record_no")
-    return lines.unionByName(numbered.select(*_file_columns(), record_no, "line"))
+    numbered = read_numbered_lines(spark, folder, sorted(large), _file_columns(headed))
+    records = numbered.withColumn("record_no", _record_no(F.col("line_no"), headed))
+    return lines.unionByName(records.drop("line_no"))
 
 
-def _file_columns() -> list[Column]:
-    return [
-        F.col("path").alias("_source_file"),
-        batch_id().alias("_batch_id"),
-        F.col("mtime"),
-        F.transform(csv_cells(F.col("first_line")), csv_unquote).alias("header"),
-    ]
+def _file_columns(headed: bool) -> list[Column]:
+    lineage = [F.col("path").alias("_source_file"), batch_id().alias("_batch_id"), F.col("mtime")]
+    if not headed:
+        return lineage
+    return [*lineage, F.transform(csv_cells(F.col("first_line")), csv_unquote).alias("header")]
 
 
 def _record_no(line_no: Column, headed: bool) -> Column:

@@ -36,6 +36,12 @@ def describe_files(spark: SparkSession, entries: Sequence[FileEntry]) -> DataFra
     )
 
 
+def entries_of(files: DataFrame) -> list[FileEntry]:
+    """Fetch the names in a listing, as a file scan must know them before it can start."""
+    rows = files.select("path", "size_bytes", F.unix_millis("mtime")).collect()
+    return [FileEntry(*row) for row in rows]
+
+
 def read_whole(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> DataFrame:
     """One row per non-empty file, with all its text in ``content``."""
     filled = [entry for entry in entries if entry.size_bytes]
@@ -65,12 +71,13 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def read_numbered_lines(
-    spark: SparkSession, folder: str, entries: Sequence[FileEntry]
+    spark: SparkSession, folder: str, entries: Sequence[FileEntry], per_file: Sequence[Column]
 ) -> DataFrame:
     """The non-blank lines of files too large for one task, each file being read in splits.
 
-    Rows have ``line``, its ``line_no`` from 0 and the file's ``first_line``. Lines are numbered
-    inside their split, and a table with one row per split supplies the rest.
+    Rows have ``line``, its ``line_no`` from 0, and the ``per_file`` columns, which may use the
+    file's description and its ``first_line``. Lines are numbered inside their split, and a table
+    with one row per split supplies the rest.
     """
     lines = materialize(
         _scan(spark, folder, entries, "text", lineSep="\n")
@@ -82,21 +89,21 @@ def read_numbered_lines(
             F.monotonically_increasing_id().alias("_id"),
         )
     )
+    sizes = materialize(
+        lines.groupBy(*FILE_COLUMNS, "_split").agg(
+            F.count("*").alias("size"), F.min("_id").alias("_id")
+        )
+    )
     in_file = Window.partitionBy("path").orderBy("_split")
     earlier_lines = F.sum("size").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     splits = materialize(
-        lines.groupBy("path", "_split")
-        .agg(F.count("*").alias("size"), F.min(F.struct("_id", "line")).alias("head"))
-        .select(
-            "path",
-            "_split",
-            (or_zero(earlier_lines) - F.col("head._id")).alias("_shift"),
-            F.first("head.line").over(in_file).alias("first_line"),
-        )
-    )
-    return lines.join(splits, ["path", "_split"]).select(
-        *FILE_COLUMNS, "first_line", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"
+        sizes.join(lines.select("_id", "line"), "_id")
+        .withColumn("_shift", or_zero(earlier_lines) - F.col("_id"))
+        .withColumn("first_line", F.first("line").over(in_file))
+        .select("path", "_split", "_shift", F.struct(*per_file).alias("file"))
     )
+    line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
+    return lines.join(splits, ["path", "_split"]).select("file.*", line_no, "line")
 
 
 def _scan(

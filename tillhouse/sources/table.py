@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,9 @@ class Table:
         self._write(self._located(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._located(rows), "append")
+        # Under the default attempt id, the commit would also publish what a killed job left.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(randbelow(2**31 - 1) + 1)}
+        self._write(self._located(rows), "append", **own_attempt)
 
     def append_new(
         self, rows: DataFrame, identity: Sequence[str], batches: DataFrame | None = None

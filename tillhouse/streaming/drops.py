@@ -1,16 +1,19 @@
 """Loading drop files in micro-batches as they land."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.lake import SalesLake
-from tillhouse.plans.ledger import Delivery
+from tillhouse.plans.ledger import pending_files, record_loaded
 from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import SALE_CELLS
 from tillhouse.scratch import cached
 from tillhouse.session import side_by_side
-from tillhouse.sources.drops import FORMATS, read_drops
+from tillhouse.sources.drops import FORMATS, list_drops, read_drops
+from tillhouse.sources.files import entries_of
 from tillhouse.streaming.runner import Schedule
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,10 +48,15 @@ def ingest_drops(
 
     A record's load time is its file's modification time, so silver does not depend on the order
     in which files land. Files must land complete, by a rename, and must not change afterwards.
+    The stream shares the ledger with the batch job, so either can take over from the other.
     """
 
     def load(files: DataFrame) -> None:
-        delivery = Delivery.of(files)
+        # Spark's file stream does not report names like `_late.csv`, so they join the next batch.
+        unreported = [entry for entry in list_drops(lake.spark, drop_dir) if entry.is_hidden]
+        delivery = pending_files(lake.ledger, entries_of(files) + unreported)
+        if not delivery.entries:
+            return
         records = read_drops(lake.spark, drop_dir, SALE_CELLS, delivery.entries)
         with cached(records.withColumn("_ingest_ts", F.col("mtime"))) as records:
             side_by_side(
@@ -56,5 +64,6 @@ def ingest_drops(
                 lambda: lake.store_bronze(records, delivery.manifest),
                 lambda: lake.load(records, rules),
             )
+        record_loaded(lake.ledger, delivery, datetime.now(UTC))
 
     return schedule.for_each_batch(watch_drops(lake.spark, drop_dir, files_per_batch), load)
