@@ -219,3 +219,15 @@ def test_the_warehouse_report_adds_up(spark, out):
     report = Path(warehouse.report_path).read_text()
     for text in ["69.50 €", "17.38 €", "líder: Papeleria", "| productos | 2 |", "| ventas | 2 |"]:
         assert text in report
+
+
+def test_the_warehouse_loads_from_drops(spark, drops, out):
+    catalog = "id,nombre,categoría,precio_lista\nP001,Lupa,Baño,9\nP001,Lupa,Óptica,9\nP002,,,caro"
+    write_files(Path(drops), {"productos.csv": catalog})
+    for _ in range(2):
+        cli.main(["warehouse", drops, out])
+    warehouse = Warehouse(spark, out)
+    fact = warehouse.fact.read().select("id_cliente", "categoria", "importe")
+    assert_rows(fact, [("C001", "Óptica", 10), ("C002", "Óptica", 25)])
+    causes = [rules.CORRUPT_RECORD] * 2 + [rules.UNITS_NEGATIVE, rules.PRODUCT_UNKNOWN]
+    assert_rows(warehouse.rejected_sales.read().select("_reason"), zip(causes))

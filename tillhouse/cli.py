@@ -13,7 +13,7 @@ from tillhouse.plans.drop_etl import load_new_files, run_sales_etl
 from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.site_build import SiteBuild, build_site
 from tillhouse.plans.staged import StagedChain
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import Warehouse, load_from_drops
 from tillhouse.queries import analytics, cleaning, loads, quality, reports
 from tillhouse.queries import site as site_queries
 from tillhouse.sales.rules import Limits, RuleSet, basic_rules, mask_rules, strict_rules
@@ -79,9 +79,12 @@ def staged(spark: SparkSession, args: Namespace) -> None:
 
 
 def warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Load Parquet bronze sales and catalog into the star schema, and write its report."""
-    schema = Warehouse(spark, args.output)
-    schema.load(spark.read.parquet(args.catalog), spark.read.parquet(args.input))
+    """Load catalog and sales into the star schema, and write its report."""
+    if args.catalog:
+        schema = Warehouse(spark, args.output)
+        schema.load(spark.read.parquet(args.catalog), spark.read.parquet(args.input))
+    else:
+        schema = load_from_drops(spark, args.input, args.output)
     schema.write_report(args.run_time)
 
 
@@ -145,7 +148,7 @@ def _add_arguments(command: ArgumentParser, job) -> None:
     if job in (watch, changes, web):
         add("--every", help='interval such as "30 seconds"; default: catch up and end')
     if job is warehouse:
-        add("--catalog", required=True, help="Parquet table of raw catalog rows")
+        add("--catalog", help="Parquet bronze catalog, if the input is Parquet bronze, not drops")
     if job is site:
         add("--ignore", nargs="*", default=DEFAULT_IGNORE, help="glob patterns to skip")
         add("--policy", choices=POLICIES, default="remove_drafts", help="which pages to publish")

@@ -42,7 +42,11 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if their ``scan`` is a small one."""
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores before costly per-row work, if they come from a small scan.
+
+    Pass that ``scan`` if ``df`` is more than a scan. A large one is never shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if scan.rdd.getNumPartitions() <= cores else df
+    splits = (df if scan is None else scan).rdd.getNumPartitions()
+    return df.repartition(cores) if splits <= cores else df

@@ -75,8 +75,7 @@ class SiteBuild:
 
     def build(self, files: DataFrame) -> None:
         """Build everything from a table of files, leaving nothing of an earlier build."""
-        kept = with_slugs(files, self.ignore)
-        self.parsed.replace(_parse(spread(kept, files)))
+        self.parsed.replace(_parse(with_slugs(files, self.ignore)))
         parsed = self.parsed.read()
         owners = owning_pages(parsed)
         entries = self._entries(owners, unique_names(parsed))
@@ -143,7 +142,7 @@ def build_site(
     files = pages.read_corpus(spark, content) if isinstance(content, str) else content
     buckets = min(max(files.count() // _FILES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
     site = SiteBuild(spark, output, ignore, **{"buckets": buckets} | options)
-    site.build(files)
+    site.build(files if isinstance(content, str) else spread(files))
     return site
 
 

@@ -1,9 +1,11 @@
 """A small star schema: the product dimension, the sales fact, their views and their report."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import PRICE_TYPE
 from tillhouse.operators.merge import replace_by_key
@@ -11,21 +13,33 @@ from tillhouse.operators.validation import split_valid
 from tillhouse.sales import metrics, products, reports, tables
 from tillhouse.sales.cleaning import ARRIVAL_ORDER, quarantine_rows
 from tillhouse.sales.rules import warehouse_rules
-from tillhouse.sales.schema import SALE_KEY
+from tillhouse.sales.schema import SALE_CELLS, SALE_KEY
 from tillhouse.scratch import checkpoint
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import Database
+from tillhouse.sources.drops import list_drops, read_drops
 from tillhouse.sources.exports import write_markdown
+from tillhouse.sources.filesystem import FileEntry
 from tillhouse.sources.table import Table
 
 _PRODUCT_DDL = "id_producto string, nombre string, categoria string"
 
+# How catalog drops are named, and the other headers that two of their columns may have.
+_CATALOG_PREFIX = "productos"
+_CATALOG_SYNONYMS = {"id_producto": "id", "categoria": "categoría"}
+
 
 class Warehouse:
-    """The warehouse's tables under one folder."""
+    """The warehouse's tables under one folder. Of two raw rows, the later in ``arrival`` wins."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
-        self.spark, self.root, self.database = spark, root, database
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str | None = None,
+        arrival: Sequence[str] = ARRIVAL_ORDER,
+    ):
+        self.spark, self.root, self.database, self.arrival = spark, root, database, arrival
         self.dimension = Table(
             spark,
             f"{root}/dim_producto",
@@ -61,21 +75,23 @@ class Warehouse:
         side_by_side(
             self.spark,
             lambda: self.rejected_products.replace(split_valid(checked).rejected),
-            lambda: self.dimension.replace(products.build_dimension(checked)),
+            lambda: self.dimension.replace(products.build_dimension(checked, self.arrival)),
         )
         return self.dimension.read()
 
     def quarantine_sales(self, sales: DataFrame) -> None:
+        """Keep the invalid sales and those of unknown products, once each, with their cause."""
         rejected = quarantine_rows(products.check_sales(sales, self.dimension.read()))
         self.rejected_sales.append_new(rejected, ["_batch_id", "row_id"], batches=sales)
 
     def load_fact(self, sales: DataFrame) -> None:
         """Put a batch's valid sales in place of the stored ones with the same key, however old."""
-        checked = warehouse_rules().check(sales).select("sale", "is_valid", *ARRIVAL_ORDER)
-        batch = products.build_fact(checked, self.dimension.read())
+        checked = warehouse_rules().check(sales).select("sale", "is_valid", *self.arrival)
+        batch = products.build_fact(checked, self.dimension.read(), self.arrival)
         self.fact.merge(batch, partial(replace_by_key, keys=SALE_KEY))
 
     def register(self) -> Database:
+        """Create the missing SQL tables and both daily views, and refresh those that exist."""
         database = Database.create(self.spark, self.root, self.database)
         database.add_tables(self.dimension, self.fact, self.rejected_products, self.rejected_sales)
         database.add_view("ventas_diarias", metrics.DAILY_SALES_VIEW, self.fact.name)
@@ -92,3 +108,24 @@ class Warehouse:
         document = reports.warehouse_document(breakdown, rejected, run_time)
         write_markdown(self.spark, self.report_path, document)
         return breakdown
+
+
+def load_from_drops(spark: SparkSession, drop_dir: str, root: str) -> Warehouse:
+    """Load a folder whose ``productos*`` drops are the catalog, and whose others are sales.
+
+    A row is as new as its file, so loading the folder again gives the same warehouse.
+    """
+    drops = list_drops(spark, drop_dir)
+    catalogs = {entry for entry in drops if entry.path.startswith(_CATALOG_PREFIX)}
+
+    def read(entries: set[FileEntry], cells: Sequence[str]) -> DataFrame:
+        records = read_drops(spark, drop_dir, cells, sorted(entries))
+        return records.withColumnsRenamed({"record_no": "row_id", "mtime": "_ingest_ts"})
+
+    respelled = {
+        name: F.coalesce(name, F.col("_extra")[other]) for name, other in _CATALOG_SYNONYMS.items()
+    }
+    catalog = read(catalogs, products.CATALOG_CELLS).withColumns(respelled)
+    warehouse = Warehouse(spark, root, arrival=("_ingest_ts", "_source_file", "row_id"))
+    warehouse.load(catalog, read(set(drops) - catalogs, SALE_CELLS))
+    return warehouse

@@ -53,7 +53,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_steps_and_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality guide's repairs and filters as custom steps, and what each filter removes."""
+    """Two repairs and four filters given as custom steps, and what each filter removes."""
     transforms = [
         lambda df: df.withColumn("id_producto", F.upper("id_producto")),
         lambda df: df.withColumn("precio_unitario", F.replace("precio_unitario", F.lit("€"))),

@@ -1,5 +1,6 @@
 """The product catalog: its dimension, and sales checked against it."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -39,10 +40,12 @@ def check_catalog(raw: DataFrame) -> DataFrame:
     )
 
 
-def build_dimension(checked_catalog: DataFrame) -> DataFrame:
+def build_dimension(
+    checked_catalog: DataFrame, version: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
     """The latest valid version of each product."""
-    versions = split_valid(checked_catalog).valid.select("product.*", *ARRIVAL_ORDER)
-    return latest_by_key(versions, ["id_producto"], ARRIVAL_ORDER).drop("row_id")
+    versions = split_valid(checked_catalog).valid.select("product.*", *version)
+    return latest_by_key(versions, ["id_producto"], version).select(*CATALOG_CELLS, "_ingest_ts")
 
 
 def check_sales(raw: DataFrame, dimension: DataFrame) -> DataFrame:
