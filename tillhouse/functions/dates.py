@@ -7,6 +7,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 def utc_date(instant: Column) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
@@ -16,6 +17,7 @@ def week_start(day: Column) -> Column:
 
 
 def month_start(day: Column) -> Column:
+    """The first day of the day's month."""
     return F.trunc(day, "month")
 
 

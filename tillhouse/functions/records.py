@@ -22,6 +22,7 @@ def csv_cells(line: Column) -> Column:
 
 
 def csv_unquote(cell: Column) -> Column:
+    """A cell without its enclosing quotes, doubled quotes inside becoming single ones."""
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
     return F.when(quoted, inner).otherwise(cell)

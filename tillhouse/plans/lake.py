@@ -5,9 +5,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_date
 from tillhouse.operators.merge import Version, upsert_newer
 from tillhouse.sales import reports, tables
 from tillhouse.sales.cleaning import last_wins, quarantine_rows, unpack_rows
@@ -43,12 +41,12 @@ class SalesLake:
         self.spark, self.root, self.position, self.database = spark, root, position, database
         self.row_identity = ["_batch_id", position]
         # A batch's modification time is part of its id, so a retry looks in the same partition.
-        self.bronze = tables.monthly_table(
+        self.bronze = tables.log_table(
             spark,
             f"{root}/raw_ventas",
             f"{position} bigint, {SALE_CELLS_DDL}, corrupt boolean, _extra map<string,string>, "
             f"_line string, mtime timestamp, {LINEAGE_DDL}",
-            utc_date(F.col("mtime")),
+            time="mtime",
         )
         self.quarantine = tables.quarantine_table(spark, f"{root}/quarantine_ventas", position)
         self.silver = tables.sales_table(
@@ -99,6 +97,7 @@ class SalesLake:
         self.upsert_silver(last_wins(self.silver_columns(checked), version), version)
 
     def upsert_silver(self, winners: DataFrame, version: Version) -> None:
+        """Insert new sales, and update stored ones from a strictly higher version."""
         self.silver.merge(winners, partial(upsert_newer, keys=SALE_KEY, version=version))
 
     def publish(self, rules: RuleSet, write_report: Callable[[], DataFrame]) -> DataFrame:
@@ -108,6 +107,7 @@ class SalesLake:
         return side_by_side(self.spark, *steps)[0]
 
     def is_published(self) -> bool:
+        """Whether some run has got as far as writing the report."""
         return Folder(self.spark, self.root).exists(_REPORT)
 
     def export_rejected(self, with_reasons: bool = True) -> None:
@@ -135,6 +135,7 @@ class SalesLake:
         return loaded.join(layer_counts(*layers, loaded.columns), loaded.columns, "left").fillna(0)
 
     def locations(self) -> dict[str, str]:
+        """Where the layers are, by the names that the reports give them."""
         return {
             "tabla de plata": self.silver.path,
             "tabla de cuarentena": self.quarantine.path,

@@ -61,5 +61,6 @@ def file_status(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def record_loaded(ledger: Table, delivery: Delivery, run_time: datetime) -> None:
+    """Mark the delivery's files as loaded. Call it only after all their layers are written."""
     if delivery.entries:
         ledger.append(delivery.manifest.withColumn("loaded_at", F.lit(run_time)).hint("rebalance"))

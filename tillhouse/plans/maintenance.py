@@ -24,6 +24,7 @@ def upsert_sales(table: Table, updates: DataFrame, version: Version = ("_ingest_
 
 
 def last_sale_date(table: Table) -> date | None:
+    """The date of the latest stored sale; none for an empty table."""
     return table.read().agg(F.max("fecha")).first()[0]
 
 
@@ -44,6 +45,7 @@ def apply_change_feed(table: Table, changes: DataFrame) -> None:
 
 
 def apply_deciding_changes(table: Table, deciding: DataFrame) -> None:
+    """Apply changes that have been reduced to one per sale."""
     table.merge(fitted_to(table, deciding), partial(apply_changes, keys=SALE_KEY))
 
 

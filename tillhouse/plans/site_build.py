@@ -102,6 +102,7 @@ class SiteBuild:
         self._export(lambda: self.index.merge(renewed, by_slug), owners)
 
     def content_index(self) -> DataFrame:
+        """Each published page's slug, path, title, links, tags and text, from the export."""
         return self.index.read().drop(*self.index.partitions)
 
     def _listed(self, owners: DataFrame) -> DataFrame:

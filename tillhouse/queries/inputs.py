@@ -20,6 +20,7 @@ LIMITS = Limits(as_of=date(2026, 12, 31))
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given folder, or else a new scratch folder."""
     return output or scratch_folder(spark, "output")
 
 
@@ -39,6 +40,7 @@ def grain_for(spark: SparkSession, data_dir: str, dataset: str) -> Grain:
 
 
 def lake_for_raw_sales(spark: SparkSession, data_dir: str, output: str | None) -> SalesLake:
+    """The layers to load the bronze dataset into, partitioned to suit its size."""
     grain = grain_for(spark, data_dir, "raw_ventas")
     return bronze_lake(spark, output_folder(spark, output), grain)
 
@@ -58,6 +60,7 @@ def raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strictly_checked(spark: SparkSession, data_dir: str, limits: Limits = LIMITS) -> DataFrame:
+    """Bronze sale lines with their typed values and their verdict under the strict rules."""
     return strict_rules(limits).check(raw_sales(spark, data_dir))
 
 

@@ -38,10 +38,12 @@ FROM (
 
 
 def revenue() -> Column:
+    """The exact sum of a group's amounts; zero if it has none."""
     return or_zero(F.sum(amount()))
 
 
 def units_sold() -> Column:
+    """The sum of a group's units; zero if it has none."""
     return or_zero(F.sum("unidades"))
 
 
@@ -51,6 +53,7 @@ def average_ticket() -> Column:
 
 
 def cap_price(sales: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
+    """The lines priced up to the cap. Apply it to silver, or an old version could come back."""
     return sales.where(F.col("precio_unitario") <= cap)
 
 
@@ -77,10 +80,12 @@ def kpis(sales: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
 
 
 def monthly_summary(sales: DataFrame) -> DataFrame:
+    """Revenue, units, lines, ticket and exact distinct counts per calendar month."""
     return sales.groupBy(month_start(F.col("fecha")).alias("mes")).agg(*_activity("importe"))
 
 
 def daily_summary(sales: DataFrame) -> DataFrame:
+    """Revenue, units, lines, ticket and exact distinct counts per day with sales."""
     return sales.groupBy("fecha").agg(*_activity("importe"))
 
 
@@ -100,6 +105,7 @@ def recent_days(sales: DataFrame, n: int = 20) -> DataFrame:
 
 
 def customer_average(sales: DataFrame) -> DataFrame:
+    """Each customer's revenue, average line, active days, and first and last purchase."""
     return sales.groupBy("id_cliente").agg(
         revenue().alias("importe"),
         F.count("*").alias("lineas"),
@@ -111,6 +117,7 @@ def customer_average(sales: DataFrame) -> DataFrame:
 
 
 def product_revenue(sales: DataFrame, by: Sequence[str] = ("id_producto",)) -> DataFrame:
+    """Revenue, units and lines per product, or per any other columns."""
     return sales.groupBy(*by).agg(
         revenue().alias("importe"), units_sold().alias("unidades"), F.count("*").alias("lineas")
     )

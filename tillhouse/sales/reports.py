@@ -66,6 +66,7 @@ def sales_document(
     run_time: datetime,
     cap: float = metrics.PRICE_CAP,
 ) -> Iterator[Block]:
+    """Lay out ``sales_figures``, with where the layers are stored and what to do next."""
     sections = _sections(figures)
     kpi, layers = _values(sections["kpi"]), _values(sections["calidad"])
     yield from _title("Informe de ventas", kpi["periodo_ini"], kpi["periodo_fin"], run_time)
@@ -114,6 +115,7 @@ def full_tables(silver: DataFrame) -> DataFrame:
 def full_document(
     tables: DataFrame, layers: DataFrame, locations: Mapping[str, str], run_time: datetime
 ) -> Iterator[Block]:
+    """Lay out ``full_tables``, with the one row of ``layers`` counts."""
     label, earned = F.col("label"), money_text(F.col("importe")).alias("importe")
     products, days = (tables.where(F.col("section") == name) for name in ("producto", "dia"))
     total, lines = F.sum("importe"), F.sum("transacciones")
@@ -168,6 +170,7 @@ def overview_figures(sales: DataFrame) -> DataFrame:
 
 
 def overview_document(figures: DataFrame, run_time: datetime) -> Iterator[Block]:
+    """Lay out ``overview_figures``, with the definition of each KPI."""
     sections = _sections(figures)
     kpi, period = _values(sections["kpi"]), _values(sections["periodo"])
     yield from _title("Panorama de ventas", period["inicio"], period["fin"], run_time)

@@ -44,6 +44,11 @@ def monthly_table(spark: SparkSession, path: str, ddl: str, day: Column) -> Tabl
     return Table(spark, path, f"{ddl}, year int, month int", date_parts(day))
 
 
+def log_table(spark: SparkSession, path: str, ddl: str, time: str) -> Table:
+    """A table that grows by appends, partitioned by the UTC month of the timestamp ``time``."""
+    return replace(monthly_table(spark, path, ddl, utc_date(F.col(time))), time=time)
+
+
 def sales_table(spark: SparkSession, path: str, *extra: str, grain: Grain = Grain.MONTH) -> Table:
     """One row per sale, with ``extra`` columns in DDL form.
 
@@ -61,10 +66,11 @@ def quarantine_table(spark: SparkSession, path: str, position: str) -> Table:
     """Rejected rows by month of loading; ``position`` numbers a row within its batch."""
     reasons = "_reason string, reason_count int, _row string, _line string"
     ddl = f"{position} bigint, {reasons}, {LINEAGE_DDL}"
-    return monthly_table(spark, path, ddl, utc_date(F.col("_ingest_ts")))
+    return log_table(spark, path, ddl, "_ingest_ts")
 
 
 def daily_gold_table(spark: SparkSession, path: str) -> Table:
+    """Revenue, units and lines per day, as ``metrics.daily_totals`` gives them."""
     ddl = f"fecha date, importe_total {AMOUNT_SUM_TYPE}, unidades {UNITS_SUM_TYPE}, lineas bigint"
     return monthly_table(spark, path, ddl, F.col("fecha"))
 

@@ -75,6 +75,7 @@ def _parse_yaml(block: Column) -> Column:
 
 
 def scalar(name: str) -> Column:
+    """The text of a field; null if it is absent, null, a list or a mapping."""
     return F.col("matter.scalars")[name]
 
 
@@ -100,10 +101,12 @@ def title() -> Column:
 
 
 def description() -> Column:
+    """The declared description; null if it is empty."""
     return empty_to_null(scalar("description"))
 
 
 def tags() -> Column:
+    """The declared tags in their order, spelled like slugs and without repeats."""
     slugged = F.transform(items("tags", "tag"), slug_characters)
     return F.array_distinct(F.array_remove(slugged, ""))
 

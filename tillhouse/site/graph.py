@@ -25,6 +25,7 @@ class SiteGraph:
 
     @classmethod
     def build(cls, pages: DataFrame, files: DataFrame, with_tags: bool = True) -> "SiteGraph":
+        """Store the graph of parsed ``pages``; links are resolved among the slugged ``files``."""
         tags = [all_tags()] if with_tags else []
         live = materialize(published(pages).select("slug", link_targets(), *tags))
         edges = links_between(live, files)

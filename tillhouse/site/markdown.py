@@ -57,6 +57,7 @@ def word_count(text: Column) -> Column:
 
 
 def reading_minutes(words: Column) -> Column:
+    """The time to read that many words, rounded up."""
     return F.ceil(words / WORDS_PER_MINUTE)
 
 
@@ -124,6 +125,7 @@ def inline_tags(body: Column) -> Column:
 
 
 def heading_lines(body: Column, max_depth: int) -> Column:
+    """The heading lines down to ``max_depth``, outside comments and code."""
     text = _delete(body, COMMENT, FENCED_CODE)
     return F.regexp_extract_all(text, F.lit(rf"(?dm)^#{{1,{max_depth}}} .*"), 0)
 
@@ -139,6 +141,7 @@ def heading_text(text: Column) -> Column:
 
 
 def anchor(heading: Column) -> Column:
+    """The part of an address that leads to a heading: lower case, with dashes for spaces."""
     kept = _delete(F.lower(heading), r"[^\p{L}\p{M}\p{Nd} _-]")
     return F.replace(kept, F.lit(" "), F.lit("-"))
 

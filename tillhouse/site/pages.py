@@ -46,6 +46,7 @@ def parse_pages(files: DataFrame) -> DataFrame:
 
 
 def published(pages: DataFrame, policy: str = "remove_drafts") -> DataFrame:
+    """The pages that one of the ``POLICIES`` puts on the site."""
     return pages.where(POLICIES[policy])
 
 
@@ -55,10 +56,12 @@ def all_tags() -> Column:
 
 
 def link_targets() -> Column:
+    """A page's distinct internal link targets, as written."""
     return markdown.internal_targets(F.col("body")).alias("targets")
 
 
 def text() -> Column:
+    """A page as plain text."""
     return markdown.plain_text(F.col("body")).alias("text")
 
 
@@ -68,6 +71,7 @@ def description(plain_text: Column) -> Column:
 
 
 def page_metadata(pages: DataFrame) -> DataFrame:
+    """What each page declares, and whether its front matter is ok, missing or invalid."""
     return pages.select(
         "slug",
         F.col("matter.status").alias("front_matter"),
@@ -80,6 +84,7 @@ def page_metadata(pages: DataFrame) -> DataFrame:
 
 
 def page_dates(pages: DataFrame) -> DataFrame:
+    """When each page was created, modified and published, as far as that is known."""
     return pages.select("slug", *map(front_matter.page_time, front_matter.DATE_SOURCES))
 
 
@@ -90,6 +95,7 @@ def pages_by_policy(pages: DataFrame, policies: Sequence[str] = tuple(POLICIES))
 
 
 def page_text(pages: DataFrame) -> DataFrame:
+    """Each page's plain text, word count and reading time in minutes."""
     return (
         pages.select("slug", text())
         .withColumn("words", markdown.word_count(F.col("text")))
@@ -98,6 +104,7 @@ def page_text(pages: DataFrame) -> DataFrame:
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
+    """Each page's description, and whether the page declared it itself."""
     declared = front_matter.description().isNotNull()
     return pages.select("slug", description(text()), declared.alias("declared"))
 

@@ -17,10 +17,12 @@ FIELDS = {"title": "title", "content": "text"}
 
 
 def searchable(pages: DataFrame) -> DataFrame:
+    """The published pages with the fields that searches look at."""
     return published(pages).select("slug", "title", text())
 
 
 def tokens(content: Column) -> Column:
+    """The lower-cased pieces between white space; accents and punctuation stay."""
     return words(collapse_space(F.lower(content)))
 
 

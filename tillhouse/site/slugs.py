@@ -18,6 +18,7 @@ _GLOB_PARTS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
 def slug_characters(text: Column) -> Column:
+    """Apply the ``SLUG_REPLACEMENTS``."""
     for pattern, replacement in SLUG_REPLACEMENTS.items():
         text = F.regexp_replace(text, pattern, replacement)
     return text

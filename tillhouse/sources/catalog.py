@@ -44,6 +44,7 @@ class Database:
             self.spark.catalog.refreshTable(table)
 
     def add_tables(self, *tables: Table) -> None:
+        """Register stored tables under the names of their folders."""
         for table in tables:
             table.folder.create()
             partitions = list(table.partitions)
@@ -59,6 +60,7 @@ class Database:
 
 
 def database_name(location: str) -> str:
+    """A name that is the same on every run and differs between locations."""
     return f"tillhouse_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
 
 

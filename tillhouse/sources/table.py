@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from secrets import randbelow
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,23 @@ _SPARSE_UPDATE_BYTES = 100
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
+class _Reach(NamedTuple):
+    """How many rows a batch has, their partitions' folders, and their time span in microseconds."""
+
+    rows: int
+    folders: list[str]
+    first: int | None
+    last: int | None
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``. It reads as empty until something is written.
 
     ``ddl`` lists every column. ``partitions`` maps each partition column, a number or a date, to
     the expression that computes it from a row. If rows are merged by a ``key``, that expression
-    must depend on the key alone.
+    must depend on the key alone. If they are appended, ``time`` may name a timestamp that all
+    copies of a row share, which lets a search for copies skip the files of other times.
     """
 
     spark: SparkSession
@@ -44,6 +55,7 @@ class Table:
     ddl: str
     partitions: Mapping[str, Column] = field(default_factory=dict)
     key: Sequence[str] = ()
+    time: str | None = None
     format: str = "parquet"
 
     @property
@@ -62,12 +74,12 @@ class Table:
         return self.folder.exists()
 
     def read(self) -> DataFrame:
+        """All rows as they are now. Read again after a change."""
         return self._load(self.path, [""] if self.exists() else [])
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong to; no others are even listed."""
-        touched = self._rows_per_folder(self._located(rows)) if self.exists() else ()
-        return self._load(self.path, self._files_in(touched))
+        """The stored rows in the partitions and time span of ``rows``; no others are read."""
+        return self._read_near(self._located(rows)) if self.exists() else self.read()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -75,6 +87,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         # Under the default attempt id, the commit would also publish what a killed job left.
+        """Add rows, whether or not they are stored already."""
         own_attempt = {"mapreduce.job.application.attempt.id": str(randbelow(2**31 - 1) + 1)}
         self._write(self._located(rows), "append", **own_attempt)
 
@@ -90,11 +103,11 @@ class Table:
             self.append(rows)
             return
         self._finish_interrupted_swap()
-        batch = identity[0]
-        places = self._located(rows if batches is None else batches).select(batch, *self.partitions)
-        with cached(places.distinct()) as places:
-            nearby = self._load(self.path, self._files_in(self._rows_per_folder(places)))
-            stored = nearby.select(*identity).join(places.select(batch), batch, "left_semi")
+        batch, time = identity[0], [self.time] if self.time else []
+        located = self._located(rows if batches is None else batches)
+        with cached(located.select(batch, *time, *self.partitions).distinct()) as places:
+            nearby = self._read_near(places).select(*identity)
+            stored = nearby.join(places.select(batch), batch, "left_semi")
             self.append(rows if stored.isEmpty() else rows.join(stored, [*identity], "left_anti"))
 
     def merge(self, updates: DataFrame, merge: Merge) -> None:
@@ -105,14 +118,13 @@ class Table:
             return
         self._finish_interrupted_swap()
         with cached(updates):
-            counts = self._rows_per_folder(updates)
-            if not counts:
+            reach = self._reach(updates)
+            if not reach.rows:
                 return
-            files = self._files_in(counts)
+            files = self._files_in(reach.folders)
             stored = self._load(self.path, files)
             stored_bytes = sum(file.size_bytes for held in files.values() for file in held)
-            few = sum(counts.values()) <= min(FEW_UPDATES, stored_bytes / _SPARSE_UPDATE_BYTES)
-            if few and self.key:
+            if self.key and reach.rows <= min(FEW_UPDATES, stored_bytes / _SPARSE_UPDATE_BYTES):
                 self._rewrite(files, merge_few(stored, updates, self.key, merge))
             else:
                 self._rewrite(files, merge(stored, updates))
@@ -175,14 +187,29 @@ class Table:
     def _located(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.partitions))
 
-    def _rows_per_folder(self, located: DataFrame) -> dict[str, int]:
-        """How many of the rows belong in each partition's folder: one entry per partition."""
+    def _reach(self, located: DataFrame) -> _Reach:
+        time = F.unix_micros(self.time) if self.time else F.lit(0)
         levels = [
             F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
             for name in self.partitions
         ]
-        counts = located.groupBy(*self.partitions).count()
-        return dict(counts.select(F.concat_ws("/", *levels), "count").collect())
+        summary = F.count("*").alias("n"), F.min(time).alias("first"), F.max(time).alias("last")
+        folder = F.concat_ws("/", *levels).alias("folder")
+        partitions = located.groupBy(*self.partitions).agg(*summary, folder).collect()
+        return _Reach(
+            rows=sum(each["n"] for each in partitions),
+            folders=[each["folder"] for each in partitions],
+            first=min((each["first"] for each in partitions), default=None),
+            last=max((each["last"] for each in partitions), default=None),
+        )
+
+    def _read_near(self, located: DataFrame) -> DataFrame:
+        reach = self._reach(located)
+        stored = self._load(self.path, self._files_in(reach.folders))
+        if not self.time:
+            return stored
+        span = [F.timestamp_micros(F.lit(micros)) for micros in (reach.first, reach.last)]
+        return stored.where(F.col(self.time).between(*span))
 
     def _files_in(self, folders: Iterable[str]) -> dict[str, list[FileEntry]]:
         """The data files of those of the folders that have any."""

@@ -15,6 +15,7 @@ CHANGE_DDL = f"change_id bigint, op string, {SALE_VALUES_DDL}, _ingest_ts timest
 
 
 def read_changes(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A change feed from the Parquet files that land in a folder."""
     return read_parquet_stream(spark, folder, CHANGE_DDL, files_per_batch)
 
 

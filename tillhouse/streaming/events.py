@@ -42,11 +42,8 @@ class EventLake:
         self.silver = tables.sales_table(spark, f"{root}/web_ventas", sale, grain=grain)
         self.fact = tables.sales_table(spark, f"{root}/web_fact", sale, product, grain=grain)
         self.gold = tables.daily_gold_table(spark, f"{root}/web_ventas_diarias")
-        self.dead_letters = tables.monthly_table(
-            spark,
-            f"{root}/dead_letters",
-            f"{EVENT_DDL}, _reason string",
-            utc_date(F.col("_ingest_ts")),
+        self.dead_letters = tables.log_table(
+            spark, f"{root}/dead_letters", f"{EVENT_DDL}, _reason string", time="_ingest_ts"
         )
         self.rates = Table(
             spark,

@@ -30,6 +30,7 @@ class Schedule:
     interval: str | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream, or resume it from where its checkpoint says it stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with default_settings(spark, _STATE_SETTINGS), file_settings(spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
