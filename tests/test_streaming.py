@@ -112,6 +112,16 @@ def test_a_running_stream_rejects_unknown_products(spark, inbox, deliver, schedu
     assert_rows(lake.dead_letters.read().select("_reason"), [(rules.PRODUCT_UNKNOWN,)])
 
 
+def test_a_stream_compacts_what_it_appends(spark, inbox, deliver, schedule, out):
+    lake, stream = events.EventLake(spark, out), events.read_events(spark, str(inbox), 1)
+    for number in range(9):
+        deliver([(number, at(0), None)])
+    tidy = Schedule(schedule.checkpoint, compact_every=9)
+    events.route_dead_letters(stream, lake, rules.basic_rules(), tidy).awaitTermination()
+    assert_rows(lake.dead_letters.read().select("event_id"), zip(range(9)))
+    assert len(lake.dead_letters.read().inputFiles()) == 1
+
+
 def test_rates_count_deliveries_and_events_apart(spark, inbox, deliver, schedule, out):
     lake, stream = events.EventLake(spark, out), events.read_events(spark, str(inbox))
     for delivery, early_day in [(FIRST, (3, 2, 1, 50.0)), (SECOND, (9, 5, 2, 40.0))]:

@@ -97,7 +97,7 @@ def test_compacting_rewrites_only_cluttered_partitions(spark, table):
     for name in "xy":
         table.append(stored(spark, sale(MARCH, name, 1)).withColumn("action", F.lit("kept")))
     content, before = rows(table.read()), data_files(table)
-    table.compact(max_small_files=2)
+    table.compact(max_files=2)
     assert_rows(table.read(), content)
     assert (len(data_files(table)), len(before & data_files(table))) == (3, 2)
 

@@ -64,10 +64,9 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that frequent loads leave in bronze and the quarantine."""
-    lake = SalesLake(spark, args.output)
-    lake.bronze.compact()
-    lake.quarantine.compact()
+    """Merge the small files that frequent loads leave in bronze, quarantine and ledger."""
+    for table in SalesLake(spark, args.output).logs:
+        table.compact()
 
 
 def staged(spark: SparkSession, args: Namespace) -> None:

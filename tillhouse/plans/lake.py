@@ -57,6 +57,7 @@ class SalesLake:
             grain=grain,
         )
         self.ledger = tables.ledger_table(spark, f"{root}/load_ledger")
+        self.logs = self.bronze, self.quarantine, self.ledger
         self.snapshot_path = f"{root}/exports/clean_ventas"
         self.rejects_path = f"{root}/exports/ventas_invalidas"
         self.report_path = f"{root}/{_REPORT}"

@@ -78,7 +78,7 @@ def daily_gold_table(spark: SparkSession, path: str) -> Table:
 def ledger_table(spark: SparkSession, path: str) -> Table:
     """The files that have been loaded completely, as they were at the time."""
     ddl = "_source_file string, size_bytes bigint, mtime timestamp, loaded_at timestamp"
-    return Table(spark, path, ddl)
+    return log_table(spark, path, ddl, "loaded_at")
 
 
 def fitted_to(table: Table, sales: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ they touch and not the size of the table. Nothing is published until every task
 The final swap is done partition by partition, so a table allows one writer at a time.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from secrets import randbelow
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,17 +130,20 @@ class Table:
             else:
                 self._rewrite(files, merge(stored, updates))
 
-    def compact(self, max_small_files: int = 8) -> None:
-        """Rewrite the partitions in which repeated appends have left too many small files."""
+    def compact(self, max_files: int = 8) -> None:
+        """Rewrite the partitions that appends have left with many files of small average size."""
         self._finish_interrupted_swap()
-        small = Counter(
-            file.path.rpartition("/")[0]
-            for file in self.folder.files(recursive=True)
-            if file.path.startswith(tuple(f"{name}=" for name in self.partitions))
-            and file.size_bytes < _SMALL_FILE_BYTES
-            and not file.is_hidden
-        )
-        if cluttered := [folder for folder, files in small.items() if files > max_small_files]:
+        partition_prefixes = tuple(f"{name}=" for name in self.partitions)
+        sizes = defaultdict(list)
+        for file in self.folder.files(recursive=True):
+            if file.path.startswith(partition_prefixes) and not file.is_hidden:
+                sizes[file.path.rpartition("/")[0]].append(file.size_bytes)
+        cluttered = [
+            folder
+            for folder, held in sizes.items()
+            if len(held) > max_files and fmean(held) < _SMALL_FILE_BYTES
+        ]
+        if cluttered:
             self._swap_in(self._load(self.path, cluttered))
 
     def _rewrite(self, old_files: Mapping[str, Sequence[FileEntry]], rows: DataFrame) -> None:

@@ -66,4 +66,5 @@ def ingest_drops(
             )
         record_loaded(lake.ledger, delivery, datetime.now(UTC))
 
-    return schedule.for_each_batch(watch_drops(lake.spark, drop_dir, files_per_batch), load)
+    landed = watch_drops(lake.spark, drop_dir, files_per_batch)
+    return schedule.for_each_batch(landed, load, appends_to=lake.logs)

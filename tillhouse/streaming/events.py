@@ -159,4 +159,4 @@ def _route(
             )
 
     checked = check(open_payloads(events)).select(*events.columns, "sale", "is_valid", "_reason")
-    return schedule.for_each_batch(checked, handle)
+    return schedule.for_each_batch(checked, handle, appends_to=[lake.dead_letters])

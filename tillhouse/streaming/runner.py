@@ -1,6 +1,6 @@
 """Starting a stream with its checkpoint, trigger and state store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import default_settings, file_settings
+from tillhouse.sources.table import Table
 
 # No lateness limit applies by default, so state only grows. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -23,11 +24,13 @@ class Schedule:
     """Where a stream keeps its checkpoint, and how often it runs.
 
     With an ``interval`` such as ``"30 seconds"`` the stream runs until stopped. Without one it
-    works through what has arrived and ends.
+    works through what has arrived and ends. After every ``compact_every`` micro-batches it merges
+    the small files of the tables that it appends to.
     """
 
     checkpoint: str
     interval: str | None = None
+    compact_every: int = 100
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, or resume it from where its checkpoint says it stopped."""
@@ -36,13 +39,20 @@ class Schedule:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
-        self, stream: DataFrame, store: Callable[[DataFrame], None], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        store: Callable[[DataFrame], None],
+        output_mode: str = "append",
+        appends_to: Sequence[Table] = (),
     ) -> StreamingQuery:
         """Call ``store`` on each micro-batch. After a failure it gets the same batch again."""
 
-        def handle(batch: DataFrame, _batch_number: int) -> None:
+        def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope():
                 store(batch)
+            if (number + 1) % self.compact_every == 0:
+                for table in appends_to:
+                    table.compact()
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         return self.start(stream.sparkSession, writer)
