@@ -5,11 +5,11 @@ joins the open embeds to the pieces of the fragments that they name, one level o
 time, until none is open. There is no depth limit; an embed inside itself stays as written.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import trim
-from tillhouse.operators.columns import compute_once, union_by_name
+from tillhouse.operators.columns import union_by_name
 from tillhouse.scratch import materialize
 from tillhouse.site import markdown
 from tillhouse.site.links import resolve_links, unique_names
@@ -21,6 +21,7 @@ _PIECE = rf"\G(?!\z)((?:[^!`]++|{FENCED_CODE}|{CODE_SPAN}|(?!{_EMBED})[!`])*+)({
 _LINE_OR_CODE = rf"(?>{FENCED_CODE}|[^\n]*+)"
 _UP_TO_NEXT_HEADING = rf"\G(?!\z){_LINE_OR_CODE}(?:\n(?!#{{1,6}} ){_LINE_OR_CODE})*+\n?"
 _BETWEEN_BLOCKS = r"\n{2,}+(?!\^)|\n(?=[-*] )"
+_BLOCK_MARKER = r"\^[^^]*+\z"
 
 _WHOLE_PAGE = ""
 
@@ -40,8 +41,8 @@ def expand_embeds(pages: DataFrame, files: DataFrame) -> DataFrame:
     names = unique_names(files)
     roots = materialize(_pieces(live.where("embeds").select("slug", source), names))
     # A fragment is part of a page, so the pages' own embeds name every fragment ever needed.
-    wanted = roots.select("wants.*").dropna().distinct()
-    fragments = materialize(_pieces(_cut_fragments(materialize(live.join(wanted, "slug"))), names))
+    wanted = materialize(roots.select("wants.*").dropna().distinct())
+    fragments = materialize(_pieces(_cut_fragments(live, wanted), names))
 
     assembled = _assemble(_descend(roots, fragments))
     unchanged = live.where("NOT embeds").select("slug", source.alias("content"))
@@ -74,48 +75,71 @@ def _fragment(slug: Column, part: Column) -> Column:
     return F.struct(slug.alias("slug"), part.alias("part"))
 
 
-def _cut_fragments(wanted: DataFrame) -> DataFrame:
-    """Narrow each page's ``source`` to the wanted ``part``, dropping parts that it lacks."""
-    part, source = F.col("part"), F.col("source")
+def _cut_fragments(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``source`` of each wanted ``part`` that exists. A page is cut once, into all parts."""
+    part = F.col("part")
+
+    def asked_for(kind: Column) -> DataFrame:
+        return pages.join(wanted.where(kind), "slug", "left_semi")
+
     is_page, is_block = part == _WHOLE_PAGE, part.startswith("^")
-    titled = F.concat(F.lit("# "), "title", F.lit("\n\n"), source)
-    fragments = [
-        wanted.where(is_page).withColumn("source", titled),
-        wanted.where(is_block).withColumn("source", _block(source, part)),
-        _sections(wanted.where(~is_page & ~is_block)),
+    titled = F.concat(F.lit("# "), "title", F.lit("\n\n"), "source")
+    stretches = [
+        asked_for(is_page).select("slug", F.lit(_WHOLE_PAGE).alias("part"), titled.alias("text")),
+        _blocks(asked_for(is_block)),
+        _sections(asked_for(~is_page & ~is_block)),
     ]
-    cut = (rows.select("slug", part, trim(source).alias("source")) for rows in fragments)
-    return union_by_name(cut).where(source.isNotNull())
+    return (
+        union_by_name(stretches)
+        .join(wanted, ["slug", "part"], "left_semi")
+        .groupBy("slug", "part")
+        .agg(trim(_concatenated("index", F.col("text"))).alias("source"))
+    )
 
 
-def _block(source: Column, marker: Column) -> Column:
-    """The first paragraph or list item that ends in the marker, without it."""
-    blocks = F.split(F.regexp_replace(source, FENCED_CODE, ""), _BETWEEN_BLOCKS)
-    marked = F.get(F.filter(F.transform(blocks, trim), lambda block: block.endswith(marker)), 0)
-    return F.regexp_replace(marked, r"\^[^^]*\z", "")
+def _blocks(pages: DataFrame) -> DataFrame:
+    """For each ``^marker``, the first paragraph or list item that ends in it, without it."""
+    blocks = F.split(F.regexp_replace("source", FENCED_CODE, ""), _BETWEEN_BLOCKS)
+    block = trim(F.col("block"))
+    return (
+        pages.select("slug", F.posexplode(blocks).alias("index", "block"))
+        .where(block.contains("^"))
+        .groupBy("slug", F.regexp_extract(block, _BLOCK_MARKER, 0).alias("part"))
+        .agg(F.min_by(F.regexp_replace(block, _BLOCK_MARKER, ""), "index").alias("text"))
+    )
 
 
-def _sections(wanted: DataFrame) -> DataFrame:
-    """From the heading with the wanted anchor up to the next one that is not below it."""
-    chunks, start = F.col("chunks"), F.col("start")
-    found = F.regexp_extract_all("source", F.lit(_UP_TO_NEXT_HEADING), 0)
-    headed = F.filter(found, lambda chunk: markdown.heading_level(chunk) > 0)
-    anchors = F.transform(chunks, lambda chunk: markdown.anchor(markdown.heading_text(chunk)))
+def _sections(pages: DataFrame) -> DataFrame:
+    """The text from each heading to the next, once for every section that it lies in.
 
-    def closes_section(chunk: Column, index: Column) -> Column:
-        return F.when((index >= start) & (markdown.heading_level(chunk) <= F.col("level")), index)
-
-    end = F.coalesce(F.array_min(F.transform(chunks, closes_section)), F.size(chunks))
+    A section, named by its heading's anchor, lasts up to the next heading that is not below it.
+    """
+    found = F.regexp_extract_all("source", F.lit(_UP_TO_NEXT_HEADING), 0)
+    headed = F.filter(found, lambda text: markdown.heading_level(text) > 0)
+    anchors = F.transform("text", lambda text: markdown.anchor(markdown.heading_text(text)))
+    so_far = Window.partitionBy("slug").orderBy("index")
+    still_open = [
+        F.last(F.when(F.col("level") <= level, F.col("anchor")), ignorenulls=True).over(so_far)
+        for level in range(1, 7)
+    ]
     return (
-        compute_once(wanted, chunks=headed)
-        .withColumn("start", F.array_position(markdown.unique_anchors(anchors), F.col("part")))
-        .where(start > 0)
-        .withColumn("start", start.cast("int"))
-        .withColumn("level", markdown.heading_level(F.get(chunks, start - 1)))
-        .withColumn("source", F.array_join(F.slice(chunks, start, end - start + 1), ""))
+        pages.select("slug", headed.alias("text"))
+        .withColumn("anchor", markdown.unique_anchors(anchors))
+        .select("slug", F.posexplode(F.arrays_zip("text", "anchor")).alias("index", "stretch"))
+        .select("slug", "index", "stretch.*")
+        .withColumn("level", markdown.heading_level(F.col("text")))
+        .withColumn("parts", F.array(*still_open))
+        .withColumn("part", F.explode(F.array_distinct("parts")))
+        .select("slug", "part", "index", "text")
     )
 
 
+def _concatenated(order: str, text: Column) -> Column:
+    """The texts of a group, which all belong to one page, joined in order."""
+    in_order = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
+    return F.array_join(in_order["text"], "")
+
+
 def _descend(roots: DataFrame, fragments: DataFrame) -> DataFrame:
     """All pieces of the expanded pages, with their ``place`` and their embed's ``outcome``."""
     wants, trail, inner = F.col("wants"), F.col("trail"), F.col("inner")
@@ -158,9 +182,8 @@ def _assemble(pieces: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     expanded = outcome.eqNullSafe("expanded")
     shown = F.concat("text", F.when(expanded, "").otherwise(F.col("embed")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", shown.alias("text"))))
     return pieces.groupBy("slug").agg(
-        F.array_join(in_order["text"], "").alias("content"),
+        _concatenated("place", shown).alias("content"),
         *[F.count_if(outcome == name).alias(name) for name in ("expanded", "missing", "circular")],
         (F.max(F.size("place")) - 1).alias("depth"),
     )
