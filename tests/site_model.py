@@ -15,6 +15,9 @@ LINK = re.compile(
     r"(?P<bang>!?)(?:\[\[(?P<wiki>[^\[\]|\n]+)(?:\|(?P<alias>[^\[\]\n]*))?\]\]"
     r"|\[(?P<label>[^\[\]\n]*)\]\((?P<url>[^\[\]()\s]+)\))"
 )
+CODE_OR_EMBED = re.compile(
+    r"(?ms)^```.*?(?:\n```[^\n]*|\Z)|`[^`\n]*`|!\[\[(?P<target>[^\[\]|\n]+)(?:\|[^\[\]\n]*)?\]\]"
+)
 INSTANT = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?)?"
 
 
@@ -42,6 +45,12 @@ def prefixes(path: str) -> list[str]:
     return ["/".join(parts[: n + 1]) for n in range(len(parts))]
 
 
+def anchor_of(heading: str, taken: list[str] = ()) -> str:
+    base = re.sub(r"[^\p{L}\p{M}\d _-]", "", heading.lower()).replace(" ", "-")
+    options = [base, *(f"{base}-{n}" for n in range(1, len(taken) + 1))]
+    return next(name for name in options if name not in taken)
+
+
 def decode(target: str) -> str:
     try:
         malformed = re.search(r"%(?![0-9a-fA-F]{2})", target)
@@ -180,12 +189,30 @@ class Page:
         rows, top = [], min(len(match[1]) for match in found)
         for pos, match in enumerate(found, 1):
             heading = re.sub("[*`]", "", match[2]).strip()
-            base = re.sub(r"[^\p{L}\p{M}\d _-]", "", heading.lower()).replace(" ", "-")
-            options = [base, *(f"{base}-{n}" for n in range(1, pos + 1))]
-            anchor = next(name for name in options if name not in [row[-1] for row in rows])
+            anchor = anchor_of(heading, [row[-1] for row in rows])
             rows.append((self.slug, pos, len(match[1]) - top, heading, anchor))
         return rows
 
+    def fragment(self, part: str) -> str | None:
+        """The whole page under its title, the block that ends in a marker, or a section."""
+        if not part:
+            return "\n".join([f"# {self.title}", "", *self.lines])
+        if part.startswith("^"):
+            blocks = re.split(r"\n{2,}+(?!\^)|\n(?=[-*] )", "\n".join(self.outside_fences))
+            marked = [block.strip() for block in blocks if block.strip().endswith(part)]
+            return marked[0].removesuffix(part) if marked else None
+        anchors, section, level, fenced = [], [], None, False
+        for line in self.lines:
+            fenced ^= line.startswith("```")
+            if heading := not fenced and re.match("(#{1,6}) (.*)", line):
+                if level and len(heading[1]) <= level:
+                    break
+                anchors.append(anchor_of(re.sub("[*`]", "", heading[2]).strip(), anchors))
+                level = len(heading[1]) if anchors[-1] == part else level
+            if level:
+                section.append(line)
+        return "\n".join(section) or None
+
 
 class SiteModel:
     """Each ``site_*`` method gives the rows of the query of the same name."""
@@ -279,6 +306,30 @@ class SiteModel:
         counts = Counter(alias for alias, _ in claims)
         return [(alias, slug, counts[alias], alias in self.live) for alias, slug in claims]
 
+    def expand(self, page: Page, source: str, trail: list[tuple], counts: Counter) -> str:
+        def fill_in(found: re.Match) -> str:
+            target = found["target"]
+            if not target or target.endswith((".png", ".jpg", ".svg", ".pdf")):
+                return found[0]
+            slug = page.slug if target.startswith("#") else self.resolve(page, target)[2]
+            written = target.rpartition("#")[2].strip() if "#" in target else ""
+            part = written if written.startswith("^") else anchor_of(written)
+            text = self.live[slug].fragment(part) if slug in self.live else None
+            if (slug, part) in trail or text is None:
+                counts["missing" if text is None else "circular"] += 1
+                return found[0]
+            counts["expanded"] += 1
+            counts["depth"] = max(counts["depth"], len(trail))
+            return self.expand(self.live[slug], text.strip(), [*trail, (slug, part)], counts)
+
+        return CODE_OR_EMBED.sub(fill_in, source)
+
+    def site_transclusion(self):
+        for slug, page in self.live.items():
+            counts = Counter(expanded=0, missing=0, circular=0, depth=0)
+            content = self.expand(page, "\n".join(page.lines), [(slug, "")], counts)
+            yield slug, content, *counts.values()
+
     def site_link_extraction(self):
         return [(p.slug, pos, *link) for p in self.pages for pos, link in enumerate(p.links, 1)]
 

@@ -47,6 +47,8 @@ CONTENTS = {
     "## ¿Qué `tal`?\xa0\n## \n## ",
     "sin índice.md": "---\nenableToc: false\n---\n# a\n# b",
     "largo.md": "😀 palabra " * 60 + "Fin. " + "relleno " * 50 + "FINAL fino " + "cola " * 70,
+    "eco.md": "![[índice#Uno]] ![[índice#uno-2]] ![[eco]]\n## Aquí\n![[#Aquí]] ![[código]] ^b\n\n"
+    "![[#^b]] ![[vacío]] ![[borrador]]",
     "frases.md": "Una frase corta. " * 20,
     "private/x.md": "[[index]]",
     "privateer/x.md": "[[x]]",

@@ -119,7 +119,9 @@ def test_the_main_job_on_a_file_system_that_is_not_mounted(spark, drops, tmp_pat
 
 def test_any_query_runs_from_the_command_line(spark, sample_dir, out):
     cli.main(["query", "top_products_capped", sample_dir, out])
-    assert spark.read.parquet(out).count() == 5
+    cli.main(["query", "weekly_executive_report", sample_dir, out])
+    assert spark.read.parquet(f"{out}/top_products_capped").count() == 5
+    assert "frente a la semana anterior" in Path(out, "semana.md").read_text()
 
 
 def test_an_empty_folder_gives_empty_layers_and_a_report_of_zeros(spark, tmp_path, out):

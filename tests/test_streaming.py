@@ -1,6 +1,7 @@
 """Streams under late and repeated deliveries and crashes. The events are made up."""
 
 import json
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -78,6 +79,16 @@ def test_redeliveries_are_dropped(spark, inbox, deliver, schedule, out, within,
     assert_rows(lake.events.read().select("event_id"), zip(kept))
 
 
+def test_a_file_is_read_however_old_it_is(spark, inbox, deliver, schedule, out):
+    lake, stream = events.EventLake(spark, out), events.read_events(spark, str(inbox))
+    for number in (1, 2):
+        deliver([event(number, 0, 1)])
+        for path in inbox.iterdir() if number == 2 else ():
+            os.utime(path, (1, 1))
+        events.store_unique_events(stream, lake, schedule).awaitTermination()
+    assert_rows(lake.events.read().select("event_id"), [(1,), (2,)])
+
+
 def test_silver_gold_and_dead_letters_survive_a_crash(
     spark, inbox, deliver, out, crash_after_merge
 ):

@@ -104,8 +104,10 @@ def site(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet datasets, and write its rows as Parquet."""
-    QUERIES[args.name](spark, args.input).write.parquet(args.output)
+    """Run a ready-made query on a folder of datasets. Its rows go to a subfolder of its name."""
+    run = QUERIES[args.name]
+    stores = {"output": args.output} if "output" in inspect.signature(run).parameters else {}
+    run(spark, args.input, **stores).write.parquet(f"{args.output}/{args.name}")
 
 
 def _lake(spark: SparkSession, args: Namespace) -> SalesLake:

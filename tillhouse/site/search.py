@@ -12,8 +12,10 @@ from tillhouse.site.pages import all_tags, published, text
 HITS_PER_FIELD = 8
 WINDOW_WORDS = 30
 
-# The searched fields with their columns; hits in an earlier field are listed first.
-FIELDS = {"title": "title", "content": "text"}
+# The searched fields; hits in an earlier field are listed first.
+FIELDS = ("title", "content")
+
+_STEM_LENGTHS = (16, 8, 4, 2, 1)
 
 
 def searchable(pages: DataFrame) -> DataFrame:
@@ -147,23 +149,27 @@ def _answer(
 
 def _postings(documents: DataFrame) -> DataFrame:
     """Every token with its place. Moving whole pages first spares shuffling their many matches."""
-    fields = F.posexplode(F.array(*FIELDS.values())).alias("field", "content")
-    placed = F.posexplode(tokens(F.col("content"))).alias("position", "token")
+    contents = F.array(collapse_space(F.col("title")), "text")
+    fields = F.posexplode(contents).alias("field", "content")
+    placed = F.posexplode(words(F.lower("content"))).alias("position", "token")
     return documents.repartition("slug").select("slug", fields).select("slug", "field", placed)
 
 
 def _match_prefixes(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Replace each ``token`` by every wanted ``term`` that it starts with.
 
-    Cutting tokens to the few lengths that terms have turns the prefix test into an equi-join.
+    A term's stem is its longest beginning of one of a few lengths. Cutting tokens to the same
+    lengths turns the prefix test into an equi-join, which leaves few candidates to check.
     """
-    terms = wanted.select("term")
-    lengths = terms.agg(F.collect_set(F.length("term"))).first()[0]
+
+    def beginnings(name: str) -> list[Column]:
+        text = F.col(name)
+        return [F.when(F.length(text) >= n, text.substr(1, n)) for n in _STEM_LENGTHS]
+
+    terms = wanted.select("term").distinct().withColumn("stem", F.coalesce(*beginnings("term")))
     return (
-        rows.withColumn("_size", F.length("token"))
-        .withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where("_length <= _size")
-        .withColumn("term", F.left("token", "_length"))
-        .drop("token", "_size", "_length")
-        .join(terms, "term", "left_semi")
+        rows.withColumn("stem", F.explode(F.array(*beginnings("token"))))
+        .join(terms, "stem")
+        .where(F.col("token").startswith(F.col("term")))
+        .drop("token", "stem")
     )

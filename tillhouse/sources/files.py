@@ -119,7 +119,7 @@ def _scan(
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("mtime"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.col(text.columns[-1]).cast("string").alias("content"),
+        F.col("value" if source == "text" else "content").cast("string").alias("content"),
     )
 
 

@@ -27,7 +27,7 @@ def infer_csv_schemas(lines: DataFrame) -> DataFrame:
     cells = (
         compute_once(lines, cells=csv_cells(F.col("line")))
         .where(F.size("cells") <= F.size("header"))
-        .select("*", F.posexplode("header").alias("index", "column_name"))
+        .select("*", F.posexplode_outer("header").alias("index", "column_name"))
         .withColumn("value", F.when(is_record, csv_value(F.get("cells", F.col("index")))))
     )
     fitting = [

@@ -14,7 +14,7 @@ from tillhouse.scratch import cached
 from tillhouse.session import side_by_side
 from tillhouse.sources.drops import FORMATS, list_drops, read_drops
 from tillhouse.sources.files import entries_of
-from tillhouse.streaming.runner import Schedule
+from tillhouse.streaming.runner import ANY_FILE_AGE, Schedule
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -26,8 +26,7 @@ def watch_drops(spark: SparkSession, drop_dir: str, files_per_batch: int) -> Dat
         .schema(_BINARY_FILE_DDL)
         .option("pathGlobFilter", f"*.{{{','.join(FORMATS)}}}")
         .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark ignores a file dated a week before the newest one it has seen.
-        .option("maxFileAge", "36500d")
+        .options(**ANY_FILE_AGE)
         .load(drop_dir)
         .select(
             F.substring_index("path", "/", -1).alias("path"),

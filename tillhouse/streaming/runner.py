@@ -18,6 +18,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default a file stream ignores a file dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -63,4 +66,4 @@ def read_parquet_stream(
 ) -> DataFrame:
     """The Parquet files that land in a folder, with a declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ddl).options(**limit).parquet(folder)
+    return spark.readStream.schema(ddl).options(**limit, **ANY_FILE_AGE).parquet(folder)
