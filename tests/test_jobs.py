@@ -18,6 +18,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sales import rules
 from tillhouse.sales.cleaning import unpack_rows
 from tillhouse.sales.schema import SALE_CELLS
+from tillhouse.sources.drops import list_drops
 
 DROPS = {
     "b.csv": f"{HEADER}\n"
@@ -116,6 +117,10 @@ def test_the_main_job_on_a_file_system_that_is_not_mounted(spark, drops, tmp_pat
     lake = run_sales_etl(spark, f"{root}/drops", f"{root}/out", at(1))
     assert_rows(silver(lake), [("C001", 7, "c.csv"), SILVER[1]])
 
+    write_files(Path(drops), {"_d.csv": HEADER})
+    hidden = list_drops(spark, f"{root}/drops", only_hidden=True)
+    assert [entry.path for entry in hidden] == ["_d.csv"]
+
 
 def test_any_query_runs_from_the_command_line(spark, sample_dir, out):
     cli.main(["query", "top_products_capped", sample_dir, out])

@@ -35,10 +35,11 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _FIRST_FILLED_LINE = rf"(?dm)^(?=.*?[^{SPACE}])(.*?)\r?$"
 
 
-def list_drops(spark: SparkSession, folder: str) -> list[FileEntry]:
+def list_drops(spark: SparkSession, folder: str, only_hidden: bool = False) -> list[FileEntry]:
     """The loadable files directly in the folder, empty ones included."""
+    listed = Folder(spark, folder).hidden_files() if only_hidden else Folder(spark, folder).files()
     endings = tuple(f".{name}" for name in FORMATS)
-    return [entry for entry in Folder(spark, folder).files() if entry.path.endswith(endings)]
+    return [entry for entry in listed if entry.path.endswith(endings)]
 
 
 def file_format(name: Column) -> Column:

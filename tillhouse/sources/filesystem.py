@@ -5,6 +5,7 @@ They go through Hadoop's file system API, so they work wherever Spark itself can
 
 import os
 from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
 from itertools import batched
 from typing import NamedTuple
 from uuid import uuid4
@@ -32,7 +33,8 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(location)
         self._filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._filesystem.makeQualified(path).toString().rstrip("/")
@@ -49,15 +51,19 @@ class Folder:
     def files(self, subfolder: str = "", recursive: bool = False) -> list[FileEntry]:
         """The files, with the empty and hidden ones that Spark's file index leaves out."""
         found = []
-        for entry, is_folder in self._children(subfolder):
+        for entry, is_folder in self._children(subfolder, "*"):
             if not is_folder:
                 found.append(entry)
             elif recursive:
                 found += self.files(entry.path, recursive)
         return found
 
+    def hidden_files(self) -> list[FileEntry]:
+        """Only the hidden files, which is far quicker in a large folder."""
+        return [entry for entry, is_folder in self._children("", "[_.]*") if not is_folder]
+
     def subfolders(self) -> list[str]:
-        return [entry.path for entry, is_folder in self._children("") if is_folder]
+        return [entry.path for entry, is_folder in self._children("", "*") if is_folder]
 
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
         """Stream lines into one UTF-8 file."""
@@ -71,18 +77,20 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
 
-    def _children(self, subfolder: str) -> Iterator[tuple[FileEntry, bool]]:
-        """Each direct child, and whether it is a folder. A mounted folder needs no JVM calls."""
+    def _children(self, subfolder: str, pattern: str) -> Iterator[tuple[FileEntry, bool]]:
+        """Each direct child whose name fits the glob pattern, and whether it is a folder."""
         prefix = f"{subfolder}/" if subfolder else ""
         if self.location.startswith("file:"):
+            # Asking the operating system spares several JVM calls for each file.
             mounted = f"{self.location.removeprefix('file:')}/{subfolder}"
             for child in os.scandir(mounted) if os.path.isdir(mounted) else ():
-                if child.is_file() or child.is_dir():
+                if fnmatchcase(child.name, pattern) and (child.is_file() or child.is_dir()):
                     status = child.stat()
                     millis = status.st_mtime_ns // 10**6
                     yield FileEntry(prefix + child.name, status.st_size, millis), child.is_dir()
         elif self.exists(subfolder):
-            for status in self._filesystem.listStatus(self._path(subfolder)):
+            fitting = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+            for status in self._filesystem.listStatus(self._path(subfolder), fitting):
                 name, millis = status.getPath().getName(), status.getModificationTime()
                 yield FileEntry(prefix + name, status.getLen(), millis), status.isDirectory()
 

@@ -52,7 +52,7 @@ def ingest_drops(
 
     def load(files: DataFrame) -> None:
         # Spark's file stream does not report names like `_late.csv`, so they join the next batch.
-        unreported = [entry for entry in list_drops(lake.spark, drop_dir) if entry.is_hidden]
+        unreported = list_drops(lake.spark, drop_dir, only_hidden=True)
         delivery = pending_files(lake.ledger, entries_of(files) + unreported)
         if not delivery.entries:
             return
