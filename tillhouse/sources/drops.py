@@ -14,7 +14,7 @@ from tillhouse.functions.records import (
     json_values,
 )
 from tillhouse.functions.text import SPACE
-from tillhouse.operators.columns import compute_once
+from tillhouse.operators.columns import compiled_apart, compute_once
 from tillhouse.operators.ordering import running_count
 from tillhouse.scratch import checkpoint
 from tillhouse.sources.files import (
@@ -108,8 +108,8 @@ def read_csv_drops(
     def under(name: str | Column) -> Column:
         return F.when(sound, F.get(cells, (F.array_position(header, name) - 1).cast("int")))
 
-    bound = rows.withColumns({f"_cell_{name}": under(name) for name in columns})
-    values = {name: csv_value(F.col(f"_cell_{name}")) for name in columns}
+    bound = rows.withColumns({f"_cell_{name}": compiled_apart(under(name)) for name in columns})
+    values = {name: compiled_apart(csv_value(F.col(f"_cell_{name}"))) for name in columns}
     others = F.array_except(header, F.lit(list(columns)))
     extra = F.map_from_arrays(others, F.transform(others, lambda name: csv_value(under(name))))
     declared = sum(F.array_contains(header, name).cast("int") for name in columns)
