@@ -114,6 +114,20 @@ def test_updates_can_be_repeated_and_rewrite_little(spark, out):
     assert len(before - set(Path(site.index.path).rglob("*.json"))) == 1
 
 
+def test_a_late_event_does_not_undo_a_newer_one(spark, out):
+    files = files_of(spark, {"a.md": "a", "b.md": "b"})
+    newer = [(3, "delete", "a.md", at(0), None), (4, "change", "b.md", at(0), "nuevo")]
+    older = [(1, "change", "a.md", at(0), "viejo"), (2, "delete", "b.md", at(0), None)]
+    site = build_site(spark, files, out)
+    for events in (newer, older):
+        site.update(frame(spark, events, EVENTS_DDL))
+    assert_rows(site.content_index().select("slug", "content"), [("b", "nuevo")])
+
+    site.build(files)
+    site.update(frame(spark, older, EVENTS_DDL))
+    assert_rows(site.content_index().select("slug", "content"), [("a", "viejo")])
+
+
 def test_build_options_also_hold_for_updates(spark, out):
     marked = "---\npublish: true\n---\n"
     contents = {"a/x.md": f"{marked}[[y]]", "a/y.md": marked, "z.md": "sin marcar"}

@@ -115,7 +115,8 @@ def _lake(spark: SparkSession, args: Namespace) -> SalesLake:
 
 
 def _rules(args: Namespace) -> RuleSet:
-    limits = Limits(args.min_date, args.as_of, args.max_units, args.max_price)
+    as_of = args.as_of or (args.run_time.date() if "run_time" in args else None)
+    limits = Limits(args.min_date, as_of, args.max_units, args.max_price)
     return RULE_SETS[args.rules](limits)
 
 
@@ -140,7 +141,7 @@ def _add_arguments(command: ArgumentParser, job) -> None:
     if job in (etl, load, watch, replay):
         add("--rules", choices=RULE_SETS, default="strict")
         add("--min-date", type=date.fromisoformat, default=Limits.min_date)
-        add("--as-of", type=date.fromisoformat, help="last valid sale date; default: today")
+        add("--as-of", type=date.fromisoformat, help="last valid sale date; default: the run's")
         add("--max-units", type=float, default=Limits.max_units)
         add("--max-price", type=float, default=Limits.max_price)
     if job in (etl, load, watch, changes, replay):

@@ -92,14 +92,15 @@ def _load_pending(
     on_step("bronze")
 
     records = lake.bronze_of(delivery.manifest)
+    checked = rules.check(records)
 
     def store_rejected() -> None:
-        lake.store_rejected(records, rules)
+        lake.store_rejected(checked, records)
         on_step("quarantine")
 
     def store_valid() -> None:
         # Bronze rows that a stopped run left have an earlier time, which must not sway the order.
-        winners = last_wins(lake.silver_columns(rules.check(records)), lake.order_within_load())
+        winners = last_wins(lake.silver_columns(checked), lake.order_within_load())
         lake.upsert_silver(winners.withColumn("_ingest_ts", F.lit(run_time)), ["_ingest_ts"])
         on_step("silver")
 

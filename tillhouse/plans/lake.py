@@ -73,16 +73,20 @@ class SalesLake:
 
     def load(self, raw: DataFrame, rules: RuleSet) -> None:
         """Quarantine the rows that break the rules and upsert the last version of the others."""
+        self.store(rules.check(raw), raw)
+
+    def store(self, checked: DataFrame, raw: DataFrame | None = None) -> None:
+        """``store_rejected`` and ``store_valid``, side by side."""
         side_by_side(
-            self.spark,
-            lambda: self.store_rejected(raw, rules),
-            lambda: self.store_valid(rules.check(raw)),
+            self.spark, lambda: self.store_rejected(checked, raw), lambda: self.store_valid(checked)
         )
 
-    def store_rejected(self, raw: DataFrame, rules: RuleSet) -> None:
-        """Append the rows that break the rules to the quarantine, once each."""
-        rejected = quarantine_rows(rules.check(raw))
-        self.quarantine.append_new(rejected, self.row_identity, batches=raw)
+    def store_rejected(self, checked: DataFrame, raw: DataFrame | None = None) -> None:
+        """Append the rows that failed their check to the quarantine, once each.
+
+        Given the ``raw`` rows too, their batches are looked up without parsing them again.
+        """
+        self.quarantine.append_new(quarantine_rows(checked), self.row_identity, batches=raw)
 
     def silver_columns(self, checked: DataFrame) -> DataFrame:
         """Only what silver needs of checked rows, to keep the shuffle narrow."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import spread
-from tillhouse.operators.merge import DELETE, apply_changes, latest_changes
+from tillhouse.operators.merge import DELETE, apply_changes, latest_changes, upsert_newer
 from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
 from tillhouse.site import pages
@@ -60,6 +60,12 @@ class SiteBuild:
             f"{bucket} int",
             by_slug,
         )
+        self.applied = Table(
+            spark,
+            f"{root}/applied_events",
+            f"slug string, path string, change_id bigint, {bucket} int",
+            by_slug,
+        )
         export = partial(Table, spark, format="json")
         self.index = export(
             f"{root}/content_index",
@@ -75,6 +81,8 @@ class SiteBuild:
 
     def build(self, files: DataFrame) -> None:
         """Build everything from a table of files, leaving nothing of an earlier build."""
+        if self.applied.exists():
+            self.applied.replace(files.sparkSession.createDataFrame([], self.applied.schema))
         self.parsed.replace(_parse(with_slugs(files, self.ignore)))
         parsed = self.parsed.read()
         owners = owning_pages(parsed)
@@ -84,13 +92,21 @@ class SiteBuild:
     def update(self, events: DataFrame) -> None:
         """Apply ``add``, ``change`` and ``delete`` events; the highest ``change_id`` decides.
 
-        The outcome equals a full build of the changed files, and applying events again is safe.
+        The outcome equals a full build of the changed files, even if events come again or come late
+        in another call.
         """
         unknown = F.lit(None).cast("timestamp")
         times = {"modified_at": F.col("changed_at"), "committed_at": unknown}
         deciding = with_slugs(latest_changes(events, ["path"], ["change_id"]), self.ignore)
-        changes = materialize(_parse(deciding.withColumns(times), "op"))
-        self.parsed.merge(changes, partial(apply_changes, keys=["path"]))
+        applied = self.applied.read().select("path", F.col("change_id").alias("last_id"))
+        due = deciding.join(applied, "path", "left").where("change_id >= nvl(last_id, change_id)")
+        changes = materialize(_parse(due.withColumns(times), "op", "change_id"))
+        keep_highest = partial(upsert_newer, keys=["path"], version=["change_id"])
+        side_by_side(
+            events.sparkSession,
+            lambda: self.applied.merge(changes.select("slug", "path", "change_id"), keep_highest),
+            lambda: self.parsed.merge(changes, partial(apply_changes, keys=["path"])),
+        )
 
         parsed = self.parsed.read()
         owners, names = owning_pages(parsed), unique_names(parsed)

@@ -57,11 +57,11 @@ def ingest_drops(
         if not delivery.entries:
             return
         records = read_drops(lake.spark, drop_dir, SALE_CELLS, delivery.entries)
-        with cached(records.withColumn("_ingest_ts", F.col("mtime"))) as records:
+        with cached(rules.check(records.withColumn("_ingest_ts", F.col("mtime")))) as checked:
             side_by_side(
                 lake.spark,
-                lambda: lake.store_bronze(records, delivery.manifest),
-                lambda: lake.load(records, rules),
+                lambda: lake.store_bronze(checked, delivery.manifest),
+                lambda: lake.store(checked),
             )
         record_loaded(lake.ledger, delivery, datetime.now(UTC))
 
