@@ -4,7 +4,6 @@ The stages share nothing but stored tables, so each can be scheduled and repeate
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +27,7 @@ from tillhouse.sales.schema import (
     amount,
 )
 from tillhouse.sales.tables import ledger_table, monthly_table
-from tillhouse.scratch import cached, checkpoint
-from tillhouse.session import side_by_side
+from tillhouse.scratch import checkpoint, fan_out
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.drops import add_ingest_time, list_drops, read_csv_drops
 from tillhouse.sources.exports import markdown_table, write_csv, write_markdown
@@ -69,9 +67,8 @@ class StagedChain:
         if delivery.entries:
             records = read_csv_drops(self.spark, drop_dir, SALE_CELLS, delivery.entries)
             records = add_ingest_time(records.drop("_extra"), run_time)
-            with cached(first_failure_rules().check(records)) as checked:
-                steps = self.store_valid, self._store_rejected, self._count_per_file
-                side_by_side(self.spark, *[partial(step, checked) for step in steps])
+            checked = first_failure_rules().check(records)
+            fan_out(checked, self.store_valid, self._store_rejected, self._count_per_file)
         self._register(self.bronze, self.quarantine)
         record_loaded(self.ledger, delivery, run_time)
 

@@ -1,13 +1,14 @@
 """Intermediate results that several steps share, kept where a lost executor cannot take them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import skew_settings
+from tillhouse.session import side_by_side, skew_settings
 from tillhouse.sources.filesystem import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
@@ -75,3 +76,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def fan_out(df: DataFrame, *sinks: Callable[[DataFrame], None]) -> None:
+    """Compute ``df`` once, then hand it to several sinks side by side."""
+    with cached(df):
+        # Sinks that started on an empty cache would each compute the rows on other executors.
+        df.count()
+        side_by_side(df.sparkSession, *[partial(sink, df) for sink in sinks])

@@ -10,8 +10,7 @@ from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.ledger import pending_files, record_loaded
 from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import SALE_CELLS
-from tillhouse.scratch import cached
-from tillhouse.session import side_by_side
+from tillhouse.scratch import fan_out
 from tillhouse.sources.drops import FORMATS, list_drops, read_drops
 from tillhouse.sources.files import entries_of
 from tillhouse.streaming.runner import ANY_FILE_AGE, Schedule
@@ -57,12 +56,8 @@ def ingest_drops(
         if not delivery.entries:
             return
         records = read_drops(lake.spark, drop_dir, SALE_CELLS, delivery.entries)
-        with cached(rules.check(records.withColumn("_ingest_ts", F.col("mtime")))) as checked:
-            side_by_side(
-                lake.spark,
-                lambda: lake.store_bronze(checked, delivery.manifest),
-                lambda: lake.store(checked),
-            )
+        checked = rules.check(records.withColumn("_ingest_ts", F.col("mtime")))
+        fan_out(checked, lambda rows: lake.store_bronze(rows, delivery.manifest), lake.store)
         record_loaded(lake.ledger, delivery, datetime.now(UTC))
 
     landed = watch_drops(lake.spark, drop_dir, files_per_batch)

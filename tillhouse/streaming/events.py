@@ -19,8 +19,7 @@ from tillhouse.sales import products, tables
 from tillhouse.sales.cleaning import last_wins, valid_sales
 from tillhouse.sales.rules import RuleSet
 from tillhouse.sales.schema import SALE_CELLS
-from tillhouse.scratch import cached
-from tillhouse.session import side_by_side
+from tillhouse.scratch import fan_out
 from tillhouse.sources.drops import with_json_fields
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import Schedule, read_parquet_stream
@@ -149,14 +148,15 @@ def _route(
 ) -> StreamingQuery:
     """Check each micro-batch once, keep its dead letters and hand the verdicts to ``store``."""
 
+    def keep_dead_letters(batch: DataFrame) -> None:
+        rejected = split_valid(batch).rejected.drop("sale").dropDuplicates(["event_id"])
+        lake.dead_letters.append_new(rejected, ["event_id"])
+
+    def pass_on(batch: DataFrame) -> None:
+        store(batch.select("sale", "is_valid", *EVENT_ORDER))
+
     def handle(batch: DataFrame) -> None:
-        with cached(batch):
-            rejected = split_valid(batch).rejected.drop("sale").dropDuplicates(["event_id"])
-            side_by_side(
-                lake.spark,
-                lambda: lake.dead_letters.append_new(rejected, ["event_id"]),
-                lambda: store(batch.select("sale", "is_valid", *EVENT_ORDER)),
-            )
+        fan_out(batch, keep_dead_letters, pass_on)
 
     checked = check(open_payloads(events)).select(*events.columns, "sale", "is_valid", "_reason")
     return schedule.for_each_batch(checked, handle, appends_to=[lake.dead_letters])
