@@ -17,7 +17,7 @@ from tillhouse.llm.frames import per_text, whole_text, with_fields
 from tillhouse.llm.html_tokens import FURNITURE, INLINE, PROSE, Token, tokenize
 from tillhouse.llm.texts import slices
 
-# A token's zone is inside or outside the page's landmark elements, or the page has none.
+# A token's zone is inside or outside the page's strongest landmark, or the page has none.
 INSIDE, OUTSIDE, UNMARKED = ZONES = ("inside", "outside", "unmarked")
 
 _WORD_KINDS = ("text", "link")
@@ -126,9 +126,10 @@ def best_run(scores: Sequence[float]) -> slice:
 
 def _features(tokens: list[Token]) -> Iterator[tuple[str, str, int]]:
     """Each token's zone and kind, and its number of words or 1 for a tag."""
-    marked = any(token.in_landmark and token.text and not token.text.isspace() for token in tokens)
-    for _, name, text, in_landmark in tokens:
-        zone = UNMARKED if not marked else INSIDE if in_landmark else OUTSIDE
+    worded = (token for token in tokens if token.text and not token.text.isspace())
+    strongest = max((token.landmark for token in worded), default=0)
+    for _, name, text, landmark in tokens:
+        zone = UNMARKED if not strongest else INSIDE if landmark >= strongest else OUTSIDE
         if text:
             yield zone, name, len(text.split())
         else:

@@ -41,7 +41,6 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
 _WHOLE_PAGE = frozenset(["html", "body", "main"])
-_LANDMARKS = ("article", "main")
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<({_UNSHOWN})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
@@ -59,20 +58,20 @@ class Token(NamedTuple):
     offset: int
     name: str
     text: str | None
-    in_landmark: bool
+    landmark: int
 
 
 def tokenize(page: str) -> Iterator[Token]:
     """The tokens of a page in order, in time proportional to its length.
 
     Comments, scripts and styles vanish. A piece of furniture is a single tag with all that it
-    holds. An end tag also closes what was left open inside it. ``in_landmark`` tells whether a
-    token lies within an ``article`` or ``main`` element.
+    holds. An end tag also closes what was left open inside it. A token's ``landmark`` is 2
+    within an ``article``, 1 elsewhere within ``main``, and otherwise 0.
     """
     open_elements, depths, furniture_depth, cursor = [], Counter(), None, 0
 
     def token(offset: int, name: str, text: str | None = None) -> Token:
-        return Token(offset, name, text, any(map(depths.get, _LANDMARKS)))
+        return Token(offset, name, text, 2 if depths["article"] else min(depths["main"], 1))
 
     def text_until(stop: int) -> Token:
         return token(cursor, "link" if depths["a"] else "text", page[cursor:stop])
@@ -98,7 +97,7 @@ def tokenize(page: str) -> Iterator[Token]:
 
         if name == "main":
             shown, furniture_depth = True, None
-        has_content = name not in _VOID and not attributes.endswith(("\"/", "'/", " /"))
+        has_content = name not in _VOID and not f" {attributes}".endswith(('"/', "'/", " /"))
         if shown and has_content and _is_furniture(name, attributes, depths["article"] > 0):
             furniture_depth = len(open_elements)
             yield token(match.start(), name if name in INLINE else FURNITURE)
@@ -107,6 +106,8 @@ def tokenize(page: str) -> Iterator[Token]:
         if has_content:
             open_elements.append(name)
             depths[name] += 1
+    if furniture_depth is None and cursor < len(page):
+        yield text_until(len(page))
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
