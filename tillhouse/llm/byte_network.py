@@ -146,6 +146,7 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> Network:
     network = untrained(training, labels)
     if len(set(labels)) < 2:
         return network
+    network.filters[:] *= _loudness(texts)[:, None]
     random = np.random.default_rng(training.seed)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, training.steps + 1):
@@ -161,5 +162,15 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> Network:
     return network
 
 
+def _loudness(texts: pa.Array) -> np.ndarray:
+    """A factor for the first weights of each byte value, which is larger for rare ones.
+
+    Only windows that win a max-pool are trained, and a rare byte would otherwise never be in one.
+    """
+    counts = np.bincount(utf8(texts)[0], minlength=_PADDING + 1)
+    rarity = np.sqrt(0.01 * counts.sum() / counts.clip(min=1))
+    return np.where(counts > 0, rarity.clip(1, 3), 1)
+
+
 def _in_groups(values: np.ndarray) -> list[np.ndarray]:
     return np.split(values, range(_CHUNKS_AT_ONCE, len(values), _CHUNKS_AT_ONCE))
