@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 _GRID_CELLS = 8_000
 _STARTS = 12
 _GRID_PASSES = 40
-_MAX_PASSES = 50
 
 # Sums of doubles vary in their last bits with the order of addition.
 _DECIMALS = 9
@@ -62,7 +61,9 @@ def fit_centers(
     if len(cells) == 0:
         return np.zeros((1, len(features)))
     previous, centers = None, _best_start(cells, weights, min(k, len(cells)))
-    for _ in range(_MAX_PASSES):
+    tried = []
+    while (state := (np.asarray(previous).tolist(), centers.tolist())) not in tried:
+        tried.append(state)
         clusters = _lloyd_pass(points, features, centers, previous)
         means = np.round([row["mean"] for row in clusters], _DECIMALS)
         distance, farthest = max(tuple(row["farthest"]) for row in clusters)
@@ -73,7 +74,7 @@ def fit_centers(
         if previous is not None and moved <= tolerance * weights.sum():
             return previous
         previous, centers = centers, means
-    return centers
+    raise RuntimeError(f"k-means goes in circles without reaching the tolerance {tolerance}")
 
 
 def _grid(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
