@@ -25,9 +25,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The folder of the medium sample of the input datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def unmounted(spark, tmp_path_factory):
+    """A function that gives a temporary folder an address which only Hadoop can open."""
+    base, mount = tmp_path_factory.getbasetemp(), "fs.viewfs.mounttable.lake.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, base.as_uri())
+    return lambda folder: f"viewfs://lake/data/{Path(folder).relative_to(base)}"
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A job's output folder."""

@@ -6,10 +6,12 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows
 from tests.samples import write_files
 from tillhouse.sources import drops
+from tillhouse.sources import files as file_reader
 from tillhouse.sources.files import describe_files
 from tillhouse.sources.inference import infer_csv_schemas
 
@@ -20,7 +22,7 @@ def read(request, spark, tmp_path, settings_for_test):
     limit = drops.WHOLE_FILE_BYTES
     if request.param == "split":
         settings_for_test({"spark.sql.files.maxPartitionBytes": "128"})
-        limit = 0
+        limit = len(file_reader.BYTE_ORDER_MARK.encode())
 
     def read_files(files: dict[str, str]):
         folder = write_files(tmp_path / "en trada+1", files)
@@ -76,6 +78,57 @@ def test_a_broken_json_line_affects_no_other(read):
     assert_rows(records.select("record_no", "a", "corrupt", "_line"), expected)
 
 
+def test_a_byte_order_mark_means_the_same_at_every_size(read):
+    mark, line = "\ufeff", '{"a":1}'
+    files = {
+        "first.jsonl": f"{mark}{line}\r\n" + f"{line}\n" * 40,
+        "alone.jsonl": f"{mark} \n\n{line}",
+        "only.jsonl": mark,
+        "later.jsonl": f"\n{mark}{line}",
+        "marked.csv": f"{mark}\na\n1",
+        "twice.csv": f"{mark}{mark}a\n1",
+    }
+    assert_rows(
+        read(files).select("_source_file", "record_no", "a", "_line"),
+        [
+            ("first.jsonl", 1, None, mark + line),
+            *[("first.jsonl", number, "1", None) for number in range(2, 42)],
+            ("alone.jsonl", 1, None, f"{mark} "),
+            ("alone.jsonl", 2, "1", None),
+            ("only.jsonl", 1, None, mark),
+            ("later.jsonl", 1, None, mark + line),
+            ("marked.csv", 1, "1", None),
+            ("twice.csv", 1, None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("name", "mounted"), [("_x.csv", False), ("10:30.csv", True)])
+def test_a_large_file_of_any_name_is_read_in_splits_without_a_copy(
+    spark, tmp_path, settings_for_test, unmounted, name, mounted
+):
+    settings_for_test({"spark.sql.files.maxPartitionBytes": "1000"})
+    folder = write_files(tmp_path, {name: "\n".join(["a", *map(str, range(1, 2000))])})
+    records = drops.read_drops(spark, folder if mounted else unmounted(folder), ["a"], None, 999)
+    assert_rows(records.selectExpr("record_no", "int(a)"), zip(range(1, 2000), range(1, 2000)))
+    assert records.select(F.spark_partition_id()).distinct().count() > 5
+    assert sum(spark.read.parquet(path).count() for path in records.inputFiles()) < 20
+
+
+def test_any_number_of_files_is_read_a_batch_at_a_time(read, monkeypatch):
+    scan, sizes = file_reader._scan, []
+
+    def counted_scan(spark, folder, batch, *args, **options):
+        sizes.append(len(batch))
+        return scan(spark, folder, batch, *args, **options)
+
+    monkeypatch.setattr(file_reader, "FILES_PER_BATCH", 3)
+    monkeypatch.setattr(file_reader, "_scan", counted_scan)
+    records = read({f"{number}.csv": f"a\n{number}" for number in range(7)})
+    assert_rows(records.selectExpr("int(a)"), zip(range(7)))
+    assert (max(sizes), sum(sizes)) == (3, 7)
+
+
 def test_random_cells_survive_both_formats(read):
     chance = random.Random(3)
 
@@ -97,9 +150,10 @@ def test_extra_columns_are_kept(read):
 
 def test_any_file_name_is_read_under_its_listed_batch_id(spark, read, tmp_path):
     names = ["a b.csv", "50%+ñ.csv", "[1]*{x}?.csv", "_late.csv", ".dot.csv", "10:30.csv", "#.csv"]
+    names += ["_50% ñ+[*]#${x}.csv"]
     ignored = ["x.CSV", "x.csv.tmp", "sub/x.csv", "folder.csv/x.csv"]
     records = read(dict.fromkeys(names + ignored, "a\n1\n")).select("_source_file", "_batch_id")
-    listing = describe_files(spark, drops.list_drops(spark, str(tmp_path / "en trada+1")))
+    listing = drops.list_drops(spark, str(tmp_path / "en trada+1"))
     listed = rows(drops.drop_manifest(listing).select("_source_file", "_batch_id"))
     assert [name for name, _ in listed] == sorted(names)
     assert_rows(records, listed)

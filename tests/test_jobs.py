@@ -1,6 +1,7 @@
 """Whole batch jobs on small folders. The sales, sound and faulty, are made up."""
 
 import csv
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -12,13 +13,14 @@ from tests.samples import CATALOG_DDL, HEADER, at, bronze, frame, write_files
 from tillhouse import cli
 from tillhouse.plans.bronze_etl import bronze_lake, replay_quarantine, run_bronze_etl
 from tillhouse.plans.drop_etl import load_new_files, run_sales_etl
+from tillhouse.plans.history import SaleHistory
 from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.staged import StagedChain
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sales import rules
 from tillhouse.sales.cleaning import unpack_rows
 from tillhouse.sales.schema import SALE_CELLS
-from tillhouse.sources.drops import list_drops
+from tillhouse.sources.drops import drop_manifest, list_drops
 
 DROPS = {
     "b.csv": f"{HEADER}\n"
@@ -108,18 +110,74 @@ def test_a_step_that_fails_beside_others_is_made_up_for(spark, drops, out, monke
     assert spark.read.parquet(lake.snapshot_path).count() == len(SILVER)
 
 
-def test_the_main_job_on_a_file_system_that_is_not_mounted(spark, drops, tmp_path):
-    mount = "fs.viewfs.mounttable.lake.link./data"
-    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
-    root = "viewfs://lake/data"
-    run_sales_etl(spark, f"{root}/drops", f"{root}/out", at(0))
-    write_files(Path(drops), {"c.csv": f"{HEADER}\n2025-01-03,C001,P001,,1,7"})
-    lake = run_sales_etl(spark, f"{root}/drops", f"{root}/out", at(1))
-    assert_rows(silver(lake), [("C001", 7, "c.csv"), SILVER[1]])
+def test_the_main_job_on_a_file_system_that_is_not_mounted(spark, drops, out, unmounted):
+    run_sales_etl(spark, unmounted(drops), unmounted(out), at(0))
+    write_files(Path(drops), {"_c.csv": f"{HEADER}\n2025-01-03,C001,P001,,1,7"})
+    lake = run_sales_etl(spark, unmounted(drops), unmounted(out), at(1))
+    assert_rows(silver(lake), [("C001", 7, "_c.csv"), SILVER[1]])
 
-    write_files(Path(drops), {"_d.csv": HEADER})
-    hidden = list_drops(spark, f"{root}/drops", only_hidden=True)
-    assert [entry.path for entry in hidden] == ["_d.csv"]
+
+def test_batches_of_files_do_not_change_which_version_wins(spark, drops, out, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.files.FILES_PER_BATCH", 1)
+    lake = SalesLake(spark, out)
+    assert load_new_files(lake, drops, at(0), rules.strict_rules()) == 3
+    assert_rows(lake.file_counts(), COUNTS)
+
+
+def test_a_file_that_changed_within_a_millisecond_is_loaded_again(spark, tmp_path, out):
+    lake, folder = SalesLake(spark, out), tmp_path / "drops"
+    for units in (1, 2):
+        write_files(folder, {"a.csv": f"{HEADER}\n2025-01-03,C001,P001,,{units},1"})
+        os.utime(folder / "a.csv", ns=(units * 1000, units * 1000))
+        assert load_new_files(lake, str(folder), at(units), rules.strict_rules()) == 1
+    (listed,) = drop_manifest(list_drops(spark, str(folder))).select("_batch_id").first()
+    assert_rows(lake.silver.read().select("unidades", "_batch_id"), [(2, listed)])
+
+
+def test_the_report_catches_up_with_loads_that_did_not_publish(spark, drops, out):
+    lake = run_sales_etl(spark, drops, out, at(0))
+    write_files(Path(drops), {"c.csv": f"{HEADER}\n2025-01-03,C009,P001,,1,45"})
+    load_new_files(lake, drops, at(1), rules.strict_rules())
+    run_sales_etl(spark, drops, out, at(2))
+    assert spark.read.parquet(lake.snapshot_path).count() == 3
+    assert "| Ingresos | 100.00 € |" in Path(lake.report_path).read_text()
+
+
+def test_a_load_takes_the_callers_label_patterns_and_cap(spark, drops, out):
+    options = ["--customer-pattern", "[Cc][0-9]+", "--price-cap", "12.5"]
+    cli.main(["etl", drops, out, "--label", "enero", *options])
+    before, lake = file_states(out), SalesLake(spark, out)
+    cli.main(["etl", drops, out, "--label", "otra", *options])
+    assert file_states(out) == before
+    assert_rows(
+        lake.load_summary(cap=12.5, labels=["otra"]),
+        [("enero", 3, 8, 3, 3, 255, 55, 1), ("otra", 0, 0, 0, 0, 0, 0, 0)],
+    )
+    assert "las 1 líneas de más de 12.5 €" in Path(lake.report_path).read_text()
+    cli.main(["etl", drops, out, "--price-cap", "11"])
+    assert "las 2 líneas de más de 11 €" in Path(lake.report_path).read_text()
+
+
+def test_the_history_grows_without_renumbering(spark, drops, out):
+    cli.main(["load", drops, out, "--run-time", "2026-01-01"])
+    cli.main(["history", out])
+    write_files(Path(drops), {"a.csv": f"{HEADER}\n2025-01-03,C001,P001,,3.0,10"})
+    cli.main(["load", drops, out, "--run-time", "2026-01-02"])
+    cli.main(["history", out])
+    before = file_states(out)
+    cli.main(["history", out])
+    assert file_states(out) == before
+    versions = SaleHistory(SalesLake(spark, out)).versions.read()
+    assert_rows(
+        versions.select("id_cliente", "version", "_source_file", "kind", "replaced_at"),
+        [
+            ("C001", 1, "b.csv", "first", at(0)),
+            ("C001", 2, "a.jsonl", "correction", at(24)),
+            ("C001", 3, "a.csv", "repeat", None),
+            ("C002", 1, "b.csv", "first", at(0)),
+            ("C002", 2, "b.csv", "correction", None),
+        ],
+    )
 
 
 def test_any_query_runs_from_the_command_line(spark, sample_dir, out):
@@ -228,6 +286,42 @@ def test_the_warehouse_report_adds_up(spark, out):
         assert text in report
 
 
+def catalog_of(spark, hour: float, **names: str):
+    listed = [(n, *pair, None, "1", at(hour), "c.csv") for n, pair in enumerate(names.items())]
+    return frame(spark, listed, CATALOG_DDL)
+
+
+def test_a_reloaded_sale_is_in_either_fact_or_quarantine(spark, out):
+    warehouse, sales = Warehouse(spark, out), bronze(spark, {})
+    for names, expected in [({"P002": "x"}, (0, 1)), ({"P001": "x"}, (1, 0)), ({}, (0, 1))]:
+        warehouse.load(catalog_of(spark, 0, **names), sales)
+        assert (warehouse.fact.read().count(), warehouse.rejected_sales.read().count()) == expected
+
+
+def test_a_later_catalog_releases_sales_and_renames_products(spark, tmp_path, out):
+    new = {"id_producto": "P002"}
+    others = new | {"_ingest_ts": at(1)}, new, new | {"unidades": "-1"}, {"id_producto": "P003"}
+    warehouse, sales = Warehouse(spark, out), bronze(spark, {}, *others)
+    warehouse.load(catalog_of(spark, 0, P001="Vieja"), sales)
+    catalog_of(spark, 1, P001=None, P002="Atril").write.parquet(str(tmp_path / "later"))
+    stored = []
+    for _ in range(2):
+        cli.main(["catalog", str(tmp_path / "later"), out])
+        stored.append(file_states(warehouse.fact.path) | file_states(warehouse.rejected_sales.path))
+    assert stored[0] == stored[1]
+    assert_rows(
+        warehouse.sale_status(sales).select("row_id", "status", "nombre", "importe"),
+        [
+            (1, "fact", None, 20),
+            (2, "fact", "Atril", 20),
+            (3, "superseded", None, None),
+            (4, "invalid", None, None),
+            (5, "unknown_product", None, None),
+        ],
+    )
+    assert "| ventas | 2 |" in Path(warehouse.report_path).read_text()
+
+
 def test_the_warehouse_loads_from_drops(spark, drops, out):
     catalog = "id,nombre,categoría,precio_lista\nP001,Lupa,Baño,9\nP001,Lupa,Óptica,9\nP002,,,caro"
     write_files(Path(drops), {"productos.csv": catalog})

@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.samples import bronze
 from tillhouse.operators import merge, ordering
+from tillhouse.plans.bronze_etl import bronze_lake
 from tillhouse.queries import analytics, cleaning, quality
 from tillhouse.queries.inputs import stored_sales, strict_silver
+from tillhouse.sales import reports
+from tillhouse.sales.rules import strict_rules
 from tillhouse.sales.schema import SALE_KEY
 
 # The JVM does not compile a method with more bytes of code than this.
@@ -71,3 +76,24 @@ def test_a_hot_group_is_shared_between_tasks(spark, settings_for_test):
     tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("pos"), F.max("pos")).collect()
     assert max(last for *_, last in tasks) == 81_000
     assert max(size for _, size, _ in tasks) < 45_000
+
+
+def counting(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all actions have read."""
+    counter = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), counter
+
+
+def test_a_load_reads_bronze_once_and_its_report_silver_once(spark, out):
+    raw, raw_reads = counting(bronze(spark, {}, {"id_cliente": "C002"}, {"unidades": "x"}))
+    lake = bronze_lake(spark, out)
+    lake.load(raw, strict_rules())
+    silver, silver_reads = counting(lake.silver.read())
+    reports.sales_figures(bronze(spark), silver, lake.quarantine.read()).collect()
+    assert (raw_reads.value, silver_reads.value) == (3, 2)

@@ -2,11 +2,14 @@
 
 import json
 import os
+import time
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.samples import HEADER, at, frame, sale, stored, write_files
@@ -164,11 +167,59 @@ def test_a_late_change_does_not_revive_a_deleted_sale(
 
 def test_changes_reach_the_silver_of_the_main_job(spark, inbox, deliver, out):
     silver = SalesLake(spark, out).silver
-    tables.import_sales(silver, stored(spark, sale(DAY, "a", 1), sale(DAY, "b", 1)))
+    origin = {"nombre_producto": F.lit("Lupa"), "_source_file": F.lit("a.csv")}
+    sales = stored(spark, sale(DAY, "a", 1), sale(DAY, "b", 1))
+    tables.import_sales(silver, sales.withColumns(origin))
     deliver([(1, "delete", *sale(DAY, "a", None)), (2, "change", *sale(DAY, "b", 2))], CHANGE_DDL)
     cli.main(["changes", str(inbox), out])
     cli.main(["compact", out])
-    assert_rows(silver.read().select("id_cliente", "importe"), [("b", 20)])
+    changed = silver.read().select("id_cliente", "importe", *origin)
+    assert_rows(changed, [("b", 20, "Lupa", "a.csv")])
+
+
+def test_a_micro_batch_rewrites_only_the_buckets_that_it_changes(spark, inbox, deliver, out):
+    def rewritten_by(delivery: list[tuple]) -> list[str]:
+        before = set(Path(out).rglob("*.parquet"))
+        deliver(delivery)
+        cli.main(["web", str(inbox), out, "--grain", "day", "--buckets", "4"])
+        folders = {path.parent for path in before ^ set(Path(out).rglob("*.parquet"))}
+        return sorted(folder.relative_to(out).parts[0] for folder in folders)
+
+    sales = [*[event(number, 1, 1, f"C{number}") for number in range(40)], (40, at(0), None)]
+    assert rewritten_by(sales).count("web_ventas") == 4
+    assert rewritten_by([*sales, event(41, 0, 9, "C7")]) == []
+    assert rewritten_by([*sales, event(42, 2, 9, "C7")]) == ["web_ventas", "web_ventas_diarias"]
+    assert_rows(events.EventLake(spark, out).gold.read().select("unidades", "lineas"), [(48, 40)])
+
+
+def test_a_file_that_spark_does_not_report_is_loaded_on_its_own(
+    spark, inbox, schedule, out, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.streaming.drops.HIDDEN_POLL_SECONDS", 0.1)
+    lake, strict = SalesLake(spark, out), rules.strict_rules()
+    write_files(inbox, {"_late.csv": f"{HEADER}\n{DAY},C001,P001,,1,1"})
+    ingest_drops(lake, str(inbox), strict, schedule).awaitTermination()
+    assert lake.silver.read().count() == 1
+
+    running = ingest_drops(lake, str(inbox), strict, Schedule(schedule.checkpoint, "0 seconds"))
+    try:
+        write_files(inbox, {"later.tmp": f"{HEADER}\n{DAY},C002,P001,,1,1"})
+        (inbox / "later.tmp").rename(inbox / ".later.csv")
+        deadline = time.monotonic() + 120
+        while lake.ledger.read().count() < 2 and time.monotonic() < deadline:
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(lake.silver.read().select("_source_file"), [("_late.csv",), (".later.csv",)])
+
+
+def test_the_later_file_wins_by_a_microsecond(spark, inbox, out):
+    for name, nanos in [("a.csv", 2000), ("b.csv", 1000)]:
+        write_files(inbox, {name: f"{HEADER}\n{DAY},C001,P001,,1,1"})
+        os.utime(inbox / name, ns=(nanos, nanos))
+    cli.main(["watch", str(inbox), out])
+    silver = SalesLake(spark, out).silver.read()
+    assert_rows(silver.select("_source_file", F.unix_micros("_ingest_ts")), [("a.csv", 2)])
 
 
 def test_files_may_land_in_any_order(spark, inbox, out, crash_after_merge):

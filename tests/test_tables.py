@@ -63,6 +63,18 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), before)
 
 
+@pytest.mark.parametrize("partitions", [{}, {"odd": "id % 2"}], ids=["whole", "partitioned"])
+def test_a_replace_that_fails_leaves_the_table_as_it_was(spark, out, partitions):
+    ddl = ", ".join(f"{name} bigint" for name in ["id", *partitions])
+    numbers = Table(spark, out, ddl, {name: F.expr(value) for name, value in partitions.items()})
+    numbers.replace(spark.range(5))
+    with pytest.raises(Exception, match="stop"):
+        numbers.replace(spark.range(9).where("assert_true(id < 8, 'stop') IS NULL"))
+    assert_rows(numbers.read().select("id"), zip(range(5)))
+    numbers.replace(numbers.read().where("id % 2 = 0"))
+    assert_rows(numbers.read().select("id"), zip([0, 2, 4]))
+
+
 def test_a_swap_that_was_killed_midway_is_finished_once(spark, table):
     # Made-up crash: January's old files are gone, and its new ones are still in staging.
     january = min(data_files(table)).parent
@@ -87,9 +99,9 @@ def test_what_a_killed_append_left_pending_is_never_published(spark, out):
     assert_rows(table.read(), zip(range(3)))
 
 
-def test_a_stored_table_keeps_its_grain(spark, table):
+def test_a_stored_table_keeps_its_layout(spark, table):
     for grain in tables.Grain:
-        reopened = tables.sales_table(spark, table.path, grain=grain)
+        reopened = tables.sales_table(spark, table.path, grain=grain, buckets=4)
         assert list(reopened.partitions) == list(table.partitions)
 
 

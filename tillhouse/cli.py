@@ -5,17 +5,20 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
 from tillhouse.plans.bronze_etl import replay_quarantine
 from tillhouse.plans.drop_etl import load_new_files, run_sales_etl
+from tillhouse.plans.history import SaleHistory
 from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.site_build import SiteBuild, build_site
 from tillhouse.plans.staged import StagedChain
 from tillhouse.plans.warehouse import Warehouse, load_from_drops
 from tillhouse.queries import analytics, cleaning, loads, quality, reports
 from tillhouse.queries import site as site_queries
+from tillhouse.sales.metrics import PRICE_CAP
 from tillhouse.sales.rules import Limits, RuleSet, basic_rules, mask_rules, strict_rules
 from tillhouse.sales.tables import Grain
 from tillhouse.session import build_session
@@ -39,17 +42,24 @@ QUERIES = {
 
 def etl(spark: SparkSession, args: Namespace) -> None:
     """Load new drops and renew the SQL tables, the exports and the report."""
-    run_sales_etl(spark, args.input, _lake(spark, args), args.run_time, rules=_rules(args))
+    options = {"rules": _rules(args), "cap": args.price_cap, "label": args.label}
+    run_sales_etl(spark, args.input, _lake(spark, args), args.run_time, **options)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load new drops into the tables only."""
-    load_new_files(_lake(spark, args), args.input, args.run_time, _rules(args))
+    load_new_files(_lake(spark, args), args.input, args.run_time, _rules(args), label=args.label)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load drops in micro-batches as they land."""
-    ingest_drops(_lake(spark, args), args.input, _rules(args), _schedule(args)).awaitTermination()
+    lake, schedule = _lake(spark, args), _schedule(args)
+    ingest_drops(lake, args.input, _rules(args), schedule, label=args.label).awaitTermination()
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored history of every sale up to date with the loads so far."""
+    SaleHistory(_lake(spark, args)).update(_rules(args))
 
 
 def changes(spark: SparkSession, args: Namespace) -> None:
@@ -87,9 +97,17 @@ def warehouse(spark: SparkSession, args: Namespace) -> None:
     schema.write_report(args.run_time)
 
 
+def catalog(spark: SparkSession, args: Namespace) -> None:
+    """Refresh a loaded warehouse from further Parquet catalog rows, and write its report."""
+    schema = Warehouse(spark, args.output)
+    schema.refresh_catalog(spark.read.parquet(args.input))
+    schema.write_report(args.run_time)
+
+
 def web(spark: SparkSession, args: Namespace) -> None:
     """Keep silver, dead letters and daily totals current from a folder of Parquet events."""
-    stream, lake = events.read_events(spark, args.input), events.EventLake(spark, args.output)
+    stream = events.read_events(spark, args.input)
+    lake = events.EventLake(spark, args.output, args.grain, args.buckets)
     running = events.upsert_silver(stream, lake, basic_rules(), _schedule(args), with_gold=True)
     running.awaitTermination()
 
@@ -111,12 +129,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> SalesLake:
-    return SalesLake(spark, args.output, grain=args.grain, database=args.database)
+    layout = {"grain": args.grain, "buckets": args.buckets}
+    return SalesLake(spark, args.output, database=args.database, **layout)
 
 
 def _rules(args: Namespace) -> RuleSet:
     as_of = args.as_of or (args.run_time.date() if "run_time" in args else None)
-    limits = Limits(args.min_date, as_of, args.max_units, args.max_price)
+    patterns = args.customer_pattern, args.product_pattern
+    limits = Limits(args.min_date, as_of, args.max_units, args.max_price, *patterns)
     return RULE_SETS[args.rules](limits)
 
 
@@ -133,19 +153,27 @@ def _add_arguments(command: ArgumentParser, job) -> None:
     add = command.add_argument
     if job is query:
         add("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    if job not in (replay, compact):
+    if job not in (history, replay, compact):
         add("input", help="folder to read")
     add("output", help="folder that holds the job's tables and documents")
-    if job in (etl, load, staged, warehouse):
+    if job in (etl, load, staged, warehouse, catalog):
         add("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time; default: now")
-    if job in (etl, load, watch, replay):
+    if job is etl:
+        add("--price-cap", type=Decimal, default=PRICE_CAP, help="for the report's tables")
+    if job in (etl, load, watch):
+        add("--label", help="name of this load, kept in bronze, quarantine and ledger")
+    if job in (etl, load, watch, history, replay):
         add("--rules", choices=RULE_SETS, default="strict")
         add("--min-date", type=date.fromisoformat, default=Limits.min_date)
         add("--as-of", type=date.fromisoformat, help="last valid sale date; default: the run's")
         add("--max-units", type=float, default=Limits.max_units)
         add("--max-price", type=float, default=Limits.max_price)
-    if job in (etl, load, watch, changes, replay):
+        add("--customer-pattern", default=Limits.customer_pattern, help="for the whole id")
+        add("--product-pattern", default=Limits.product_pattern, help="for the whole id")
+    if job in (etl, load, watch, history, changes, replay, web):
         add("--grain", type=Grain, choices=list(Grain), default=Grain.MONTH, help="of a new silver")
+        add("--buckets", type=int, default=1, help="for each date of a new silver")
+    if job in (etl, load, watch, history, changes, replay):
         add("--database", help="catalog database for the SQL tables")
     if job in (watch, changes, web):
         add("--every", help='interval such as "30 seconds"; default: catch up and end')
@@ -162,8 +190,8 @@ def _add_arguments(command: ArgumentParser, job) -> None:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(required=True, metavar="job")
-    jobs = etl, load, watch, changes, replay, compact, staged, warehouse, web, site, query
-    for job in jobs:
+    lake_jobs = etl, load, watch, history, changes, replay, compact
+    for job in (*lake_jobs, staged, warehouse, catalog, web, site, query):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         _add_arguments(command, job)

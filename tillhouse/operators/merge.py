@@ -58,11 +58,26 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return _choose(paired, target, keys, F.col("_new").isNotNull(), REPLACED)
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply ``latest_changes``: a delete removes its key, any other event sets its values."""
+def apply_changes(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()
+) -> DataFrame:
+    """Apply ``latest_changes``: a delete removes its key, any other event sets its values.
+
+    A stored row keeps the columns in ``preserve``.
+    """
     paired = _pair(target, changes, keys, F.lit(None), F.col("op"))
     remaining = paired.where(~F.col("_new_tag").eqNullSafe(DELETE))
-    return _choose(remaining, target, keys, F.col("_new").isNotNull(), UPDATED)
+    return _choose(remaining, target, keys, F.col("_new").isNotNull(), UPDATED, preserve)
+
+
+def changed_keys(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], merge: Merge
+) -> DataFrame:
+    """The keys whose row a merge would add, remove or give other values, each once or twice."""
+    before = target.join(updates.select(*keys), list(keys), "left_semi")
+    both = before.drop(ACTION).unionByName(merge(before, updates).drop(ACTION))
+    seen = both.groupBy(*both.columns).agg(F.count("*").alias("_sides"))
+    return seen.where("_sides = 1").select(*keys)
 
 
 def merge_few(
@@ -76,7 +91,7 @@ def merge_few(
     hashes = F.broadcast(updates.select(F.xxhash64(*keys).alias("_hash")))
     alike = F.xxhash64(*keys) == F.col("_hash")
     merged = merge(target.join(hashes, alike, "left_semi"), updates)
-    return merged.union(target.join(hashes, alike, "left_anti").select(merged.columns))
+    return merged.select(target.columns).union(target.join(hashes, alike, "left_anti"))
 
 
 def _value_columns(target: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -95,14 +110,19 @@ def _pair(
 
 
 def _choose(
-    paired: DataFrame, target: DataFrame, keys: Sequence[str], take_new: Column, overwritten: str
+    paired: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    take_new: Column,
+    overwritten: str,
+    preserve: Sequence[str] = (),
 ) -> DataFrame:
-    written = F.when(F.col("_old").isNull(), INSERTED).otherwise(overwritten)
-    return paired.select(
-        *keys,
-        *[
-            F.when(take_new, F.col("_new")[name]).otherwise(F.col("_old")[name]).alias(name)
-            for name in _value_columns(target, keys)
-        ],
-        F.when(take_new, written).otherwise(F.col(ACTION)).alias(ACTION),
-    )
+    old, new = F.col("_old"), F.col("_new")
+
+    def chosen(name: str) -> Column:
+        renewed = old.isNull() if name in preserve else take_new
+        return F.when(renewed, new[name]).otherwise(old[name]).alias(name)
+
+    written = F.when(old.isNull(), INSERTED).otherwise(overwritten)
+    action = F.when(take_new, written).otherwise(F.col(ACTION)).alias(ACTION)
+    return paired.select(*keys, *map(chosen, _value_columns(target, keys)), action)

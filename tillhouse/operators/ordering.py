@@ -78,27 +78,47 @@ def running_count(
 def with_successor(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str, successor: str
 ) -> DataFrame:
-    """Add each row's position in its group and, as a struct, the row that follows it.
+    """``with_neighbours`` without the row before."""
+    return with_neighbours(df, keys, order, position, "_previous", successor).drop("_previous")
 
-    ``order`` is ascending and must be unique within a group. The last row's successor is null.
+
+def with_neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    position: str,
+    predecessor: str,
+    successor: str,
+) -> DataFrame:
+    """Add each row's position in its group and, as structs, the rows before and after it.
+
+    ``order`` is ascending and must be unique within a group. A missing neighbour is null.
     """
     rows, crowded = _sliced(df, keys, order)
     row = F.struct(*order, *[name for name in df.columns if name not in (*keys, *order)])
     window = _within_slice(keys, order)
     linked = rows.withColumns(
-        {position: F.row_number().over(window).cast("bigint"), successor: F.lead(row).over(window)}
+        {
+            position: F.row_number().over(window).cast("bigint"),
+            predecessor: F.lag(row).over(window),
+            successor: F.lead(row).over(window),
+        }
     )
     if crowded is None:
         return linked.drop(_SLICE)
 
-    heads = crowded.groupBy(*keys, _SLICE).agg(
-        F.count("*").alias("_size"), F.min(row).alias("_head")
+    ends = crowded.groupBy(*keys, _SLICE).agg(
+        F.count("*").alias("_size"), F.min(row).alias("_head"), F.max(row).alias("_tail")
     )
-    next_head = F.lead("_head").over(_across_slices(keys))
-    elsewhere = {"before": _earlier_sizes(keys), "after": next_head}
+    elsewhere = {
+        "rows": _earlier_sizes(keys),
+        "before": F.lag("_tail").over(_across_slices(keys)),
+        "after": F.lead("_head").over(_across_slices(keys)),
+    }
     return (
-        _carry(linked, keys, heads, elsewhere)
-        .withColumn(position, F.col(position) + or_zero(F.col("_carried.before")))
+        _carry(linked, keys, ends, elsewhere)
+        .withColumn(position, F.col(position) + or_zero(F.col("_carried.rows")))
+        .withColumn(predecessor, F.coalesce(predecessor, "_carried.before"))
         .withColumn(successor, F.coalesce(successor, "_carried.after"))
         .drop("_carried")
     )

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import ACTION, INSERTED, REPLACED
-from tillhouse.operators.validation import split_reasons
 from tillhouse.plans.lake import SalesLake
-from tillhouse.sales.cleaning import standardize_ids, unpack_rows, valid_sales
+from tillhouse.sales.cleaning import judged_rows, standardize_ids, unpack_rows
 from tillhouse.sales.rules import RuleSet
-from tillhouse.sales.schema import SALE_VALUES
 from tillhouse.sales.tables import Grain
 from tillhouse.scratch import materialize
 
@@ -47,20 +45,19 @@ def replay_quarantine(
     """
     stored = lake.quarantine.read().withColumn("corrupt", F.col("_line").isNotNull())
     repaired = repair(unpack_rows(stored))
-    checked = materialize(rules.check(repaired).drop(*SALE_VALUES))
-    lake.store_valid(checked)
+    judged = materialize(judged_rows(rules.check(repaired), lake.position))
+    lake.store_valid(judged)
 
     # Silver comes first: after a stop, a row may be in both layers but never in neither.
-    count = F.array_size(split_reasons(F.col("_reason")))
-    failing = checked.where("NOT is_valid").withColumn("reason_count", count)
-    lake.quarantine.merge(checked.select("_ingest_ts"), lambda old, touched: failing)
+    row, verdict = lake.row_identity, ["_reason", "reason_count"]
+    failing = judged.where("NOT is_valid").select(*row, *verdict)
+    lake.quarantine.rewrite(judged, lambda old: old.drop(*verdict).join(failing, row))
 
-    row = lake.row_identity
-    winners = lake.silver.read_touched(valid_sales(checked)).select(*row, ACTION)
+    winners = lake.silver.read_touched(judged.where("is_valid")).select(*row, ACTION)
     outcome = (
         F.when(~F.col("is_valid"), "rejected")
         .when(F.col(ACTION).isNull(), "superseded")
         .when(F.col(ACTION) == INSERTED, INSERTED)
         .otherwise(REPLACED)
     )
-    return checked.join(winners, row, "left").select(*row, outcome.alias("outcome"), "_reason")
+    return judged.join(winners, row, "left").select(*row, outcome.alias("outcome"), "_reason")

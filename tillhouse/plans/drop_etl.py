@@ -8,17 +8,17 @@ import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.ledger import Delivery, pending_files, record_loaded
-from tillhouse.sales.cleaning import last_wins
 from tillhouse.sales.metrics import PRICE_CAP
 from tillhouse.sales.rules import Limits, RuleSet, strict_rules
 from tillhouse.sales.schema import SALE_CELLS
-from tillhouse.session import side_by_side
-from tillhouse.sources.drops import add_ingest_time, list_drops, read_drops
+from tillhouse.scratch import scratch_scope
+from tillhouse.sources.drops import add_load, drop_manifest, list_drops, read_batch
+from tillhouse.sources.files import describe_files
 
 Progress = Callable[[str], None]
 
@@ -36,23 +36,29 @@ def run_sales_etl(
     rules: RuleSet | None = None,
     cap: float = PRICE_CAP,
     on_step: Progress = log_progress,
+    label: str | None = None,
+    listing: DataFrame | None = None,
 ) -> SalesLake:
-    """Load the new drops, then renew the SQL tables, the exports and the report.
+    """Load the new drops, then renew the SQL tables, exports and report if they are out of date.
 
     ``rules`` defaults to the strict rules within ``limits``, which accept dates up to the day of
-    ``run_time``. ``on_step`` is told the name of each step that has finished.
+    ``run_time``. ``on_step`` is told the name of each step that has finished. ``label`` names the
+    load in bronze, quarantine and ledger; a file is still known by its hash, so it is loaded only
+    once whatever the label. A ``listing``, such as a bucket's inventory, spares listing the folder.
     """
     lake = SalesLake(spark, output) if isinstance(output, str) else output
     run_time = run_time or datetime.now(UTC)
     rules = rules or strict_rules(limits or Limits(as_of=run_time.astimezone(UTC).date()))
 
-    delivery = _load_pending(lake, drop_dir, run_time, rules, on_step)
-    if delivery.entries or not lake.is_published():
-        lake.publish(rules, lambda: lake.write_report(run_time, cap=cap))
-        on_step("report")
-    else:
+    delivery = ingest_bronze(lake, drop_dir, run_time, label, listing)
+    _clean(lake, delivery, run_time, rules, on_step)
+    edition = f"cap {float(cap)}"
+    if lake.is_published(edition):
         lake.register()
-    record_loaded(lake.ledger, delivery, run_time)
+    else:
+        lake.publish(rules, lambda: lake.write_report(run_time, cap=cap), edition)
+        on_step("report")
+    record_loaded(lake.ledger, delivery, run_time, label)
     on_step("ledger")
     return lake
 
@@ -63,46 +69,52 @@ def load_new_files(
     run_time: datetime,
     rules: RuleSet,
     on_step: Progress = log_progress,
+    label: str | None = None,
+    listing: DataFrame | None = None,
 ) -> int:
     """Load only new or changed drops into the tables, and return how many there were.
 
     There are no exports and no report, so the cost follows the new data and not the history.
     """
-    delivery = _load_pending(lake, drop_dir, run_time, rules, on_step)
-    record_loaded(lake.ledger, delivery, run_time)
+    delivery = ingest_bronze(lake, drop_dir, run_time, label, listing)
+    _clean(lake, delivery, run_time, rules, on_step)
+    record_loaded(lake.ledger, delivery, run_time, label)
     on_step("ledger")
-    return len(delivery.entries)
+    return delivery.files
 
 
-def ingest_bronze(lake: SalesLake, drop_dir: str, run_time: datetime) -> Delivery:
-    """Append the records of all pending drops to bronze, and tell which files those are."""
-    delivery = pending_files(lake.ledger, list_drops(lake.spark, drop_dir))
-    if delivery.entries:
-        records = read_drops(lake.spark, drop_dir, SALE_CELLS, delivery.entries)
-        lake.store_bronze(add_ingest_time(records, run_time), delivery.manifest)
+def ingest_bronze(
+    lake: SalesLake,
+    drop_dir: str,
+    ingest_time: datetime | Column,
+    label: str | None = None,
+    listing: DataFrame | None = None,
+) -> Delivery:
+    """Append the records of all pending drops to bronze, batch by batch, and tell which they are."""
+    spark = lake.spark
+    delivery = pending_files(lake.ledger, listing or list_drops(spark, drop_dir))
+    for batch in delivery.batches():
+        with scratch_scope():
+            records = add_load(read_batch(spark, drop_dir, SALE_CELLS, batch), ingest_time, label)
+            lake.store_bronze(records, drop_manifest(describe_files(spark, batch)))
     return delivery
 
 
-def _load_pending(
-    lake: SalesLake, drop_dir: str, run_time: datetime, rules: RuleSet, on_step: Progress
-) -> Delivery:
-    delivery = ingest_bronze(lake, drop_dir, run_time)
-    if not delivery.entries:
-        return delivery
+def _clean(
+    lake: SalesLake, delivery: Delivery, run_time: datetime, rules: RuleSet, on_step: Progress
+) -> None:
+    """Take a delivery from bronze to quarantine and silver, in one merge for all its batches."""
+    if not delivery.files:
+        return
     on_step("bronze")
 
-    records = lake.bronze_of(delivery.manifest)
-    checked = rules.check(records)
-
-    def store_rejected() -> None:
-        lake.store_rejected(checked, records)
+    def store_rejected(judged: DataFrame) -> None:
+        lake.store_rejected(judged)
         on_step("quarantine")
 
-    def store_valid() -> None:
+    def store_valid(judged: DataFrame) -> None:
         # Bronze rows that a stopped run left have an earlier time, which must not sway the order.
-        winners = last_wins(lake.silver_columns(checked), lake.order_within_load())
-        lake.upsert_silver(winners.withColumn("_ingest_ts", F.lit(run_time)), ["_ingest_ts"])
+        lake.store_valid(judged.withColumn("_ingest_ts", F.lit(run_time)), stored_wins_ties=True)
         on_step("silver")
 
-    side_by_side(lake.spark, store_rejected, store_valid)
-    return delivery
+    lake.route(lake.bronze_of(delivery.manifest), rules, store_rejected, store_valid)

@@ -1,19 +1,29 @@
 """The layers that the sales jobs keep under one output folder, and the steps that write them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.merge import Version, upsert_newer
+from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.columns import union_by_name
+from tillhouse.operators.merge import Version, latest_by_key, upsert_newer
 from tillhouse.sales import reports, tables
-from tillhouse.sales.cleaning import last_wins, quarantine_rows, unpack_rows
+from tillhouse.sales.cleaning import judged_rows, unpack_rows
 from tillhouse.sales.metrics import DAILY_SALES_VIEW, PRICE_CAP
 from tillhouse.sales.quality import layer_counts
 from tillhouse.sales.rules import RuleSet
-from tillhouse.sales.schema import LINEAGE, LINEAGE_DDL, SALE_CELLS, SALE_CELLS_DDL, SALE_KEY
-from tillhouse.scratch import checkpoint
+from tillhouse.sales.schema import (
+    LINEAGE,
+    LINEAGE_DDL,
+    SALE_CELLS,
+    SALE_CELLS_DDL,
+    SALE_KEY,
+    amount,
+)
+from tillhouse.scratch import checkpoint, materialize, scratch_scope
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.drops import load_order
@@ -21,6 +31,7 @@ from tillhouse.sources.exports import write_csv, write_markdown
 from tillhouse.sources.filesystem import Folder
 
 _REPORT = "reporte.md"
+_PUBLISHED = "exports/_PUBLISHED"
 
 
 class SalesLake:
@@ -37,6 +48,7 @@ class SalesLake:
         position: str = "record_no",
         grain: tables.Grain = tables.Grain.MONTH,
         database: str | None = None,
+        buckets: int = 1,
     ):
         self.spark, self.root, self.position, self.database = spark, root, position, database
         self.row_identity = ["_batch_id", position]
@@ -45,7 +57,7 @@ class SalesLake:
             spark,
             f"{root}/raw_ventas",
             f"{position} bigint, {SALE_CELLS_DDL}, corrupt boolean, _extra map<string,string>, "
-            f"_line string, mtime timestamp, {LINEAGE_DDL}",
+            f"_line string, mtime timestamp, {LINEAGE_DDL}, {tables.LABEL_DDL}",
             time="mtime",
         )
         self.quarantine = tables.quarantine_table(spark, f"{root}/quarantine_ventas", position)
@@ -55,6 +67,7 @@ class SalesLake:
             tables.AMOUNT_DDL,
             f"nombre_producto string, {position} bigint, _source_file string, _batch_id string",
             grain=grain,
+            buckets=buckets,
         )
         self.ledger = tables.ledger_table(spark, f"{root}/load_ledger")
         self.logs = self.bronze, self.quarantine, self.ledger
@@ -73,47 +86,59 @@ class SalesLake:
 
     def load(self, raw: DataFrame, rules: RuleSet) -> None:
         """Quarantine the rows that break the rules and upsert the last version of the others."""
-        self.store(rules.check(raw), raw)
+        self.route(raw, rules, self.store_rejected, self.store_valid)
 
-    def store(self, checked: DataFrame, raw: DataFrame | None = None) -> None:
-        """``store_rejected`` and ``store_valid``, side by side."""
-        side_by_side(
-            self.spark, lambda: self.store_rejected(checked, raw), lambda: self.store_valid(checked)
-        )
-
-    def store_rejected(self, checked: DataFrame, raw: DataFrame | None = None) -> None:
-        """Append the rows that failed their check to the quarantine, once each.
-
-        Given the ``raw`` rows too, their batches are looked up without parsing them again.
-        """
-        self.quarantine.append_new(quarantine_rows(checked), self.row_identity, batches=raw)
+    def route(self, raw: DataFrame, rules: RuleSet, *sinks: Callable[[DataFrame], None]) -> None:
+        """Parse and check the rows once, and hand their ``judged_rows`` to the sinks."""
+        with scratch_scope():
+            judged = materialize(judged_rows(rules.check(raw), self.position))
+            side_by_side(self.spark, *[partial(sink, judged) for sink in sinks])
 
-    def silver_columns(self, checked: DataFrame) -> DataFrame:
-        """Only what silver needs of checked rows, to keep the shuffle narrow."""
-        return checked.select("sale", "is_valid", "nombre_producto", self.position, *LINEAGE)
+    def store_rejected(self, judged: DataFrame) -> None:
+        """Append the rows that failed their check to the quarantine, once each."""
+        self.quarantine.append_new(judged.where("NOT is_valid"), self.row_identity)
 
     def order_within_load(self) -> Version:
         """The order of rows that have the same load time."""
         return [*load_order(), self.position] if self.position == "record_no" else [self.position]
 
-    def store_valid(self, checked: DataFrame) -> None:
-        """Upsert the rows that passed their check. The order of calls makes no difference."""
+    def store_valid(self, judged: DataFrame, stored_wins_ties: bool = False) -> None:
+        """Upsert the last version of each sale among the rows that passed their check.
+
+        The order of calls makes no difference, unless ``stored_wins_ties`` lets a stored row keep
+        its place against any other of the same load time.
+        """
         version = ["_ingest_ts", *self.order_within_load()]
-        self.upsert_silver(last_wins(self.silver_columns(checked), version), version)
+        valid = judged.where("is_valid").select(*SALE_CELLS, self.position, *LINEAGE)
+        winners = latest_by_key(valid, SALE_KEY, version).withColumn("importe", amount())
+        self.upsert_silver(winners, version[:1] if stored_wins_ties else version)
 
     def upsert_silver(self, winners: DataFrame, version: Version) -> None:
         """Insert new sales, and update stored ones from a strictly higher version."""
         self.silver.merge(winners, partial(upsert_newer, keys=SALE_KEY, version=version))
 
-    def publish(self, rules: RuleSet, write_report: Callable[[], DataFrame]) -> DataFrame:
-        """Renew the SQL tables, both exports and a report, and return the report's figures."""
+    def publish(
+        self, rules: RuleSet, write_report: Callable[[], DataFrame], edition: str = ""
+    ) -> DataFrame:
+        """Renew the SQL tables, both exports and a report, and return the report's figures.
+
+        ``edition`` names whatever else the report depends on, for ``is_published``.
+        """
+        root, state = Folder(self.spark, self.root), self._state(edition)
+        root.write_lines(_PUBLISHED, [])
         export_rejected = partial(self.export_rejected, rules.gives_reasons)
         steps = write_report, self.register, export_rejected, self.export_snapshot
-        return side_by_side(self.spark, *steps)[0]
+        figures = side_by_side(self.spark, *steps)[0]
+        root.write_lines(_PUBLISHED, state)
+        return figures
+
+    def is_published(self, edition: str = "") -> bool:
+        """Whether exports and report describe the layers as they are, whichever job wrote last."""
+        return Folder(self.spark, self.root).read_lines(_PUBLISHED) == self._state(edition)
 
-    def is_published(self) -> bool:
-        """Whether some run has got as far as writing the report."""
-        return Folder(self.spark, self.root).exists(_REPORT)
+    def _state(self, edition: str) -> list[str]:
+        layers = self.bronze, self.quarantine, self.silver
+        return [edition, *[table.revision() for table in layers]]
 
     def export_rejected(self, with_reasons: bool = True) -> None:
         """Write the quarantine as CSV, for the people who fix the feeds."""
@@ -139,6 +164,34 @@ class SalesLake:
         loaded = self.ledger.read().select("_source_file").distinct()
         return loaded.join(layer_counts(*layers, loaded.columns), loaded.columns, "left").fillna(0)
 
+    def load_summary(self, cap: float = PRICE_CAP, labels: Sequence[str] = ()) -> DataFrame:
+        """For each ``load_label`` its files, its rows in each layer and its revenue in silver.
+
+        Revenue is also given under the price cap, with the number of lines above it. The given
+        ``labels`` are listed even if they loaded nothing.
+        """
+        label, one = F.col("_load_label").alias("load_label"), F.lit(1)
+        capped = F.col("precio_unitario") <= cap
+        silver = self.silver.read()
+        earnings = silver.groupBy("_batch_id").agg(
+            F.count("*").alias("plata"),
+            F.sum("importe").alias("ingresos"),
+            F.sum(F.when(capped, F.col("importe"))).alias("ingresos_bajo_tope"),
+            F.count_if(~capped).alias("sobre_tope"),
+        )
+        files = self.ledger.read().select(label, "_batch_id", one.alias("ficheros"))
+        wanted = F.explode(F.array(*map(F.lit, labels)).cast("array<string>"))
+        parts = [
+            self.spark.range(1, numPartitions=1).select(wanted.alias("load_label")),
+            files.join(earnings, "_batch_id", "left"),
+            self.bronze.read().select(label, one.alias("bronce")),
+            self.quarantine.read().select(label, one.alias("cuarentena")),
+        ]
+        counts = [(name, "bigint") for name in ("ficheros", "bronce", "cuarentena")]
+        figures = counts + earnings.drop("_batch_id").dtypes
+        sums = [or_zero(F.sum(name)).cast(kind).alias(name) for name, kind in figures]
+        return union_by_name(parts).groupBy("load_label").agg(*sums)
+
     def locations(self) -> dict[str, str]:
         """Where the layers are, by the names that the reports give them."""
         return {

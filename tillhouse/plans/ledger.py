@@ -1,36 +1,41 @@
 """Telling the drop files that still need loading from those that a run has finished."""
 
+from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_by_name
-from tillhouse.sources.drops import drop_manifest
-from tillhouse.sources.files import describe_files, entries_of
+from tillhouse.scratch import materialize
+from tillhouse.sources.drops import add_load, drop_manifest
+from tillhouse.sources.files import FILE_COLUMNS, in_batches
 from tillhouse.sources.filesystem import FileEntry
 from tillhouse.sources.table import Table
 
+_FILE_STATE = ["_source_file", "size_bytes", "mtime"]
+
 
 class Delivery(NamedTuple):
-    """Files to load together: as entries for the reader, and as a manifest for joins."""
+    """The manifest of the files to load together, and how many they are."""
 
-    entries: list[FileEntry]
     manifest: DataFrame
+    files: int
+
+    def listing(self) -> DataFrame:
+        return self.manifest.select(*_FILE_STATE).toDF(*FILE_COLUMNS)
+
+    def batches(self) -> Iterator[list[FileEntry]]:
+        return in_batches(self.listing())
 
 
-def pending_files(ledger: Table, entries: list[FileEntry]) -> Delivery:
-    """The files that the ledger does not hold with their present size and modification time."""
-    spark = ledger.spark
-    if entries and ledger.exists():
-        loaded = ledger.read().select(
-            F.col("_source_file").alias("path"),
-            "size_bytes",
-            F.date_trunc("millisecond", "mtime").alias("mtime"),
-        )
-        entries = entries_of(describe_files(spark, entries).join(loaded, loaded.columns, "anti"))
-    return Delivery(entries, drop_manifest(describe_files(spark, entries)))
+def pending_files(ledger: Table, listing: DataFrame) -> Delivery:
+    """The drops that the ledger does not hold with their present size and modification time."""
+    manifest = drop_manifest(listing)
+    if ledger.exists():
+        manifest = materialize(manifest.join(ledger.read(), _FILE_STATE, "left_anti"))
+    return Delivery(manifest, manifest.count())
 
 
 def file_status(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -39,12 +44,11 @@ def file_status(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     A file is ``new``, ``changed`` since it was loaded, ``loaded`` as it is, or ``gone``. It comes
     with its present size and modification time, and the time of its last load.
     """
-    state = ["_source_file", "size_bytes", "mtime"]
     present, loaded = F.col("present"), F.col("loaded_at").isNotNull()
-    sightings = [manifest.select(*state), ledger.select(*state, "loaded_at")]
+    sightings = [manifest.select(*_FILE_STATE), ledger.select(*_FILE_STATE, "loaded_at")]
     states = (
         union_by_name(sightings)
-        .groupBy(*state)
+        .groupBy(*_FILE_STATE)
         .agg(F.bool_or(~loaded).alias("present"), F.max("loaded_at").alias("loaded_at"))
     )
     status = (
@@ -60,7 +64,17 @@ def file_status(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def record_loaded(ledger: Table, delivery: Delivery, run_time: datetime) -> None:
-    """Mark the delivery's files as loaded. Call it only after all their layers are written."""
-    if delivery.entries:
-        ledger.append(delivery.manifest.withColumn("loaded_at", F.lit(run_time)).hint("rebalance"))
+def record_loaded(
+    ledger: Table,
+    delivery: Delivery,
+    run_time: datetime,
+    label: str | None = None,
+    ingest_time: Column | None = None,
+) -> None:
+    """Mark the delivery's files as loaded. Call it only after all their layers are written.
+
+    ``ingest_time`` is the time with which their records competed, if that is not ``run_time``.
+    """
+    if delivery.files:
+        loaded = add_load(delivery.manifest, run_time if ingest_time is None else ingest_time, label)
+        ledger.append(loaded.withColumn("loaded_at", F.lit(run_time)))

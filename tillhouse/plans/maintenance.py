@@ -7,20 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.merge import Version, apply_changes, latest_changes, upsert_newer
+from tillhouse.operators.merge import (
+    DELETE,
+    Merge,
+    Version,
+    apply_changes,
+    latest_changes,
+    upsert_newer,
+)
 from tillhouse.sales.cleaning import last_wins
 from tillhouse.sales.metrics import daily_totals
-from tillhouse.sales.schema import SALE_KEY
-from tillhouse.sales.tables import fitted_to
+from tillhouse.sales.schema import MEASURES, SALE_KEY
+from tillhouse.sales.tables import fitted_to, read_around
 from tillhouse.sources.table import Table
 
 # Of two changes to one sale the later decides, then the one with the higher id.
 CHANGE_ORDER = ("_ingest_ts", "change_id")
 
+_CHANGEABLE = (*MEASURES, "importe", "_ingest_ts")
+
+
+def newer_wins(version: Version = ("_ingest_ts",)) -> Merge:
+    """The merge that inserts new sales, and updates stored ones only from a strictly newer row."""
+    return partial(upsert_newer, keys=SALE_KEY, version=version)
+
 
 def upsert_sales(table: Table, updates: DataFrame, version: Version = ("_ingest_ts",)) -> None:
     """Insert new sales, and update stored ones only from a strictly newer row."""
-    table.merge(updates, partial(upsert_newer, keys=SALE_KEY, version=version))
+    table.merge(updates, newer_wins(version))
 
 
 def last_sale_date(table: Table) -> date | None:
@@ -45,20 +59,23 @@ def apply_change_feed(table: Table, changes: DataFrame) -> None:
 
 
 def apply_deciding_changes(table: Table, deciding: DataFrame) -> None:
-    """Apply changes that have been reduced to one per sale."""
-    table.merge(fitted_to(table, deciding), partial(apply_changes, keys=SALE_KEY))
+    """Apply changes that have been reduced to one per sale.
+
+    A change sets the measures, the amount and the time. Name and lineage stay as they were stored.
+    """
+    others = [name for name in table.schema.names if name not in _CHANGEABLE]
+    merge = partial(apply_changes, keys=SALE_KEY, preserve=others)
+    table.merge_changes(fitted_to(table, deciding), merge)
 
 
 def refresh_days(gold: Table, silver: Table, touched: DataFrame) -> None:
     """Recompute gold for the dates in ``touched``; a day left without sales disappears."""
-
-    def recompute(stored: DataFrame, days: DataFrame) -> DataFrame:
-        # There is at most one row per calendar day, so the broadcast is bounded.
-        dates = F.broadcast(days.select("fecha"))
-        fresh = daily_totals(silver.read_touched(days).join(dates, "fecha", "left_semi"))
-        return stored.join(dates, "fecha", "left_anti").select(fresh.columns).union(fresh)
-
-    gold.merge(touched.select("fecha").dropna().distinct(), recompute)
+    days = touched.select("fecha").dropna().distinct()
+    # There is at most one row per calendar day, so the broadcast is bounded.
+    totals = daily_totals(read_around(silver, days).join(F.broadcast(days), "fecha", "left_semi"))
+    op = F.when(F.col("lineas").isNull(), DELETE).otherwise("change")
+    renewed = days.join(totals, "fecha", "left").withColumn("op", op)
+    gold.merge_changes(renewed, partial(apply_changes, keys=["fecha"]))
 
 
 def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:

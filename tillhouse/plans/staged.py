@@ -29,7 +29,7 @@ from tillhouse.sales.schema import (
 from tillhouse.sales.tables import ledger_table, monthly_table
 from tillhouse.scratch import checkpoint, fan_out
 from tillhouse.sources.catalog import Database
-from tillhouse.sources.drops import add_ingest_time, list_drops, read_csv_drops
+from tillhouse.sources.drops import add_load, list_drops, read_csv_drops
 from tillhouse.sources.exports import markdown_table, write_csv, write_markdown
 from tillhouse.sources.table import Table
 
@@ -60,13 +60,13 @@ class StagedChain:
         self.clean = monthly_table(spark, f"{root}/ventas_clean", clean, F.col("fecha"))
         self.ledger = ledger_table(spark, f"{root}/ventas_ledger")
 
-    def ingest(self, drop_dir: str, run_time: datetime) -> None:
+    def ingest(self, drop_dir: str, run_time: datetime, listing: DataFrame | None = None) -> None:
         """Stage one: split each new CSV drop into bronze and a quarantine of its own."""
-        entries = [e for e in list_drops(self.spark, drop_dir) if e.path.endswith(".csv")]
-        delivery = pending_files(self.ledger, entries)
-        if delivery.entries:
-            records = read_csv_drops(self.spark, drop_dir, SALE_CELLS, delivery.entries)
-            records = add_ingest_time(records.drop("_extra"), run_time)
+        listing = listing or list_drops(self.spark, drop_dir)
+        delivery = pending_files(self.ledger, listing.where(F.col("path").endswith(".csv")))
+        if delivery.files:
+            records = read_csv_drops(self.spark, drop_dir, SALE_CELLS, delivery.listing())
+            records = add_load(records.drop("_extra"), run_time)
             checked = first_failure_rules().check(records)
             fan_out(checked, self.store_valid, self._store_rejected, self._count_per_file)
         self._register(self.bronze, self.quarantine)

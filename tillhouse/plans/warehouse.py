@@ -4,25 +4,27 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import PRICE_TYPE
-from tillhouse.operators.merge import replace_by_key
+from tillhouse.operators.merge import DELETE, apply_changes, replace_by_key, upsert_newer
 from tillhouse.operators.validation import split_valid
 from tillhouse.sales import metrics, products, reports, tables
-from tillhouse.sales.cleaning import ARRIVAL_ORDER, quarantine_rows
-from tillhouse.sales.rules import warehouse_rules
-from tillhouse.sales.schema import SALE_CELLS, SALE_KEY
-from tillhouse.scratch import checkpoint
+from tillhouse.sales.cleaning import ARRIVAL_ORDER, judged_rows, unpack_rows
+from tillhouse.sales.rules import PRODUCT_UNKNOWN, warehouse_rules
+from tillhouse.sales.schema import LINEAGE, SALE_CELLS, SALE_KEY, SALE_VALUES
+from tillhouse.scratch import checkpoint, materialize, scratch_scope
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.drops import list_drops, read_drops
 from tillhouse.sources.exports import write_markdown
-from tillhouse.sources.filesystem import FileEntry
 from tillhouse.sources.table import Table
 
 _PRODUCT_DDL = "id_producto string, nombre string, categoria string"
+_ORIGIN_DDL = "row_id bigint, _source_file string"
+_SALE_ROW = ["_batch_id", "row_id"]
+_SHOWN_IN_FACT = ("nombre", "categoria")
 
 # How catalog drops are named, and the other headers that two of their columns may have.
 _CATALOG_PREFIX = "productos"
@@ -43,7 +45,7 @@ class Warehouse:
         self.dimension = Table(
             spark,
             f"{root}/dim_producto",
-            f"{_PRODUCT_DDL}, precio_lista {PRICE_TYPE}, _ingest_ts timestamp",
+            f"{_PRODUCT_DDL}, precio_lista {PRICE_TYPE}, _ingest_ts timestamp, {_ORIGIN_DDL}",
         )
         self.rejected_products = Table(
             spark,
@@ -56,17 +58,26 @@ class Warehouse:
             f"{root}/fact_ventas",
             "nombre string, categoria string",
             tables.AMOUNT_DDL,
+            f"{_ORIGIN_DDL}, _batch_id string",
             grain=tables.Grain.DAY,
         )
         self.rejected_sales = tables.quarantine_table(spark, f"{root}/quarantine_fact", "row_id")
         self.report_path = f"{root}/almacen.md"
 
     def load(self, catalog: DataFrame, sales: DataFrame) -> Database:
-        """Load the raw catalog and raw sales, and renew the SQL tables and views."""
-        self.load_catalog(catalog)
-        side_by_side(
-            self.spark, lambda: self.quarantine_sales(sales), lambda: self.load_fact(sales)
-        )
+        """Load the raw catalog and raw sales, and renew the SQL tables and views.
+
+        A sale that is loaded again is judged again, and leaves the table that it no longer suits.
+        """
+        dimension = self.load_catalog(catalog)
+        with scratch_scope():
+            judged = materialize(judged_rows(products.check_sales(sales, dimension), "row_id"))
+
+            def store_fact() -> None:
+                self._withdraw(judged.where(F.col("_reason") == PRODUCT_UNKNOWN))
+                self.fact.merge(self._fact_rows(judged), partial(replace_by_key, keys=SALE_KEY))
+
+            side_by_side(self.spark, lambda: self._quarantine(judged), store_fact)
         return self.register()
 
     def load_catalog(self, catalog: DataFrame) -> DataFrame:
@@ -77,19 +88,89 @@ class Warehouse:
             lambda: self.rejected_products.replace(split_valid(checked).rejected),
             lambda: self.dimension.replace(products.build_dimension(checked, self.arrival)),
         )
-        return self.dimension.read()
-
-    def quarantine_sales(self, sales: DataFrame) -> None:
-        """Keep the invalid sales and those of unknown products, once each, with their cause."""
-        rejected = quarantine_rows(products.check_sales(sales, self.dimension.read()))
-        self.rejected_sales.append_new(rejected, ["_batch_id", "row_id"], batches=sales)
+        return self.dimension.read().drop("row_id", "_source_file")
 
     def load_fact(self, sales: DataFrame) -> None:
         """Put a batch's valid sales in place of the stored ones with the same key, however old."""
-        checked = warehouse_rules().check(sales).select("sale", "is_valid", *self.arrival)
-        batch = products.build_fact(checked, self.dimension.read(), self.arrival)
+        batch = self._fact_rows(judged_rows(warehouse_rules().check(sales), "row_id"))
         self.fact.merge(batch, partial(replace_by_key, keys=SALE_KEY))
 
+    def refresh_catalog(self, later_rows: DataFrame) -> Database:
+        """Bring dimension, fact and quarantine up to date from further raw catalog rows.
+
+        Sales that were quarantined only for their product move into the fact once it is listed,
+        and compete there by their own arrival. Amounts never change. Each step looks at what is
+        stored and not at what has just changed, so a stopped refresh is finished by the next.
+        """
+        checked = products.check_catalog(later_rows)
+        versions = products.build_dimension(checked, self.arrival)
+        merged = upsert_newer(self.dimension.read(), versions, ["id_producto"], self.arrival)
+        self.dimension.replace(merged)
+        catalog_row = ["_source_file", "_ingest_ts", "row_id"]
+        self.rejected_products.append_new(split_valid(checked).rejected, catalog_row)
+        with scratch_scope():
+            self._rename_products()
+            self._release_sales()
+        return self.register()
+
+    def sale_status(self, sales: DataFrame) -> DataFrame:
+        """Where each loaded raw sale stands, with name, category and amount if it is in the fact.
+
+        The ``status`` is ``fact``, ``superseded``, ``unknown_product`` or ``invalid``.
+        """
+        reason = F.col("_reason")
+        cause = F.when(reason == PRODUCT_UNKNOWN, "unknown_product").otherwise("invalid")
+        rejected = self.rejected_sales.read().select(*_SALE_ROW, cause.alias("status"))
+        stored = self.fact.read().select(
+            *_SALE_ROW, F.lit("fact").alias("status"), *_SHOWN_IN_FACT, "importe"
+        )
+        known = stored.unionByName(rejected, allowMissingColumns=True)
+        return sales.select(_SALE_ROW).join(known, _SALE_ROW, "left").fillna("superseded", "status")
+
+    def _fact_rows(self, judged: DataFrame) -> DataFrame:
+        sales = judged.select(F.struct(*SALE_VALUES).alias("sale"), "is_valid", "row_id", *LINEAGE)
+        return products.build_fact(sales, self.dimension.read(), self.arrival)
+
+    def _quarantine(self, judged: DataFrame) -> None:
+        """Let the new verdicts take the place of whatever the quarantine holds for those rows."""
+        rejected = judged.where("NOT is_valid").withColumns(self.rejected_sales.partitions)
+
+        def renewed(stored: DataFrame) -> DataFrame:
+            others = stored.join(judged.select(_SALE_ROW), _SALE_ROW, "left_anti")
+            return others.unionByName(rejected.select(stored.columns))
+
+        self.rejected_sales.rewrite(judged, renewed)
+
+    def _withdraw(self, unlisted: DataFrame) -> None:
+        """Take rows out of the fact that an earlier catalog had let in."""
+        if self.fact.exists():
+            stored = self.fact.read_touched(unlisted).join(unlisted, _SALE_ROW, "left_semi")
+            deletes = stored.withColumn("op", F.lit(DELETE))
+            self.fact.merge(deletes, partial(apply_changes, keys=SALE_KEY))
+
+    def _rename_products(self) -> None:
+        """Rewrite the days on which a sale shows another name or category than the dimension."""
+        shown = F.struct(*_SHOWN_IN_FACT)
+        current = self.dimension.read().select("id_producto", shown.alias("now"))
+        outdated = self.fact.read().join(current, "id_producto").where(shown != F.col("now"))
+
+        def renamed(stored: DataFrame) -> DataFrame:
+            latest = {name: F.coalesce("now", shown)[name] for name in _SHOWN_IN_FACT}
+            return stored.join(current, "id_producto", "left").withColumns(latest)
+
+        self.fact.rewrite(outdated, renamed)
+
+    def _release_sales(self) -> None:
+        """Judge again the quarantined sales whose product has since been listed."""
+        unknown = F.col("_reason").contains(PRODUCT_UNKNOWN)
+        waiting = unpack_rows(self.rejected_sales.read().where(unknown))
+        checked = products.check_sales(waiting, self.dimension.read())
+        judged = materialize(judged_rows(checked, "row_id").where(~unknown))
+        # The fact comes first: after a stop, a row may be in both tables but never in neither.
+        by_arrival = partial(upsert_newer, keys=SALE_KEY, version=self.arrival)
+        self.fact.merge(self._fact_rows(judged), by_arrival)
+        self._quarantine(judged)
+
     def register(self) -> Database:
         """Create the missing SQL tables and both daily views, and refresh those that exist."""
         database = Database.create(self.spark, self.root, self.database)
@@ -115,17 +196,16 @@ def load_from_drops(spark: SparkSession, drop_dir: str, root: str) -> Warehouse:
 
     A row is as new as its file, so loading the folder again gives the same warehouse.
     """
-    drops = list_drops(spark, drop_dir)
-    catalogs = {entry for entry in drops if entry.path.startswith(_CATALOG_PREFIX)}
+    drops, is_catalog = list_drops(spark, drop_dir), F.col("path").startswith(_CATALOG_PREFIX)
 
-    def read(entries: set[FileEntry], cells: Sequence[str]) -> DataFrame:
-        records = read_drops(spark, drop_dir, cells, sorted(entries))
+    def read(chosen: Column, cells: Sequence[str]) -> DataFrame:
+        records = read_drops(spark, drop_dir, cells, drops.where(chosen))
         return records.withColumnsRenamed({"record_no": "row_id", "mtime": "_ingest_ts"})
 
     respelled = {
         name: F.coalesce(name, F.col("_extra")[other]) for name, other in _CATALOG_SYNONYMS.items()
     }
-    catalog = read(catalogs, products.CATALOG_CELLS).withColumns(respelled)
+    catalog = read(is_catalog, products.CATALOG_CELLS).withColumns(respelled)
     warehouse = Warehouse(spark, root, arrival=("_ingest_ts", "_source_file", "row_id"))
-    warehouse.load(catalog, read(set(drops) - catalogs, SALE_CELLS))
+    warehouse.load(catalog, read(~is_catalog, SALE_CELLS))
     return warehouse

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries.inputs import raw_catalog, stored_sales, strict_silver
-from tillhouse.sales import metrics, models, products, sketches, trends
+from tillhouse.sales import cohorts, metrics, models, products, sketches, trends
 from tillhouse.scratch import materialize, shared_root
 from tillhouse.sources.catalog import Database, database_name
 from tillhouse.sources.datasets import dataset_path
@@ -54,6 +54,11 @@ def customer_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.customer_average(stored_sales(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers come back in later months, and what they spend."""
+    return cohorts.cohort_retention(stored_sales(spark, data_dir))
+
+
 def product_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's weekly revenue and its change, empty weeks included."""
     return trends.product_week_over_week(stored_sales(spark, data_dir))

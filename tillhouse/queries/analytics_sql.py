@@ -121,3 +121,18 @@ SELECT s.id_producto, date_trunc('month', fecha)::DATE AS mes, count(*) AS linea
        100 * (importe_lista - importe) / nullif(importe_lista, 0) AS descuento_pct
 FROM {STORED_LINES} s ASOF JOIN prices p ON s.id_producto = p.id_producto AND fecha >= since
 WHERE amount IS NOT NULL GROUP BY 1, 2"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH purchases AS (
+    SELECT id_cliente, earned, date_trunc('month', fecha)::DATE AS mes,
+           min(mes) OVER (PARTITION BY id_cliente) AS cohorte
+    FROM {STORED_LINES}),
+calendar AS (
+    SELECT cohorte, clientes, unnest(range(date_diff('month', cohorte, ultimo) + 1))::INT AS meses
+    FROM (SELECT cohorte, count(DISTINCT id_cliente) AS clientes FROM purchases GROUP BY ALL),
+         (SELECT max(mes) AS ultimo FROM purchases))
+SELECT cohorte, mes, meses, clientes, count(DISTINCT id_cliente) AS activos,
+       100 * activos / clientes AS retencion_pct, coalesce(sum(earned), 0) AS importe
+FROM (SELECT *, (cohorte + to_months(meses))::DATE AS mes FROM calendar)
+LEFT JOIN purchases USING (cohorte, mes)
+GROUP BY cohorte, mes, meses, clientes"""

@@ -8,7 +8,7 @@ from tillhouse.plans.bronze_etl import bronze_lake
 from tillhouse.plans.lake import SalesLake
 from tillhouse.sales.cleaning import ARRIVAL_ORDER, last_wins
 from tillhouse.sales.rules import Limits, strict_rules
-from tillhouse.sales.tables import Grain, import_sales, sales_table
+from tillhouse.sales.tables import Grain, buckets_suiting, import_sales, sales_table
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.datasets import dataset_path, read_dataset
 from tillhouse.sources.filesystem import Folder
@@ -34,23 +34,22 @@ def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "stored_ventas")
 
 
-def grain_for(spark: SparkSession, data_dir: str, dataset: str) -> Grain:
-    """How finely to partition a table that is loaded from the dataset."""
-    return Grain.suiting(Folder(spark, dataset_path(data_dir, dataset)).size_bytes())
+def layout_for(spark: SparkSession, data_dir: str, dataset: str) -> dict:
+    """The ``grain`` and ``buckets`` for a table that is loaded from the dataset."""
+    size = Folder(spark, dataset_path(data_dir, dataset)).size_bytes()
+    return {"grain": Grain.suiting(size), "buckets": buckets_suiting(size)}
 
 
 def lake_for_raw_sales(spark: SparkSession, data_dir: str, output: str | None) -> SalesLake:
     """The layers to load the bronze dataset into, partitioned to suit its size."""
-    grain = grain_for(spark, data_dir, "raw_ventas")
+    grain = layout_for(spark, data_dir, "raw_ventas")["grain"]
     return bronze_lake(spark, output_folder(spark, output), grain)
 
 
-def working_copy(
-    spark: SparkSession, data_dir: str, output: str | None = None, grain: Grain | None = None
-) -> Table:
+def working_copy(spark: SparkSession, data_dir: str, output: str | None = None, **layout) -> Table:
     """Stored sales as a partitioned table that may be changed; the input stays as it is."""
-    grain = grain or grain_for(spark, data_dir, "stored_ventas")
-    table = sales_table(spark, f"{output_folder(spark, output)}/ventas", grain=grain)
+    layout = layout_for(spark, data_dir, "stored_ventas") | layout
+    table = sales_table(spark, f"{output_folder(spark, output)}/ventas", **layout)
     return import_sales(table, stored_sales(spark, data_dir))
 
 

@@ -4,6 +4,7 @@ import calendar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import ACTION
 from tillhouse.plans import maintenance
@@ -23,11 +24,11 @@ from tillhouse.queries.inputs import (
     working_copy,
 )
 from tillhouse.sales import tables
-from tillhouse.sales.cleaning import ARRIVAL_ORDER
+from tillhouse.sales.cleaning import ARRIVAL_ORDER, judged_rows
 from tillhouse.sales.metrics import daily_totals
 from tillhouse.sales.rules import RuleSet, basic_rules, first_failure_rules, strict_rules
 from tillhouse.sales.schema import LINEAGE, MEASURES, SALE_KEY, SALE_VALUES
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, materialize
 from tillhouse.sources.datasets import read_dataset
 
 MERGED_COLUMNS = (*SALE_VALUES, "_ingest_ts", ACTION)
@@ -45,7 +46,7 @@ def sales_etl_basic_rules(
 def quarantine_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored quarantine of the strict rules, which is also exported as CSV."""
     lake = lake_for_raw_sales(spark, data_dir, output)
-    lake.store_rejected(strictly_checked(spark, data_dir))
+    lake.store_rejected(judged_rows(strictly_checked(spark, data_dir), "row_id"))
     lake.register()
     lake.export_rejected()
     return lake.quarantine.read().select("row_id", "_reason", "reason_count", "_row", *LINEAGE)
@@ -78,6 +79,21 @@ def warehouse_load(spark: SparkSession, data_dir: str, output: str | None = None
     return fact.select(*SALE_KEY, "nombre", "categoria", *MEASURES, "importe", "_ingest_ts")
 
 
+def warehouse_catalog_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each bronze sale's status under the first catalog, and once all later rows have arrived."""
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    catalog, sales = raw_catalog(spark, data_dir), raw_sales(spark, data_dir)
+    came_first = F.col("_ingest_ts") == catalog.agg(F.min("_ingest_ts")).scalar()
+    warehouse.load(catalog.where(came_first), sales)
+    status = F.col("status").alias("status_before")
+    before = materialize(warehouse.sale_status(sales).select("row_id", status))
+    warehouse.refresh_catalog(catalog.where(~came_first))
+    warehouse.write_report(RUN_TIME)
+    return before.join(warehouse.sale_status(sales).drop("_batch_id"), "row_id")
+
+
 def replace_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A fact that held the stored sales, after bronze is reloaded over it with no version check."""
     warehouse = Warehouse(spark, output_folder(spark, output))
@@ -130,7 +146,7 @@ def read_latest_month(
     period: tuple[date, date] | None = None,
 ) -> DataFrame:
     """One period of sales stored by month; by default the month of the latest sale."""
-    table = working_copy(spark, data_dir, output, tables.Grain.MONTH)
+    table = working_copy(spark, data_dir, output, grain=tables.Grain.MONTH, buckets=1)
     if period is None:
         latest = maintenance.last_sale_date(table) or RUN_TIME.date()
         length = calendar.monthrange(latest.year, latest.month)[1]

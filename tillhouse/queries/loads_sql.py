@@ -3,12 +3,14 @@
 from tillhouse.queries.inputs_sql import (
     AMOUNT,
     BRONZE,
+    CATALOG,
     DIMENSION,
     FACT,
     KEY,
     PASSES_BASIC,
     PASSES_FIRST_FAILURE,
     PASSES_STRICT,
+    PASSES_WAREHOUSE,
     SILVER,
     STORED_LINES,
     VALUES,
@@ -91,3 +93,25 @@ READ_LATEST_MONTH = f"""
 SELECT {VALUES}, _ingest_ts, year(fecha)::INT AS year, month(fecha)::INT AS month
 FROM stored_ventas
 WHERE fecha >= (SELECT date_trunc('month', max(fecha)) FROM stored_ventas)"""
+
+
+def _sale_status(catalog_rows: str) -> str:
+    return f"""(
+    SELECT row_id, id_producto, importe,
+           CASE WHEN NOT {PASSES_WAREHOUSE} THEN 'invalid'
+                WHEN id_producto NOT IN (
+                    SELECT id_producto FROM {CATALOG}
+                    WHERE id_producto IS NOT NULL AND precio_lista >= 0 AND {catalog_rows})
+                    THEN 'unknown_product'
+                WHEN row_number() OVER (PARTITION BY {KEY}, {PASSES_WAREHOUSE}
+                                        ORDER BY _ingest_ts DESC, row_id DESC) = 1 THEN 'fact'
+                ELSE 'superseded' END AS status
+    FROM {BRONZE})"""
+
+
+WAREHOUSE_CATALOG_REFRESH = f"""
+SELECT row_id, earlier.status AS status_before, later.status, nombre, categoria,
+       if(later.status = 'fact', later.importe, NULL) AS importe
+FROM {_sale_status("_ingest_ts = (SELECT min(_ingest_ts) FROM raw_productos)")} earlier
+JOIN {_sale_status("true")} later USING (row_id)
+LEFT JOIN {DIMENSION} d ON d.id_producto = if(later.status = 'fact', later.id_producto, NULL)"""

@@ -76,6 +76,12 @@ def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_volume_check(strict_silver(spark, data_dir), plan)
 
 
+def shop_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shop's weekly file reached bronze, or is missing although sales were planned."""
+    plan = read_dataset(spark, data_dir, "expected_volume")
+    return quality.weekly_deliveries(raw_sales(spark, data_dir), plan)
+
+
 def profile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of stored units, prices and amounts, with exact quartiles."""
     return quality.profile_measures(stored_sales(spark, data_dir))

@@ -113,3 +113,23 @@ SELECT field, value, count(*) AS filas
 FROM (UNPIVOT (SELECT {KEY} FROM raw_ventas) ON {KEY} INTO NAME field VALUE value)
 GROUP BY ALL
 HAVING count(*) * 200 >= (SELECT count(*) FROM raw_ventas)"""
+
+SHOP_MISSING_FILES = r"""
+WITH named AS (
+    SELECT *, regexp_extract(_source_file, '^ventas_(.+)_(\d{4}-\d\d-\d\d)\.(csv|ndjson|jsonl)$',
+                             ['shop', 'day'], 's') AS part,
+           date_trunc('week', try_strptime(part.day, '%Y-%m-%d'))::DATE AS semana
+    FROM raw_ventas),
+arrived AS (
+    SELECT if(semana IS NULL, NULL, part.shop) AS tienda, semana, count(*) AS n,
+           count(DISTINCT (_source_file, _batch_id)) AS loads, min(_ingest_ts) AS primera_carga
+    FROM named GROUP BY ALL),
+planned AS (
+    SELECT tienda, date_trunc('week', fecha)::DATE AS semana,
+           sum(lineas_esperadas)::BIGINT AS esperadas
+    FROM (SELECT DISTINCT * FROM expected_volume) GROUP BY ALL)
+SELECT tienda, semana, esperadas, coalesce(n, 0) AS filas, coalesce(loads, 0) AS cargas,
+       primera_carga,
+       CASE WHEN n > 0 THEN 'delivered' WHEN esperadas > 0 THEN 'missing' ELSE 'not_due' END
+           AS status
+FROM arrived FULL JOIN planned USING (tienda, semana)"""

@@ -11,6 +11,7 @@ from tillhouse.operators.ordering import with_successor
 from tillhouse.operators.validation import split_reasons, split_valid
 from tillhouse.sales.rules import parse_sales
 from tillhouse.sales.schema import (
+    LINEAGE,
     MEASURES,
     SALE_CELLS,
     SALE_CELLS_DDL,
@@ -60,11 +61,24 @@ def superseded_versions(checked: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rows(checked: DataFrame) -> DataFrame:
-    """The rejected rows, with their ``reason_count`` and their raw cells packed into ``_row``."""
-    rejected = conform(split_valid(checked).rejected, ["_reason", "_line"], keep_extra=True)
+def judged_rows(checked: DataFrame, position: str) -> DataFrame:
+    """Checked rows in the form in which both silver and the quarantine take them.
+
+    All have their typed values, ``position``, lineage and ``is_valid``. Rejected ones also have
+    their ``_reason``, its ``reason_count`` and their raw cells packed into ``_row``.
+    """
+    optional, rejected = ["_reason", "_line", "_load_label"], ~F.col("is_valid")
     count = F.array_size(split_reasons(F.col("_reason")))
-    return rejected.drop("sale").withColumns({"reason_count": count, "_row": pack_row(*SALE_CELLS)})
+    return conform(checked, optional, keep_extra=True).select(
+        "sale.*",
+        "nombre_producto",
+        position,
+        *LINEAGE,
+        "is_valid",
+        *optional,
+        F.when(rejected, count).alias("reason_count"),
+        F.when(rejected, pack_row(*SALE_CELLS)).alias("_row"),
+    )
 
 
 def unpack_rows(quarantine: DataFrame) -> DataFrame:

@@ -98,10 +98,16 @@ def daily_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def recent_days(sales: DataFrame, n: int = 20) -> DataFrame:
-    """Revenue and lines of the ``n`` latest days that have any, newest first."""
-    days = daily_summary(sales).select("fecha", "importe", "transacciones")
-    return top(days, [F.desc("fecha")], n)
+def report_cells(sales: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
+    """Revenue and lines by day, product, name and ``bajo_tope``: all that the main report needs."""
+    flagged = sales.withColumn("bajo_tope", F.col("precio_unitario") <= cap)
+    return product_revenue(flagged, ["fecha", "id_producto", "nombre_producto", "bajo_tope"])
+
+
+def roll_up(cells: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Add up rows of ``product_revenue`` into coarser groups."""
+    earned = or_zero(F.sum("importe")).cast(AMOUNT_SUM_TYPE).alias("importe")
+    return cells.groupBy(*by).agg(earned, or_zero(F.sum("lineas")).alias("lineas"), *more)
 
 
 def customer_average(sales: DataFrame) -> DataFrame:
@@ -125,10 +131,13 @@ def product_revenue(sales: DataFrame, by: Sequence[str] = ("id_producto",)) -> D
 
 def top_products(sales: DataFrame, n: int = 5, by: Sequence[str] = ("id_producto",)) -> DataFrame:
     """The ``n`` groups that earn most. ``pct`` is each one's share of those ``n`` only."""
-    order = [F.desc("importe"), *map(F.asc_nulls_last, by)]
-    together = F.expr("sum(importe) OVER ()")
-    best = top(product_revenue(sales, by), order, n)
-    return best.withColumn("pct", percent_text(F.col("importe"), together))
+    return best_earners(product_revenue(sales, by), by, n)
+
+
+def best_earners(groups: DataFrame, by: Sequence[str], n: int = 5) -> DataFrame:
+    """``top_products`` for groups that already have their ``importe``."""
+    best = top(groups, [F.desc("importe"), *map(F.asc_nulls_last, by)], n)
+    return best.withColumn("pct", percent_text(F.col("importe"), F.expr("sum(importe) OVER ()")))
 
 
 def product_label() -> Column:

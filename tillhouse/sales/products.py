@@ -43,9 +43,10 @@ def check_catalog(raw: DataFrame) -> DataFrame:
 def build_dimension(
     checked_catalog: DataFrame, version: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """The latest valid version of each product."""
-    versions = split_valid(checked_catalog).valid.select("product.*", *version)
-    return latest_by_key(versions, ["id_producto"], version).select(*CATALOG_CELLS, "_ingest_ts")
+    """The latest valid version of each product, with the catalog row that it came from."""
+    origin = "_ingest_ts", "row_id", "_source_file"
+    versions = split_valid(checked_catalog).valid.select("product.*", *origin)
+    return latest_by_key(versions, ["id_producto"], version)
 
 
 def check_sales(raw: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.dates import utc_date, week_start
 from tillhouse.functions.numbers import or_zero, percentage, ratio
+from tillhouse.functions.parsing import parse_date
 from tillhouse.operators.columns import union_by_name
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.validation import passes, split_reasons
@@ -17,6 +18,9 @@ from tillhouse.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The name of a shop's weekly file, with the shop and a day of that week.
+_WEEKLY_FILE = r"(?s)\Aventas_(.+)_(\d{4}-\d\d-\d\d)\.(?:csv|ndjson|jsonl)\z"
+
 
 def reason_counts(rejected: DataFrame) -> DataFrame:
     """Rows and files per rejection reason, ranked as ``pos``. A row counts for each of its own."""
@@ -162,6 +166,34 @@ def daily_volume_check(silver: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def weekly_deliveries(bronze: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each shop and week the planned lines, what its files brought, and a ``status``.
+
+    A week is ``delivered``, ``missing`` if lines were planned but none came, or ``not_due``. Shop
+    and week come from the file's name, and files named otherwise share one row without either.
+    Repeated plan rows count once. Names are parsed once per load, not once per line.
+    """
+    shop, day = (F.regexp_extract("_source_file", _WEEKLY_FILE, group) for group in (1, 2))
+    loads = (
+        bronze.groupBy("_source_file", "_batch_id")
+        .agg(F.count("*").alias("filas"), F.min("_ingest_ts").alias("_ingest_ts"))
+        .withColumn("fecha", parse_date(day))
+        .withColumn("tienda", F.when(F.col("fecha").isNotNull(), shop))
+    )
+    status = F.when(F.col("filas") > 0, "delivered").when(F.col("esperadas") > 0, "missing")
+    return (
+        union_by_name([loads, plan.distinct()])
+        .groupBy("tienda", week_start(F.col("fecha")).alias("semana"))
+        .agg(
+            F.sum("lineas_esperadas").alias("esperadas"),
+            or_zero(F.sum("filas")).alias("filas"),
+            F.count("filas").alias("cargas"),
+            F.min("_ingest_ts").alias("primera_carga"),
+        )
+        .withColumn("status", status.otherwise("not_due"))
+    )
+
+
 def profile_measures(sales: DataFrame) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of units, price and amount."""
     names = [*MEASURES, "importe"]

@@ -11,30 +11,46 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import count_text, euro_text, mean_in_cents, money_text
+from tillhouse.functions.numbers import count_text, euro_text, mean_in_cents, money_text, or_zero
 from tillhouse.operators.columns import union_by_name
+from tillhouse.operators.ordering import top
 from tillhouse.sales import metrics
 from tillhouse.sales.quality import reason_counts
+from tillhouse.scratch import checkpoint
 from tillhouse.sources.exports import NO_DATA, UNDEFINED, Block, markdown_rows, markdown_table
 
+RECENT_DAYS = 20
+
 
 def sales_figures(
     bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, cap: float = metrics.PRICE_CAP
 ) -> DataFrame:
-    """The main report: KPIs over all silver, and products and days under the price cap."""
-    earned, lines, pos = F.col("importe"), F.col("transacciones"), F.col("pos")
-    capped = metrics.cap_price(silver, cap)
-    products = metrics.top_products(capped, by=["id_producto", "nombre_producto"])
+    """The main report: KPIs over all silver, and products and days under the price cap.
+
+    Silver is scanned once, into cells from which every section is derived.
+    """
+    cells = checkpoint(metrics.report_cells(silver, cap))
+    earned, lines, pos, day = map(F.col, ("importe", "lineas", "pos", "fecha"))
+    kpis = metrics.roll_up(
+        cells,
+        [],
+        F.min(day).alias("periodo_ini"),
+        F.max(day).alias("periodo_fin"),
+        or_zero(F.sum(F.when(~F.col("bajo_tope"), lines))).alias("sobre_tope"),
+    )
+    capped, product = cells.where("bajo_tope"), ["id_producto", "nombre_producto"]
+    products = checkpoint(metrics.best_earners(metrics.roll_up(capped, product), product))
+    days = top(metrics.roll_up(capped, ["fecha"]), [day.desc()], RECENT_DAYS)
     leader = products.agg(F.min_by(metrics.product_label(), pos).alias("leader"))
     ranked_product = F.concat_ws(" ", pos, "id_producto")
-    product_details = [F.col("id_producto"), F.col("nombre_producto"), F.col("pct")]
+    product_details = map(F.col, [*product, "pct"])
     return union_by_name(
         [
             _figures(
-                metrics.kpis(silver, cap),
-                _figure("kpi", "ingresos", money_text(F.col("ingresos"))),
+                kpis,
+                _figure("kpi", "ingresos", money_text(earned)),
                 _figure("kpi", "transacciones", lines),
-                _figure("kpi", "ticket_medio", mean_in_cents(F.col("ingresos"), lines)),
+                _figure("kpi", "ticket_medio", mean_in_cents(earned, lines)),
                 _figure("kpi", "periodo_ini", F.col("periodo_ini")),
                 _figure("kpi", "periodo_fin", F.col("periodo_fin")),
                 _figure("kpi", "sobre_tope", F.col("sobre_tope")),
@@ -48,9 +64,9 @@ def sales_figures(
                 _figure("producto", ranked_product, money_text(earned), pos, *product_details),
             ),
             _figures(
-                metrics.recent_days(capped),
-                _figure("dia_importe", F.col("fecha"), money_text(earned), pos, lines),
-                _figure("dia_transacciones", F.col("fecha"), lines, pos),
+                days,
+                _figure("dia_importe", day, money_text(earned), pos, lines),
+                _figure("dia_transacciones", day, lines, pos),
             ),
             _figures(
                 reason_counts(quarantine).where(pos <= 3),

@@ -1,5 +1,6 @@
 """The schemas and layouts of the stored sales tables."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from enum import StrEnum
@@ -19,12 +20,17 @@ from tillhouse.sales.schema import (
     amount,
 )
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Table, hash_partition, stored_buckets, stored_partitions
 
 AMOUNT_DDL = f"importe {AMOUNT_TYPE}"
+LABEL_DDL = "_load_label string"
 
 _LARGE_TABLE_BYTES = 16 * 1024**3
 
+# With a few years of days, this much of a table makes buckets of about one file each.
+_TABLE_BYTES_PER_BUCKET = 256 * 1024**3
+_MAX_BUCKETS = 256
+
 
 class Grain(StrEnum):
     """How finely sales are partitioned by date. A merge rewrites whole partitions, so choose
@@ -39,6 +45,17 @@ class Grain(StrEnum):
         return cls.DAY if size_bytes > _LARGE_TABLE_BYTES else cls.MONTH
 
 
+def buckets_suiting(size_bytes: int) -> int:
+    """Into how many buckets to cut each date of a few years of sales of that size."""
+    return min(max(size_bytes // _TABLE_BYTES_PER_BUCKET, 1), _MAX_BUCKETS)
+
+
+def layout_of(partitions: Sequence[str]) -> dict:
+    """The ``grain`` and ``buckets`` of a sales table with these partition columns."""
+    grain = Grain.DAY if "fecha" in partitions else Grain.MONTH
+    return {"grain": grain, "buckets": stored_buckets(partitions) or 1}
+
+
 def monthly_table(spark: SparkSession, path: str, ddl: str, day: Column) -> Table:
     """A table partitioned by the ``year`` and ``month`` of a date."""
     return Table(spark, path, f"{ddl}, year int, month int", date_parts(day))
@@ -49,46 +66,54 @@ def log_table(spark: SparkSession, path: str, ddl: str, time: str) -> Table:
     return replace(monthly_table(spark, path, ddl, utc_date(F.col(time))), time=time)
 
 
-def sales_table(spark: SparkSession, path: str, *extra: str, grain: Grain = Grain.MONTH) -> Table:
+def sales_table(
+    spark: SparkSession, path: str, *extra: str, grain: Grain = Grain.MONTH, buckets: int = 1
+) -> Table:
     """One row per sale, with ``extra`` columns in DDL form.
 
-    The date is part of the key, so no correction ever moves a sale to another partition.
-    ``grain`` applies to a new table; a stored one keeps the grain that it has.
+    The date is part of the key, so no correction ever moves a sale to another partition. With
+    several ``buckets``, each date is cut further by a hash of the key, and a late row rewrites only
+    its own bucket. ``grain`` and ``buckets`` apply to a new table; a stored one keeps its layout.
     """
-    ddl = ", ".join([SALE_VALUES_DDL, *extra, "_ingest_ts timestamp", f"{ACTION} string"])
-    stored_by = {name.partition("=")[0] for name in Folder(spark, path).subfolders()}
-    if "fecha" in stored_by or (grain == Grain.DAY and "year" not in stored_by):
-        return Table(spark, path, ddl, {"fecha": F.col("fecha")}, SALE_KEY)
-    return replace(monthly_table(spark, path, ddl, F.col("fecha")), key=SALE_KEY)
+    if stored_by := stored_partitions(Folder(spark, path)):
+        grain, buckets = layout_of(stored_by).values()
+    day = F.col("fecha")
+    partitions = {"fecha": day} if grain == Grain.DAY else date_parts(day)
+    if buckets > 1:
+        partitions |= hash_partition(buckets, *SALE_KEY)
+    derived = [f"{name} int" for name in partitions if name != "fecha"]
+    columns = [SALE_VALUES_DDL, *extra, "_ingest_ts timestamp", f"{ACTION} string", *derived]
+    return Table(spark, path, ", ".join(columns), partitions, SALE_KEY)
 
 
 def quarantine_table(spark: SparkSession, path: str, position: str) -> Table:
     """Rejected rows by month of loading; ``position`` numbers a row within its batch."""
     reasons = "_reason string, reason_count int, _row string, _line string"
-    ddl = f"{position} bigint, {reasons}, {LINEAGE_DDL}"
+    ddl = f"{position} bigint, {reasons}, {LINEAGE_DDL}, {LABEL_DDL}"
     return log_table(spark, path, ddl, "_ingest_ts")
 
 
 def daily_gold_table(spark: SparkSession, path: str) -> Table:
     """Revenue, units and lines per day, as ``metrics.daily_totals`` gives them."""
     ddl = f"fecha date, importe_total {AMOUNT_SUM_TYPE}, unidades {UNITS_SUM_TYPE}, lineas bigint"
-    return monthly_table(spark, path, ddl, F.col("fecha"))
+    return replace(monthly_table(spark, path, ddl, F.col("fecha")), key=["fecha"])
 
 
 def ledger_table(spark: SparkSession, path: str) -> Table:
     """The files that have been loaded completely, as they were at the time."""
-    ddl = "_source_file string, size_bytes bigint, mtime timestamp, loaded_at timestamp"
+    ddl = f"size_bytes bigint, mtime timestamp, loaded_at timestamp, {LINEAGE_DDL}, {LABEL_DDL}"
     return log_table(spark, path, ddl, "loaded_at")
 
 
+def padded_to(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with null in those of the table's columns that they lack."""
+    absent = [column for column in table.schema if column.name not in rows.columns]
+    return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+
+
 def fitted_to(table: Table, sales: DataFrame) -> DataFrame:
     """Typed sales from elsewhere, with their amount, and null in the table's other columns."""
-    absent = {
-        column.name: F.lit(None).cast(column.dataType)
-        for column in table.schema
-        if column.name not in sales.columns
-    }
-    return sales.withColumns(absent | {"importe": amount()})
+    return padded_to(table, sales.withColumn("importe", amount()))
 
 
 def import_sales(table: Table, sales: DataFrame) -> Table:
@@ -97,6 +122,12 @@ def import_sales(table: Table, sales: DataFrame) -> Table:
     return table
 
 
+def read_around(table: Table, days: DataFrame) -> DataFrame:
+    """The sales in all partitions that hold a ``fecha`` of ``days``, whatever their bucket."""
+    by_date = {name: value for name, value in table.partitions.items() if not stored_buckets([name])}
+    return replace(table, partitions=by_date).read_touched(days)
+
+
 def read_period(table: Table, first: date, last: date) -> DataFrame:
     """The sales of a closed date range, opening only the partitions that overlap it."""
     rows = table.read().where(F.col("fecha").between(first, last))

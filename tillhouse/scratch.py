@@ -1,10 +1,11 @@
 """Intermediate results that several steps share, kept where a lost executor cannot take them."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,17 +48,66 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class ScratchTable:
+    """A Parquet table in scratch space that grows by parts of the same schema."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_folder(spark, "table")
+        self._parts: list[str] = []
+        self._schema = None
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a new part, and return that part."""
+        path = f"{self._folder}/rows-{len(self._parts)}"
+        with skew_settings(df.sparkSession):
+            df.write.parquet(path)
+        self._parts.append(path)
+        self._schema = df.schema
+        return self._spark.read.schema(self._schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """All parts so far."""
+        return self._spark.read.schema(self._schema).parquet(*self._parts)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and return that table.
 
     Readers get column pruning, and the optimizer gets the true size: it broadcasts the table
     while it is under the threshold and falls back to a skew-aware shuffle join beyond it.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    with skew_settings(spark):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return ScratchTable(df.sparkSession).add(df)
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(compute())``, removing the scratch tables that were made on the way."""
+    result = ScratchTable(spark)
+    with scratch_scope():
+        return result.add(compute())
+
+
+def concatenate(parts: Iterable[DataFrame]) -> DataFrame | None:
+    """The rows of any number of frames, if there are any frames.
+
+    A single one stays lazy. Several are stored one after the other, so that no plan holds them all.
+    """
+    parts = iter(parts)
+    first = list(islice(parts, 2))
+    if len(first) < 2:
+        return first[0] if first else None
+    table = ScratchTable(first[0].sparkSession)
+    for part in chain(first, parts):
+        table.add(part)
+    return table.read()
+
+
+def with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """A scan that every later action reads in the same splits. Nothing is stored.
+
+    Spark would otherwise plan the splits anew each time, by the executors that it then has.
+    """
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

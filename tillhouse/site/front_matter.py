@@ -1,17 +1,20 @@
-"""The YAML block at the top of a page, and the page properties that it declares.
+"""The block of fields at the top of a page, and the page properties that it declares.
 
 The column functions read the ``matter`` struct that ``split_front_matter`` adds.
 """
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_instant
 from tillhouse.functions.text import empty_to_null, trim
+from tillhouse.site.matter_fields import toml_fields, yaml_fields
 from tillhouse.site.slugs import last_segment, resolve_dots, slug_characters, slugify
 
-_FRONT_MATTER = r"(?s)\A---\n.*?(?<=\n)---(?:\n|\z)"
+_YAML_FENCE, _TOML_FENCE = "---", "+++"
 
 # Where each of a page's times comes from: front matter fields first, then file columns.
 DATE_SOURCES = {
@@ -24,51 +27,44 @@ DATE_SOURCES = {
 }
 
 
-def split_front_matter(files: DataFrame) -> DataFrame:
+def split_front_matter(files: DataFrame, toml: bool = False) -> DataFrame:
     """Replace ``content`` by the ``body`` and the parsed ``matter``.
 
-    ``matter.status`` is ``ok``, ``missing`` or ``invalid``. ``matter.scalars`` holds the text of
-    each scalar field, and ``matter.lists`` the scalar items of each other field.
+    The block is YAML between ``---`` lines or, if ``toml`` allows it, TOML between ``+++`` lines.
+    ``matter.status`` is ``ok``, ``missing`` or ``invalid``, and a sound block has its ``language``.
+    ``matter.scalars`` holds the text of each scalar field, and ``matter.lists`` the scalar items of
+    each other field.
     """
+    fences = "|".join(map(re.escape, [_YAML_FENCE, _TOML_FENCE] if toml else [_YAML_FENCE]))
     content = F.replace(F.coalesce("content", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    block = F.regexp_extract(content, _FRONT_MATTER, 0)
+    block = F.regexp_extract(content, rf"(?s)\A({fences})\n.*?(?<=\n)\1(?:\n|\z)", 0)
     body = F.substr(content, F.length(block) + 1)
-    return files.withColumns({"matter": _parse_yaml(block), "body": body}).drop("content")
+    return files.withColumns({"matter": _parse(block), "body": body}).drop("content")
 
 
-def _parse_yaml(block: Column) -> Column:
-    """Spark has no YAML parser, so the block, and never the body, goes to Python."""
+def _parse(block: Column) -> Column:
+    """Spark has no YAML or TOML parser, so the block, and never the body, goes to Python."""
+    languages = {_YAML_FENCE: ("yaml", yaml_fields), _TOML_FENCE: ("toml", toml_fields)}
 
-    @F.arrow_udf("struct<status:string,scalars:map<string,string>,lists:map<string,array<string>>>")
-    def parse(blocks: pa.Array) -> pa.Array:
-        import yaml
-
-        loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
-
-        def has_text(node: yaml.Node) -> bool:
-            return isinstance(node, yaml.ScalarNode) and not node.tag.endswith(":null")
-
-        def read(text: str) -> tuple:
-            if not text:
-                return "missing", {}, {}
-            try:
-                root = yaml.compose(text[len("---\n") : text.rindex("---")], loader)
-            except (yaml.YAMLError, RecursionError):
-                return "invalid", {}, {}
-            if not isinstance(root, yaml.MappingNode):
-                return "ok" if root is None or root.tag.endswith(":null") else "invalid", {}, {}
-            fields = {key.value: node for key, node in root.value if has_text(key)}
-            scalars = {name: node.value for name, node in fields.items() if has_text(node)}
-            lists = {
-                name: [item.value for item in node.value if has_text(item)]
-                for name, node in fields.items()
-                if isinstance(node, yaml.CollectionNode)
-            }
-            return "ok", scalars, lists
+    def read(text: str) -> tuple:
+        if not text:
+            return "missing", None, {}, {}
+        fence, _, rest = text.partition("\n")
+        language, read_fields = languages[fence]
+        fields = read_fields(rest[: rest.rindex(fence)])
+        if fields is None:
+            return "invalid", None, {}, {}
+        scalars = {name: field for name, field in fields.items() if isinstance(field, str)}
+        return "ok", language, scalars, {name: fields[name] for name in fields.keys() - scalars}
 
+    maps = "scalars: map<string,string>, lists: map<string,array<string>>"
+
+    @F.arrow_udf(f"struct<status: string, language: string, {maps}>")
+    def parse(blocks: pa.Array) -> pa.Array:
         text = pa.string()
-        maps = {"scalars": pa.map_(text, text), "lists": pa.map_(text, pa.list_(text))}
-        return pa.array(map(read, blocks.to_pylist()), pa.struct({"status": text, **maps}))
+        fields = {"scalars": pa.map_(text, text), "lists": pa.map_(text, pa.list_(text))}
+        matter = pa.struct({"status": text, "language": text, **fields})
+        return pa.array(map(read, blocks.to_pylist()), matter)
 
     # Otherwise Spark would parse again for each filter on the result.
     return parse.asNondeterministic()(block)
@@ -85,13 +81,13 @@ def flag(name: str, value: str = "true") -> Column:
 
 
 def items(*names: str) -> Column:
-    """The non-empty items of the first field present: a list, or a scalar split at commas."""
+    """The items of the first field present: a list, or a scalar split at commas."""
     forms = [
         form
         for name in names
         for form in (F.col("matter.lists")[name], F.transform(F.split(scalar(name), ","), trim))
     ]
-    return F.array_remove(F.coalesce(*forms, F.array()), "")
+    return F.coalesce(*forms, F.array())
 
 
 def title() -> Column:
@@ -113,7 +109,8 @@ def tags() -> Column:
 
 def aliases() -> Column:
     """The other addresses that the page claims, relative ones resolved against its folder."""
-    declared = F.transform(items("aliases", "alias"), lambda a: slugify(F.concat(a, F.lit(".md"))))
+    written = F.array_remove(items("aliases", "alias"), "")
+    declared = F.transform(written, lambda alias: slugify(F.concat(alias, F.lit(".md"))))
     claimed = F.array_compact(F.array_append(declared, empty_to_null(scalar("permalink"))))
 
     def resolve(alias: Column) -> Column:

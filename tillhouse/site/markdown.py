@@ -14,6 +14,7 @@ COMMENT = r"(?s)%%.*?%%"
 FENCED_CODE = r"(?dms:^```.*?(?:\n```[^\n]*|\z))"
 CODE_SPAN = r"`[^`\n]*+`"
 MEDIA_ENDING = r"\.(?:png|jpg|svg|pdf)"
+URL_SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:"
 
 WIKI_TARGET = r"[^\[\]|\n]++"
 LABEL = r"[^\[\]\n]*+"
@@ -103,7 +104,7 @@ def links(body: Column) -> Column:
         kind = (
             F.when(text.startswith("!") & ~embedded_page, "media")
             .when(target.startswith("#"), "anchor")
-            .when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), "external")
+            .when(target.rlike(URL_SCHEME), "external")
             .otherwise("internal")
         )
         return F.struct(target.alias("target"), kind.alias("kind"))

@@ -5,22 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import empty_to_null
 from tillhouse.operators.columns import compute_once, spread, union_by_name
 from tillhouse.site import front_matter, markdown
 from tillhouse.site.slugs import owning_pages
-from tillhouse.sources.files import describe_files, read_whole
-from tillhouse.sources.filesystem import Folder
+from tillhouse.sources.files import describe_files, read_all, read_whole
+from tillhouse.sources.filesystem import FileEntry, Folder
 
 POLICIES = {"remove_drafts": "NOT draft", "explicit_publish": "publish"}
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """A content folder as a table of files. Only Markdown files have their ``content`` read."""
-    entries = Folder(spark, folder).files(recursive=True)
-    texts = {entry for entry in entries if entry.path.endswith(".md") and entry.size_bytes}
-    others = describe_files(spark, [entry for entry in entries if entry not in texts])
+
+    def read(batch: list[FileEntry]) -> DataFrame:
+        texts = {entry for entry in batch if entry.path.endswith(".md") and entry.size_bytes}
+        others = describe_files(spark, [entry for entry in batch if entry not in texts])
+        return union_by_name([read_whole(spark, folder, sorted(texts)), others])
+
+    listing = describe_files(spark, Folder(spark, folder).files(recursive=True))
     unknown = F.lit(None).cast("timestamp")
-    return union_by_name([read_whole(spark, folder, sorted(texts)), others]).select(
+    return read_all(listing, read).select(
         "path",
         unknown.alias("created_at"),
         F.col("mtime").alias("modified_at"),
@@ -29,9 +34,14 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def overlay(lower: DataFrame, upper: DataFrame) -> DataFrame:
+    """The files of two content folders; of two with the same path, the upper one counts."""
+    return lower.join(upper.select("path"), "path", "left_anti").unionByName(upper)
+
+
+def parse_files(files: DataFrame, toml: bool = False) -> DataFrame:
     """Split each file into ``matter`` and ``body``, and add its title and publishing flags."""
-    return front_matter.split_front_matter(files).withColumns(
+    return front_matter.split_front_matter(files, toml).withColumns(
         {
             "title": front_matter.title(),
             "draft": front_matter.flag("draft"),
@@ -109,6 +119,31 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     return pages.select("slug", description(text()), declared.alias("declared"))
 
 
+def page_cards(pages: DataFrame, base_url: str) -> DataFrame:
+    """What a link to each page shows in a preview, and the page's style classes.
+
+    An image without a URL scheme lies under ``static`` at the site's address, and a page without
+    one gets the image that is generated for it.
+    """
+    site = base_url.removesuffix("/")
+    image = empty_to_null(F.coalesce(*map(front_matter.scalar, ["socialImage", "image", "cover"])))
+    address = (
+        F.when(image.isNull(), F.concat(F.lit(f"{site}/"), "slug", F.lit("-og-image.webp")))
+        .when(image.rlike(markdown.URL_SCHEME), image)
+        .otherwise(F.concat(F.lit(f"{site}/static/"), image))
+    )
+    blurb = F.coalesce(front_matter.scalar("socialDescription"), description(text()))
+    return pages.select(
+        "slug",
+        F.coalesce("matter.language", "matter.status").alias("front_matter"),
+        "title",
+        "draft",
+        blurb.alias("description"),
+        address.alias("social_image"),
+        front_matter.items("cssclasses", "cssclass").alias("cssclasses"),
+    )
+
+
 def page_tags(pages: DataFrame) -> DataFrame:
     """One row per page and tag, telling whether it is declared, inline or both."""
     found = {"declared": front_matter.tags(), "inline": markdown.inline_tags(F.col("body"))}

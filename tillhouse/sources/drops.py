@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from tillhouse.operators.columns import compiled_apart, compute_once
 from tillhouse.operators.ordering import running_count
 from tillhouse.scratch import checkpoint
 from tillhouse.sources.files import (
+    BYTE_ORDER_MARK,
+    describe_files,
     is_filled,
-    is_regular,
+    read_all,
     read_numbered_lines,
     read_whole,
     without_carriage_return,
@@ -29,17 +32,20 @@ from tillhouse.sources.filesystem import FileEntry, Folder
 # File endings in load order. Of two versions of a record, the one loaded later wins.
 FORMATS = ("csv", "ndjson", "jsonl")
 
-# Files up to this size are read by one task, which needs no shuffle; larger ones are split.
+# Files up to this size are read by one task and larger ones in splits, with the same result.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _FIRST_FILLED_LINE = rf"(?dm)^(?=.*?[^{SPACE}])(.*?)\r?$"
 
 
-def list_drops(spark: SparkSession, folder: str, only_hidden: bool = False) -> list[FileEntry]:
-    """The loadable files directly in the folder, empty ones included."""
-    listed = Folder(spark, folder).hidden_files() if only_hidden else Folder(spark, folder).files()
-    endings = tuple(f".{name}" for name in FORMATS)
-    return [entry for entry in listed if entry.path.endswith(endings)]
+def list_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of the loadable files directly in the folder, empty ones included."""
+    return describe_files(spark, filter(is_drop, Folder(spark, folder).files()))
+
+
+def is_drop(entry: FileEntry) -> bool:
+    """Whether a file lies directly in the folder and has one of the FORMATS."""
+    return "/" not in entry.path and entry.path.endswith(tuple(f".{name}" for name in FORMATS))
 
 
 def file_format(name: Column) -> Column:
@@ -78,72 +84,51 @@ def read_drops(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str],
-    entries: Sequence[FileEntry] | None = None,
+    listing: DataFrame | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Every record of the given files (all loadable ones by default), cells bound by name.
+    """Every record of the loadable files in a listing (by default the folder's), bound by name.
 
     Beside ``columns`` a record has its file's ``_source_file``, ``_batch_id`` and ``mtime``, its
     ``record_no`` from 1, and all other cells in the map ``_extra``. A ``corrupt`` record has no
     cells and keeps its text in ``_line``.
     """
-    entries = list_drops(spark, folder) if entries is None else entries
-    csv = read_csv_drops(spark, folder, columns, entries, whole_file_bytes)
-    return csv.unionByName(read_ndjson_drops(spark, folder, columns, entries, whole_file_bytes))
+    read = partial(read_batch, spark, folder, columns, whole_file_bytes=whole_file_bytes)
+    return read_all(listing or list_drops(spark, folder), read)
 
 
-def read_csv_drops(
+def read_batch(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str],
-    entries: Sequence[FileEntry] | None = None,
+    batch: Sequence[FileEntry],
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The CSV part of ``read_drops``. A record with more cells than its header is corrupt."""
-    lines = read_csv_lines(spark, folder, entries, whole_file_bytes).where("record_no > 0")
-    header, cells = F.col("header"), F.col("cells")
-    rows = compute_once(lines, cells=csv_cells(F.col("line")))
-    sound = F.size(cells) <= F.size(header)
+    """``read_drops`` for one batch of files, for jobs that store each batch as they go."""
+    lines = partial(_read_lines, spark, folder, batch, whole_file_bytes=whole_file_bytes)
+    csv = _csv_records(lines(headed=True), columns)
+    return csv.unionByName(_json_records(lines(headed=False), columns))
 
-    def under(name: str | Column) -> Column:
-        return F.when(sound, F.get(cells, (F.array_position(header, name) - 1).cast("int")))
 
-    bound = rows.withColumns({f"_cell_{name}": compiled_apart(under(name)) for name in columns})
-    values = {name: compiled_apart(csv_value(F.col(f"_cell_{name}"))) for name in columns}
-    others = F.array_except(header, F.lit(list(columns)))
-    extra = F.map_from_arrays(others, F.transform(others, lambda name: csv_value(under(name))))
-    declared = sum(F.array_contains(header, name).cast("int") for name in columns)
-    if_any = F.when(F.size(header) > declared, extra).otherwise(F.create_map())
-    return _records(bound, values, if_any, ~sound)
+def read_csv_drops(
+    spark: SparkSession, folder: str, columns: Sequence[str], listing: DataFrame | None = None
+) -> DataFrame:
+    """The CSV part of ``read_drops``. A record with more cells than its header is corrupt."""
+    return _csv_records(read_csv_lines(spark, folder, listing), columns)
 
 
 def read_ndjson_drops(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str],
-    entries: Sequence[FileEntry] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, columns: Sequence[str], listing: DataFrame | None = None
 ) -> DataFrame:
-    """The JSON part of ``read_drops``. A line that is not one JSON object is corrupt."""
-    entries = list_drops(spark, folder) if entries is None else entries
-    chosen = [entry for entry in entries if not entry.path.endswith(".csv")]
-    lines = _read_lines(spark, folder, chosen, whole_file_bytes, headed=False)
-    fields = F.col("fields")
-    extra = F.map_filter(fields, lambda name, _: ~name.isin(*columns))
-    cells = {name: fields[name] for name in columns}
-    return _records(with_json_fields(lines, "line"), cells, extra, fields.isNull())
+    """The JSON part of ``read_drops``. A line that is not exactly one JSON object is corrupt."""
+    read = partial(_read_lines, spark, folder, headed=False)
+    return _json_records(read_all(listing or list_drops(spark, folder), read), columns)
 
 
-def read_csv_lines(
-    spark: SparkSession,
-    folder: str,
-    entries: Sequence[FileEntry] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def read_csv_lines(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
     """The lines of a folder's CSV files, in the shape that ``split_lines`` gives."""
-    entries = list_drops(spark, folder) if entries is None else entries
-    chosen = [entry for entry in entries if entry.path.endswith(".csv")]
-    return _read_lines(spark, folder, chosen, whole_file_bytes, headed=True)
+    read = partial(_read_lines, spark, folder, headed=True)
+    return read_all(listing or list_drops(spark, folder), read)
 
 
 def split_lines(files: DataFrame, headed: bool) -> DataFrame:
@@ -153,7 +138,7 @@ def split_lines(files: DataFrame, headed: bool) -> DataFrame:
     """
     content = F.col("content")
     if headed:
-        unmarked = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2)))
+        unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
         files = files.withColumn("content", unmarked.otherwise(content))
     index, line = F.col("index"), F.col("line")
     filled_lines = F.filter(F.split(content, "\n"), is_filled)
@@ -177,27 +162,56 @@ def with_json_fields(df: DataFrame, column: str) -> DataFrame:
     return compute_once(parsed, fields=json_object(text, F.col("fields")))
 
 
-def add_ingest_time(records: DataFrame, run_time: datetime) -> DataFrame:
-    """Complete the lineage that records carry from their file with the time of the load."""
-    return records.withColumn("_ingest_ts", F.lit(run_time))
+def add_load(records: DataFrame, time: datetime | Column, label: str | None = None) -> DataFrame:
+    """Complete the lineage that records carry from their file with the time and name of the load."""
+    return records.withColumns(
+        {"_ingest_ts": F.lit(time), "_load_label": F.lit(label).cast("string")}
+    )
 
 
 def _read_lines(
     spark: SparkSession,
     folder: str,
-    entries: Sequence[FileEntry],
-    whole_file_bytes: int,
+    batch: Sequence[FileEntry],
     headed: bool,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    large = {e for e in entries if e.size_bytes > whole_file_bytes and is_regular(e)}
-    lines = split_lines(read_whole(spark, folder, [e for e in entries if e not in large]), headed)
+    """The lines of the batch's CSV files if ``headed``, and otherwise of its JSON files."""
+    chosen = [entry for entry in batch if is_drop(entry) and entry.path.endswith(".csv") == headed]
+    small = [entry for entry in chosen if entry.size_bytes <= whole_file_bytes]
+    large = [entry for entry in chosen if entry.size_bytes > whole_file_bytes]
+    lines = split_lines(read_whole(spark, folder, small), headed)
     if not large:
         return lines
-    numbered = read_numbered_lines(spark, folder, sorted(large), _file_columns(headed))
+    numbered = read_numbered_lines(spark, folder, large, _file_columns(headed), not headed)
     records = numbered.withColumn("record_no", _record_no(F.col("line_no"), headed))
     return lines.unionByName(records.drop("line_no"))
 
 
+def _csv_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    header, cells = F.col("header"), F.col("cells")
+    rows = compute_once(lines.where("record_no > 0"), cells=csv_cells(F.col("line")))
+    sound = F.size(cells) <= F.size(header)
+
+    def under(name: str | Column) -> Column:
+        return F.when(sound, F.get(cells, (F.array_position(header, name) - 1).cast("int")))
+
+    bound = rows.withColumns({f"_cell_{name}": compiled_apart(under(name)) for name in columns})
+    values = {name: compiled_apart(csv_value(F.col(f"_cell_{name}"))) for name in columns}
+    others = F.array_except(header, F.lit(list(columns)))
+    extra = F.map_from_arrays(others, F.transform(others, lambda name: csv_value(under(name))))
+    declared = sum(F.array_contains(header, name).cast("int") for name in columns)
+    if_any = F.when(F.size(header) > declared, extra).otherwise(F.create_map())
+    return _records(bound, values, if_any, ~sound)
+
+
+def _json_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = F.col("fields")
+    extra = F.map_filter(fields, lambda name, _: ~name.isin(*columns))
+    cells = {name: fields[name] for name in columns}
+    return _records(with_json_fields(lines, "line"), cells, extra, fields.isNull())
+
+
 def _file_columns(headed: bool) -> list[Column]:
     lineage = [F.col("path").alias("_source_file"), batch_id().alias("_batch_id"), F.col("mtime")]
     if not headed:

@@ -1,24 +1,28 @@
 """Reading chosen text files of a folder, whole or as numbered lines.
 
-Every frame here describes its file by ``path`` (relative to the folder), ``size_bytes`` and
-``mtime``.
+A *listing* is a DataFrame of ``path`` (relative to the folder), ``size_bytes`` and ``mtime``. It may
+be of any length. A Spark scan must be told its files by name, so they are read in batches, and no
+process holds more than one batch of names. What is read carries the listing's own description.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import sha256
+from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import SPACE
-from tillhouse.scratch import materialize
+from tillhouse.scratch import concatenate, materialize, with_fixed_partitions
 from tillhouse.session import file_settings
 from tillhouse.sources.filesystem import FileEntry, Folder
 
 FILE_COLUMNS = ("path", "size_bytes", "mtime")
-_FILE_SCHEMA = "path string, size_bytes bigint, mtime timestamp"
+FILES_PER_BATCH = 50_000
+BYTE_ORDER_MARK = "\ufeff"
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -27,39 +31,37 @@ _SMALL_FILE_BYTES = 256 * 1024
 _TASK_BYTES = 32 * 1024 * 1024
 
 
-def describe_files(spark: SparkSession, entries: Sequence[FileEntry]) -> DataFrame:
-    """A folder listing as a DataFrame."""
-    types = {"path": pa.string(), "size_bytes": pa.int64(), "mtime_millis": pa.int64()}
-    listing = pa.Table.from_pylist([entry._asdict() for entry in entries], pa.schema(types))
-    return spark.createDataFrame(listing).select(
-        "path", "size_bytes", F.timestamp_millis("mtime_millis").alias("mtime")
-    )
+def describe_files(spark: SparkSession, entries: Iterable[FileEntry]) -> DataFrame:
+    """The listing of any number of entries, which are consumed one batch at a time."""
+    batches = (_listing(spark, batch) for batch in batched(entries, FILES_PER_BATCH))
+    return concatenate(batches) or _listing(spark, [])
 
 
-def entries_of(files: DataFrame) -> list[FileEntry]:
-    """Fetch the names in a listing, as a file scan must know them before it can start."""
-    rows = files.select("path", "size_bytes", F.unix_millis("mtime")).collect()
-    return [FileEntry(*row) for row in rows]
+def in_batches(listing: DataFrame) -> Iterator[list[FileEntry]]:
+    """The entries of a listing, at most FILES_PER_BATCH at a time."""
+    entries = listing.select("path", "size_bytes", F.unix_micros("mtime"))
+    rows = entries.take(FILES_PER_BATCH + 1)
+    if len(rows) > FILES_PER_BATCH:
+        partitions = -(-entries.count() // FILES_PER_BATCH)
+        rows = entries.repartition(partitions, "path").toLocalIterator()
+    for batch in batched(rows, FILES_PER_BATCH):
+        yield [FileEntry(*row) for row in batch]
 
 
-def read_whole(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> DataFrame:
-    """One row per non-empty file, with all its text in ``content``."""
-    filled = [entry for entry in entries if entry.size_bytes]
-    regular = [entry for entry in filled if is_regular(entry)]
-    irregular = [entry for entry in filled if not is_regular(entry)]
-    files = _scan(spark, folder, regular, "binaryFile").drop("_split")
-    if irregular:
-        files = files.unionByName(_read_in_python(spark, folder, irregular))
-    size = sum(entry.size_bytes for entry in filled)
-    if size >= len(filled) * _SMALL_FILE_BYTES:
-        return files
-    tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-    return files.repartition(tasks, "path")
+def read_all(listing: DataFrame, read: Callable[[list[FileEntry]], DataFrame]) -> DataFrame:
+    """What ``read`` gives for all batches of a listing."""
+    return concatenate(map(read, in_batches(listing))) or read([])
 
 
-def is_regular(entry: FileEntry) -> bool:
-    """Whether Spark's readers accept the name. They skip ``_index.md`` and fail on a colon."""
-    return not entry.is_hidden and ":" not in entry.path
+def read_whole(spark: SparkSession, folder: str, batch: Sequence[FileEntry]) -> DataFrame:
+    """One row per non-empty file, with all its text in ``content``."""
+    filled = [entry for entry in batch if entry.size_bytes]
+    files = _scan(spark, folder, filled, "binaryFile").drop("_split")
+    size = sum(entry.size_bytes for entry in filled)
+    if size < len(filled) * _SMALL_FILE_BYTES:
+        tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+        files = files.repartition(tasks, "path")
+    return _described(files, filled)
 
 
 def is_filled(line: Column) -> Column:
@@ -71,71 +73,102 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def read_numbered_lines(
-    spark: SparkSession, folder: str, entries: Sequence[FileEntry], per_file: Sequence[Column]
+    spark: SparkSession,
+    folder: str,
+    batch: Sequence[FileEntry],
+    per_file: Sequence[Column],
+    keep_mark: bool,
 ) -> DataFrame:
     """The non-blank lines of files too large for one task, each file being read in splits.
 
     Rows have ``line``, its ``line_no`` from 0, and the ``per_file`` columns, which may use the
-    file's description and its ``first_line``. Lines are numbered inside their split, and a table
-    with one row per split supplies the rest.
+    file's description and its ``first_line``. Lines are numbered inside their split, and a first
+    pass that leaves one row per split supplies the rest. No line is copied or shuffled.
     """
-    lines = materialize(
-        _scan(spark, folder, entries, "text", lineSep="\n")
-        .where(is_filled(F.col("content")))
+    content, counted = F.col("content"), F.col("_filled_row")
+    lines = with_fixed_partitions(_scan(spark, folder, batch, "text", lineSep="\n")).withColumns(
+        {
+            "_row": F.monotonically_increasing_id(),
+            "_filled_row": F.when(is_filled(content), F.monotonically_increasing_id()),
+        }
+    )
+    sizes = lines.groupBy("path", "_split").agg(
+        F.count(counted).alias("lines"),
+        F.sum(F.octet_length(content) + 1).alias("bytes"),
+        F.min("_row").alias("top_row"),
+        F.min_by(counted.isNull(), "_row").alias("top_is_blank"),
+        F.min(counted).alias("first_filled_row"),
+        without_carriage_return(F.min_by(content, counted)).alias("first_line"),
+    )
+
+    so_far, whole_file = Window.partitionBy("path").orderBy("_split"), Window.partitionBy("path")
+    # Hadoop silently drops a byte order mark, which shows as bytes that no line accounts for.
+    marked = F.lit(keep_mark) & (F.sum("bytes").over(whole_file) < F.col("size_bytes"))
+    mark_alone = (marked & F.first("top_is_blank").over(so_far)).cast("int")
+    earlier_lines = F.sum("lines").over(so_far) - F.col("lines") + mark_alone
+    splits = materialize(
+        _described(sizes, batch)
+        .withColumn("first_line", F.first("first_line", ignorenulls=True).over(so_far))
         .select(
-            *FILE_COLUMNS,
+            "path",
             "_split",
-            without_carriage_return(F.col("content")).alias("line"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
-    sizes = materialize(
-        lines.groupBy(*FILE_COLUMNS, "_split").agg(
-            F.count("*").alias("size"), F.min("_id").alias("_id")
+            (earlier_lines - F.col("first_filled_row")).alias("_shift"),
+            F.when(marked, F.first("top_row").over(so_far)).alias("_marked_row"),
+            F.struct(*per_file).alias("file"),
         )
     )
-    in_file = Window.partitionBy("path").orderBy("_split")
-    earlier_lines = F.sum("size").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    splits = materialize(
-        sizes.join(lines.select("_id", "line"), "_id")
-        .withColumn("_shift", or_zero(earlier_lines) - F.col("_id"))
-        .withColumn("first_line", F.first("line").over(in_file))
-        .select("path", "_split", "_shift", F.struct(*per_file).alias("file"))
+    has_mark = F.col("_row") == F.col("_marked_row")
+    line = F.concat_ws("", F.when(has_mark, BYTE_ORDER_MARK), without_carriage_return(content))
+    line_no = F.when(has_mark, 0).otherwise(counted + F.col("_shift"))
+    return (
+        lines.join(splits, ["path", "_split"])
+        .where(counted.isNotNull() | has_mark)
+        .select("file.*", line_no.alias("line_no"), line.alias("line"))
     )
-    line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    return lines.join(splits, ["path", "_split"]).select("file.*", line_no, "line")
+
+
+def _listing(spark: SparkSession, batch: Sequence[FileEntry]) -> DataFrame:
+    types = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
+    rows = pa.array(map(tuple, batch), pa.struct(zip(FILE_COLUMNS, types)))
+    return spark.createDataFrame(pa.Table.from_struct_array(rows))
+
+
+def _described(rows: DataFrame, batch: Sequence[FileEntry]) -> DataFrame:
+    """Add size and time to each ``path``. A batch is bounded, so it is safe to broadcast."""
+    return rows.join(F.broadcast(_listing(rows.sparkSession, batch)), "path")
 
 
 def _scan(
-    spark: SparkSession, folder: str, entries: Sequence[FileEntry], source: str, **options: str
+    spark: SparkSession, folder: str, batch: Sequence[FileEntry], source: str, **options: str
 ) -> DataFrame:
-    root = Folder(spark, folder).location
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{root}/{entry.path}") for entry in entries]
+    root = Folder(spark, folder)
+    unusual = {entry.path for entry in batch if entry.is_hidden or ":" in entry.path}
+    mount, aliases, mount_options = _mounted_aliases(root, sorted(unusual))
+    usual = [f"{root.location}/{entry.path}" for entry in batch if entry.path not in unusual]
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in usual] + aliases
     with file_settings(spark, len(paths)):
-        text = spark.read.load(paths, source, **options)
+        text = spark.read.load(paths, source, **options, **mount_options)
+
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.when(location.startswith(mount), F.unhex("_metadata.file_name").cast("string"))
     return text.select(
-        F.substr(location, F.lit(len(root) + 2)).alias("path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_modification_time").alias("mtime"),
+        name.otherwise(F.substr(location, F.lit(len(root.location) + 2))).alias("path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("value" if source == "text" else "content").cast("string").alias("content"),
     )
 
 
-def _read_in_python(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> DataFrame:
-    root = re.sub(r"^s3a:", "s3:", Folder(spark, folder).location).removeprefix("file:")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
+def _mounted_aliases(root: Folder, names: Sequence[str]) -> tuple[str, list[str], dict[str, str]]:
+    """Other paths for the same files, their common start, and the read options that define them.
 
-        filesystem, base = FileSystem.from_uri(root)
-        for batch in batches:
-            for index, path in enumerate(batch["path"].to_pylist()):
-                with filesystem.open_input_file(f"{base}/{path}") as stream:
-                    content = stream.read().decode("utf-8", "replace")
-                yield batch.slice(index, 1).append_column("content", pa.array([content]))
-
-    tasks = min(len(entries), spark.sparkContext.defaultParallelism)
-    files = describe_files(spark, entries).repartition(tasks)
-    return files.mapInArrow(read, f"{_FILE_SCHEMA}, content string")
+    Spark skips a name like ``_index.md`` and fails on a colon. A Hadoop mount table shows it such
+    files under their names in hexadecimal, so that they are read and split like all others.
+    """
+    table = sha256(repr((root.location, names)).encode()).hexdigest()[:32]
+    mount, uri = f"viewfs://files-{table}/", root.uri
+    links = {name.encode().hex(): f"{uri}/{quote(name)}" for name in names}
+    options = {f"fs.viewfs.mounttable.files-{table}.link./{a}": to for a, to in links.items()}
+    if any(":" in name for name in names):
+        # The default for local files looks for a checksum file, whose name cannot hold a colon.
+        options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
+    return mount, [mount + alias for alias in links], options

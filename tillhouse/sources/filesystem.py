@@ -5,7 +5,6 @@ They go through Hadoop's file system API, so they work wherever Spark itself can
 
 import os
 from collections.abc import Iterable, Iterator
-from fnmatch import fnmatchcase
 from itertools import batched
 from typing import NamedTuple
 from uuid import uuid4
@@ -13,17 +12,18 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _LINES_PER_WRITE = 5_000
+_HIDDEN_PREFIXES = ("_", ".")
 
 
 class FileEntry(NamedTuple):
     path: str
     size_bytes: int
-    mtime_millis: int
+    mtime_micros: int
 
     @property
     def is_hidden(self) -> bool:
         """Whether Spark's readers would skip the file, taking it for bookkeeping."""
-        return self.path.rpartition("/")[2].startswith(("_", "."))
+        return self.path.rpartition("/")[2].startswith(_HIDDEN_PREFIXES)
 
 
 class Folder:
@@ -39,6 +39,16 @@ class Folder:
         self._filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._filesystem.makeQualified(path).toString().rstrip("/")
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The folder's path in the operating system, if it has one."""
+        return self.location.removeprefix("file:") if self.location.startswith("file:") else None
+
+    @property
+    def uri(self) -> str:
+        """The location with its special characters escaped."""
+        return self._path("").toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._filesystem.exists(self._path(name))
 
@@ -48,22 +58,37 @@ class Folder:
     def size_bytes(self) -> int:
         return self._filesystem.getContentSummary(self._path("")).getLength()
 
-    def files(self, subfolder: str = "", recursive: bool = False) -> list[FileEntry]:
-        """The files, with the empty and hidden ones that Spark's file index leaves out."""
-        found = []
-        for entry, is_folder in self._children(subfolder, "*"):
+    def files(self, subfolder: str = "", recursive: bool = False) -> Iterator[FileEntry]:
+        """The files one by one, with the empty and hidden ones that Spark leaves out."""
+        for entry, is_folder in self._children(subfolder):
             if not is_folder:
-                found.append(entry)
+                yield entry
             elif recursive:
-                found += self.files(entry.path, recursive)
-        return found
+                yield from self.files(entry.path, recursive)
 
-    def hidden_files(self) -> list[FileEntry]:
+    def hidden_files(self) -> Iterator[FileEntry]:
         """Only the hidden files, which is far quicker in a large folder."""
-        return [entry for entry, is_folder in self._children("", "[_.]*") if not is_folder]
-
-    def subfolders(self) -> list[str]:
-        return [entry.path for entry, is_folder in self._children("", "*") if is_folder]
+        return (entry for entry, is_folder in self._children("", only_hidden=True) if not is_folder)
+
+    def subfolders(self, subfolder: str = "") -> list[str]:
+        return [entry.path for entry, is_folder in self._children(subfolder) if is_folder]
+
+    def with_exact_time(self, entry: FileEntry) -> FileEntry:
+        """Hadoop tells times in milliseconds, even where the operating system keeps finer ones."""
+        if self.mounted_path is None:
+            return entry
+        nanos = os.stat(f"{self.mounted_path}/{entry.path}").st_mtime_ns
+        return entry._replace(mtime_micros=nanos // 1000)
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of a small UTF-8 file; none if it is absent."""
+        if not self.exists(name):
+            return []
+        stream = self._filesystem.open(self._path(name))
+        try:
+            return stream.readAllBytes().decode().splitlines()
+        finally:
+            stream.close()
 
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
         """Stream lines into one UTF-8 file."""
@@ -77,22 +102,33 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
 
-    def _children(self, subfolder: str, pattern: str) -> Iterator[tuple[FileEntry, bool]]:
-        """Each direct child whose name fits the glob pattern, and whether it is a folder."""
+    def _children(
+        self, subfolder: str, only_hidden: bool = False
+    ) -> Iterator[tuple[FileEntry, bool]]:
+        """Each direct child, and whether it is a folder."""
         prefix = f"{subfolder}/" if subfolder else ""
-        if self.location.startswith("file:"):
+        if self.mounted_path is not None:
             # Asking the operating system spares several JVM calls for each file.
-            mounted = f"{self.location.removeprefix('file:')}/{subfolder}"
+            mounted = f"{self.mounted_path}/{subfolder}"
             for child in os.scandir(mounted) if os.path.isdir(mounted) else ():
-                if fnmatchcase(child.name, pattern) and (child.is_file() or child.is_dir()):
+                wanted = not only_hidden or child.name.startswith(_HIDDEN_PREFIXES)
+                if wanted and (child.is_file() or child.is_dir()):
                     status = child.stat()
-                    millis = status.st_mtime_ns // 10**6
-                    yield FileEntry(prefix + child.name, status.st_size, millis), child.is_dir()
+                    micros = status.st_mtime_ns // 1000
+                    yield FileEntry(prefix + child.name, status.st_size, micros), child.is_dir()
         elif self.exists(subfolder):
-            fitting = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-            for status in self._filesystem.listStatus(self._path(subfolder), fitting):
-                name, millis = status.getPath().getName(), status.getModificationTime()
-                yield FileEntry(prefix + name, status.getLen(), millis), status.isDirectory()
+            for status in self._statuses(subfolder, only_hidden):
+                name, micros = status.getPath().getName(), status.getModificationTime() * 1000
+                yield FileEntry(prefix + name, status.getLen(), micros), status.isDirectory()
+
+    def _statuses(self, subfolder: str, only_hidden: bool) -> Iterator:
+        if only_hidden:
+            hidden = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("[_.]*")
+            yield from self._filesystem.listStatus(self._path(subfolder), hidden)
+            return
+        pages = self._filesystem.listStatusIterator(self._path(subfolder))
+        while pages.hasNext():
+            yield pages.next()
 
 
 class TemporaryFolder(Folder):

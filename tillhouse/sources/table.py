@@ -6,19 +6,21 @@ The final swap is done partition by partition, so a table allows one writer at a
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from secrets import randbelow
 from statistics import fmean
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.merge import FEW_UPDATES, Merge, merge_few
-from tillhouse.scratch import cached
+from tillhouse.operators.merge import FEW_UPDATES, Merge, changed_keys, merge_few
+from tillhouse.scratch import cached, materialize, scratch_scope
 from tillhouse.session import file_settings
 from tillhouse.sources.filesystem import FileEntry, Folder
 
@@ -26,6 +28,9 @@ from tillhouse.sources.filesystem import FileEntry, Folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGING_PREFIX = ".spark-staging-"
 
+_REVISION = "_REVISION"
+_BUCKET_PREFIX = "bucket_of_"
+
 # With more stored bytes per update than this, most stored rows will stay as they are.
 _SPARSE_UPDATE_BYTES = 100
 
@@ -74,6 +79,10 @@ class Table:
     def exists(self) -> bool:
         return self.folder.exists()
 
+    def revision(self) -> str:
+        """A text that differs after every write, even one that was killed."""
+        return "".join(self.folder.read_lines(_REVISION))
+
     def read(self) -> DataFrame:
         """All rows as they are now. Read again after a change."""
         return self._load(self.path, [""] if self.exists() else [])
@@ -83,8 +92,17 @@ class Table:
         return self._read_near(self._located(rows)) if self.exists() else self.read()
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(self._located(rows), "overwrite", partitionOverwriteMode="static")
+        """Make ``rows`` the whole content. They are all written before any old row goes."""
+        if not self.exists():
+            self.append(rows)
+        elif self.partitions and stored_partitions(self.folder) == list(self.partitions):
+            self._finish_interrupted_swap()
+            self._overwrite(self._files_by_folder(), rows)
+        else:
+            # Spark stages its output only partition by partition, so here a copy has to do.
+            with scratch_scope():
+                copy = materialize(self._located(rows).select(*self.schema.names))
+                self._write(copy, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whether or not they are stored already."""
@@ -126,34 +144,55 @@ class Table:
             stored = self._load(self.path, files)
             stored_bytes = sum(file.size_bytes for held in files.values() for file in held)
             if self.key and reach.rows <= min(FEW_UPDATES, stored_bytes / _SPARSE_UPDATE_BYTES):
-                self._rewrite(files, merge_few(stored, updates, self.key, merge))
+                self._overwrite(files, merge_few(stored, updates, self.key, merge))
             else:
-                self._rewrite(files, merge(stored, updates))
+                self._overwrite(files, merge(stored, updates))
+
+    def merge_changes(self, updates: DataFrame, merge: Merge) -> None:
+        """``merge`` for updates of which many repeat what is stored, as a stream's do.
+
+        A first pass only reads, and drops the updates that would change nothing. Partitions that
+        no other update touches are then left as they are.
+        """
+        if not self.exists():
+            self.merge(updates, merge)
+            return
+        self._finish_interrupted_swap()
+        with scratch_scope():
+            updates, key = materialize(self._located(updates)), list(self.key)
+            changed = changed_keys(self._read_near(updates), updates, key, merge)
+            self.merge(updates.join(changed, key, "left_semi"), merge)
+
+    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that the ``touched`` rows belong in as ``change(stored rows)``."""
+        if not self.exists():
+            self.append(change(self.read()))
+            return
+        self._finish_interrupted_swap()
+        if folders := self._reach(self._located(touched)).folders:
+            files = self._files_in(folders)
+            self._overwrite(files, change(self._load(self.path, files)))
 
     def compact(self, max_files: int = 8) -> None:
         """Rewrite the partitions that appends have left with many files of small average size."""
         self._finish_interrupted_swap()
-        partition_prefixes = tuple(f"{name}=" for name in self.partitions)
-        sizes = defaultdict(list)
-        for file in self.folder.files(recursive=True):
-            if file.path.startswith(partition_prefixes) and not file.is_hidden:
-                sizes[file.path.rpartition("/")[0]].append(file.size_bytes)
         cluttered = [
             folder
-            for folder, held in sizes.items()
-            if len(held) > max_files and fmean(held) < _SMALL_FILE_BYTES
+            for folder, held in self._files_by_folder().items()
+            if len(held) > max_files and fmean(file.size_bytes for file in held) < _SMALL_FILE_BYTES
         ]
         if cluttered:
             self._swap_in(self._load(self.path, cluttered))
 
-    def _rewrite(self, old_files: Mapping[str, Sequence[FileEntry]], rows: DataFrame) -> None:
+    def _overwrite(self, old_files: Mapping[str, Sequence[FileEntry]], rows: DataFrame) -> None:
         self._swap_in(self._located(rows))
 
         # Spark passes over a partition for which the merge left no row, so write it as empty.
         for folder, (old_file, *_) in old_files.items():
             if self.folder.exists(old_file.path):
-                nothing = self._load(self.path, []).drop(*self.partitions)
-                nothing.write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
+                nothing = self._load(self.path, []).drop(*self.partitions).write.mode("overwrite")
+                with self._new_revision():
+                    nothing.format(self.format).save(f"{self.path}/{folder}")
 
     def _swap_in(self, located: DataFrame) -> None:
         self._write(located, "overwrite", partitionOverwriteMode="dynamic")
@@ -185,9 +224,16 @@ class Table:
             # Rebalancing gathers each partition into few files, and splits an oversized one.
             typed = typed.hint("rebalance", *self.partitions)
         writer = typed.write.format(self.format).mode(mode).options(**options)
-        with file_settings(located.sparkSession):
+        with file_settings(located.sparkSession), self._new_revision():
             writer.partitionBy(*self.partitions).save(self.path)
 
+    @contextmanager
+    def _new_revision(self) -> Iterator[None]:
+        """Change the revision before a write, in case it is killed, and again after it."""
+        self.folder.write_lines(_REVISION, [uuid4().hex])
+        yield
+        self.folder.write_lines(_REVISION, [uuid4().hex])
+
     def _located(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.partitions))
 
@@ -218,7 +264,35 @@ class Table:
     def _files_in(self, folders: Iterable[str]) -> dict[str, list[FileEntry]]:
         """The data files of those of the folders that have any."""
         held = {
-            folder: [file for file in self.folder.files(folder) if not file.is_hidden]
+            folder: [file for file in self.folder.files(folder, bool(folder)) if not file.is_hidden]
             for folder in folders
         }
         return {folder: files for folder, files in held.items() if files}
+
+    def _files_by_folder(self) -> dict[str, list[FileEntry]]:
+        """The data files of every partition."""
+        partition_prefixes = tuple(f"{name}=" for name in self.partitions)
+        held = defaultdict(list)
+        for file in self.folder.files(recursive=True):
+            if file.path.startswith(partition_prefixes) and not file.is_hidden:
+                held[file.path.rpartition("/")[0]].append(file)
+        return held
+
+
+def hash_partition(buckets: int, *columns: str) -> dict[str, Column]:
+    """A partition column that deals rows into buckets. Its name records how many there are."""
+    return {f"{_BUCKET_PREFIX}{buckets}": F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")}
+
+
+def stored_partitions(table: Folder) -> list[str]:
+    """The partition columns of a stored table, as its folders show them."""
+    path = ""
+    while below := [name for name in table.subfolders(path) if "=" in name.rpartition("/")[2]]:
+        path = below[0]
+    return [level.partition("=")[0] for level in path.split("/") if level]
+
+
+def stored_buckets(partitions: Sequence[str]) -> int | None:
+    """The number of buckets, if one of the ``stored_partitions`` is a ``hash_partition``."""
+    counts = [name.removeprefix(_BUCKET_PREFIX) for name in partitions]
+    return next((int(count) for count in counts if count.isdigit()), None)

@@ -1,32 +1,41 @@
 """Loading drop files in micro-batches as they land."""
 
+import logging
+import time
 from datetime import UTC, datetime
+from hashlib import sha256
+from itertools import chain
+from threading import Thread
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.plans.drop_etl import ingest_bronze
 from tillhouse.plans.lake import SalesLake
-from tillhouse.plans.ledger import pending_files, record_loaded
+from tillhouse.plans.ledger import record_loaded
 from tillhouse.sales.rules import RuleSet
-from tillhouse.sales.schema import SALE_CELLS
-from tillhouse.scratch import fan_out
-from tillhouse.sources.drops import FORMATS, list_drops, read_drops
-from tillhouse.sources.files import entries_of
+from tillhouse.sources.drops import FORMATS, is_drop
+from tillhouse.sources.files import describe_files, in_batches
+from tillhouse.sources.filesystem import Folder
 from tillhouse.streaming.runner import ANY_FILE_AGE, Schedule
 
+# How often a running stream looks for the files that Spark does not report.
+HIDDEN_POLL_SECONDS = 10.0
+
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_drops(spark: SparkSession, drop_dir: str, files_per_batch: int) -> DataFrame:
-    """A stream of the ``path``, ``size_bytes`` and ``mtime`` of new drops; no file is opened."""
+def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``path``, ``size_bytes`` and ``mtime`` of new files; none is opened."""
     return (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_DDL)
-        .option("pathGlobFilter", f"*.{{{','.join(FORMATS)}}}")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
         .options(**ANY_FILE_AGE)
-        .load(drop_dir)
+        .load(folder)
         .select(
             F.substring_index("path", "/", -1).alias("path"),
             F.col("length").alias("size_bytes"),
@@ -41,24 +50,58 @@ def ingest_drops(
     rules: RuleSet,
     schedule: Schedule,
     files_per_batch: int = 10_000,
+    label: str | None = None,
+    inventory: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep bronze, quarantine and silver current from the drop folder.
 
     A record's load time is its file's modification time, so silver does not depend on the order
     in which files land. Files must land complete, by a rename, and must not change afterwards.
     The stream shares the ledger with the batch job, so either can take over from the other.
+    An ``inventory`` of ``path`` and ``mtime`` overrides the times of a store that rounds them.
+    """
+    spark = lake.spark
+    drops, signals = Folder(spark, drop_dir), Folder(spark, f"{schedule.checkpoint}/signals")
+
+    def load(reported: DataFrame) -> None:
+        landed = filter(is_drop, chain.from_iterable(in_batches(reported)))
+        entries = chain(map(drops.with_exact_time, landed), drops.hidden_files())
+        listing = describe_files(spark, entries)
+        if inventory is not None:
+            exact = inventory.select("path", F.col("mtime").alias("exact"))
+            listing = listing.join(exact, "path", "left")
+            listing = listing.withColumn("mtime", F.coalesce("exact", "mtime"))
+        delivery = ingest_bronze(lake, drop_dir, F.col("mtime"), label, listing)
+        if delivery.files:
+            lake.load(lake.bronze_of(delivery.manifest), rules)
+            record_loaded(lake.ledger, delivery, datetime.now(UTC), label, F.col("mtime"))
+
+    signals.create()
+    _signal_hidden_drops(drops, signals)
+    usual = watch_files(spark, drop_dir, f"*.{{{','.join(FORMATS)}}}", files_per_batch)
+    stream = usual.union(watch_files(spark, signals.location, "*", files_per_batch))
+    query = schedule.for_each_batch(stream, load, appends_to=lake.logs)
+    if schedule.interval:
+        Thread(target=_keep_signalling, args=(query, drops, signals), daemon=True).start()
+    return query
+
+
+def _signal_hidden_drops(drops: Folder, signals: Folder) -> None:
+    """Cause a micro-batch if the drops with names like ``_late.csv`` have changed.
+
+    Spark's file source never reports those, so it also watches a folder of the stream's own, which
+    gets one file for each state of them.
     """
+    hashes = (sha256(repr(entry).encode()) for entry in drops.hidden_files() if is_drop(entry))
+    state = sum(int(digest.hexdigest(), 16) for digest in hashes)
+    if state and not signals.exists(name := f"{state:x}"):
+        signals.write_lines(name, [name])
+
 
-    def load(files: DataFrame) -> None:
-        # Spark's file stream does not report names like `_late.csv`, so they join the next batch.
-        unreported = list_drops(lake.spark, drop_dir, only_hidden=True)
-        delivery = pending_files(lake.ledger, entries_of(files) + unreported)
-        if not delivery.entries:
-            return
-        records = read_drops(lake.spark, drop_dir, SALE_CELLS, delivery.entries)
-        checked = rules.check(records.withColumn("_ingest_ts", F.col("mtime")))
-        fan_out(checked, lambda rows: lake.store_bronze(rows, delivery.manifest), lake.store)
-        record_loaded(lake.ledger, delivery, datetime.now(UTC))
-
-    landed = watch_drops(lake.spark, drop_dir, files_per_batch)
-    return schedule.for_each_batch(landed, load, appends_to=lake.logs)
+def _keep_signalling(query: StreamingQuery, drops: Folder, signals: Folder) -> None:
+    while query.isActive:
+        try:
+            _signal_hidden_drops(drops, signals)
+        except (OSError, Py4JJavaError):
+            logging.getLogger(__name__).exception("Could not look for hidden drops; trying again")
+        time.sleep(HIDDEN_POLL_SECONDS)

@@ -2,6 +2,7 @@
 
 An event may be delivered any number of times and arrive any time late. Each sink is keyed and
 keeps the highest version, so neither redeliveries nor a repeated micro-batch can change it.
+A micro-batch rewrites only the partitions in which it does change a row.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.numbers import percentage
 from tillhouse.functions.parsing import PRICE_TYPE
 from tillhouse.operators.validation import split_valid
-from tillhouse.plans.maintenance import refresh_days, upsert_sales
+from tillhouse.plans.maintenance import newer_wins, refresh_days
 from tillhouse.sales import products, tables
 from tillhouse.sales.cleaning import last_wins, valid_sales
 from tillhouse.sales.rules import RuleSet
@@ -33,13 +34,19 @@ EVENT_ORDER = ("_ingest_ts", "event_id")
 class EventLake:
     """The tables that the event jobs keep under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, grain: tables.Grain = tables.Grain.MONTH):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        grain: tables.Grain = tables.Grain.MONTH,
+        buckets: int = 1,
+    ):
+        self.spark, layout = spark, {"grain": grain, "buckets": buckets}
         sale = f"{tables.AMOUNT_DDL}, event_id bigint"
         product = f"categoria string, precio_lista {PRICE_TYPE}"
         self.events = Table(spark, f"{root}/events", EVENT_DDL)
-        self.silver = tables.sales_table(spark, f"{root}/web_ventas", sale, grain=grain)
-        self.fact = tables.sales_table(spark, f"{root}/web_fact", sale, product, grain=grain)
+        self.silver = tables.sales_table(spark, f"{root}/web_ventas", sale, **layout)
+        self.fact = tables.sales_table(spark, f"{root}/web_fact", sale, product, **layout)
         self.gold = tables.daily_gold_table(spark, f"{root}/web_ventas_diarias")
         self.dead_letters = tables.log_table(
             spark, f"{root}/dead_letters", f"{EVENT_DDL}, _reason string", time="_ingest_ts"
@@ -99,7 +106,7 @@ def upsert_silver(
     """
 
     def store(checked: DataFrame) -> None:
-        upsert_sales(lake.silver, last_wins(checked, EVENT_ORDER), EVENT_ORDER)
+        lake.silver.merge_changes(last_wins(checked, EVENT_ORDER), newer_wins(EVENT_ORDER))
         if with_gold:
             refresh_days(lake.gold, lake.silver, valid_sales(checked))
 
@@ -112,7 +119,8 @@ def load_fact(
     """Keep the fact current; events for products outside the dimension are dead letters."""
 
     def store(checked: DataFrame) -> None:
-        upsert_sales(lake.fact, products.build_fact(checked, dimension, EVENT_ORDER), EVENT_ORDER)
+        sales = products.build_fact(checked, dimension, EVENT_ORDER)
+        lake.fact.merge_changes(sales, newer_wins(EVENT_ORDER))
 
     return _route(events, lake, lambda raw: products.check_sales(raw, dimension), schedule, store)
 
