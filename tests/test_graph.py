@@ -1,6 +1,7 @@
 """Graph algorithms against brute force, on shapes that defeat naive ones."""
 
 import random
+from collections import defaultdict
 from itertools import pairwise
 
 import pytest
@@ -9,6 +10,7 @@ from tests.compare import assert_rows
 from tests.samples import frame
 from tests.site_model import adjacency, components, distances
 from tillhouse.operators import graph
+from tillhouse.scratch import ScratchTable
 
 
 def path(*nodes) -> list[tuple[str, str]]:
@@ -52,6 +54,28 @@ def test_hops_from_several_starts_up_to_a_depth(spark, depth):
     assert_rows(graph.hops_from(edge_table(spark, tangle()), starts, depth), expected)
 
 
+def test_a_chain_with_a_leaf_on_every_node_takes_few_passes(spark, monkeypatch):
+    edges = {*path("start", *range(500)), *[(str(n), f"leaf {n}") for n in range(500)]}
+    add, writes = ScratchTable.add, []
+
+    def counted(table, df):
+        writes.append(df)
+        return add(table, df)
+
+    monkeypatch.setattr(ScratchTable, "add", counted)
+    expected = distances(adjacency(edges), ["start"]).items()
+    assert_rows(graph.hops_from(edge_table(spark, edges), ["start"]), expected)
+    assert len(writes) < 25
+
+
+def test_cyclic_edges(spark):
+    edges, ahead = tangle(), defaultdict(set)
+    for src, dst in edges:
+        ahead[src].add(dst)
+    expected = [(src, dst) for src, dst in edges if src in distances(ahead, [dst])]
+    assert_rows(graph.cyclic_edges(edge_table(spark, edges)), expected)
+
+
 def test_neighbourhood_includes_edges_between_neighbours(spark):
     inside = adjacency(tangle())["hub"]
     expected = [edge for edge in tangle() if set(edge) <= inside]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.columns import compute_once, union_by_name
-from tillhouse.scratch import materialize
+from tillhouse.scratch import ScratchTable, materialize, materialize_only
 
 # Up to this depth a plain search takes fewer passes than finding shortcuts would.
 _SHALLOW_DEPTH = 2
@@ -45,23 +45,29 @@ def neighbours(edges: DataFrame) -> DataFrame:
 def hops_from(edges: DataFrame, starts: Sequence[str], depth: int | None = None) -> DataFrame:
     """The nodes within ``depth`` edges of a start, in either direction, with their ``hops``.
 
-    Chains of nodes with exactly two neighbours are first replaced by weighted shortcuts. The
-    search then runs on the remaining junctions, and a chain's nodes take their nearer end.
+    Leaves are first peeled off, and chains of nodes with exactly two neighbours are replaced by
+    weighted shortcuts. The search runs on the remaining junctions. A chain's nodes then take their
+    nearer end, and a leaf its only neighbour.
     """
-    arcs = materialize(neighbours(edges).select("src", "dst"))
     one_row = edges.sparkSession.range(1, numPartitions=1)
     start = one_row.select(F.explode(F.lit(sorted(set(starts)))).alias("node"))
-    if depth is not None and depth <= _SHALLOW_DEPTH:
-        return _shortest_paths(arcs.withColumn("length", F.lit(1)), start, depth)
-    shortcuts, inside = _shortcuts(arcs, starts), F.col("inside")
-    junctions = _shortest_paths(shortcuts.where(~inside), start, depth)
-    chained = (
-        shortcuts.where(inside)
-        .join(junctions.withColumnRenamed("node", "dst"), "dst")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
-    )
-    return junctions.unionByName(_within(chained, depth))
+
+    def search() -> DataFrame:
+        arcs = materialize(neighbours(edges).select("src", "dst", F.lit(1).alias("length")))
+        if depth is not None and depth <= _SHALLOW_DEPTH:
+            return _shortest_paths(arcs, start, depth)
+        leaves = materialize(
+            arcs.groupBy("src", "length")
+            .agg(F.min("dst").alias("dst"), F.count("*").alias("size"))
+            .where((F.col("size") == 1) & ~F.col("src").isin(*starts))
+        )
+        inner = arcs.join(leaves.select("src"), "src", "left_anti").drop("length")
+        inner = inner.join(leaves.select(F.col("src").alias("dst")), "dst", "left_anti")
+        shortcuts, inside = _shortcuts(materialize(inner), starts), F.col("inside")
+        junctions = _shortest_paths(shortcuts.where(~inside), start, depth)
+        return _one_step_on(materialize(_one_step_on(junctions, shortcuts.where(inside))), leaves)
+
+    return materialize_only(edges.sparkSession, lambda: _within(search(), depth))
 
 
 def neighbourhood(edges: DataFrame, starts: Sequence[str], depth: int | None = 1) -> DataFrame:
@@ -122,20 +128,32 @@ def _shortcuts(arcs: DataFrame, junctions: Sequence[str]) -> DataFrame:
 
 
 def _shortest_paths(arcs: DataFrame, start: DataFrame, depth: int | None) -> DataFrame:
-    """Relax weighted arcs out of the nodes that got closer in the last pass, until none does."""
-    best = frontier = start.withColumn("hops", F.lit(0))
-    hops, known = F.col("hops"), F.col("known")
+    """Relax weighted arcs out of the nodes that got closer in the last pass, until none does.
+
+    A pass writes only those nodes.
+    """
+    hops, found = F.col("hops"), ScratchTable(arcs.sparkSession)
+    frontier = found.add(start.withColumn("hops", F.lit(0)))
     while not frontier.isEmpty():
-        offers = arcs.join(frontier.select(F.col("node").alias("src"), hops), "src").select(
-            F.col("dst").alias("node"), (hops + F.col("length")).alias("hops")
+        offers = (
+            arcs.join(frontier.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min(hops + F.col("length")).alias("hops"))
         )
-        best = materialize(
-            union_by_name([best.withColumn("known", hops), _within(offers, depth)])
-            .groupBy("node")
-            .agg(F.min(hops).alias("hops"), F.min(known).alias("known"))
-        )
-        frontier = best.where(~hops.eqNullSafe(known))
-    return best.select("node", "hops")
+        known = found.read().toDF("known", "known_hops")
+        as_close = (F.col("node") == F.col("known")) & (F.col("known_hops") <= hops)
+        frontier = found.add(_within(offers, depth).join(known, as_close, "left_anti"))
+    return found.read().groupBy("node").agg(F.min(hops).alias("hops"))
+
+
+def _one_step_on(reached: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Add the ``src`` of the weighted arcs that end in a reached node."""
+    further = (
+        arcs.join(reached.withColumnRenamed("node", "dst"), "dst")
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+    )
+    return reached.unionByName(further)
 
 
 def _within(reached: DataFrame, depth: int | None) -> DataFrame:
@@ -170,21 +188,82 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(arcs: DataFrame, seed: int) -> DataFrame:
     """Point each node at the lowest hash among itself and its neighbours, then one step on."""
-
-    def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("node"))
-
-    lowest = F.min(F.least(ranked("src"), ranked("dst")))["node"]
+    lowest = F.min(F.least(_ranked("src", seed), _ranked("dst", seed)))["node"]
     leaders = arcs.groupBy(F.col("src").alias("node")).agg(lowest.alias("leader"))
     return materialize(_relabel(leaders, "leader", leaders))
 
 
+def _ranked(column: str, seed: int) -> Column:
+    """A node behind a hash of it, which puts nodes into a random order."""
+    return F.struct(F.xxhash64(column, F.lit(seed)).alias("rank"), F.col(column).alias("node"))
+
+
 def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     joined = df.join(leaders.select("node", "leader").toDF(column, "_leader"), column, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*df.columns)
 
 
+def cyclic_edges(edges: DataFrame) -> DataFrame:
+    """The directed edges that lie on a cycle, that is, within a strongly connected component.
+
+    Every node learns the lowest node, in a random order, that it reaches and that reaches it. An
+    edge whose ends differ in either is on no cycle. Where both are one node, that node names the
+    component. The remaining edges go through the same in another order.
+    """
+
+    def search() -> DataFrame:
+        found = ScratchTable(edges.sparkSession)
+        found.add(edges.where(_is_loop()))
+        undecided = edges.where(~_is_loop())
+        for seed in count():
+            undecided = materialize(_without_dead_ends(undecided))
+            if undecided.isEmpty():
+                return found.read()
+            sides = _lowest_on_both_sides(undecided, seed)
+            alike = materialize(
+                undecided.join(sides.toDF("src", "ahead", "behind"), "src")
+                .join(sides.toDF("dst", "ahead", "behind"), ["dst", "ahead", "behind"], "left_semi")
+                .select("src", "dst", (F.col("ahead") == F.col("behind")).alias("cyclic"))
+            )
+            found.add(alike.where("cyclic").drop("cyclic"))
+            undecided = alike.where("NOT cyclic").drop("cyclic")
+
+    return materialize_only(edges.sparkSession, search)
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """The edges that have another before and another after them."""
+    entered = edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+    left = edges.select(F.col("src").alias("dst")).distinct()
+    return entered.join(left, "dst", "left_semi").select("src", "dst")
+
+
+def _lowest_on_both_sides(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node the lowest one ``ahead`` of it and the lowest ``behind`` it, itself included.
+
+    A node hears from its neighbours and from the lowest node that it knows, so news travels faster
+    than one edge per pass.
+    """
+    arcs = edges.select(F.lit(True), "src", "dst").union(edges.select(F.lit(False), "dst", "src"))
+    arcs, key = arcs.toDF("forward", "node", "next"), ["forward", "node"]
+    nodes = arcs.select("forward", F.explode(F.array("node", "next")).alias("node")).distinct()
+    known = nodes.withColumn("lowest", _ranked("node", seed))
+    while True:
+        sources = arcs.union(known.select(*key, "lowest.node"))
+        heard = sources.join(known.toDF("forward", "next", "lowest"), ["forward", "next"])
+        step = materialize(
+            union_by_name([heard, known.withColumn("before", F.col("lowest"))])
+            .groupBy(key)
+            .agg(F.min("lowest").alias("lowest"), F.min("before").alias("before"))
+        )
+        known = step.drop("before")
+        if step.where("lowest != before").isEmpty():
+            break
+    ahead, behind = (by("lowest.node", "forward") for by in (F.max_by, F.min_by))
+    return materialize(known.groupBy("node").agg(ahead.alias("ahead"), behind.alias("behind")))
+
+
 def local_edge_counts(edges: DataFrame, arcs: DataFrame) -> DataFrame:
     """For each node, the ``edges`` with both ends in the node itself or its neighbours.
 
