@@ -2,6 +2,7 @@
 
 import math
 import posixpath
+import tomllib
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -66,13 +67,15 @@ class Page:
     modified_at: datetime
     committed_at: datetime | None
     content: str | None
+    toml: bool = False
 
     def __post_init__(self):
         self.slug = slug_of(self.path)
         lines = (self.content or "").replace("\r\n", "\n").split("\n")
         self.status, self.fields = "missing", {}
-        if lines[0] == "---" and "---" in lines[1:]:
-            end = lines.index("---", 1)
+        self.language = {"---": "yaml", "+++": self.toml and "toml"}.get(lines[0])
+        if self.language and lines[0] in lines[1:]:
+            end = lines.index(lines[0], 1)
             self._read_fields("".join(f"{line}\n" for line in lines[1:end]))
             lines = lines[end + 1 :]
         self.lines = re.sub(r"(?s)%%.*?%%", "", "\n".join(lines)).split("\n")
@@ -85,8 +88,10 @@ class Page:
 
     def _read_fields(self, block: str) -> None:
         try:
+            if self.language == "toml":
+                block = yaml.safe_dump(tomllib.loads(block))
             loaded = yaml.load(block, TextLoader)
-        except yaml.YAMLError:
+        except (yaml.YAMLError, tomllib.TOMLDecodeError):
             loaded = False
         self.status = "ok" if loaded is None or isinstance(loaded, dict) else "invalid"
         if isinstance(loaded, dict):
@@ -97,10 +102,13 @@ class Page:
         return value if isinstance(value, str) and value else None
 
     def items(self, name: str, other: str) -> list[str]:
+        return list(filter(None, self.all_items(name, other)))
+
+    def all_items(self, name: str, other: str) -> list[str]:
         value = self.fields.get(name, self.fields.get(other, []))
         if isinstance(value, str):
             value = [item.strip() for item in value.split(",")]
-        return [i for i in value if i and isinstance(i, str)] if isinstance(value, list) else []
+        return [i for i in value if isinstance(i, str)] if isinstance(value, list) else []
 
     def time(self, *names: str) -> datetime | None:
         for text in filter(None, map(self.scalar, names)):
@@ -217,15 +225,15 @@ class Page:
 class SiteModel:
     """Each ``site_*`` method gives the rows of the query of the same name."""
 
-    def __init__(self, files: list[tuple], changes: list[tuple] = (), searches: list[tuple] = ()):
-        self.files, self.changes, self.searches = files, changes, searches
-        self.slugs = defaultdict(list)
+    def __init__(self, files: list[tuple], changes=(), searches=(), notes=(), toml: bool = False):
+        self.files, self.changes, self.searches, self.notes = files, changes, searches, notes
+        self.slugs, self.reached = defaultdict(list), {}
         for file in sorted(files, key=lambda file: file[0]):
             parts = file[0].split("/")
             if parts[0] not in ("private", "templates") and not any(p[:1] == "." for p in parts):
                 self.slugs[slug_of(file[0])].append(file)
         owners = [files[-1] for _, files in sorted(self.slugs.items())]
-        self.pages = [Page(*file) for file in owners if file[0].endswith(".md")]
+        self.pages = [Page(*file, toml) for file in owners if file[0].endswith(".md")]
         self.live = {page.slug: page for page in self.pages if not page.draft}
         self.by_name = defaultdict(list)
         for slug in self.slugs:
@@ -306,30 +314,69 @@ class SiteModel:
         counts = Counter(alias for alias, _ in claims)
         return [(alias, slug, counts[alias], alias in self.live) for alias, slug in claims]
 
+    def wanted(self, page: Page, found: re.Match) -> tuple[str, str] | None:
+        """The page and part that an embed names."""
+        target = found["target"]
+        if not target or target.endswith((".png", ".jpg", ".svg", ".pdf")):
+            return None
+        slug = page.slug if target.startswith("#") else self.resolve(page, target)[2]
+        written = target.rpartition("#")[2].strip() if "#" in target else ""
+        return slug, written if written.startswith("^") else anchor_of(written)
+
+    def fragment(self, slug: str, part: str) -> str | None:
+        return self.live[slug].fragment(part) if slug in self.live else None
+
+    def reachable(self, start: tuple[str, str]) -> set[tuple[str, str]]:
+        if start not in self.reached:
+            queue = [start]
+            for slug, part in queue:
+                embeds = CODE_OR_EMBED.finditer((self.fragment(slug, part) or "").strip())
+                queue += {self.wanted(self.live[slug], found) for found in embeds} - {None, *queue}
+            self.reached[start] = set(queue)
+        return self.reached[start]
+
     def expand(self, page: Page, source: str, trail: list[tuple], counts: Counter) -> str:
         def fill_in(found: re.Match) -> str:
-            target = found["target"]
-            if not target or target.endswith((".png", ".jpg", ".svg", ".pdf")):
+            if not (name := self.wanted(page, found)):
                 return found[0]
-            slug = page.slug if target.startswith("#") else self.resolve(page, target)[2]
-            written = target.rpartition("#")[2].strip() if "#" in target else ""
-            part = written if written.startswith("^") else anchor_of(written)
-            text = self.live[slug].fragment(part) if slug in self.live else None
-            if (slug, part) in trail or text is None:
+            text = self.fragment(*name)
+            circular = trail[-1] in self.reachable(name) if trail else name == (page.slug, "")
+            if circular or text is None:
                 counts["missing" if text is None else "circular"] += 1
                 return found[0]
             counts["expanded"] += 1
-            counts["depth"] = max(counts["depth"], len(trail))
-            return self.expand(self.live[slug], text.strip(), [*trail, (slug, part)], counts)
+            counts["depth"] = max(counts["depth"], len(trail) + 1)
+            return self.expand(self.live[name[0]], text.strip(), [*trail, name], counts)
 
         return CODE_OR_EMBED.sub(fill_in, source)
 
     def site_transclusion(self):
         for slug, page in self.live.items():
             counts = Counter(expanded=0, missing=0, circular=0, depth=0)
-            content = self.expand(page, "\n".join(page.lines), [(slug, "")], counts)
+            content = self.expand(page, "\n".join(page.lines), [], counts)
             yield slug, content, *counts.values()
 
+    @cached_property
+    def with_notes(self) -> "SiteModel":
+        files = {file[0]: file for file in [*self.files, *self.notes]}
+        return SiteModel(list(files.values()), toml=True)
+
+    def site_note_embeds(self):
+        return self.with_notes.site_transclusion()
+
+    def site_page_cards(self):
+        for p in self.with_notes.pages:
+            texts = {name: value for name, value in p.fields.items() if isinstance(value, str)}
+            image = texts.get("socialImage", texts.get("image", texts.get("cover")))
+            if not image:
+                image = f"https://docs.example/{p.slug}-og-image.webp"
+            elif not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", image):
+                image = f"https://docs.example/static/{image}"
+            status = p.language if p.status == "ok" else p.status
+            blurb = texts.get("socialDescription", p.description)
+            classes = p.all_items("cssclasses", "cssclass")
+            yield p.slug, status, p.title, p.draft, blurb, image, classes
+
     def site_link_extraction(self):
         return [(p.slug, pos, *link) for p in self.pages for pos, link in enumerate(p.links, 1)]
 

@@ -11,6 +11,7 @@ SITE_DATASETS = {
     "site_files": FILES_DDL,
     "site_changes": EVENTS_DDL,
     "site_searches": "search_id bigint, search_text string",
+    "site_notes": FILES_DDL,
 }
 
 CONTENTS = {
@@ -57,6 +58,13 @@ CONTENTS = {
     **{f"muchas/{n}.md": f"---\ntitle: Fin {n}\n---\n#uno fin [[index]]" for n in range(12)},
 }
 
+NOTES = {
+    "isla.md": "+++\r\ntitle = 'Tapa'\r\ncover = 'http://x'\r\n+++\r\n![[anillo]] ![[eco#Aquí]]",
+    "anillo.md": "---\ncssclasses: a,,B\nimage: i.png\n---\n![[isla]]\n# Sola\n![[frases]]",
+    "oculta.md": "+++\ndraft = 'true'\ncssclasses = ['a', 1, ['b']]\n+++",
+    "rota.md": "+++\ntitle = sin comillas\n+++\n![[anillo#Sola]] ![[oculta]]",
+}
+
 EVENTS = [
     (2, "add", "otro/único.md", "el nombre deja de ser único"),
     (3, "delete", "a/c.md", None),
@@ -88,4 +96,5 @@ def awkward_site() -> dict[str, list[tuple]]:
         "site_files": file_rows(CONTENTS),
         "site_changes": [(n, op, path, at(n), content) for n, op, path, content in EVENTS],
         "site_searches": list(enumerate(SEARCHES)),
+        "site_notes": file_rows(NOTES),
     }

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows
 from tests.samples import at, frame, write_files
 from tests.site_model import SiteModel, prefixes
-from tests.site_samples import CONTENTS, EVENTS_DDL, FILES_DDL, awkward_site, file_rows
+from tests.site_samples import (
+    CONTENTS,
+    EVENTS_DDL,
+    FILES_DDL,
+    SITE_DATASETS,
+    awkward_site,
+    file_rows,
+)
 from tillhouse import cli
 from tillhouse.operators import ordering
 from tillhouse.plans.site_build import SiteBuild, build_site
 from tillhouse.queries.site import site_explorer_tree
-from tillhouse.site.links import resolve_links, unique_names
+from tillhouse.site import search
+from tillhouse.site.links import link_destinations, resolve_links, unique_names
 from tillhouse.site.navigation import explorer_tree
-from tillhouse.site.pages import parse_pages
+from tillhouse.site.pages import page_cards, page_metadata, parse_files, parse_pages
 from tillhouse.site.slugs import with_slugs
 from tillhouse.site.transclusion import expand_embeds
 
@@ -80,10 +88,91 @@ def test_what_cannot_be_embedded_stays_as_written(spark):
     assert expand(spark, contents)["a"] == (not_embeds + missing, 0, 4, 0, 0)
 
 
-def test_nested_embeds_expand_and_cycles_end(spark):
-    pages = expand(spark, {"a.md": "a ![[b]] ![[c]]", "b.md": "b ![[c]]", "c.md": "c ![[a]]"})
-    assert pages["a"] == ("a # b\n\nb # c\n\nc ![[a]] # c\n\nc ![[a]]", 3, 0, 2, 2)
-    assert pages["c"] == ("c # a\n\na # b\n\nb ![[c]] ![[c]]", 2, 0, 2, 2)
+def test_nested_embeds_expand_however_they_branch(spark):
+    pages = expand(spark, {"a.md": "a ![[b]] ![[c]]", "b.md": "b ![[c]]", "c.md": "c ![[nada]]"})
+    assert pages["a"] == ("a # b\n\nb # c\n\nc ![[nada]] # c\n\nc ![[nada]]", 3, 2, 0, 2)
+
+
+def test_an_embed_that_leads_back_to_its_fragment_stays(spark):
+    contents = {"a.md": "a ![[b]] ![[a]]", "b.md": "b ![[c]] ![[d]]", "c.md": "![[a]]", "d.md": "d"}
+    assert expand(spark, contents)["a"] == ("a # b\n\nb ![[c]] # d\n\nd ![[a]]", 2, 0, 2, 2)
+
+
+def test_pages_that_all_embed_each_other_show_each_other_once(spark):
+    others = {n: " ".join(f"![[{other}]]" for other in range(30) if other != n) for n in range(30)}
+    pages = expand(spark, {f"{n}.md": content for n, content in others.items()})
+    assert {counts[1:] for counts in pages.values()} == {(29, 0, 29 * 29, 1)}
+
+
+def test_deeply_nested_front_matter_affects_no_other_page(spark):
+    contents = {
+        "abierto.md": "---\na: " + "[" * 40_000 + "\n---\n",
+        "cerrado.md": "---\na:\n " + "- " * 40_000 + "x\ntitle: Hondo\n---\n",
+        "anclas.md": "---\na: {b: &t Ancla, c: &l [x, [y], *t]}\ntitle: *t\ntags: *l\n---\n",
+        "suelta.md": "---\ntitle: *nada\n---\n",
+        "dos.md": "---\ntitle: a\n...\n--- b\n---\n",
+    }
+    pages = page_metadata(parse_pages(with_slugs(files_of(spark, contents))))
+    assert_rows(
+        pages.select("title", "front_matter", "tags"),
+        [
+            *[(name, "invalid", []) for name in ("abierto", "suelta", "dos")],
+            ("Hondo", "ok", []),
+            ("Ancla", "ok", ["x", "Ancla"]),
+        ],
+    )
+
+
+def test_cards_come_from_yaml_or_toml(spark):
+    contents = {
+        "a.md": "+++\ntitle = 1.50\ndraft = true\nimage = 'a b.png'\ncssclass = 'X ,y,X'\n"
+        "socialDescription = ''\n[extra]\nsocialImage = 'no'\n+++\nTexto.",
+        "b.md": "---\nsocialImage: ''\ncover: no\ncssclasses: [7, [no], ~]\n---\nUno. Dos",
+        "c.md": "+++\na = " + "[" * 9000 + "\n+++\nRoto",
+        "d.md": "---\ncover: data:x\ndescription: Dicho\n---\n",
+        "e.md": "+++\n---\n",
+    }
+    pages = parse_files(with_slugs(files_of(spark, contents)), toml=True)
+    assert_rows(
+        page_cards(pages, "https://w.example/"),
+        [
+            ("a", "toml", "1.50", True, "", "https://w.example/static/a b.png", ["X", "y", "X"]),
+            ("b", "yaml", "b", False, "Uno. Dos.", "https://w.example/b-og-image.webp", ["7"]),
+            ("c", "invalid", "c", False, "Roto.", "https://w.example/c-og-image.webp", []),
+            ("d", "yaml", "d", False, "Dicho", "data:x", []),
+            ("e", "missing", "e", False, "+++ ---.", "https://w.example/e-og-image.webp", []),
+        ],
+    )
+
+
+def test_a_tag_search_cuts_only_tagged_pages_into_words(spark, monkeypatch):
+    postings, seen = search._postings, []
+
+    def watched(documents):
+        seen.extend(rows(documents.select("slug")))
+        return postings(documents)
+
+    monkeypatch.setattr(search, "_postings", watched)
+    pages = parse_pages(with_slugs(files_of(spark, {"a.md": "#x uno", "b.md": "#y uno"})))
+    hits = search.tag_search(pages, frame(spark, [(1, "#x un")], SITE_DATASETS["site_searches"]))
+    assert rows(hits.select("slug")) == seen == [("a",)]
+
+
+def test_an_update_resolves_only_the_links_that_can_have_changed(spark, out, monkeypatch):
+    contents = {"d/hub.md": "[[0]]", "otra.md": "[[0]]"} | {f"{n}.md": "[[hub]]" for n in range(3)}
+    site, resolved = build_site(spark, files_of(spark, contents), out), []
+
+    def watched(pages, *args):
+        resolved.append([slug for (slug,) in rows(pages.select("slug"))])
+        return link_destinations(pages, *args)
+
+    monkeypatch.setattr("tillhouse.plans.site_build.link_destinations", watched)
+    for event in [(1, "change", "d/hub.md"), (2, "change", "otra.md"), (3, "add", "e/hub.md")]:
+        site.update(frame(spark, [(*event, at(9 + event[0]), "[[hub]]")], EVENTS_DDL))
+    assert resolved == [["d/hub"], ["otra"], ["0", "1", "2", "d/hub", "e/hub", "otra"]]
+    assert_rows(site.content_index().select("links").distinct(), [(["hub"],)])
+    assert [loc for _, loc, *_ in rows(site.feed.read())][:3] == ["e/hub", "otra", "d/hub"]
+    assert site.sitemap.read().count() == 6
 
 
 def test_a_real_folder_builds_like_its_table(spark, tmp_path, out):

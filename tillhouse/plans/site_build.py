@@ -1,6 +1,6 @@
 """Building the documentation site's data, in full or from file events."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,32 +8,35 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import spread
 from tillhouse.operators.merge import DELETE, apply_changes, latest_changes, upsert_newer
-from tillhouse.scratch import materialize
+from tillhouse.operators.ordering import top_per_group
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import side_by_side
 from tillhouse.site import pages
 from tillhouse.site.front_matter import page_time
-from tillhouse.site.links import link_destinations, resolve_links, unique_names
+from tillhouse.site.links import link_destinations, unique_names, with_link_names
 from tillhouse.site.navigation import newest
 from tillhouse.site.slugs import DEFAULT_IGNORE, last_segment, owning_pages, simple_slug, with_slugs
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Table, hash_partition, stored_buckets, stored_partitions
 
 FEED_ENTRIES = 10
 
-_BUCKET_PREFIX = "bucket_of_"
 _MIN_BUCKETS, _MAX_BUCKETS = 16, 4096
 _FILES_PER_BUCKET = 20_000
 
 _ENTRY_DDL = "slug string, path string, title string, {} array<string>, tags array<string>"
+_FEED_DDL = "loc string, title string, modified timestamp, description string"
+
+_BY_PATH = partial(apply_changes, keys=["path"])
 
 
 class SiteBuild:
     """The site's outputs under one folder.
 
     Besides the JSON exports it keeps every file in parsed form, drafts and files that lost their
-    slug included, so that an update parses only what changed. That table and the index are
-    partitioned into ``buckets`` by slug, and an update rewrites only the buckets it touches.
-    Leave ``buckets`` out to use as many as the stored build has.
+    slug included, and two lookups by file name: which files have it, and which pages link to it.
+    All but the feed is partitioned into ``buckets`` by slug or name, and an update reads and
+    rewrites only the buckets it touches. Leave ``buckets`` out to keep those of a stored build.
     """
 
     def __init__(
@@ -46,76 +49,62 @@ class SiteBuild:
         keep_empty: bool = True,
         buckets: int | None = None,
     ):
-        self.ignore, self.policy, self.strategy = ignore, policy, strategy
+        self.spark, self.ignore, self.policy, self.strategy = spark, ignore, policy, strategy
         self.keep_empty = keep_empty
-        parsed_path = f"{root}/parsed_files"
-        buckets = buckets or _stored_buckets(Folder(spark, parsed_path))
-        bucket = f"{_BUCKET_PREFIX}{buckets}"
-        by_slug = {bucket: F.pmod(F.xxhash64("slug"), F.lit(buckets)).cast("int")}
-        self.parsed = Table(
-            spark,
-            parsed_path,
+        stored = stored_partitions(Folder(spark, f"{root}/parsed_files"))
+        buckets = buckets or stored_buckets(stored) or _MIN_BUCKETS
+
+        def table(name: str, ddl: str, by: str = "slug", **options: str) -> Table:
+            partition = hash_partition(buckets, by)
+            ddl = ", ".join([ddl, *[f"{bucket} int" for bucket in partition]])
+            return Table(spark, f"{root}/{name}", ddl, partition, **options)
+
+        self.parsed = table(
+            "parsed_files",
             f"{_ENTRY_DDL.format('targets')}, content string, description string, "
-            "modified timestamp, front_matter string, draft boolean, publish boolean, "
-            f"{bucket} int",
-            by_slug,
-        )
-        self.applied = Table(
-            spark,
-            f"{root}/applied_events",
-            f"slug string, path string, change_id bigint, {bucket} int",
-            by_slug,
+            "modified timestamp, front_matter string, draft boolean, publish boolean",
         )
-        export = partial(Table, spark, format="json")
-        self.index = export(
-            f"{root}/content_index",
-            f"{_ENTRY_DDL.format('links')}, content string, {bucket} int",
-            by_slug,
-        )
-        self.sitemap = export(f"{root}/sitemap", "loc string, modified timestamp")
-        self.feed = export(
-            f"{root}/feed",
-            "pos int, loc string, title string, modified timestamp, description string",
-        )
-        self.problems = export(f"{root}/front_matter_problems", "path string, front_matter string")
+        self.applied = table("applied_events", "slug string, path string, change_id bigint")
+        self.file_names = table("file_names", "name string, slug string, path string", by="name")
+        self.link_names = table("link_names", "name string, slug string", by="name")
+        self.recent = table("newest_by_bucket", f"slug string, {_FEED_DDL}")
+        export = partial(table, format="json")
+        self.index = export("content_index", f"{_ENTRY_DDL.format('links')}, content string")
+        self.sitemap = export("sitemap", "loc string, modified timestamp")
+        self.problems = export("front_matter_problems", "path string, front_matter string")
+        self.feed = Table(spark, f"{root}/feed", f"pos int, {_FEED_DDL}", format="json")
 
     def build(self, files: DataFrame) -> None:
         """Build everything from a table of files, leaving nothing of an earlier build."""
         if self.applied.exists():
-            self.applied.replace(files.sparkSession.createDataFrame([], self.applied.schema))
+            self.applied.replace(self.spark.createDataFrame([], self.applied.schema))
         self.parsed.replace(_parse(with_slugs(files, self.ignore)))
         parsed = self.parsed.read()
-        owners = owning_pages(parsed)
-        entries = self._entries(owners, unique_names(parsed))
-        self._export(lambda: self.index.replace(entries), owners)
+        with scratch_scope():
+            owners = owning_pages(parsed)
+            contents = [
+                (self.index, self._entries(owners, unique_names(parsed))),
+                (self.file_names, _named(parsed)),
+                (self.link_names, _linked_names(parsed)),
+                *self._listings(owners),
+            ]
+            side_by_side(self.spark, *[partial(table.replace, rows) for table, rows in contents])
+        self.feed.replace(newest(self.recent.read(), FEED_ENTRIES))
 
     def update(self, events: DataFrame) -> None:
         """Apply ``add``, ``change`` and ``delete`` events; the highest ``change_id`` decides.
 
         The outcome equals a full build of the changed files, even if events come again or come late
-        in another call.
+        in another call. Links are resolved anew only on the changed pages, and on those that link
+        to a file name which now means another file.
         """
-        unknown = F.lit(None).cast("timestamp")
-        times = {"modified_at": F.col("changed_at"), "committed_at": unknown}
-        deciding = with_slugs(latest_changes(events, ["path"], ["change_id"]), self.ignore)
-        applied = self.applied.read().select("path", F.col("change_id").alias("last_id"))
-        due = deciding.join(applied, "path", "left").where("change_id >= nvl(last_id, change_id)")
-        changes = materialize(_parse(due.withColumns(times), "op", "change_id"))
-        keep_highest = partial(upsert_newer, keys=["path"], version=["change_id"])
-        side_by_side(
-            events.sparkSession,
-            lambda: self.applied.merge(changes.select("slug", "path", "change_id"), keep_highest),
-            lambda: self.parsed.merge(changes, partial(apply_changes, keys=["path"])),
-        )
-
-        parsed = self.parsed.read()
-        owners, names = owning_pages(parsed), unique_names(parsed)
-        stale = materialize(_stale_slugs(parsed, changes, names))
-        entries = self._entries(owners.join(stale, "slug", "left_semi"), names)
-        op = F.when(F.col("path").isNull(), DELETE).otherwise("change")
-        renewed = stale.join(entries, "slug", "left").withColumn("op", op)
-        by_slug = partial(apply_changes, keys=["slug"])
-        self._export(lambda: self.index.merge(renewed, by_slug), owners)
+        with scratch_scope():
+            changes = materialize(_named(_parse(self._due(events), "op", "change_id")))
+            self._store_parsed(changes)
+            stale = materialize(changes.select("slug").union(self._relinked(changes)).distinct())
+            self._renew_exports(stale, changes)
+            # These come last: after a stop, the next update must still see which names changed.
+            self.file_names.merge(changes, _BY_PATH)
 
     def content_index(self) -> DataFrame:
         """Each published page's slug, path, title, links, tags and text, from the export."""
@@ -134,15 +123,63 @@ class SiteBuild:
         )
         return live.join(links, "slug", "left").withColumn("links", F.coalesce("links", F.array()))
 
-    def _export(self, write_index: Callable[[], None], owners: DataFrame) -> None:
+    def _listings(self, owners: DataFrame) -> list[tuple[Table, DataFrame]]:
+        """The content of the smaller outputs, for the buckets whose ``owners`` are all given."""
         live = self._listed(owners).withColumn("loc", simple_slug(F.col("slug")))
+        order = [F.desc_nulls_last("modified"), "slug"]
+        return [
+            (self.sitemap, live),
+            (self.recent, top_per_group(live, list(self.parsed.partitions), order, FEED_ENTRIES)),
+            (self.problems, owners.where("front_matter != 'ok'")),
+        ]
+
+    def _due(self, events: DataFrame) -> DataFrame:
+        """The deciding event of each file, unless a later one has been applied already."""
+        deciding = with_slugs(latest_changes(events, ["path"], ["change_id"]), self.ignore)
+        applied = self.applied.read_touched(deciding).selectExpr("path", "change_id AS last_id")
+        due = deciding.join(applied, "path", "left").where("change_id >= nvl(last_id, change_id)")
+        unknown = F.lit(None).cast("timestamp")
+        return due.withColumns({"modified_at": F.col("changed_at"), "committed_at": unknown})
+
+    def _store_parsed(self, changes: DataFrame) -> None:
+        """Link names are only ever added; one that a page has dropped merely costs a lookup."""
+        before = self.parsed.read_touched(changes).join(changes, "path", "left_semi")
+        self.link_names.append(_linked_names(changes).subtract(_linked_names(before)))
+        keep_highest = partial(upsert_newer, keys=["path"], version=["change_id"])
+        side_by_side(
+            self.spark,
+            lambda: self.applied.merge(changes.select("slug", "path", "change_id"), keep_highest),
+            lambda: self.parsed.merge(changes, _BY_PATH),
+        )
+
+    def _unique_among(self, names: DataFrame, changes: DataFrame) -> DataFrame:
+        """The ``unique_names`` among the given ones, once the changes are applied."""
+        files = _BY_PATH(self.file_names.read_touched(names).select("name", "slug", "path"), changes)
+        return unique_names(files.join(names, "name", "left_semi"))
+
+    def _relinked(self, changes: DataFrame) -> DataFrame:
+        """The pages that link to a name which has become unique or ambiguous, or has moved."""
+        before, after = (self._unique_among(changes, some) for some in (changes.limit(0), changes))
+        differing = materialize(before.subtract(after).union(after.subtract(before)))
+        linking = self.link_names.read_touched(differing).join(differing, "name", "left_semi")
+        return linking.select("slug")
+
+    def _renew_exports(self, stale: DataFrame, changes: DataFrame) -> None:
+        owners = owning_pages(self.parsed.read_touched(stale))
+        renewed = materialize(owners.join(stale, "slug", "left_semi"))
+        names = self._unique_among(materialize(_linked_names(renewed)), changes)
+        op = F.when(F.col("path").isNull(), DELETE).otherwise("change")
+        entries = stale.join(self._entries(renewed, names), "slug", "left").withColumn("op", op)
+
+        def relist(table: Table, rows: DataFrame) -> None:
+            table.rewrite(stale, lambda _: rows)
+
         side_by_side(
-            owners.sparkSession,
-            write_index,
-            lambda: self.sitemap.replace(live),
-            lambda: self.feed.replace(newest(live, FEED_ENTRIES)),
-            lambda: self.problems.replace(owners.where("front_matter != 'ok'")),
+            self.spark,
+            lambda: self.index.merge(entries, partial(apply_changes, keys=["slug"])),
+            *[partial(relist, *listing) for listing in self._listings(owners)],
         )
+        self.feed.replace(newest(self.recent.read(), FEED_ENTRIES))
 
 
 def build_site(
@@ -163,14 +200,6 @@ def build_site(
     return site
 
 
-def _stored_buckets(parsed: Folder) -> int:
-    """The number of buckets, which the partition column carries in its name."""
-    for name in parsed.subfolders():
-        if name.startswith(_BUCKET_PREFIX):
-            return int(name.removeprefix(_BUCKET_PREFIX).partition("=")[0])
-    return _MIN_BUCKETS
-
-
 def _parse(files: DataFrame, *carried: str) -> DataFrame:
     plain_text = F.col("text")
     return (
@@ -193,9 +222,11 @@ def _parse(files: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _stale_slugs(parsed: DataFrame, changes: DataFrame, names: DataFrame) -> DataFrame:
-    """The changed slugs, and the pages linking to a file name that may now mean another file."""
-    changed_names = changes.select(last_segment(F.col("slug")).alias("absolute_slug"))
-    links = resolve_links(parsed.select("slug", F.explode("targets").alias("target")), names)
-    linking = links.join(changed_names, "absolute_slug", "left_semi")
-    return changes.select("slug").union(linking.select("slug")).distinct()
+def _named(files: DataFrame) -> DataFrame:
+    return files.withColumn("name", last_segment(F.col("slug")))
+
+
+def _linked_names(parsed: DataFrame) -> DataFrame:
+    """The bare file names that each page links to; no other link depends on the other files."""
+    links = with_link_names(parsed.select("slug", F.explode("targets").alias("target")))
+    return links.where(~F.col("name").contains("/")).select("name", "slug").distinct()

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import spread
 from tillhouse.plans.site_build import build_site
 from tillhouse.queries.inputs import output_folder
 from tillhouse.site import links, navigation, pages, search
 from tillhouse.site.graph import HOME, SiteGraph
-from tillhouse.site.slugs import DEFAULT_IGNORE, slug_table, with_slugs
+from tillhouse.site.slugs import DEFAULT_IGNORE, owning_pages, slug_table, with_slugs
 from tillhouse.site.transclusion import expand_embeds
 from tillhouse.sources.datasets import read_dataset
 
@@ -27,6 +28,12 @@ def _pages_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return pages.parse_pages(files), files
 
 
+def _pages_and_notes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    folders = (spread(read_dataset(spark, data_dir, name)) for name in ("site_files", "site_notes"))
+    files = with_slugs(pages.overlay(*folders))
+    return pages.parse_files(owning_pages(files), toml=True), files
+
+
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "site_searches")
 
@@ -84,6 +91,14 @@ def site_page_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_summaries(_pages(spark, data_dir))
 
 
+def site_page_cards(
+    spark: SparkSession, data_dir: str, base_url: str = "https://docs.example"
+) -> DataFrame:
+    """Each page's and note's link preview and style classes, from YAML or TOML front matter."""
+    parsed, _ = _pages_and_notes(spark, data_dir)
+    return pages.page_cards(parsed, base_url)
+
+
 def site_page_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's table of contents, with unique anchors."""
     return pages.page_outlines(_pages(spark, data_dir))
@@ -104,6 +119,11 @@ def site_transclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_embeds(*_pages_and_files(spark, data_dir))
 
 
+def site_note_embeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``site_transclusion`` with the notes, which embed each other in chains, rings and groups."""
+    return expand_embeds(*_pages_and_notes(spark, data_dir))
+
+
 def site_link_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every page, as internal, external, anchor or media."""
     return links.extract_links(_pages(spark, data_dir))

@@ -42,21 +42,27 @@ def unique_names(files: DataFrame) -> DataFrame:
     )
 
 
-def resolve_links(links: DataFrame, names: DataFrame) -> DataFrame:
-    """Add, to rows of ``slug`` and ``target``, where the target leads under each strategy.
-
-    ``absolute_slug`` starts at the root and ``relative_slug`` at the page's folder.
-    ``shortest_slug`` also accepts a bare file name that is among the ``unique_names``.
-    """
+def with_link_names(links: DataFrame) -> DataFrame:
+    """Add the ``name`` that each ``target`` spells, and as ``_up`` how often it says ``..``."""
     path = percent_decode(F.substring_index("target", "#", 1))
-    segments, name, up = F.col("_segments"), F.col("name"), F.col("_up")
+    segments = F.col("_segments")
     named = F.array_join(F.filter(segments, lambda segment: ~segment.isin("", ".", "..")), "/")
-    parsed = compute_once(
+    return compute_once(
         compute_once(links, _segments=F.split(F.regexp_replace(path, r"/\z", "/index"), "/")),
         name=F.coalesce(empty_to_null(slugify(named)), F.lit("index")),
         _up=F.size(segments) - F.size(F.array_remove(segments, "..")),
     )
-    return parsed.join(names, "name", "left").select(
+
+
+def resolve_links(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Add, to rows of ``slug`` and ``target``, where the target leads under each strategy.
+
+    ``absolute_slug`` starts at the root and ``relative_slug`` at the page's folder.
+    ``shortest_slug`` also accepts a bare file name that is among the ``unique_names``.
+    """
+    name, up = F.col("name"), F.col("_up")
+    named = with_link_names(links)
+    return named.join(names, "name", "left").select(
         *links.columns,
         name.alias("absolute_slug"),
         F.concat_ws("/", folder_segments(F.col("slug"), up), name).alias("relative_slug"),

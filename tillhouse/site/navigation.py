@@ -60,17 +60,17 @@ def breadcrumbs(pages: DataFrame, root_name: str = "Home") -> DataFrame:
         )
     )
     as_written = F.get(F.split(F.regexp_replace("path", r"\A/", ""), "/"), depth - 1)
-    name = (
-        F.when(depth == 0, root_name)
-        .when(crumb == slug, F.col("title"))
-        .otherwise(F.coalesce("folder_title", as_written))
-    )
-    return (
-        live.select("*", F.posexplode(F.array_prepend(prefixes(slug), "/")).alias("depth", "crumb"))
-        .where(~(is_index & (crumb == slug)))
+    folders = (
+        live.select("*", F.posexplode(prefixes(slug)).alias("above", "crumb"))
+        .where(crumb != slug)
         .join(folder_titles, "crumb", "left")
-        .select(slug, depth, crumb, F.translate(name, "-", " ").alias("name"))
+        .withColumn("depth", F.col("above") + 1)
+        .select(slug, depth, crumb, F.coalesce("folder_title", as_written).alias("name"))
     )
+    # The root is on every chain and has no folder title, so it stays out of the join.
+    root = live.select(slug, F.lit(0), F.lit("/"), F.lit(root_name))
+    itself = live.where(~is_index).select(slug, F.size(F.split(slug, "/")), slug, "title")
+    return folders.union(root).union(itself).withColumn("name", F.translate("name", "-", " "))
 
 
 def explorer_tree(pages: DataFrame) -> DataFrame:

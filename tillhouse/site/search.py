@@ -43,8 +43,8 @@ def word_search(documents: DataFrame, searches: DataFrame, n: int = HITS_PER_FIE
 
 def tag_search(pages: DataFrame, searches: DataFrame, n: int = HITS_PER_FIELD) -> DataFrame:
     """Answer ``#beginning`` of a tag, in any case, and ``#tag words`` within exactly that tag."""
-    documents = materialize(published(pages).select("slug", "title", text(), all_tags()))
-    page_tags = documents.select("slug", F.explode("tags").alias("tag"))
+    live = materialize(published(pages).select("slug", "title", "body", all_tags()))
+    page_tags = live.select("slug", F.explode("tags").alias("tag"))
     rest, tag = F.col("rest"), F.substring_index("rest", " ", 1)
     asked = (
         searches.where(F.col("search_text").startswith("#"))
@@ -53,8 +53,11 @@ def tag_search(pages: DataFrame, searches: DataFrame, n: int = HITS_PER_FIELD) -
     )
 
     terms = F.array_distinct(tokens(F.substr(rest, F.length(tag) + 1)))
-    within = asked.where(rest.contains(" ")).select("search_id", tag, terms)
-    by_words = _answer(documents, within.toDF("search_id", "tag", "terms"), n, page_tags)
+    within = asked.where(rest.contains(" ")).select("search_id", tag.alias("tag"), terms)
+    # Only pages that carry an asked tag are reduced to text and cut into words.
+    asked_tags = materialize(page_tags.join(within, "tag", "left_semi"))
+    documents = live.join(asked_tags, "slug", "left_semi").select("slug", "title", text())
+    by_words = _answer(documents, within.toDF("search_id", "tag", "terms"), n, asked_tags)
 
     bare = asked.where(~rest.contains(" ")).select("search_id", F.lower(rest).alias("term"))
     carrying = _match_prefixes(page_tags.select("slug", F.lower("tag").alias("token")), bare)

@@ -1,16 +1,22 @@
 """Expanding ``![[page]]``, ``![[page#heading]]`` and ``![[page#^block]]`` across the site.
 
-Texts are cut into *pieces*, each a stretch of text and the embed that follows it. Every pass
-joins the open embeds to the pieces of the fragments that they name, one level of nesting at a
-time, until none is open. There is no depth limit; an embed inside itself stays as written.
+A *fragment* is a page, section or block that something embeds. Texts are cut into *pieces*, each a
+stretch of text and the embed that follows it. Every fragment is expanded once, after those that it
+embeds, and then reused wherever it is wanted. There is no depth or size limit.
+
+Which embeds are circular is decided once, on the graph of fragments: inside a fragment, an embed
+stays as written if it leads back to that fragment. A page thus shows each of its own embeds once,
+even if that embeds the page in turn. Only a page's embed of its whole self stays.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import trim
 from tillhouse.operators.columns import union_by_name
-from tillhouse.scratch import materialize
+from tillhouse.operators.graph import cyclic_edges
+from tillhouse.scratch import ScratchTable, materialize
 from tillhouse.site import markdown
 from tillhouse.site.links import resolve_links, unique_names
 from tillhouse.site.markdown import CODE_SPAN, FENCED_CODE, LABEL, MEDIA_ENDING, WIKI_TARGET
@@ -24,6 +30,7 @@ _BETWEEN_BLOCKS = r"\n{2,}+(?!\^)|\n(?=[-*] )"
 _BLOCK_MARKER = r"\^[^^]*+\z"
 
 _WHOLE_PAGE = ""
+_COUNTS = ("expanded", "missing", "circular")
 
 
 def expand_embeds(pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -44,7 +51,9 @@ def expand_embeds(pages: DataFrame, files: DataFrame) -> DataFrame:
     wanted = materialize(roots.select("wants.*").dropna().distinct())
     fragments = materialize(_pieces(_cut_fragments(live, wanted), names))
 
-    assembled = _assemble(_descend(roots, fragments))
+    own_page = F.col("wants") == _fragment(F.col("slug"), F.lit(_WHOLE_PAGE))
+    filled = _fill_in(_leave(roots, own_page, "circular"), _expand_fragments(fragments))
+    assembled = _assemble(_leave(filled, F.col("wants").isNotNull(), "missing"), "slug")
     unchanged = live.where("NOT embeds").select("slug", source.alias("content"))
     return union_by_name([assembled, unchanged]).fillna(0)
 
@@ -68,7 +77,10 @@ def _pieces(texts: DataFrame, names: DataFrame) -> DataFrame:
     written = trim(F.regexp_extract(target, r"#([^#]*)\z", 1))
     part = F.when(written.startswith("^"), written).otherwise(markdown.anchor(written))
     wants = F.when(target != "", _fragment(page, part)).alias("wants")
-    return resolve_links(pieces, names).select(*keys, "index", "text", "embed", wants)
+    zeros = [F.lit(0).cast("bigint").alias(name) for name in _COUNTS]
+    return resolve_links(pieces, names).select(
+        *keys, "index", "text", "embed", wants, *zeros, F.lit(0).alias("depth")
+    )
 
 
 def _fragment(slug: Column, part: Column) -> Column:
@@ -140,50 +152,60 @@ def _concatenated(order: str, text: Column) -> Column:
     return F.array_join(in_order["text"], "")
 
 
-def _descend(roots: DataFrame, fragments: DataFrame) -> DataFrame:
-    """All pieces of the expanded pages, with their ``place`` and their embed's ``outcome``."""
-    wants, trail, inner = F.col("wants"), F.col("trail"), F.col("inner")
-    inside = fragments.select(
-        _fragment(F.col("slug"), F.col("part")).alias("wants"),
-        F.struct("index", "text", "embed", "wants").alias("inner"),
-    )
-    level = roots.select(
-        "slug",
-        F.array("index").alias("place"),
-        "text",
-        "embed",
-        wants,
-        F.array(_fragment(F.col("slug"), F.lit(_WHOLE_PAGE))).alias("trail"),
+def _expand_fragments(pieces: DataFrame) -> DataFrame:
+    """The ``content`` and counts of each fragment, named as the embeds that ``wants`` it name it.
+
+    Each pass finishes the fragments that wait for no other, and fills them into the rest.
+    """
+    wants, existing = F.col("wants"), pieces.where("index = 0")
+    name = _fragment(F.col("slug"), F.col("part"))
+    links = pieces.where(wants.isNotNull()).select(name.alias("src"), wants.alias("dst"))
+    circles = cyclic_edges(links.distinct()).select("*", F.lit(True)).toDF("name", "wants", "circle")
+    judged = (
+        pieces.withColumn("name", name)
+        .join(existing.select(name, F.lit(True)).toDF("wants", "exists"), "wants", "left")
+        .join(circles, ["name", "wants"], "left")
     )
-    circular = F.array_contains(trail, wants)
-    kept = ["slug", "place", "text", "embed"]
-    settled = []
+    judged = _leave(judged, wants.isNotNull() & F.col("exists").isNull(), "missing")
+    waiting = materialize(_leave(judged, F.col("circle"), "circular").drop("exists", "circle"))
+
+    finished = ScratchTable(pieces.sparkSession)
     while True:
-        closed = level.where(wants.isNull() | circular)
-        settled.append(closed.select(*kept, F.when(circular, "circular").alias("outcome")))
-        opened = level.where(~circular)
-        if opened.isEmpty():
-            return union_by_name(settled)
-        joined = materialize(opened.join(inside, "wants", "left"))
-        outcome = F.when(inner.isNull(), "missing").otherwise("expanded")
-        hosts = joined.where(inner.isNull() | (inner["index"] == 0))
-        settled.append(hosts.select(*kept, outcome.alias("outcome")))
-        level = joined.where(inner.isNotNull()).select(
-            "slug",
-            F.array_append("place", inner["index"]).alias("place"),
-            "inner.text",
-            "inner.embed",
-            "inner.wants",
-            F.array_append(trail, wants).alias("trail"),
-        )
-
-
-def _assemble(pieces: DataFrame) -> DataFrame:
-    outcome = F.col("outcome")
-    expanded = outcome.eqNullSafe("expanded")
-    shown = F.concat("text", F.when(expanded, "").otherwise(F.col("embed")))
-    return pieces.groupBy("slug").agg(
-        _concatenated("place", shown).alias("content"),
-        *[F.count_if(outcome == name).alias(name) for name in ("expanded", "missing", "circular")],
-        (F.max(F.size("place")) - 1).alias("depth"),
+        blocked = waiting.where(wants.isNotNull()).select("name")
+        ready = _assemble(waiting.join(blocked, "name", "left_anti"), "name")
+        expanded = finished.add(ready.withColumnRenamed("name", "wants"))
+        if blocked.isEmpty():
+            return finished.read()
+        waiting = materialize(_fill_in(waiting.join(blocked, "name", "left_semi"), expanded))
+
+
+def _leave(pieces: DataFrame, chosen: Column, count: str) -> DataFrame:
+    """Leave the embeds of the chosen pieces as written, counting each under ``count``."""
+    chosen = chosen.eqNullSafe(True)
+    return pieces.withColumns(
+        {count: F.col(count) + chosen.cast("int"), "wants": F.when(~chosen, F.col("wants"))}
+    )
+
+
+def _fill_in(pieces: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Put expanded fragments in place of the embeds that want them, and take over their counts."""
+    inner = F.col("inner")
+    offered = fragments.select("wants", F.struct("content", *_COUNTS, "depth").alias("inner"))
+    added = {name: inner[name] for name in _COUNTS} | {
+        name: inner[name] + 1 for name in ("expanded", "depth")
+    }
+    return (
+        pieces.join(offered, "wants", "left")
+        .withColumns({name: F.col(name) + or_zero(more) for name, more in added.items()})
+        .withColumn("embed", F.coalesce(inner["content"], "embed"))
+        .withColumn("wants", F.when(inner.isNull(), F.col("wants")))
+        .drop("inner")
+    )
+
+
+def _assemble(pieces: DataFrame, owner: str) -> DataFrame:
+    return pieces.groupBy(owner).agg(
+        _concatenated("index", F.concat("text", "embed")).alias("content"),
+        *[F.sum(name).alias(name) for name in _COUNTS],
+        F.max("depth").alias("depth"),
     )
