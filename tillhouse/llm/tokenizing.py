@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.frames import whole_text
@@ -22,8 +24,10 @@ ID_TYPE = np.dtype("<u4")
 # A task remembers the ids of up to this much distinct text.
 _MAX_REMEMBERED_BYTES = 1 << 23
 
-_SLICE_BYTES = 1 << 22
-_WORDS_PER_CALL = 1 << 14
+_SLICE_BYTES = 1 << 21
+_WORDS_PER_RUN = 64
+
+_SPACES, _STOPS = " \n", ".,"
 
 
 def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -67,23 +71,29 @@ def token_pieces(
 class Encoder:
     """Gives exactly a tokenizer's ids, but encodes each distinct word only once where it can.
 
-    A plain byte-level tokenizer never joins a visible ASCII character with a following space, so
-    a text can be cut there. With any other tokenizer the "words" are the whole texts.
+    A plain byte-level tokenizer never joins a character with the white space after it, or a letter
+    with a full stop or comma, so a text can be cut into words there. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the tokenizer's own threads would only get in its way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(self._tokenizer)
+        self._token_bytes = None
+        if _is_plain_byte_level(self._tokenizer):
+            self._token_bytes = _token_bytes(self._tokenizer)
+            # Its cache would only see distinct words, and its memory outlives the tokenizer.
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts)
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 0x7F)
+        is_cut = _word_starts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
@@ -91,6 +101,11 @@ class Encoder:
         counts = np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
         return ids.flatten().to_numpy().astype(ID_TYPE), counts
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), ID_TYPE)
+        return ids, np.fromiter(map(len, found), np.int64)
+
     def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
         if self._words.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
@@ -99,29 +114,57 @@ class Encoder:
         new = words.filter(known.is_null())
         numbers[numbers < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *self._encoded(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         return self._ids.take(numbers)
 
-    def _encoded(self, words: pa.Array) -> Iterator[pa.LargeListArray]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], self._ids.type)
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Encode the words in runs, which is far quicker, and part the tokens by their lengths."""
+        data, offsets = utf8(words)
+        ends_run = ~_word_starts(data)[offsets]
+        ends_run[::_WORDS_PER_RUN] = True
+        ids, _ = self._encode_whole(cut_bytes(data, offsets[ends_run], pa.large_string()))
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(first_ids, ids)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
 
-def _cuts_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset into the bytes, whether a token surely begins there."""
+    second_last, last, byte = data[:-2], data[1:-1], data[2:]
+    # No character of two bytes from U+00C0 on is white space.
+    after_visible = (last > ord(" ")) & (last < 0x7F) | (second_last >= 0xC3)
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_space, is_stop = ((byte == ord(a)) | (byte == ord(b)) for a, b in (_SPACES, _STOPS))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[2:-1] = after_visible & is_space | after_letter & is_stop
+    return starts
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for; a byte-level token has one character per byte."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, cut_before = tokenizer.pre_tokenizer, set(_SPACES + _STOPS)
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
+        and isinstance(tokenizer.model, BPE)
         and isinstance(splitter, ByteLevel)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(cut_before & set(token.content) for token in added)
     )
 
 
