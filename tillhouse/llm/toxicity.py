@@ -5,7 +5,8 @@ counts that both models share. An expression keeps counts of its own only if it
 classes or clearly more usual in one. The counts of all others pass down to the next level, as in
 Kneser pruning (Siivola, Hirsimäki and Virpioja, 2007), so a rare word is equally likely under both
 models instead of adding noise. A logistic curve turns the difference of the two log-likelihoods
-per bigram into a probability.
+per bigram into a probability. A long text is judged by its most toxic passage, so that pages of
+ordinary prose cannot hide one.
 
 Spark counts all labelled texts. What reaches the model is bounded by ``Smoothing.min_share``.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import per_text, with_fields
-from tillhouse.llm.texts import byte_set, offsets_of, owners, slices, split_words
+from tillhouse.llm.texts import byte_set, offsets_of, owners, places, slices, split_words
 from tillhouse.scratch import materialize, scratch_scope
 
 ORDINARY, TOXIC = CLASSES = (0, 1)
@@ -41,6 +42,11 @@ _MAX_WORD_CHARS = 64
 _NEUTRAL_BIGRAMS = 10
 
 _SLICE_BYTES = 1 << 21
+_GAIN_UNIT = 2.0**-30
+
+# The setting of a bigram is a hash of the words at these distances, reduced to one bit of a long.
+_NEIGHBOURS = (-3, -2, 1, 2)
+_SETTINGS = 64
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,7 @@ class ToxicityModel:
     backoff_weight: np.ndarray
     bigrams: np.ndarray
     bigram_probability: np.ndarray
+    passage_bigrams: int = 256
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -82,25 +89,35 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """Each text's toxic less its ordinary log-likelihood per bigram, and the score for that."""
-        found = _distinct_bigrams(texts)
+        found = _bigrams(texts).once_per_text()
         numbers = _word_numbers(found.distinct, self.words)
         likelihood = np.log(self.probability(numbers[found.contexts], numbers[found.words]))
-        gain = np.bincount(found.texts, likelihood[TOXIC] - likelihood[ORDINARY], len(texts))
-        margin = gain / (np.bincount(found.texts, minlength=len(texts)) + _NEUTRAL_BIGRAMS)
+        # Whole numbers add up exactly, so a score does not depend on the other texts of its slice.
+        gains = offsets_of(np.rint((likelihood[TOXIC] - likelihood[ORDINARY]) / _GAIN_UNIT))
+        sizes = np.bincount(found.texts, minlength=len(texts))
+        length = np.minimum(sizes, self.passage_bigrams)
+        passages = sizes - length + 1
+        starts = np.repeat(offsets_of(sizes)[:-1], passages) + places(passages)
+        by_passage = gains[starts + np.repeat(length, passages)] - gains[starts]
+        gain = np.maximum.reduceat(by_passage, offsets_of(passages)[:-1])
+        margin = gain * _GAIN_UNIT / (length + _NEUTRAL_BIGRAMS)
         score = _logistic(self.slope * margin + self.intercept)
         return pa.StructArray.from_arrays([margin, score], ["margin", "score"])
 
 
-def fit_toxicity(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:
+def fit_toxicity(
+    examples: DataFrame, smoothing: Smoothing = Smoothing(), passage_bigrams: int = 256
+) -> ToxicityModel:
     """Learn both models and the logistic curve from all rows of ``labelled_texts``.
 
     Words are runs of letters and digits in lower case. A bigram counts once per text, so a text
     that repeats a word a thousand times does not skew its class, and copies of a text count once.
+    Every run of ``passage_bigrams`` is a passage; a shorter text is a single one.
     If a class has no words, all texts score the share of toxic examples, or 0 without any.
     """
     with scratch_scope():
         texts = materialize(examples.select("text", "label").distinct())
-        model = _language_models(texts, smoothing)
+        model = replace(_language_models(texts, smoothing), passage_bigrams=passage_bigrams)
         margins = score_toxicity(texts, model).groupBy(F.round("margin", 3), "label").count()
         # Margins are logarithms of counts, so rounding leaves a bounded number of groups.
         slope, intercept = _fit_curve(*np.array(sorted(margins.collect())).reshape(-1, 3).T)
@@ -141,7 +158,8 @@ def _language_models(texts: DataFrame, smoothing: Smoothing) -> ToxicityModel:
         return (ordinary >= least[ORDINARY]) | (toxic >= least[TOXIC])
 
     own = _has_own_counts(class_texts, totals, smoothing)
-    vocabulary = words.where(frequent("uses") | frequent("followers")).withColumn("own", own)
+    candidates = words.where(F.length("expression") <= _MAX_WORD_CHARS)
+    vocabulary = candidates.where(frequent("uses") | frequent("followers")).withColumn("own", own)
     vocabulary = vocabulary.toArrow().sort_by("expression")
     count_bigrams = partial(_count_bigrams, words=vocabulary["expression"].combine_chunks())
     bigrams = _counted(texts, count_bigrams, "bigint", ["texts"]).where(frequent("texts") & own)
@@ -153,6 +171,7 @@ def _counted(
     texts: DataFrame, count: Callable[[pa.Array], list], key_type: str, measures: list[str]
 ) -> DataFrame:
     """Add up what ``count`` finds in each slice of texts, in one column per measure and class."""
+    combine = dict.fromkeys(measures, F.sum) | {"settings": F.bit_or}
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,16 +180,14 @@ def _counted(
                 for rows in slices(of_class, _SLICE_BYTES):
                     columns = count(of_class[rows])
                     labels = np.full(len(columns[0]), label, np.int32)
-                    yield pa.record_batch([labels, *columns], ["label", "expression", *measures])
+                    yield pa.record_batch([labels, *columns], ["label", "expression", *combine])
 
-    schema = f"label int, expression {key_type}, " + ", ".join(f"{m} bigint" for m in measures)
     sums = [
-        F.sum(F.when(F.col("label") == label, F.col(measure)).otherwise(0)).alias(
-            f"{measure}_{label}"
-        )
-        for measure in measures
+        add_up(F.when(F.col("label") == label, F.col(name)).otherwise(0)).alias(f"{name}_{label}")
+        for name, add_up in combine.items()
         for label in CLASSES
     ]
+    schema = f"label int, expression {key_type}, " + ", ".join(f"{name} bigint" for name in combine)
     return texts.mapInArrow(count_batches, schema).groupBy("expression").agg(*sums)
 
 
@@ -182,11 +199,15 @@ def _has_own_counts(class_texts: np.ndarray, totals: np.ndarray, smoothing: Smoo
     """Whether an expression is common in both classes, or tells them apart.
 
     Common expressions occur in proportion to the number of texts and rare ones in proportion to
-    their length, so a telling one has to depart from both.
+    their length, so a telling one has to depart from both. Near copies and quoted passages are no
+    new evidence: where an expression has fewer settings than texts, only its settings count.
     """
     if not totals.all():
         return F.lit(False)
-    seen = _by_class("texts")
+    unused = [1 - F.bit_count(mask) / _SETTINGS for mask in _by_class("settings")]
+    estimates = zip(_by_class("texts"), [-_SETTINGS * F.log(share) for share in unused])
+    # An estimate gets more leeway as its bits fill up, and is null once all are set.
+    seen = [F.least(texts, n * (1 + n / (2 * _SETTINGS))) for texts, n in estimates]
 
     def evidence(sizes: np.ndarray) -> Column:
         shares = (sizes / sizes.sum()).tolist()
@@ -234,25 +255,41 @@ def _kneser_ney(
 
 
 class _Bigrams(NamedTuple):
-    """Bigrams by text and word, as codes into the ``distinct`` words, which end with START."""
+    """Bigrams in reading order, as codes into the ``distinct`` words, which end with START."""
 
     texts: np.ndarray
     contexts: np.ndarray
     words: np.ndarray
     distinct: pa.Array
 
+    def once_per_text(self) -> "_Bigrams":
+        size = len(self.distinct)
+        first = _first_places((self.texts * size + self.words) * size + self.contexts)
+        return _Bigrams(self.texts[first], self.contexts[first], self.words[first], self.distinct)
+
+    def settings(self) -> np.ndarray:
+        """For each bigram one bit, chosen by the lengths of the words around it."""
+        lengths = pc.binary_length(self.distinct).to_numpy().astype(np.uint32)[self.words]
+        mixed = np.zeros(len(lengths), np.uint32)
+        for distance in _NEIGHBOURS:
+            in_text = np.roll(self.texts, -distance) == self.texts
+            mixed = (mixed + np.roll(lengths, -distance) * in_text) * np.uint32(0x9E3779B1)
+        return np.int64(1) << (mixed // (2**32 // _SETTINGS))
 
-def _distinct_bigrams(texts: pa.Array) -> _Bigrams:
+
+def _bigrams(texts: pa.Array) -> _Bigrams:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     words = split_words(plain, _WORD_BYTES)
-    size = len(words.distinct) + 1
     contexts = np.roll(words.codes, 1)
-    contexts[offsets_of(words.per_text)[:-1][words.per_text > 0]] = size - 1
-    keys = np.sort((owners(words.per_text) * size + words.codes) * size + contexts)
-    text_and_word, contexts = np.divmod(keys[np.diff(keys, prepend=-1) != 0], size)
-    text_of, codes = np.divmod(text_and_word, size)
+    contexts[offsets_of(words.per_text)[:-1][words.per_text > 0]] = len(words.distinct)
     distinct = pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([START])])
-    return _Bigrams(text_of, contexts, codes, distinct)
+    return _Bigrams(owners(words.per_text), contexts, words.codes, distinct)
+
+
+def _first_places(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct key first occurs, in order."""
+    order = np.argsort(keys)
+    return np.sort(np.minimum.reduceat(order, np.flatnonzero(np.diff(keys[order], prepend=-1))))
 
 
 def _word_numbers(distinct: pa.Array, words: pa.Array) -> np.ndarray:
@@ -260,21 +297,29 @@ def _word_numbers(distinct: pa.Array, words: pa.Array) -> np.ndarray:
 
 
 def _count_words(texts: pa.Array) -> list:
-    """Each word with its number of texts, of bigrams that it ends and of those that it starts."""
-    found = _distinct_bigrams(texts)
-    size = len(found.distinct)
-    first_use = np.diff(found.texts * size + found.words, prepend=-1) != 0
+    """Each word with its texts, the bigrams that it ends and that it starts, and its settings."""
+    everywhere = _bigrams(texts)
+    found, size = everywhere.once_per_text(), len(everywhere.distinct)
+    first_use = _first_places(found.texts * size + found.words)
     counted = (found.words[first_use], found.words, found.contexts)
-    return [found.distinct, *[np.bincount(codes, minlength=size) for codes in counted]]
+    settings = np.zeros(size, np.int64)
+    np.bitwise_or.at(settings, everywhere.words, everywhere.settings())
+    return [found.distinct, *[np.bincount(codes, minlength=size) for codes in counted], settings]
 
 
 def _count_bigrams(texts: pa.Array, words: pa.Array) -> list:
-    """Each bigram of the given words with its number of texts."""
-    found = _distinct_bigrams(texts)
+    """Each bigram of the given words with its number of texts and its settings."""
+    found = _bigrams(texts)
     numbers = _word_numbers(found.distinct, words)
     first, second = numbers[found.contexts], numbers[found.words]
-    keys = (first * (len(words) + 1) + second)[np.maximum(first, second) < len(words)]
-    return list(np.unique(keys, return_counts=True))
+    keys = first * (len(words) + 1) + second
+    known = np.flatnonzero(np.maximum(first, second) < len(words))
+    in_text = keys[known] * len(texts) + found.texts[known]
+    order = np.argsort(in_text)
+    known = known[order]
+    starts = np.flatnonzero(np.diff(keys[known], prepend=-1))
+    counts = np.add.reduceat(np.diff(in_text[order], prepend=-1) != 0, starts, dtype=np.int64)
+    return [keys[known[starts]], counts, np.bitwise_or.reduceat(found.settings()[known], starts)]
 
 
 def _fit_curve(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
