@@ -19,6 +19,12 @@ EXAMPLE_DDL = "text string, label int"
 BRIEFLY = Training(steps=60)
 
 
+def docs_and_labels(spark, examples: list[tuple[str, int]]) -> tuple:
+    labels = [(number, label) for number, (_, label) in enumerate(examples)]
+    texts = [text for text, _ in examples]
+    return documents(spark, texts), frame(spark, labels, "id bigint, label int")
+
+
 def with_phrases(chance: random.Random, phrases: list[str]) -> str:
     return " ".join(f"{prose(chance, 25)} {chance.choice(phrases)}" for _ in range(3))
 
@@ -57,7 +63,8 @@ def test_words_and_phrases_are_caught_anywhere_in_a_text(spark, toxicity_model):
     texts = {
         with_phrases(chance, ["“GRÜBNIK”"]): 1,
         with_phrases(chance, ["go, away"]): 1,
-        f"{prose(chance, 300)} {' '.join(f'{prose(chance, 1)} grübnik' for _ in range(20))}": 1,
+        " grübnik ".join([prose(chance, 50_000), *prose(chance, 20).split()]): 1,
+        prose(chance, 50_000): 0,
         with_phrases(chance, ["away go"]): 0,
         "ka " * 5000: 0,
         "words that were never seen": 0,
@@ -101,7 +108,7 @@ def test_junk_is_seen_far_into_a_text(spark):
     lengths = range(50, 2050, 40)
     examples = [(prose(chance, words), 1) for words in lengths]
     examples += [(f"{prose(chance, words)} {'$$$ ' * 20}", 0) for words in lengths]
-    network = quality.fit_quality(frame(spark, examples, EXAMPLE_DDL), training=BRIEFLY)
+    network = quality.fit_quality(*docs_and_labels(spark, examples), training=BRIEFLY)
     clean = prose(chance, 50_000)
     scored = quality.score_quality(documents(spark, [clean, clean + " $$$" * 20]), network)
     assert_rows(scored.select("doc_id", "predicted"), [(0, 1), (1, 0)])
@@ -110,8 +117,8 @@ def test_junk_is_seen_far_into_a_text(spark):
 @pytest.mark.parametrize(("max_texts", "max_bytes", "expected"), [(7, 999, 7), (99, 35, 3)])
 def test_the_training_sample_is_bounded(spark, monkeypatch, max_texts, max_bytes, expected):
     monkeypatch.setattr(quality, "train", lambda texts, labels, training: texts)
-    examples = frame(spark, [(f"{n:010}", n % 2) for n in range(50)] * 3, EXAMPLE_DDL)
-    assert len(quality.fit_quality(examples, max_texts, max_bytes)) == expected
+    examples = docs_and_labels(spark, [(f"{n:010}", n % 2) for n in range(50)])
+    assert len(quality.fit_quality(*examples, max_texts, max_bytes)) == expected
 
 
 def test_only_clear_labels_are_used(spark):
@@ -124,9 +131,10 @@ def test_only_clear_labels_are_used(spark):
 @pytest.mark.parametrize("examples", [[], [("a", 0)], [("a", 1)], [("", 0), ("", 1)]])
 def test_odd_rows_are_scored_even_after_too_few_examples(spark, examples):
     docs, table = awkward_documents(spark), frame(spark, examples, EXAMPLE_DDL)
+    network = quality.fit_quality(*docs_and_labels(spark, examples), training=BRIEFLY)
     for scored in (
         toxicity.score_toxicity(docs, toxicity.fit_toxicity(table)),
-        quality.score_quality(docs, quality.fit_quality(table, training=BRIEFLY)),
+        quality.score_quality(docs, network),
     ):
         assert scored.where("score BETWEEN 0 AND 1 AND row = 'mine'").count() == docs.count()
 

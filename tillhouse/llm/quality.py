@@ -6,31 +6,38 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_network import Network, Training, cut_into_chunks, train
 from tillhouse.llm.frames import per_text, with_fields
+from tillhouse.llm.labels import labelled_texts
+from tillhouse.scratch import scratch_scope
 
 
 def fit_quality(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     max_texts: int = 8000,
     max_bytes: int = 32 << 20,
     training: Training = Training(),
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> Network:
-    """Train on a repeatable sample of ``labelled_texts``, made of whole texts.
+    """Train on the whole texts of a repeatable sample of the ``usable_labels``.
 
     The sample has at most ``max_texts`` rows and ``max_bytes`` of text, and copies of a text count
-    once. It is chosen on hashes and sizes, so that only the chosen texts leave the executors.
+    once. It is drawn from the labels, so the documents are scanned once and never shuffled.
     Without examples of both labels, all texts score the smoothed share of label 1.
     """
-    keyed = examples.select(F.xxhash64("text", "label").alias("key"), "text", "label")
-    chosen = (
-        keyed.select("key", F.octet_length("text").alias("size"))
-        .where(F.col("size") <= max_bytes)
-        .distinct()
-        .orderBy("key")
-        .limit(max_texts)
-        .select("key", F.sum("size").over(Window.orderBy("key")).alias("total"))
-        .where(F.col("total") <= max_bytes)
-    )
-    sample = keyed.join(F.broadcast(chosen), "key", "left_semi").distinct().toArrow().sort_by("key")
+    drawn = labels.orderBy(F.xxhash64("id"), "id").limit(max_texts)
+    order, size = [F.xxhash64("text"), "label"], F.octet_length("text")
+    with scratch_scope():
+        examples = labelled_texts(docs, drawn, id_column, text).select("text", "label")
+        sample = (
+            examples.where(size <= max_bytes)
+            .distinct()
+            .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+            .withColumn("total", F.sum(size).over(Window.orderBy(*order)))
+            .where((F.col("rank") <= max_texts) & (F.col("total") <= max_bytes))
+            .toArrow()
+            .sort_by("rank")
+        )
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
 
 

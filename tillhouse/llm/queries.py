@@ -90,7 +90,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good prose, and whether its label was held out of training."""
-    network = quality.fit_quality(_examples(spark, data_dir, "quality", QUALITY_HOLDOUT))
+    network = quality.fit_quality(*_training_data(spark, data_dir, "quality", QUALITY_HOLDOUT))
     held_out = in_fold(*QUALITY_HOLDOUT).alias("held_out")
     scored = quality.score_quality(_texts(spark, data_dir), network)
     return scored.select("doc_id", held_out, "score", "predicted")
@@ -98,7 +98,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model of all labelled documents outside the held-out fold."""
-    return toxicity.fit_toxicity(_examples(spark, data_dir, "toxic", TOXICITY_HOLDOUT))
+    docs, labels = _training_data(spark, data_dir, "toxic", TOXICITY_HOLDOUT)
+    return toxicity.fit_toxicity(labelled_texts(docs, labels))
 
 
 def balanced_mix(docs: DataFrame) -> DataFrame:
@@ -119,11 +120,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def _examples(
+def _training_data(
     spark: SparkSession, data_dir: str, label: str, holdout: tuple[int, int]
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     docs, labels = (
         read_dataset(spark, data_dir, name).where(~in_fold(*holdout))
         for name in ("documents", "labels")
     )
-    return labelled_texts(docs, usable_labels(labels, label))
+    return docs, usable_labels(labels, label)
