@@ -41,7 +41,7 @@ def test_close_fingerprints_always_share_a_mask(blocks, flipped):
     assert any(mask & difference == 0 for mask in simhash.block_masks(blocks, 4))
 
 
-@pytest.mark.parametrize(("tile_size", "blocks"), [(1024, None), (8, 5), (8, 6)])
+@pytest.mark.parametrize(("tile_size", "blocks"), [(1024, None), (32, 6), (12, 5)])
 def test_links_connect_exactly_the_close_fingerprints(spark, tile_size, blocks):
     chance = random.Random(3)
 
@@ -51,7 +51,7 @@ def test_links_connect_exactly_the_close_fingerprints(spark, tile_size, blocks):
     chain, centre = [chance.getrandbits(64)], chance.getrandbits(64)
     for _ in range(150):
         chain.append(flipped(chain[-1], chance.choice([4, 4, 4, 5])))
-    crowd = [flipped(centre, chance.randrange(9), among=30) for _ in range(300)]
+    crowd = [flipped(centre, chance.randrange(9), among=50) for _ in range(400)]
     prints = dict(enumerate(sorted({*chain, *crowd})))
     table = frame(spark, [(n, signed(p)) for n, p in prints.items()], "doc long, fingerprint long")
     links = simhash.link_fingerprints(table, 4, tile_size, blocks).select("src.doc", "dst.doc")

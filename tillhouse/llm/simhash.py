@@ -2,13 +2,15 @@
 
 Two fingerprints that differ in at most ``d`` bits agree on all but ``d`` of any blocks that their
 bits are split into. Fingerprints are therefore joined on blocks, and only those that meet are
-compared (Manku, Jain and Das Sarma, 2007). Equal fingerprints take part once, a crowded bucket is
-cut into tiles, and a task passes on a spanning forest of its links instead of the pairs.
+compared (Manku, Jain and Das Sarma, 2007). Equal fingerprints take part once, and a task passes on
+a spanning forest of its links instead of the pairs. A crowded bucket is cut into a few tiles. The
+members of one that would need more are split again into finer blocks, so that even a huge group of
+near copies costs a bounded number of comparisons for each fingerprint.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 from math import comb
 
 import numpy as np
@@ -29,6 +31,9 @@ _COMPARISONS_PER_SHUFFLE = 100
 
 # Bucket sizes are estimated from a sample in which a full tile has this many fingerprints.
 _SAMPLED_PER_TILE = 32
+_MAX_TILES = 16
+
+_SHINGLES_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: str = "text", shingle_words: int = 4) -> Column:
@@ -103,13 +108,21 @@ def link_fingerprints(
     entries = prints.select("doc", "fingerprint", F.explode(masks).alias("mask")).select(
         "doc", "fingerprint", bucket.alias("bucket")
     )
+    crowded = _crowded_buckets(entries, tile_size)
+    sized, overfull = entries.join(crowded, "bucket", "left"), F.col("tiles") > _MAX_TILES
     end = "struct<doc: bigint, fingerprint: bigint>"
-    return (
-        _in_cells(entries, tile_size)
+    links = (
+        _in_cells(sized.where(~overfull.eqNullSafe(True)))
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(partial(_verify, max_distance=max_distance), f"src {end}, dst {end}")
     )
+    if crowded.where(overfull).isEmpty():
+        return links
+    # A close pair that met only in such buckets has both its ends among their members.
+    members = materialize(sized.where(overfull).select("doc", "fingerprint").distinct())
+    finer = min(blocks + max(2, blocks // 2), _BITS)
+    return links.union(link_fingerprints(members, max_distance, tile_size, finer))
 
 
 def block_masks(blocks: int, max_distance: int) -> list[int]:
@@ -154,36 +167,36 @@ def _cheapest_split(prints: int, max_distance: int) -> int:
     return min(range(max_distance + 1, _BITS + 1), key=cost)
 
 
-def _in_cells(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Give each bucket a ``cell``, and a crowded bucket one for each pair of its tiles."""
+def _crowded_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets that need more than two ``tiles``. A misjudged one only takes longer."""
     thinning = max(1, tile_size // _SAMPLED_PER_TILE)
-    tiles = F.ceil(F.count("*") * thinning / tile_size)
-    crowded = materialize(
+    return materialize(
         entries.where(F.pmod(F.hash("fingerprint"), F.lit(thinning)) == 0)
         .groupBy("bucket")
-        .agg(tiles.alias("tiles"))
+        .agg(F.ceil(F.count("*") * thinning / tile_size).alias("tiles"))
         .where("tiles > 2")
     )
+
+
+def _in_cells(entries: DataFrame) -> DataFrame:
+    """Give each bucket a ``cell``, and a crowded bucket one for each pair of its ``tiles``."""
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")), F.col("other")
     others = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)
     cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return (
-        entries.join(crowded, "bucket", "left")
-        .withColumn("other", F.explode_outer(others))
-        .select(cell.alias("cell"), "doc", "fingerprint")
-    )
+    paired = entries.withColumn("other", F.explode_outer(others))
+    return paired.select(cell.alias("cell"), "doc", "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    majorities = np.zeros((len(texts), _BITS), bool)
-    for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
+    leads = np.zeros((len(texts), _BITS), np.int64)
+    for lead, text in zip(leads, texts.cast(pa.large_binary()).to_pylist()):
         words = text.lower().split()
-        shifted = [words[shift:] for shift in range(min(shingle_words, len(words)))]
-        shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(0, dtype=np.int32)
-        majorities[row] = votes > len(hashes) // 2
-    return pa.array(np.packbits(majorities).view(np.int64))
+        shifted = [islice(words, shift, None) for shift in range(min(shingle_words, len(words)))]
+        hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED))
+        while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
+            bits = np.unpackbits(some.view(np.uint8)).reshape(-1, _BITS)
+            lead += 2 * bits.sum(axis=0, dtype=np.int32) - len(some)
+    return pa.array(np.packbits(leads > 0).view(np.int64))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
