@@ -3,13 +3,13 @@
 import math
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import with_clashing_columns
 from tests.samples import frame
 from tillhouse.llm.queries import nearest_vectors
+from tillhouse.llm.queries_sql import NEAREST_VECTORS
 from tillhouse.llm.search import branch_and_bound, quantize, top_inner_products
 
 DDL = "vec_id bigint, vector array<bigint>"
@@ -31,7 +31,7 @@ def best_of_all(vectors: dict[int, list[int]], queries: list[int], k: int = 5) -
 @pytest.mark.parametrize(
     ("count", "dimensions", "largest", "options"),
     [
-        (600, 70, 100, {"block_queries": 7, "shard_candidates": 50}),
+        (600, 70, 100, {"cell_components": 700}),
         (600, 33, 1, {}),
         (300, 40, 10**8, {}),
         (20_000, 20, 50, {}),
@@ -71,8 +71,5 @@ def test_a_query_may_find_itself_and_empty_sides_find_nothing(spark):
         assert top_inner_products(queries, candidates).collect() == []
 
 
-def test_the_query_matches_brute_force(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
-    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in table}
-    queries = [number for number in vectors if number % 50 == 0]
-    assert_rows(nearest_vectors(spark, sample_dir), best_of_all(vectors, queries))
+def test_the_query_matches_its_sql(spark, sample_dir):
+    assert_matches_sql(nearest_vectors(spark, sample_dir), NEAREST_VECTORS, sample_dir)

@@ -45,8 +45,7 @@ def top_inner_products(
     skip_own_id: bool = True,
     id_column: str = "vec_id",
     vector: str = "vector",
-    block_queries: int = 4096,
-    shard_candidates: int = 16384,
+    cell_components: int = 1 << 21,
 ) -> DataFrame:
     """The ``k`` best candidates of each query: ``query_id``, ``rank``, their id and ``score``.
 
@@ -54,11 +53,14 @@ def top_inner_products(
     id, and a query gets fewer rows only if there are fewer candidates. A shorter vector is padded
     with zeros. Rows that share an id count once, with the greatest of their vectors. A row takes
     no part if its id, its vector or a component is null, or if its squared norm overflows a long.
+    A task holds about ``cell_components`` numbers of each side at a time.
     """
     asked, held = (_usable(side, id_column, vector) for side in (queries, candidates))
-    blocks = max(1, -(-asked.count() // block_queries))
+    dimensions = asked.union(held).agg(F.max("dimensions")).first()[0] or 1
+    cell_rows = max(1, cell_components // dimensions)
+    blocks = max(1, -(-asked.count() // cell_rows))
     tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(-(-held.count() // shard_candidates), -(-tasks // blocks))
+    shards = max(-(-held.count() // cell_rows), -(-tasks // blocks))
 
     def on_grid(rows: DataFrame, block: Column, shard: Column) -> DataFrame:
         spread = rows.withColumn("block", block).withColumn("shard", shard)
@@ -133,6 +135,7 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
         .where(F.col("id").isNotNull() & (squared_norm < 2.0**63))
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))
+        .withColumn("dimensions", F.size("vector"))
     )
 
 
@@ -145,7 +148,8 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: b
         best, floors = np.empty((3, 0), np.int64), np.full(len(query_ids[few]), -np.inf)
         for tile in _strides(len(candidate_ids), _CANDIDATES_AT_ONCE):
             allowed = (query_ids[few, None] != candidate_ids[tile]) | (not skip_own_id)
-            rows, columns, scores = branch_and_bound(asked[:, few], held[:, tile], allowed, floors, k)
+            sides = asked[:, few], held[:, tile]
+            rows, columns, scores = branch_and_bound(*sides, allowed, floors, k)
             best = np.hstack([best, [rows, candidate_ids[tile][columns], scores]])
             best = best[:, np.lexsort([best[1], -best[2], best[0]])]
             rank = places(np.bincount(best[0])) + 1
