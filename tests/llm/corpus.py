@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "One",
-    "Ünï Çödé 😀 no break here \x1cx \x00 İ",
+    "Ünï Çödé 😀 no\xa0break\u2028here \x1cx \x00 İ",
     "\n\na\n\na\r\na\n \n \n",
     "x" * 70_000,
     "<|endoftext|> #*$%&|<> it's   spaced \n out ",

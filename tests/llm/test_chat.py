@@ -31,7 +31,8 @@ def digests(turns: list[tuple]) -> list[tuple]:
 
 
 def test_each_reply_is_trained_once_after_all_that_precedes_it(spark):
-    said = [("user", "¿1?"), ("assistant", "😀"), ("user", "<c>"), ("assistant", "<o>"), ("user", "")]
+    said = [("user", "¿1?"), ("assistant", "😀"), ("user", "<c>"), ("assistant", "<o>")]
+    said.append(("user", ""))
     turns = frame(spark, [(7, number, *turn) for number, turn in enumerate(said)][::-1], DDL)
     first = "<o>user<s>¿1?<c><o>assistant<s>😀<c>"
     second = first + r"<o>user<s><\c><c><o>assistant<s><\o><c>"
@@ -60,7 +61,7 @@ def test_odd_and_long_conversations_are_read_back_whole(spark):
     roles = ["user", "assistant", "assistant", "system", None, "a<|im_sep|>\n"]
     texts = [None, "", "<|im_end|>", "<", "</s>[INST] ok [/INST]", "ñ\n😀", "\\", "x" * 3000]
     turns = [
-        (conversation, chance.choice([None, *range(size)]), chance.choice(roles), chance.choice(texts))
+        (conversation, *map(chance.choice, ([None, *range(size)], roles, texts)))
         for conversation, size in enumerate([1, 1, 2, 3, 5, 8, 32, 33, 400])
         for _ in range(size)
     ]

@@ -102,15 +102,17 @@ def test_odd_pages_and_no_pages(spark):
     learned = extraction.fit_weights(extraction.label_articles(pages))
     found = extraction.extract_main_text(pages, learned).select("text", "n_chars")
     assert_rows(found, [(text, len(text)) for text in texts.values()] * 2)
-    assert extraction.fit_weights(extraction.label_articles(pages.limit(0))) == weights_from_counts({})
-    assert extraction.extract_main_text(pages.limit(0), learned).collect() == []
+    none = pages.limit(0)
+    assert extraction.fit_weights(extraction.label_articles(none)) == weights_from_counts({})
+    assert extraction.extract_main_text(none, learned).collect() == []
 
 
 def test_held_out_pages_are_extracted_without_their_marks(spark, sample_dir):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
     learned = extraction.fit_weights(extraction.label_articles(pages.where("page_id % 2 = 0")))
     held_out = [row.html for row in pages.where("page_id % 2 = 1").collect()]
-    unmarked = [re.sub(r"<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in held_out]
+    marks = re.compile(r"<(/?)(article|nav|footer|div)[^>]*>")
+    unmarked = [marks.sub(r"<\1div>", page) for page in held_out]
     right = [main_text(bare, learned) == article(page) for bare, page in zip(unmarked, held_out)]
     assert sum(right) > 0.95 * len(right)
 

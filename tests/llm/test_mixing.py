@@ -44,7 +44,9 @@ def test_every_prefix_of_a_period_is_within_one_block(weights):
     assert largest_deviation(stream, dict(enumerate(weights))) < 1
 
 
-@pytest.mark.parametrize("weights", [{"a": 10, "b": 1, None: 2}, {"a": 0.62, "b": 0.07, None: 0.31}])
+@pytest.mark.parametrize(
+    "weights", [{"a": 10, "b": 1, None: 2}, {"a": 0.62, "b": 0.07, None: 0.31}]
+)
 def test_the_stream_keeps_the_weights_by_cutting_and_repeating(spark, weights):
     docs = sourced(spark, {"a": 50, "b": 900, None: 200, "unweighted": 5})
     mixed = mixing.mix_sources(docs, weights, slots=300, block_size=1)
@@ -86,7 +88,8 @@ def test_quotas_cap_only_dominant_sources():
 def test_odd_rows_and_no_rows(spark):
     docs = awkward_documents(spark).withColumn("source", F.lit(None).cast("string"))
     mixed = mixing.mix_sources(docs, {None: 1}, slots=100, max_epochs=1)
-    assert_rows(mixing.in_mixed_order(mixed).select("text", "row"), rows(docs.select("text", "row")))
+    stream = mixing.in_mixed_order(mixed)
+    assert_rows(stream.select("text", "row"), rows(docs.select("text", "row")))
     assert mixed.select("source_offset").distinct().count() == docs.count()
     assert mixing.mix_sources(docs.limit(0), {}, slots=0).collect() == []
     with pytest.raises(ValueError, match="not negative"):

@@ -30,7 +30,7 @@ def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ())
     if not lengths:
         return len(loads)
     first, *rest = lengths
-    choices = {tuple(sorted([*loads[:n], load + first, *loads[n + 1 :]])) for n, load in enumerate(loads)}
+    choices = [(*loads[:n], load + first, *loads[n + 1 :]) for n, load in enumerate(loads)]
     fitting = [choice for choice in choices if max(choice) <= capacity]
     return min(fewest_bins(rest, capacity, choice) for choice in [*fitting, (*loads, first)])
 
@@ -85,7 +85,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 20_000)
     chance, definition = random.Random(12), read_tokenizer(name)
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
-    pieces = [*"abZ1.,×' '  \n\t\x1c\x85  é😀", "'s", "<|endoftext|>", "the"]
+    pieces = [*"abZ1.,×' '  \n\t\x1c\x85\xa0\u2003é😀", "'s", "<|endoftext|>", "the"]
     for _ in range(5):
         texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(500)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

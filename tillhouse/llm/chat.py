@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import whole_text
+
 # The examples of a conversation grow with the square of its length, so a task writes only so many.
 _EXAMPLES_PER_TASK = 32
 
@@ -52,8 +54,8 @@ class ChatTemplate:
         """The ``role`` and ``text`` of each turn of a formatted example."""
 
         def turn(piece: Column) -> Column:
-            role = F.substr(F.substring_index(piece, self.separator, 1), F.lit(len(self.opening) + 1))
-            text = F.substring_index(piece, self.separator, -1)
+            header, text = (F.substring_index(piece, self.separator, side) for side in (1, -1))
+            role = F.substr(header, F.lit(len(self.opening) + 1))
             return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.closing)), ""), turn)
@@ -83,11 +85,8 @@ def expand_replies(
     by role and text. Repeated rows are separate turns, and rows without ``conv_id`` belong to no
     conversation. Other columns are ignored. No row is larger than the longest example.
     """
-    turn = F.struct(
-        F.col("turn").isNull(),
-        F.col("turn"),
-        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
-    )
+    role, text = (whole_text(name).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.col("turn").isNull(), "turn", role, text)
 
     def example_end(said: Column, place: Column) -> Column:
         is_reply, is_final = said.role == assistant, place == F.size("turns") - 1

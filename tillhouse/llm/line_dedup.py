@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import row_identity, spare_name, with_spare_columns
 from tillhouse.llm.patience import Alignment
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_only
 
 _IDENTITY = ["doc", "digest"]
 _PADDING = " \t\v\f\r"
@@ -36,10 +36,13 @@ def remove_common_blocks(
     are. A null id counts as the largest. Rows with equal ids do not affect each other, so repeated
     rows get the same result. Repeats within a single document are left alone.
     """
-    outlines = materialize(_outlines(docs, id_column, text))
-    pairs = materialize(overlapping_pairs(outlines, min_block_chars))
-    deletions = materialize(_aligned_lines(pairs, outlines, min_block_chars))
 
+    def common_lines() -> DataFrame:
+        outlines = materialize(_outlines(docs, id_column, text))
+        pairs = materialize(_overlapping_pairs(outlines, min_block_chars))
+        return _aligned_lines(pairs, outlines, min_block_chars)
+
+    deletions = materialize_only(docs.sparkSession, common_lines)
     rows, identity = with_spare_columns(docs, row_identity(id_column, text))
     gone = spare_name(rows, "gone")
     # A hash join spares the sort of all texts; its build side holds line numbers only.
@@ -49,7 +52,7 @@ def remove_common_blocks(
     return marked.withColumns({text: edited, "removed_lines": removed}).drop(*identity, gone)
 
 
-def overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """Pair each document with the ``earlier`` ones that first had its rarest shared anchors."""
     anchors = materialize(_anchors(outlines, min_block_chars))
     shared = materialize(

@@ -42,7 +42,7 @@ def pack_pieces(
     numbered, (key,) = with_spare_columns(pieces, {"key": F.monotonically_increasing_id()})
     stored = materialize(numbered)
     partitions = max(1, -(-stored.count() // partition_pieces))
-    draw = F.xxhash64(F.coalesce(F.col(id_column).cast("string"), F.col(key).cast("string")), "piece")
+    draw = F.nvl2(id_column, F.xxhash64(id_column, "piece"), F.xxhash64(key))
     items = stored.select(F.col(key), "length", F.pmod(draw, F.lit(partitions))).toDF(*_PLAN[:3])
 
     def pack(partition: pd.DataFrame) -> pd.DataFrame:
