@@ -55,17 +55,17 @@ def load_from_last_date(table: Table, checked: DataFrame, look_back_days: int =
 
 def apply_change_feed(table: Table, changes: DataFrame) -> None:
     """Apply the last add, change or delete of each sale, whatever the stored row's time."""
-    apply_deciding_changes(table, latest_changes(changes, SALE_KEY, CHANGE_ORDER))
+    deciding = latest_changes(changes, SALE_KEY, CHANGE_ORDER)
+    table.merge(fitted_to(table, deciding), change_merge(table))
 
 
-def apply_deciding_changes(table: Table, deciding: DataFrame) -> None:
-    """Apply changes that have been reduced to one per sale.
+def change_merge(table: Table) -> Merge:
+    """The merge for changes that have been reduced to one per sale and ``fitted_to`` the table.
 
     A change sets the measures, the amount and the time. Name and lineage stay as they were stored.
     """
     others = [name for name in table.schema.names if name not in _CHANGEABLE]
-    merge = partial(apply_changes, keys=SALE_KEY, preserve=others)
-    table.merge_changes(fitted_to(table, deciding), merge)
+    return partial(apply_changes, keys=SALE_KEY, preserve=others)
 
 
 def refresh_days(gold: Table, silver: Table, touched: DataFrame) -> None:

@@ -109,8 +109,10 @@ class Warehouse:
         catalog_row = ["_source_file", "_ingest_ts", "row_id"]
         self.rejected_products.append_new(split_valid(checked).rejected, catalog_row)
         with scratch_scope():
-            self._rename_products()
-            self._release_sales()
+            released = materialize(self._newly_listed_sales())
+            # The fact comes first: after a stop, a row may be in both tables but never in neither.
+            self._refresh_fact(self._fact_rows(released))
+            self._quarantine(released)
         return self.register()
 
     def sale_status(self, sales: DataFrame) -> DataFrame:
@@ -148,28 +150,25 @@ class Warehouse:
             deletes = stored.withColumn("op", F.lit(DELETE))
             self.fact.merge(deletes, partial(apply_changes, keys=SALE_KEY))
 
-    def _rename_products(self) -> None:
-        """Rewrite the days on which a sale shows another name or category than the dimension."""
+    def _newly_listed_sales(self) -> DataFrame:
+        """The new verdicts on the quarantined sales whose product has since been listed."""
+        unknown = F.col("_reason").contains(PRODUCT_UNKNOWN)
+        waiting = unpack_rows(self.rejected_sales.read().where(unknown))
+        checked = products.check_sales(waiting, self.dimension.read())
+        return judged_rows(checked, "row_id").where(~unknown)
+
+    def _refresh_fact(self, released: DataFrame) -> None:
+        """Rewrite the days that gain a sale or show an outdated name or category."""
         shown = F.struct(*_SHOWN_IN_FACT)
         current = self.dimension.read().select("id_producto", shown.alias("now"))
         outdated = self.fact.read().join(current, "id_producto").where(shown != F.col("now"))
 
-        def renamed(stored: DataFrame) -> DataFrame:
+        def refreshed(stored: DataFrame) -> DataFrame:
             latest = {name: F.coalesce("now", shown)[name] for name in _SHOWN_IN_FACT}
-            return stored.join(current, "id_producto", "left").withColumns(latest)
+            renamed = stored.join(current, "id_producto", "left").withColumns(latest).drop("now")
+            return upsert_newer(renamed, released, SALE_KEY, self.arrival)
 
-        self.fact.rewrite(outdated, renamed)
-
-    def _release_sales(self) -> None:
-        """Judge again the quarantined sales whose product has since been listed."""
-        unknown = F.col("_reason").contains(PRODUCT_UNKNOWN)
-        waiting = unpack_rows(self.rejected_sales.read().where(unknown))
-        checked = products.check_sales(waiting, self.dimension.read())
-        judged = materialize(judged_rows(checked, "row_id").where(~unknown))
-        # The fact comes first: after a stop, a row may be in both tables but never in neither.
-        by_arrival = partial(upsert_newer, keys=SALE_KEY, version=self.arrival)
-        self.fact.merge(self._fact_rows(judged), by_arrival)
-        self._quarantine(judged)
+        self.fact.rewrite(outdated.select("fecha").union(released.select("fecha")), refreshed)
 
     def register(self) -> Database:
         """Create the missing SQL tables and both daily views, and refresh those that exist."""

@@ -1,13 +1,12 @@
 """Applying a change feed to stored sales as it arrives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.merge import latest_changes
-from tillhouse.plans.maintenance import CHANGE_ORDER, apply_deciding_changes
+from tillhouse.plans.maintenance import CHANGE_ORDER, change_merge
 from tillhouse.sales.schema import SALE_KEY, SALE_VALUES_DDL
+from tillhouse.sales.tables import fitted_to
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import Schedule, read_parquet_stream
 
@@ -25,5 +24,8 @@ def apply_change_stream(changes: DataFrame, table: Table, schedule: Schedule) ->
     The stream's state holds the deciding change of every sale changed so far, deletes included,
     so a late change can neither undo a newer one nor revive a deleted sale.
     """
-    deciding = latest_changes(changes, SALE_KEY, CHANGE_ORDER)
-    return schedule.for_each_batch(deciding, partial(apply_deciding_changes, table), "update")
+
+    def apply(deciding: DataFrame) -> None:
+        table.merge_changes(fitted_to(table, deciding), change_merge(table))
+
+    return schedule.for_each_batch(latest_changes(changes, SALE_KEY, CHANGE_ORDER), apply, "update")
