@@ -80,7 +80,7 @@ def load_new_files(
     _clean(lake, delivery, run_time, rules, on_step)
     record_loaded(lake.ledger, delivery, run_time, label)
     on_step("ledger")
-    return delivery.files
+    return delivery.manifest.count()
 
 
 def ingest_bronze(
@@ -90,7 +90,7 @@ def ingest_bronze(
     label: str | None = None,
     listing: DataFrame | None = None,
 ) -> Delivery:
-    """Append the records of all pending drops to bronze, batch by batch, and tell which they are."""
+    """Append all pending drops to bronze, batch by batch, and tell which files those are."""
     spark = lake.spark
     delivery = pending_files(lake.ledger, listing or list_drops(spark, drop_dir))
     for batch in delivery.batches():
@@ -104,7 +104,7 @@ def _clean(
     lake: SalesLake, delivery: Delivery, run_time: datetime, rules: RuleSet, on_step: Progress
 ) -> None:
     """Take a delivery from bronze to quarantine and silver, in one merge for all its batches."""
-    if not delivery.files:
+    if not delivery.has_files:
         return
     on_step("bronze")
 

@@ -80,8 +80,8 @@ class SalesLake:
         self.bronze.append_new(records, self.row_identity, batches=manifest)
 
     def bronze_of(self, manifest: DataFrame) -> DataFrame:
-        """The stored records of the manifest's files."""
-        nearby = self.bronze.read_touched(manifest).drop(*self.bronze.partitions)
+        """The stored records of the manifest's files. A first load has no others to pass over."""
+        nearby = self.bronze.read_touched(manifest) if self.ledger.exists() else self.bronze.read()
         return nearby.join(manifest.select("_batch_id"), "_batch_id", "left_semi")
 
     def load(self, raw: DataFrame, rules: RuleSet) -> None:
@@ -209,7 +209,6 @@ class SalesLake:
         """
         bronze = self.bronze.read() if bronze is None else bronze
         figures = reports.sales_figures(bronze, self.silver.read(), self.quarantine.read(), cap)
-        figures = checkpoint(figures)
         document = reports.sales_document(figures, self.locations(), run_time, cap)
         write_markdown(self.spark, self.report_path, document)
         return figures.select("section", "label", "value")

@@ -18,10 +18,10 @@ _FILE_STATE = ["_source_file", "size_bytes", "mtime"]
 
 
 class Delivery(NamedTuple):
-    """The manifest of the files to load together, and how many they are."""
+    """The manifest of the files to load together, and whether there are any."""
 
     manifest: DataFrame
-    files: int
+    has_files: bool
 
     def listing(self) -> DataFrame:
         return self.manifest.select(*_FILE_STATE).toDF(*FILE_COLUMNS)
@@ -35,7 +35,7 @@ def pending_files(ledger: Table, listing: DataFrame) -> Delivery:
     manifest = drop_manifest(listing)
     if ledger.exists():
         manifest = materialize(manifest.join(ledger.read(), _FILE_STATE, "left_anti"))
-    return Delivery(manifest, manifest.count())
+    return Delivery(manifest, not manifest.isEmpty())
 
 
 def file_status(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -75,6 +75,7 @@ def record_loaded(
 
     ``ingest_time`` is the time with which their records competed, if that is not ``run_time``.
     """
-    if delivery.files:
-        loaded = add_load(delivery.manifest, run_time if ingest_time is None else ingest_time, label)
+    if delivery.has_files:
+        competed_at = run_time if ingest_time is None else ingest_time
+        loaded = add_load(delivery.manifest, competed_at, label)
         ledger.append(loaded.withColumn("loaded_at", F.lit(run_time)))

@@ -154,8 +154,8 @@ class SiteBuild:
 
     def _unique_among(self, names: DataFrame, changes: DataFrame) -> DataFrame:
         """The ``unique_names`` among the given ones, once the changes are applied."""
-        files = _BY_PATH(self.file_names.read_touched(names).select("name", "slug", "path"), changes)
-        return unique_names(files.join(names, "name", "left_semi"))
+        stored = self.file_names.read_touched(names).select("name", "slug", "path")
+        return unique_names(_BY_PATH(stored, changes).join(names, "name", "left_semi"))
 
     def _relinked(self, changes: DataFrame) -> DataFrame:
         """The pages that link to a name which has become unique or ambiguous, or has moved."""

@@ -64,7 +64,7 @@ class StagedChain:
         """Stage one: split each new CSV drop into bronze and a quarantine of its own."""
         listing = listing or list_drops(self.spark, drop_dir)
         delivery = pending_files(self.ledger, listing.where(F.col("path").endswith(".csv")))
-        if delivery.files:
+        if delivery.has_files:
             records = read_csv_drops(self.spark, drop_dir, SALE_CELLS, delivery.listing())
             records = add_load(records.drop("_extra"), run_time)
             checked = first_failure_rules().check(records)

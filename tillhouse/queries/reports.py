@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.columns import spread
 from tillhouse.plans.bronze_etl import run_bronze_etl
 from tillhouse.plans.staged import StagedChain
 from tillhouse.plans.warehouse import Warehouse
@@ -26,7 +27,7 @@ from tillhouse.sources.exports import write_markdown
 def sales_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main report: KPIs, top products, latest days, row counts and rejection reasons."""
     lake, bronze = lake_for_raw_sales(spark, data_dir, output), raw_sales(spark, data_dir)
-    lake.load(bronze, strict_rules(LIMITS))
+    lake.load(spread(bronze), strict_rules(LIMITS))
     return lake.write_report(RUN_TIME, bronze)
 
 

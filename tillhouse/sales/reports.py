@@ -5,9 +5,11 @@ further table cells in ``details``.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC, datetime
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tillhouse.operators.ordering import top
 from tillhouse.sales import metrics
 from tillhouse.sales.quality import reason_counts
 from tillhouse.scratch import checkpoint
+from tillhouse.session import side_by_side
 from tillhouse.sources.exports import NO_DATA, UNDEFINED, Block, markdown_rows, markdown_table
 
 RECENT_DAYS = 20
@@ -27,52 +30,62 @@ def sales_figures(
 ) -> DataFrame:
     """The main report: KPIs over all silver, and products and days under the price cap.
 
-    Silver is scanned once, into cells from which every section is derived.
+    Silver is scanned once, into cells from which its sections are derived. Every section has a
+    fixed, small number of rows, and they are computed side by side.
     """
-    cells = checkpoint(metrics.report_cells(silver, cap))
-    earned, lines, pos, day = map(F.col, ("importe", "lineas", "pos", "fecha"))
-    kpis = metrics.roll_up(
-        cells,
-        [],
-        F.min(day).alias("periodo_ini"),
-        F.max(day).alias("periodo_fin"),
-        or_zero(F.sum(F.when(~F.col("bajo_tope"), lines))).alias("sobre_tope"),
+    spark = silver.sparkSession
+
+    def fetched(*sections: Callable[[], DataFrame]) -> DataFrame:
+        steps = [lambda section=section: section().toArrow() for section in sections]
+        rows = pa.concat_tables(side_by_side(spark, *steps), promote_options="default")
+        return spark.createDataFrame(rows)
+
+    def of_silver() -> DataFrame:
+        cells = checkpoint(metrics.report_cells(silver, cap))
+        return fetched(*[partial(section, cells) for section in (_totals, _products, _days)])
+
+    def of_other_layers() -> DataFrame:
+        pos = F.col("pos")
+        reason = _figure("motivo", F.col("reason"), F.col("filas"), pos)
+        reasons = _figures(reason_counts(quarantine).where(pos <= 3), reason)
+        counts = _row_count(bronze, "bronce"), _row_count(quarantine, "cuarentena")
+        return union_by_name([reasons, *counts])
+
+    return fetched(of_silver, of_other_layers)
+
+
+def _totals(cells: DataFrame) -> DataFrame:
+    earned, lines = F.col("importe"), F.col("lineas")
+    more = {
+        "periodo_ini": F.min("fecha"),
+        "periodo_fin": F.max("fecha"),
+        "sobre_tope": or_zero(F.sum(F.when(~F.col("bajo_tope"), lines))),
+    }
+    return _figures(
+        metrics.roll_up(cells, [], *[value.alias(name) for name, value in more.items()]),
+        _figure("kpi", "ingresos", money_text(earned)),
+        _figure("kpi", "transacciones", lines),
+        _figure("kpi", "ticket_medio", mean_in_cents(earned, lines)),
+        *[_figure("kpi", name, F.col(name)) for name in more],
+        _figure("calidad", "plata", lines),
     )
-    capped, product = cells.where("bajo_tope"), ["id_producto", "nombre_producto"]
-    products = checkpoint(metrics.best_earners(metrics.roll_up(capped, product), product))
-    days = top(metrics.roll_up(capped, ["fecha"]), [day.desc()], RECENT_DAYS)
-    leader = products.agg(F.min_by(metrics.product_label(), pos).alias("leader"))
-    ranked_product = F.concat_ws(" ", pos, "id_producto")
-    product_details = map(F.col, [*product, "pct"])
-    return union_by_name(
-        [
-            _figures(
-                kpis,
-                _figure("kpi", "ingresos", money_text(earned)),
-                _figure("kpi", "transacciones", lines),
-                _figure("kpi", "ticket_medio", mean_in_cents(earned, lines)),
-                _figure("kpi", "periodo_ini", F.col("periodo_ini")),
-                _figure("kpi", "periodo_fin", F.col("periodo_fin")),
-                _figure("kpi", "sobre_tope", F.col("sobre_tope")),
-                _figure("calidad", "plata", lines),
-            ),
-            _figures(leader, _figure("kpi", "producto_lider", F.col("leader"))),
-            _row_count(bronze, "bronce"),
-            _row_count(quarantine, "cuarentena"),
-            _figures(
-                products,
-                _figure("producto", ranked_product, money_text(earned), pos, *product_details),
-            ),
-            _figures(
-                days,
-                _figure("dia_importe", day, money_text(earned), pos, lines),
-                _figure("dia_transacciones", day, lines, pos),
-            ),
-            _figures(
-                reason_counts(quarantine).where(pos <= 3),
-                _figure("motivo", F.col("reason"), F.col("filas"), pos),
-            ),
-        ]
+
+
+def _products(cells: DataFrame) -> DataFrame:
+    product, pos = ["id_producto", "nombre_producto"], F.col("pos")
+    best = metrics.best_earners(metrics.roll_up(cells.where("bajo_tope"), product), product)
+    label, earned = F.concat_ws(" ", pos, "id_producto"), money_text(F.col("importe"))
+    listed = F.collect_list(_figure("producto", label, earned, pos, *map(F.col, [*product, "pct"])))
+    leader = _figure("kpi", "producto_lider", F.min_by(metrics.product_label(), pos))
+    return best.agg(F.array_append(listed, leader).alias("figures")).select(F.inline("figures"))
+
+
+def _days(cells: DataFrame) -> DataFrame:
+    day, lines, pos = F.col("fecha"), F.col("lineas"), F.col("pos")
+    return _figures(
+        top(metrics.roll_up(cells.where("bajo_tope"), ["fecha"]), [day.desc()], RECENT_DAYS),
+        _figure("dia_importe", day, money_text(F.col("importe")), pos, lines),
+        _figure("dia_transacciones", day, lines, pos),
     )
 
 

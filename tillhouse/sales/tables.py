@@ -124,7 +124,7 @@ def import_sales(table: Table, sales: DataFrame) -> Table:
 
 def read_around(table: Table, days: DataFrame) -> DataFrame:
     """The sales in all partitions that hold a ``fecha`` of ``days``, whatever their bucket."""
-    by_date = {name: value for name, value in table.partitions.items() if not stored_buckets([name])}
+    by_date = {name: part for name, part in table.partitions.items() if not stored_buckets([name])}
     return replace(table, partitions=by_date).read_touched(days)
 
 

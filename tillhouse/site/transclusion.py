@@ -160,7 +160,7 @@ def _expand_fragments(pieces: DataFrame) -> DataFrame:
     wants, existing = F.col("wants"), pieces.where("index = 0")
     name = _fragment(F.col("slug"), F.col("part"))
     links = pieces.where(wants.isNotNull()).select(name.alias("src"), wants.alias("dst"))
-    circles = cyclic_edges(links.distinct()).select("*", F.lit(True)).toDF("name", "wants", "circle")
+    circles = cyclic_edges(links.distinct()).toDF("name", "wants").withColumn("circle", F.lit(True))
     judged = (
         pieces.withColumn("name", name)
         .join(existing.select(name, F.lit(True)).toDF("wants", "exists"), "wants", "left")

@@ -163,7 +163,7 @@ def with_json_fields(df: DataFrame, column: str) -> DataFrame:
 
 
 def add_load(records: DataFrame, time: datetime | Column, label: str | None = None) -> DataFrame:
-    """Complete the lineage that records carry from their file with the time and name of the load."""
+    """Complete the lineage that records carry from their file with the load's time and name."""
     return records.withColumns(
         {"_ingest_ts": F.lit(time), "_load_label": F.lit(label).cast("string")}
     )

@@ -1,8 +1,8 @@
 """Reading chosen text files of a folder, whole or as numbered lines.
 
-A *listing* is a DataFrame of ``path`` (relative to the folder), ``size_bytes`` and ``mtime``. It may
-be of any length. A Spark scan must be told its files by name, so they are read in batches, and no
-process holds more than one batch of names. What is read carries the listing's own description.
+A *listing* is a DataFrame of ``path`` (relative to the folder), ``size_bytes`` and ``mtime``. It
+may be of any length. A Spark scan must be told its files by name, so they are read in batches, and
+no process holds more than one batch of names. What is read carries the listing's own description.
 """
 
 import re

@@ -72,7 +72,7 @@ def ingest_drops(
             listing = listing.join(exact, "path", "left")
             listing = listing.withColumn("mtime", F.coalesce("exact", "mtime"))
         delivery = ingest_bronze(lake, drop_dir, F.col("mtime"), label, listing)
-        if delivery.files:
+        if delivery.has_files:
             lake.load(lake.bronze_of(delivery.manifest), rules)
             record_loaded(lake.ledger, delivery, datetime.now(UTC), label, F.col("mtime"))
 
