@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -38,6 +39,18 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, rows(expected))
 
 
+@cache
+def declared_columns() -> dict[str, str]:
+    """The names and types of the columns of each query that has fixed them."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    return dict(line.split(": ") for line in lines if not line.startswith("#"))
+
+
+def assert_declared_columns(actual: DataFrame, query: str) -> None:
+    found = ", ".join(f"{name} {kind}" for name, kind in actual.dtypes)
+    assert found == declared_columns().get(query, found)
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and right is not None:
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_declared_columns, assert_matches_sql
 from tests.samples import SALES_DATASETS, awkward_sales, write_datasets
 from tillhouse.queries import (
     analytics,
@@ -42,4 +42,20 @@ def data_dir(request, spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    result = query(spark, data_dir)
+    assert_declared_columns(result, query.__name__)
+    assert_matches_sql(result, sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.approx_distinct_customers,
+        analytics.approx_product_quartiles,
+        analytics.product_demand_forecast,
+        analytics.customer_segments,
+    ],
+)
+def test_query_without_sql_has_its_declared_columns(spark, tmp_path, query):
+    empty = write_datasets(tmp_path, SALES_DATASETS, {})
+    assert_declared_columns(query(spark, empty), query.__name__)

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_rows, rows
+from tests.compare import assert_declared_columns, assert_rows, rows
 from tests.samples import write_datasets
 from tests.site_model import SiteModel
 from tests.site_samples import SITE_DATASETS, awkward_site
@@ -25,4 +25,6 @@ def model(data_dir) -> SiteModel:
 
 @pytest.mark.parametrize("name", [name for name in vars(SiteModel) if name.startswith("site_")])
 def test_query_matches_the_model(spark, data_dir, model, name):
-    assert_rows(getattr(site, name)(spark, data_dir), getattr(model, name)())
+    result = getattr(site, name)(spark, data_dir)
+    assert_declared_columns(result, name)
+    assert_rows(result, getattr(model, name)())

@@ -117,11 +117,11 @@ HAVING count(*) * 200 >= (SELECT count(*) FROM raw_ventas)"""
 SHOP_MISSING_FILES = r"""
 WITH named AS (
     SELECT *, regexp_extract(_source_file, '^ventas_(.+)_(\d{4}-\d\d-\d\d)\.(csv|ndjson|jsonl)$',
-                             ['shop', 'day'], 's') AS part,
-           date_trunc('week', try_strptime(part.day, '%Y-%m-%d'))::DATE AS semana
+                             ['shop', 'day'], 's') AS named_by,
+           date_trunc('week', try_strptime(named_by['day'], '%Y-%m-%d'))::DATE AS semana
     FROM raw_ventas),
 arrived AS (
-    SELECT if(semana IS NULL, NULL, part.shop) AS tienda, semana, count(*) AS n,
+    SELECT if(semana IS NULL, NULL, named_by['shop']) AS tienda, semana, count(*) AS n,
            count(DISTINCT (_source_file, _batch_id)) AS loads, min(_ingest_ts) AS primera_carga
     FROM named GROUP BY ALL),
 planned AS (
