@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import offsets_of
-from tillhouse.scratch import materialize
 
 # Bounds the two tables that are broadcast: one row per source, and one per slot of a period.
 MAX_SOURCES = MAX_PERIOD = 1 << 18
@@ -166,14 +165,16 @@ def _source_table(
         "first_step": [first_steps.get(name) for name in sizes],
     }
     columns = {name: pa.array(values, pa.int64()) for name, values in numbers.items()}
-    return spark.createDataFrame(pa.table({"source": pa.array(list(sizes), pa.string()), **columns}))
+    names = pa.array(list(sizes), pa.string())
+    return spark.createDataFrame(pa.table({"source": names, **columns}))
 
 
 def _with_starts(rows: DataFrame) -> DataFrame:
     """Add the size of the source's rows with a lower ``draw``.
 
     Draws are uniform, so equal ranges of them make even slices. A window runs within each slice,
-    and the totals of the slices carry the sum across them.
+    and the totals of the slices carry the sum across them. There are at most _SLICES_PER_TASK of
+    those for each shuffle partition and one more for each source, so they can be broadcast.
     """
     keys, length = ["part", "slice"], F.col("length")
     sliced = rows.withColumns(
@@ -182,12 +183,10 @@ def _with_starts(rows: DataFrame) -> DataFrame:
             "slice": F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("slices")),
         }
     )
-    earlier_slices = F.sum(length).over(Window.partitionBy("part").orderBy("slice")) - length
-    carried = materialize(
-        sliced.groupBy(*keys)
-        .agg(F.sum(length).alias("length"))
-        .select(*keys, earlier_slices.alias("carried"))
-    )
+    totals = sliced.groupBy(*keys).agg(F.sum(length).alias("length")).toArrow().to_pandas()
+    totals = totals.sort_values(keys, ignore_index=True)
+    totals["carried"] = totals.groupby("part")["length"].cumsum() - totals["length"]
+    carried = rows.sparkSession.createDataFrame(pa.table(totals.drop(columns="length")))
     so_far = Window.partitionBy(*keys).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("carried") + F.sum(length).over(so_far) - length
-    return sliced.join(carried, keys).withColumn("start", start)
+    return sliced.join(F.broadcast(carried), keys).withColumn("start", start)

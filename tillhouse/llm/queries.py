@@ -14,6 +14,7 @@ from tillhouse.llm.repetition import judge_repetition
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.tokenizing import read_tokenizer, token_pieces
 from tillhouse.operators.columns import spread
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import read_dataset
 
 # The fold whose labels a classifier never sees, and the number of folds.
@@ -31,7 +32,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a stream that no source dominates; no slot if it is surplus."""
     docs = read_dataset(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", F.length("text").cast("bigint").alias("n_chars"))
-    return balanced_mix(sized)
+    return balanced_mix(materialize(sized))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
