@@ -5,16 +5,14 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
-import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows
 from tests.llm.corpus import awkward_documents
 from tests.samples import frame
 from tillhouse.llm import mixing
+from tillhouse.llm.pfair import pfair_schedule
 from tillhouse.llm.queries import source_mix
 
 DDL = "doc_id bigint, source string, text string"
@@ -28,24 +26,63 @@ def sourced(spark, counts: dict[str | None, int], longest: int = 1):
 
 
 def largest_deviation(stream: list, weights: dict) -> Fraction:
-    total = sum(weights.values())
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    total = sum(exact.values())
     return max(
-        abs(served - slots * Fraction(weight) / Fraction(total))
-        for name, weight in weights.items()
+        abs(served - slots * weight / total)
+        for name, weight in exact.items()
         for slots, served in enumerate(accumulate(int(item == name) for item in stream), 1)
     )
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_every_prefix_of_a_period_is_within_one_block(weights):
-    slots = mixing.pfair_slots(weights)
-    assert sorted(slots) == list(range(sum(weights)))
-    stream = np.repeat(range(len(weights)), weights)[np.argsort(slots)].tolist()
-    assert largest_deviation(stream, dict(enumerate(weights))) < 1
+def slot_by_slot(weights: list[int], slots: int) -> list[tuple]:
+    """Earliest deadline first in one pass, as slot, source, block, release and deadline."""
+    period, served, schedule = sum(weights), [0] * len(weights), []
+    for slot in range(slots):
+        heads = [
+            (-(-(block + 1) * period // weight), source, block * period // weight)
+            for source, (block, weight) in enumerate(zip(served, weights))
+        ]
+        deadline, source, release = min(head for head in heads if head[2] <= slot)
+        schedule.append((slot, source, served[source], release, deadline))
+        served[source] += 1
+    return schedule
 
 
 @pytest.mark.parametrize(
-    "weights", [{"a": 10, "b": 1, None: 2}, {"a": 0.62, "b": 0.07, None: 0.31}]
+    ("weights", "slots"),
+    [
+        ([7], 9),
+        ([3, 3, 2, 2], 61),
+        ([900, 1, 1, 2, 37, 350, 41, 5], 1337),
+        ([2**60 + 1, 2**59 - 1, 2**55, 2**53, 1], 317),
+    ],
+    ids=["alone", "ties", "rare sources", "huge period"],
+)
+def test_segments_give_the_schedule_of_one_pass(spark, weights, slots):
+    schedule = pfair_schedule(spark, weights, slots, segment_slots=1)
+    found = rows(schedule.select("slot", "source", "block", "release", "deadline"))
+    assert found == slot_by_slot(weights, slots)
+    assert largest_deviation([row[1] for row in found], dict(enumerate(weights))) < 1
+
+
+def test_a_long_stream_has_exactly_the_blocks_that_the_weights_ask_for(spark):
+    weights = {"a": 250_007, "b": 50_021, "c": 3}
+    source = F.expr("CASE WHEN id < 3 THEN 'c' WHEN id < 50024 THEN 'b' ELSE 'a' END")
+    docs = spark.range(310_000).withColumns({"doc_id": F.col("id"), "source": source})
+    mixed = mixing.mix_sources(docs, weights, sum(weights.values()), 1, 1, size=F.lit(1))
+    stream = mixed.where("slot >= release AND slot < deadline")
+    assert_rows(stream.groupBy("source").count(), weights.items())
+    assert stream.select("slot").distinct().count() == sum(weights.values())
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 10, "b": 1, None: 2},
+        {"a": 0.62, "b": 0.07, None: 0.31},
+        {"a": 2**0.5, "b": 1e-9 / 3, None: 1 / 3},
+    ],
 )
 def test_the_stream_keeps_the_weights_by_cutting_and_repeating(spark, weights):
     docs = sourced(spark, {"a": 50, "b": 900, None: 200, "unweighted": 5})

@@ -1,27 +1,30 @@
 """Interleaving sources so that every prefix of the stream has their target shares.
 
-Each source is shuffled and cut into blocks of equal size. With the share ``w``, its block ``j``
-(from 0) is released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Each
-slot goes to the released block with the earliest deadline. This is a Pfair schedule (Baruah et
-al., 1996): after any number of slots, each source is less than one block from its share.
-
-With whole-number weights the schedule repeats, so one period of it is worked out and joined to
-the documents. No step sorts a whole source in one task.
+Each source is shuffled and cut into blocks of equal size, and a Pfair schedule gives each block
+its slot: after any number of slots, each source is less than one block from its share. With the
+weights as whole numbers the schedule repeats, so at most one period of it is worked out and joined
+to the documents. No step sorts a whole source in one task.
 """
 
-import heapq
-from collections.abc import Mapping, Sequence
-from math import gcd, isfinite
+from collections.abc import Mapping
+from fractions import Fraction
+from math import gcd, isfinite, lcm
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import offsets_of
+from tillhouse.llm.pfair import pfair_schedule, released_blocks
+from tillhouse.scratch import materialize_only
+
+# Bounds the table of sources, which is broadcast.
+MAX_SOURCES = 1 << 18
+
+# A schedule of up to this many slots is broadcast. A longer one is joined by a shuffle.
+_MAX_BROADCAST_SLOTS = 1 << 18
 
-# Bounds the two tables that are broadcast: one row per source, and one per slot of a period.
-MAX_SOURCES = MAX_PERIOD = 1 << 18
+# Weights are told apart to this part of their sum, which is finer than a double resolves.
+_MAX_PERIOD = 1 << 61
 
 # Each source is measured in this many slices per shuffle partition, or fewer if it is small.
 _SLICES_PER_TASK = 16
@@ -69,15 +72,20 @@ def mix_sources(
     ``source_offset``. That block has a ``release``, a ``deadline`` and a ``slot``. Use
     ``in_mixed_order`` to read the stream.
 
-    Every row is returned; the slot is null if the stream ends before it or its source has no
-    weight. A source that runs out starts over, which adds rows with a higher ``epoch``, until
-    ``max_epochs`` leaves its further slots empty. A null source is the source ``None``. The order
-    within a source is by a hash of id and size, and repeated rows follow each other.
+    Every row is returned. The slot is null if the stream ends before it or its source has no
+    weight, and so are release and deadline if the block is never released. A source that runs out
+    starts over, which adds rows with a higher ``epoch``, until ``max_epochs`` leaves its further
+    slots empty. A null source is the source ``None``. The order within a source is by a hash of id
+    and size, and repeated rows follow each other. Equal deadlines go to the smaller source name.
     """
     spark, whole_weights = docs.sparkSession, _whole_weights(weights)
     period = sum(whole_weights.values())
-    sources = _source_table(docs, whole_weights, source_sizes(docs, source, size))
-    schedule = pa.table({"step": np.arange(period), "slot": pfair_slots(whole_weights.values())})
+    sources = _source_table(docs, whole_weights, source_sizes(docs, source, size), slots)
+    horizon = min(period, slots)
+    schedule = materialize_only(
+        spark, lambda: pfair_schedule(spark, list(whole_weights.values()), horizon)
+    ).withColumnsRenamed({"source": "number", "block": "step"})
+    strategy = "broadcast" if horizon <= _MAX_BROADCAST_SLOTS else "shuffle_hash"
 
     working = {
         "name": F.col(source).cast("string"),
@@ -88,24 +96,27 @@ def mix_sources(
     rows = docs.select(*[value.alias(name) for name, value in working.items()])
     placed = _with_starts(rows.join(F.broadcast(sources), F.expr("name <=> source")))
 
-    capacity = F.expr(f"({slots} * weight + {period} - 1) DIV {max(period, 1)} * {block_size}")
+    capacity = F.col("quota") * block_size
     last_epoch = F.greatest(F.floor((capacity - 1 - F.col("start")) / F.col("total")), F.lit(0))
     if max_epochs is not None:
         last_epoch = F.least(last_epoch, F.lit(max_epochs - 1))
-    slot = F.expr(f"block DIV weight * {period} + slot")
+    period_start = F.expr(f"IF(block < quota, block DIV weight * {period}, NULL)")
+    slot = period_start + F.col("slot")
+    # Surplus blocks get steps that match nothing, and that differ so as to form no hot key.
+    step = F.expr("IF(block < quota, block % weight, -1 - block)")
     scheduled = (
         placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
         .withColumn("source_offset", F.expr("epoch * total + start"))
         .withColumn("block", F.expr(f"source_offset DIV {block_size}"))
-        .withColumn("step", F.expr("first_step + block % weight"))
-        .join(F.broadcast(spark.createDataFrame(schedule)), "step", "left")
+        .withColumn("step", step)
+        .join(schedule.hint(strategy), ["number", "step"], "left")
     )
     added = {
         "epoch": F.col("epoch"),
         "source_offset": F.col("source_offset"),
         "block": F.col("block"),
-        "release": F.expr(f"block * {period} DIV weight"),
-        "deadline": F.expr(f"((block + 1) * {period} + weight - 1) DIV weight"),
+        "release": period_start + F.col("release"),
+        "deadline": period_start + F.col("deadline"),
         "slot": F.when(slot < slots, slot),
     }
     kept = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
@@ -119,50 +130,35 @@ def in_mixed_order(mixed: DataFrame) -> DataFrame:
     return mixed.where(F.col("slot").isNotNull()).orderBy("slot", "source_offset")
 
 
-def pfair_slots(weights: Sequence[int]) -> np.ndarray:
-    """The slot of each block of one period, source after source. Ties go to the earlier source."""
-    weights = list(weights)
-    period, first_step = sum(weights), offsets_of(np.array(weights, np.int64)).tolist()
-    slots = np.empty(period, np.int64)
-    unreleased, released = [(0, source, 0) for source in range(len(weights))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source, block = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(block + 1) * period // weights[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        slots[first_step[source] + block] = slot
-        heapq.heappush(unreleased, ((block + 1) * period // weights[source], source, block + 1))
-    return slots
-
-
 def _size(size: Column | None) -> Column:
     return F.greatest((F.length("text") if size is None else size).cast("bigint"), F.lit(1))
 
 
 def _whole_weights(weights: Weights) -> dict[str | None, int]:
-    """Small whole numbers as they are; other weights rounded to a period of about MAX_PERIOD."""
+    """The smallest whole numbers in the proportions of the positive weights, as written."""
     if len(weights) > MAX_SOURCES or not all(isfinite(w) and w >= 0 for w in weights.values()):
         raise ValueError(f"Give at most {MAX_SOURCES} weights, finite and not negative")
     names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
-    total = sum(weights.values())
-    exact = total <= MAX_PERIOD and all(weight == int(weight) for weight in weights.values())
-    whole = [max(1, round(weights[name] * (1 if exact else MAX_PERIOD / total))) for name in names]
+    exact = [Fraction(str(weights[name])) for name in names]
+    scale = min(lcm(*[weight.denominator for weight in exact]), _MAX_PERIOD / (sum(exact) or 1))
+    whole = [max(1, round(weight * scale)) for weight in exact]
     divisor = gcd(*whole)
     return {name: weight // divisor for name, weight in zip(names, whole)}
 
 
 def _source_table(
-    docs: DataFrame, weights: dict[str | None, int], sizes: dict[str | None, int]
+    docs: DataFrame, weights: dict[str | None, int], sizes: dict[str | None, int], slots: int
 ) -> DataFrame:
-    """Each source's size, its number of slices, its weight and its first row in the schedule."""
-    spark, corpus = docs.sparkSession, sum(sizes.values())
+    """Each source's size, slices and weight, its number in the schedule and its quota of blocks."""
+    spark, corpus, period = docs.sparkSession, sum(sizes.values()), sum(weights.values()) or 1
     slices = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first_steps = dict(zip(weights, offsets_of(np.array(list(weights.values()), int)).tolist()))
+    places = {name: place for place, name in enumerate(weights)}
     numbers = {
         "total": list(sizes.values()),
         "slices": [-(-slices * size // corpus) for size in sizes.values()],
         "weight": [weights.get(name) for name in sizes],
-        "first_step": [first_steps.get(name) for name in sizes],
+        "number": [places.get(name) for name in sizes],
+        "quota": [released_blocks(weights.get(name, 0), period, slots) for name in sizes],
     }
     columns = {name: pa.array(values, pa.int64()) for name, values in numbers.items()}
     names = pa.array(list(sizes), pa.string())
