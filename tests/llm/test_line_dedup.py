@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_rows, rows
 from tests.llm.corpus import DOCUMENT_DDL, awkward_documents, documents, prose
 from tests.samples import frame
+from tillhouse.llm import line_dedup
 from tillhouse.llm.line_dedup import remove_common_blocks
 from tillhouse.llm.patience import Alignment
 from tillhouse.llm.queries import deduplicated_lines
@@ -96,6 +97,20 @@ def test_very_long_documents(spark):
     assert cleaned(spark, texts) == [texts[0], "own", texts[2], "own"]
 
 
+def test_a_long_document_is_aligned_only_where_it_overlaps(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(later: list[int], earlier: list[int]) -> Alignment:
+        compared.add(len(later) + len(earlier))
+        return Alignment(later, earlier)
+
+    monkeypatch.setattr(line_dedup, "Alignment", counted)
+    quoted, collected = ([f"{letter}{n:0100}" for n in range(1000)] for letter in "ab")
+    texts = ["\n".join(quoted), *quoted, *collected, "\n".join(collected)]
+    assert cleaned(spark, texts) == [texts[0], *[""] * 1000, *collected, ""]
+    assert compared.value == 4000
+
+
 def test_equal_ids_do_not_affect_each_other_and_null_comes_last(spark):
     given_rows = [(1, A), (1, A), (1, f"{A}\n{B}"), (2, B), (2, B), (None, f"{C}\n{A}"), (3, None)]
     result = remove_common_blocks(frame(spark, given_rows, DOCUMENT_DDL))

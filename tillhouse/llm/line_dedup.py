@@ -5,7 +5,8 @@ lines in a row as make the smallest block. Stock lines such as a licence notice
 documents on their own. Each line picks the rarest shared anchor over it, and its document is
 paired with the first one that has that anchor. A passage in a million documents therefore makes a
 million pairs, and no anchor has to be ignored for being frequent. Each pair is then aligned with
-patience diff. Until the last join only hashes are shuffled, never text.
+patience diff, from the first to the last anchor that paired it, so a quotation costs the same
+however long its source is. Until the last join only hashes are shuffled, never text.
 """
 
 from itertools import accumulate
@@ -53,21 +54,31 @@ def remove_common_blocks(
 
 
 def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """Pair each document with the ``earlier`` ones that first had its rarest shared anchors."""
+    """Pair each document with the ``earlier`` ones that first had its rarest shared anchors.
+
+    Those anchors lie within its places ``first`` to ``last``, and within ``their_first`` to
+    ``their_last`` of the earlier document.
+    """
     anchors = materialize(_anchors(outlines, min_block_chars))
+    origin = F.struct(F.struct(*_IDENTITY).alias("earlier"), "first", "last")
     shared = materialize(
         anchors.groupBy("anchor")
-        .agg(F.count("*").alias("frequency"), F.min("doc").alias("earlier"))
+        .agg(F.count("*").alias("frequency"), F.min(origin).alias("origin"))
         .where("frequency > 1")
     )
     return (
         anchors.join(shared, "anchor")
-        .where("earlier < doc")
+        .where("origin.earlier.doc < doc")
         .withColumn("place", F.explode(F.sequence("first", "last")))
         .groupBy(*_IDENTITY, "place")
-        .agg(F.min(F.struct("frequency", "earlier")).alias("rarest"))
-        .select(*_IDENTITY, "rarest.earlier")
-        .distinct()
+        .agg(F.min(F.struct("frequency", "origin", "first", "last")).alias("rarest"))
+        .groupBy(*_IDENTITY, "rarest.origin.earlier")
+        .agg(
+            F.min("rarest.first").alias("first"),
+            F.max("rarest.last").alias("last"),
+            F.min("rarest.origin.first").alias("their_first"),
+            F.max("rarest.origin.last").alias("their_last"),
+        )
     )
 
 
@@ -125,10 +136,14 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_chars: int) -> Dat
         blocks("lines.hash", "lines.size", "theirs"),
         lambda block: F.sequence(lines[block.start]["number"], lines[block.stop - 1]["number"]),
     )
-    theirs = outlines.select(F.col("doc").alias("earlier"), F.col("lines.hash").alias("theirs"))
+    ours = F.expr("slice(lines, first + 1, last - first + 1)")
+    theirs = F.expr("slice(theirs, their_first + 1, their_last - their_first + 1)")
+    sources = outlines.select(F.struct(*_IDENTITY), "lines.hash").toDF("earlier", "theirs")
     return (
         pairs.join(outlines, _IDENTITY)
-        .join(theirs, "earlier")
+        .withColumn("lines", ours)
+        .join(sources, "earlier")
+        .withColumn("theirs", theirs)
         .select(*_IDENTITY, F.explode(F.flatten(numbers)).alias("number"))
         .groupBy(*_IDENTITY)
         .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
