@@ -1,5 +1,6 @@
 """Slugs, embeds and the site build, on made-up pages with known answers."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,8 @@ from tillhouse import cli
 from tillhouse.operators import ordering
 from tillhouse.plans.site_build import SiteBuild, build_site
 from tillhouse.queries.site import site_explorer_tree
-from tillhouse.site import search
+from tillhouse.scratch import materialize
+from tillhouse.site import search, transclusion
 from tillhouse.site.links import link_destinations, resolve_links, unique_names
 from tillhouse.site.navigation import explorer_tree
 from tillhouse.site.pages import page_cards, page_metadata, parse_files, parse_pages
@@ -93,6 +95,35 @@ def test_nested_embeds_expand_however_they_branch(spark):
     assert pages["a"] == ("a # b\n\nb # c\n\nc ![[nada]] # c\n\nc ![[nada]]", 3, 2, 0, 2)
 
 
+def test_deep_nesting_equals_plain_recursion_in_few_passes(spark, monkeypatch):
+    chance, contents, expected, writes = random.Random(5), {}, {}, []
+    for number in range(120):
+        wanted = [number - 1] + [chance.randint(-1, min(number - 1, 5)) for _ in range(number % 3)]
+        chance.shuffle(wanted)
+        source, text, expanded, missing, depth = "", "", 0, 0, 0
+        for other in map(str, wanted):
+            before, after = chance.choice([("", ""), (f"<{number}", ""), ("(", ")")])
+            shown = f"![[{other}]]"
+            source += before + shown + after
+            if other in expected:
+                inner, inner_expanded, inner_missing, _, inner_depth = expected[other]
+                shown, depth = f"# {other}\n\n{inner}", max(depth, inner_depth + 1)
+                expanded, missing = expanded + inner_expanded + 1, missing + inner_missing
+            else:
+                missing += 1
+            text += before + shown + after
+        contents[f"{number}.md"] = source
+        expected[str(number)] = (text, expanded, missing, 0, depth)
+
+    def counted(df):
+        writes.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(transclusion, "materialize", counted)
+    assert expand(spark, contents) == expected
+    assert len(writes) < 20
+
+
 def test_an_embed_that_leads_back_to_its_fragment_stays(spark):
     contents = {"a.md": "a ![[b]] ![[a]]", "b.md": "b ![[c]] ![[d]]", "c.md": "![[a]]", "d.md": "d"}
     assert expand(spark, contents)["a"] == ("a # b\n\nb ![[c]] # d\n\nd ![[a]]", 2, 0, 2, 2)

@@ -1,8 +1,8 @@
 """Expanding ``![[page]]``, ``![[page#heading]]`` and ``![[page#^block]]`` across the site.
 
 A *fragment* is a page, section or block that something embeds. Texts are cut into *pieces*, each a
-stretch of text and the embed that follows it. Every fragment is expanded once, after those that it
-embeds, and then reused wherever it is wanted. There is no depth or size limit.
+stretch of text and the embed that follows it. Every fragment is expanded once and then reused
+wherever it is wanted. There is no depth or size limit, and deep nesting takes few passes.
 
 Which embeds are circular is decided once, on the graph of fragments: inside a fragment, an embed
 stays as written if it leads back to that fragment. A page thus shows each of its own embeds once,
@@ -16,7 +16,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import trim
 from tillhouse.operators.columns import union_by_name
 from tillhouse.operators.graph import cyclic_edges
-from tillhouse.scratch import ScratchTable, materialize
+from tillhouse.scratch import materialize
 from tillhouse.site import markdown
 from tillhouse.site.links import resolve_links, unique_names
 from tillhouse.site.markdown import CODE_SPAN, FENCED_CODE, LABEL, MEDIA_ENDING, WIKI_TARGET
@@ -53,7 +53,7 @@ def expand_embeds(pages: DataFrame, files: DataFrame) -> DataFrame:
 
     own_page = F.col("wants") == _fragment(F.col("slug"), F.lit(_WHOLE_PAGE))
     filled = _fill_in(_leave(roots, own_page, "circular"), _expand_fragments(fragments))
-    assembled = _assemble(_leave(filled, F.col("wants").isNotNull(), "missing"), "slug")
+    assembled = _assemble(_leave(filled, F.col("wants").isNotNull(), "missing"))
     unchanged = live.where("NOT embeds").select("slug", source.alias("content"))
     return union_by_name([assembled, unchanged]).fillna(0)
 
@@ -155,7 +155,9 @@ def _concatenated(order: str, text: Column) -> Column:
 def _expand_fragments(pieces: DataFrame) -> DataFrame:
     """The ``content`` and counts of each fragment, named as the embeds that ``wants`` it name it.
 
-    Each pass finishes the fragments that wait for no other, and fills them into the rest.
+    Each pass splices in the fragments that have at most one open embed left. That never adds to a
+    fragment's open embeds and halves every chain, so the passes grow only with the logarithm of
+    the expansions (tree contraction: Miller and Reif, 1985).
     """
     wants, existing = F.col("wants"), pieces.where("index = 0")
     name = _fragment(F.col("slug"), F.col("part"))
@@ -167,16 +169,60 @@ def _expand_fragments(pieces: DataFrame) -> DataFrame:
         .join(circles, ["name", "wants"], "left")
     )
     judged = _leave(judged, wants.isNotNull() & F.col("exists").isNull(), "missing")
-    waiting = materialize(_leave(judged, F.col("circle"), "circular").drop("exists", "circle"))
+    judged = _leave(judged, F.col("circle"), "circular")
+    text = F.when(wants.isNull(), F.concat("text", "embed")).otherwise(F.col("text"))
+    pieces = judged.withColumns({"text": text, "level": F.lit(0)})
 
-    finished = ScratchTable(pieces.sparkSession)
+    finished, is_finished = [], F.col("open") == 0
     while True:
-        blocked = waiting.where(wants.isNotNull()).select("name")
-        ready = _assemble(waiting.join(blocked, "name", "left_anti"), "name")
-        expanded = finished.add(ready.withColumnRenamed("name", "wants"))
-        if blocked.isEmpty():
-            return finished.read()
-        waiting = materialize(_fill_in(waiting.join(blocked, "name", "left_semi"), expanded))
+        pieces = materialize(_joined_up(pieces))
+        finished.append(pieces.where(is_finished))
+        waiting = pieces.where(~is_finished)
+        if waiting.isEmpty():
+            expanded = union_by_name(finished).select("name", "text", *_COUNTS, "depth")
+            return expanded.withColumnsRenamed({"name": "wants", "text": "content"})
+        pieces = _spliced(waiting, union_by_name([*finished, waiting.where("open = 1")]))
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """Join a fragment's pieces up to each of its ``open`` embeds, which lies ``level`` deep."""
+    in_order = Window.partitionBy("name").orderBy("index")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    embeds = F.count("wants")
+    return (
+        pieces.withColumns({"run": embeds.over(before), "open": embeds.over(whole)})
+        .groupBy("name", "run", "open")
+        .agg(
+            _concatenated("index", F.col("text")).alias("text"),
+            F.max("wants").alias("wants"),
+            F.max_by("level", "index").alias("level"),
+            *_totals(),
+        )
+        .withColumnRenamed("run", "index")
+    )
+
+
+def _spliced(pieces: DataFrame, offered: DataFrame) -> DataFrame:
+    """Close each embed that wants an ``offered`` fragment, and put its pieces behind that embed."""
+    fields = ["index", "text", "wants", "level", *_COUNTS, "depth"]
+    inner, below = F.col("inner"), F.col("level") + 1
+    found = inner.isNotNull()
+    # The embedding piece adds its own text and counts to the first inner piece only.
+    leads = or_zero(inner["index"]) == 0
+    own = {name: F.col(name) for name in _COUNTS}
+    own["expanded"] += found.cast("int")
+    merged = {
+        "index": 2 * F.col("index") + or_zero(inner["index"]),
+        "text": F.concat_ws("", F.when(leads, F.col("text")), inner["text"]),
+        "wants": F.when(found, inner["wants"]).otherwise(F.col("wants")),
+        "level": F.coalesce(below + inner["level"], "level"),
+        "depth": F.greatest(below + inner["depth"], "depth"),
+        **{name: or_zero(F.when(leads, own[name])) + or_zero(inner[name]) for name in _COUNTS},
+    }
+    named = offered.select("name", F.struct(*fields)).toDF("wants", "inner")
+    joined = pieces.join(named, "wants", "left")
+    return joined.select("name", *[value.alias(name) for name, value in merged.items()])
 
 
 def _leave(pieces: DataFrame, chosen: Column, count: str) -> DataFrame:
@@ -203,9 +249,10 @@ def _fill_in(pieces: DataFrame, fragments: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(pieces: DataFrame, owner: str) -> DataFrame:
-    return pieces.groupBy(owner).agg(
-        _concatenated("index", F.concat("text", "embed")).alias("content"),
-        *[F.sum(name).alias(name) for name in _COUNTS],
-        F.max("depth").alias("depth"),
-    )
+def _assemble(pieces: DataFrame) -> DataFrame:
+    content = _concatenated("index", F.concat("text", "embed"))
+    return pieces.groupBy("slug").agg(content.alias("content"), *_totals())
+
+
+def _totals() -> list[Column]:
+    return [*[F.sum(name).alias(name) for name in _COUNTS], F.max("depth").alias("depth")]
