@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers. The insults and the junk are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,56 @@ def test_words_and_phrases_are_caught_anywhere_in_a_text(spark, toxicity_model):
     assert_rows(toxicity.drop_toxic(docs, toxicity_model), rows(docs)[3:])
 
 
+def test_a_rare_insult_is_still_caught_after_much_unrelated_toxic_text(spark):
+    # The insults and the texts around them are made up.
+    chance = random.Random(19)
+    fillers = sorted(set(prose(chance, 1000).split()))
+
+    def filler(words: int) -> str:
+        one_offs = [f"w{chance.getrandbits(40)}" for _ in range(words // 50)]
+        return " ".join([*chance.choices(fillers, k=words), *one_offs])
+
+    def insulting(insult: str) -> str:
+        return " ".join(f"{filler(20)} {insult}" for _ in range(8))
+
+    rare = [(f"{filler(20)} zorblat {filler(20)}", 1) for _ in range(9)]
+    unrelated = [(f"{insulting('grubnik')} {filler(2500)}", 1) for _ in range(1100)]
+    ordinary = [(filler(2600), 0) for _ in range(2500)]
+    model = toxicity.fit_toxicity(frame(spark, [*rare, *unrelated, *ordinary], EXAMPLE_DDL))
+    text = " zorblat ".join(filler(20).split())
+    docs = documents(spark, [text, text.replace("zorblat", "unknown"), filler(40)])
+    insult, unknown, clean = toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()
+    assert insult.margin > unknown.margin
+    assert (insult.predicted, unknown.predicted, clean.predicted) == (1, 0, 0)
+
+
+@pytest.mark.parametrize("max_local", [0, 6])
+def test_stored_entries_score_like_those_in_memory(spark, max_local):
+    # The insults are made up.
+    chance = random.Random(20)
+    ordinary = [(with_phrases(chance, ["go", "away", "away go"]), 0) for _ in range(200)]
+    toxic = [(with_phrases(chance, ["Grübnik!", "go away"]), 1) for _ in range(60)]
+    examples = frame(spark, [*ordinary, *toxic], EXAMPLE_DDL)
+    smoothing = toxicity.Smoothing(common_texts=2)
+    whole = toxicity.fit_toxicity(examples, smoothing)
+    split = toxicity.fit_toxicity(examples, smoothing, max_local=max_local)
+    assert whole.stored is None and len(split.words) + len(split.bigrams) <= max_local
+    for docs in (examples, awkward_documents(spark), examples.limit(0)):
+        for judge in (toxicity.score_toxicity, toxicity.drop_toxic):
+            assert Counter(judge(docs, split).collect()) == Counter(judge(docs, whole).collect())
+
+
+def test_a_very_long_insult_counts(spark):
+    # The insult is made up.
+    chance, insult = random.Random(21), "grubnik" * 30
+    ordinary = [(prose(chance, 80), 0) for _ in range(100)]
+    toxic = [(with_phrases(chance, [insult]), 1) for _ in range(30)]
+    model = toxicity.fit_toxicity(frame(spark, [*ordinary, *toxic], EXAMPLE_DDL))
+    docs = documents(spark, [with_phrases(chance, [word]) for word in (insult, insult[1:])])
+    scored = toxicity.score_toxicity(docs, model)
+    assert_rows(scored.select("doc_id", "predicted"), [(0, 1), (1, 0)])
+
+
 def test_the_gradient_matches_finite_differences():
     chance, labels = np.random.default_rng(16), np.array([1, 0, 1])
     chunks = cut_into_chunks(pa.array([prose(random.Random(16), 150), "short ###", ""]))

@@ -8,11 +8,12 @@ models instead of adding noise. A logistic curve turns the difference of the two
 per bigram into a probability. A long text is judged by its most toxic passage, so that pages of
 ordinary prose cannot hide one.
 
-Spark counts all labelled texts. What reaches the model is bounded by ``Smoothing.min_share``.
+Spark counts all labelled texts and stores the model as a table, which has no limit on its size.
+Tasks hold its most frequent entries in memory, and a join brings each text the others that it uses.
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -23,9 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import per_text, with_fields
+from tillhouse.llm.expressions import (
+    Sieve,
+    Stored,
+    bigram_hashes,
+    spell,
+    split_by_frequency,
+    word_hashes,
+)
+from tillhouse.llm.frames import per_text, spare_name, whole_text, with_fields
 from tillhouse.llm.texts import byte_set, offsets_of, owners, places, slices, split_words
-from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.scratch import ScratchTable, materialize, scratch_scope
 
 ORDINARY, TOXIC = CLASSES = (0, 1)
 
@@ -35,9 +44,6 @@ START = ""
 _WORD_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
-# Longer runs of letters, such as encoded data, always count as rare.
-_MAX_WORD_CHARS = 64
-
 # Added to every length, so that one word cannot decide a text of two.
 _NEUTRAL_BIGRAMS = 10
 
@@ -53,20 +59,22 @@ _SETTINGS = 64
 class Smoothing:
     """Which expressions are counted per class.
 
-    An expression must make up ``min_share`` of a class, so a model holds at most ``2 / min_share``
-    words and as many bigrams. It must also occur in ``common_texts`` texts of each class, or differ
-    between them with a G statistic of ``min_evidence``; 15.1 means one chance in 10,000.
+    An expression must occur twice in a class. It must also occur in ``common_texts`` texts of each
+    class, or differ between them with a G statistic of ``min_evidence``; 15.1 means one chance in
+    10,000.
     """
 
     discount: float = 0.75
-    min_share: float = 4e-6
     common_texts: int = 2000
     min_evidence: float = 15.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models. Arrays have a row per class, and a last column for all other words."""
+    """Both language models. Arrays have a row per class, and a last column for all other words.
+
+    The entries that are not in the arrays are ``stored`` in a scratch table.
+    """
 
     words: pa.Array
     word_probability: np.ndarray
@@ -76,6 +84,33 @@ class ToxicityModel:
     passage_bigrams: int = 256
     slope: float = 1.0
     intercept: float = 0.0
+    stored: Stored | None = None
+
+    def with_entries(self, entries: pa.Table) -> "ToxicityModel":
+        """The model with further words and bigrams in its arrays. A bigram needs both its words."""
+        is_bigram = pc.match_substring(entries["expression"], " ")
+        single, paired = entries.filter(pc.invert(is_bigram)), entries.filter(is_bigram)
+        words = pa.concat_arrays([self.words, *single["expression"].cast(pa.string()).chunks])
+
+        def extended(known: np.ndarray, place: int, table: pa.Table, measure: str) -> np.ndarray:
+            added = np.array([table[f"{measure}_{label}"].to_numpy() for label in CLASSES])
+            return np.hstack([known[:, :place], added, known[:, place:]])
+
+        size = len(self.words)
+        halves = pc.split_pattern(paired["expression"].combine_chunks(), " ").flatten()
+        known = np.column_stack(np.divmod(self.bigrams, size + 1))
+        pairs = np.vstack([known, _word_numbers(halves, words).reshape(-1, 2)])
+        keys = pairs[:, 0] * (len(words) + 1) + pairs[:, 1]
+        order = np.argsort(keys, kind="stable")
+        bigram_probability = extended(self.bigram_probability, len(known), paired, "probability")
+        return replace(
+            self,
+            words=words,
+            word_probability=extended(self.word_probability, size, single, "probability"),
+            backoff_weight=extended(self.backoff_weight, size, single, "backoff"),
+            bigrams=keys[order],
+            bigram_probability=bigram_probability[:, order],
+        )
 
     def probability(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The probability of each word after its context under each class, by word number."""
@@ -106,7 +141,10 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    examples: DataFrame, smoothing: Smoothing = Smoothing(), passage_bigrams: int = 256
+    examples: DataFrame,
+    smoothing: Smoothing = Smoothing(),
+    passage_bigrams: int = 256,
+    max_local: int = 500_000,
 ) -> ToxicityModel:
     """Learn both models and the logistic curve from all rows of ``labelled_texts``.
 
@@ -114,10 +152,15 @@ def fit_toxicity(
     that repeats a word a thousand times does not skew its class, and copies of a text count once.
     Every run of ``passage_bigrams`` is a passage; a shorter text is a single one.
     If a class has no words, all texts score the share of toxic examples, or 0 without any.
+
+    A task holds up to ``max_local`` entries in memory; that affects the speed but no score. The
+    model can be used for as long as the application, or the ``scratch_scope`` around it, lasts.
     """
+    table = ScratchTable(examples.sparkSession)
     with scratch_scope():
         texts = materialize(examples.select("text", "label").distinct())
-        model = replace(_language_models(texts, smoothing), passage_bigrams=passage_bigrams)
+        model = _language_models(texts, smoothing, max_local, table)
+        model = replace(model, passage_bigrams=passage_bigrams)
         margins = score_toxicity(texts, model).groupBy(F.round("margin", 3), "label").count()
         # Margins are logarithms of counts, so rounding leaves a bounded number of groups.
         slope, intercept = _fit_curve(*np.array(sorted(margins.collect())).reshape(-1, 3).T)
@@ -129,42 +172,129 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the log-likelihood ``margin``, the ``score`` from 0 to 1 and the ``predicted`` label.
 
-    Each whole text is scored alone and without a shuffle, so repeated rows score alike. A null or
-    empty text has a margin of zero. A score equal to the threshold is predicted toxic.
+    Each whole text is scored alone, so repeated rows score alike. A null or empty text has a margin
+    of zero. A score equal to the threshold is predicted toxic. Nothing is shuffled unless the model
+    has stored entries; ``docs`` is then read twice, and must give the same texts both times.
     """
-    judged = per_text(model.judge, "margin double, score double", text, _SLICE_BYTES)
+    rows, judged, working = _judged(docs, model, text)
     predicted = (F.col("score") >= threshold).cast("int")
-    return with_fields(docs, judged).withColumn("predicted", predicted)
+    return with_fields(rows, judged).drop(*working).withColumn("predicted", predicted)
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text"
 ) -> DataFrame:
     """The rows that ``score_toxicity`` predicts to be ordinary, with their columns unchanged."""
-    judged = per_text(model.judge, "margin double, score double", text, _SLICE_BYTES)
-    return docs.where(judged["score"] < threshold)
+    rows, judged, working = _judged(docs, model, text)
+    return rows.where(judged["score"] < threshold).drop(*working)
+
+
+def _judged(
+    docs: DataFrame, model: ToxicityModel, text: str
+) -> tuple[DataFrame, Column, list[str]]:
+    """The rows with what is needed to judge them, their judgement, and the columns added for it."""
+    returns = "margin double, score double"
+    if model.stored is None:
+        return docs, per_text(model.judge, returns, text, _SLICE_BYTES), []
+    local = replace(model, stored=None)
+
+    def judge_slice(texts: pa.Array, used: pa.Array) -> pa.Array:
+        entries = pa.Table.from_struct_array(used.flatten())
+        names = entries["expression"].combine_chunks()
+        return local.with_entries(entries.take(pc.index_in(names.unique(), names))).judge(texts)
+
+    def judge(texts: pa.Array, used: pa.Array) -> pa.Array:
+        parts = slices(texts, _SLICE_BYTES)
+        return pa.concat_arrays([judge_slice(texts[rows], used[rows]) for rows in parts])
+
+    # Texts with the same digest get each other's entries too, which changes neither score.
+    whole, key, used = whole_text(text), spare_name(docs, "digest"), spare_name(docs, "used")
+    texts = docs.select(F.xxhash64(whole).alias("digest"), whole.alias("text"))
+    found = materialize(_used_entries(texts, model.stored))
+    rows = docs.withColumn(key, F.xxhash64(whole)).join(found.toDF(key, used), key, "left")
+    return rows, F.arrow_udf(judge, returns)(whole, used), [key, used]
+
+
+def _used_entries(texts: DataFrame, stored: Stored) -> DataFrame:
+    """The stored entries that each text uses. A slice of texts asks once for an expression."""
+    sieve = stored.sieve
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], _SLICE_BYTES):
+                expressions, users = _admitted(batch["text"][rows], sieve)
+                uses = pa.table([expressions, batch["digest"][rows].take(users)], ["key", "digest"])
+                asked = uses.group_by("key", use_threads=False).aggregate([("digest", "distinct")])
+                yield from asked.rename_columns(["expression", "digests"]).to_batches()
+
+    return (
+        texts.mapInArrow(ask, "expression string, digests array<bigint>")
+        .join(stored.rows, "expression")
+        .withColumn("digest", F.explode("digests"))
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct(*stored.rows.columns)).alias("entries"))
+    )
 
 
-def _language_models(texts: DataFrame, smoothing: Smoothing) -> ToxicityModel:
-    """Count words, and then the bigrams of those words that are frequent enough to matter."""
+def _language_models(
+    texts: DataFrame, smoothing: Smoothing, max_local: int, table: ScratchTable
+) -> ToxicityModel:
+    """Count words, then the bigrams that may have own counts, and store the model in ``table``."""
     words = materialize(_counted(texts, _count_words, "string", ["texts", "uses", "followers"]))
     totals = np.array([count or 0 for count in words.agg(*map(F.sum, _by_class("uses"))).first()])
     sizes = dict(texts.groupBy("label").count().collect())
     class_texts = np.array([sizes.get(label, 0) for label in CLASSES])
+    least = _fewest_texts(totals, smoothing)
 
-    def frequent(measure: str) -> Column:
-        least = np.maximum(2, totals * smoothing.min_share).tolist()
+    def enough(measure: str) -> Column:
         ordinary, toxic = _by_class(measure)
         return (ordinary >= least[ORDINARY]) | (toxic >= least[TOXIC])
 
     own = _has_own_counts(class_texts, totals, smoothing)
-    candidates = words.where(F.length("expression") <= _MAX_WORD_CHARS)
-    vocabulary = candidates.where(frequent("uses") | frequent("followers")).withColumn("own", own)
-    vocabulary = vocabulary.toArrow().sort_by("expression")
-    count_bigrams = partial(_count_bigrams, words=vocabulary["expression"].combine_chunks())
-    bigrams = _counted(texts, count_bigrams, "bigint", ["texts"]).where(frequent("texts") & own)
-    bigrams = bigrams.toArrow().sort_by("expression")
-    return _kneser_ney(vocabulary, bigrams, totals, smoothing.discount)
+    # No bigram is more frequent than its words by this measure, so they are in memory if it is.
+    frequency = F.greatest(sum(_by_class("uses")), sum(_by_class("followers")))
+    vocabulary = words.where(enough("uses") | enough("followers"))
+    vocabulary = vocabulary.withColumns({"own": own, "frequency": frequency})
+    bigrams = materialize(_kept_bigrams(texts, vocabulary, enough("texts") & own, max_local))
+    entries, other_words = _kneser_ney(vocabulary, bigrams, totals, smoothing.discount)
+    local, stored = split_by_frequency(table.add(entries), max_local)
+    return ToxicityModel(
+        words=pa.array([], pa.string()),
+        word_probability=other_words[:, None],
+        backoff_weight=np.ones((len(CLASSES), 1)),
+        bigrams=np.zeros(0, np.int64),
+        bigram_probability=np.zeros((len(CLASSES), 0)),
+        stored=stored,
+    ).with_entries(local)
+
+
+def _fewest_texts(totals: np.ndarray, smoothing: Smoothing) -> list[int]:
+    """A number of texts per class. Whatever has own counts reaches one of them.
+
+    With n texts in the class that an expression favours, G is at most -2n log(that class's share).
+    """
+    if not totals.all():
+        return [2 for _ in CLASSES]
+    telling = smoothing.min_evidence / (-2 * np.log(totals / totals.sum()))
+    return [max(2, int(min(texts, smoothing.common_texts))) for texts in telling]
+
+
+def _kept_bigrams(
+    texts: DataFrame, vocabulary: DataFrame, keep: Column, max_local: int
+) -> DataFrame:
+    """The counts of the bigrams to ``keep``. Those of frequent words are shuffled as numbers."""
+    local, stored = split_by_frequency(vocabulary.select("expression", "frequency"), max_local)
+    words = local["expression"].combine_chunks().cast(pa.string())
+
+    def spelled(keys: pa.Array) -> pa.Array:
+        return spell(words, *np.divmod(keys.to_numpy(), len(words) + 1))
+
+    kept = _counted(texts, partial(_count_bigrams, words=words), "bigint", ["texts"]).where(keep)
+    kept = kept.withColumn("expression", F.arrow_udf(spelled, "string")("expression"))
+    if stored is None:
+        return kept
+    count_others = partial(_count_other_bigrams, words=words, others=stored.sieve)
+    return kept.unionByName(_counted(texts, count_others, "string", ["texts"]).where(keep))
 
 
 def _counted(
@@ -219,40 +349,77 @@ def _has_own_counts(class_texts: np.ndarray, totals: np.ndarray, smoothing: Smoo
 
 
 def _kneser_ney(
-    vocabulary: pa.Table, bigrams: pa.Table, totals: np.ndarray, discount: float
-) -> ToxicityModel:
-    """Turn counts into probabilities. A kept count passes one occurrence down, any other all."""
-    size = len(vocabulary) + 1
-
-    def counts(table: pa.Table, measure: str) -> np.ndarray:
-        return np.array([table[f"{measure}_{label}"].to_numpy() for label in CLASSES], float)
-
-    def with_other_words(known: np.ndarray) -> np.ndarray:
-        return np.column_stack([known, totals - known.sum(axis=1)])
-
-    def per_word(numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(numbers, row, size) for row in amounts])
-
-    keys, pair_counts = bigrams["expression"].to_numpy(), counts(bigrams, "texts")
-    contexts, words = np.divmod(keys, size)
-    followers = with_other_words(counts(vocabulary, "followers")).clip(min=1)
-    bigram_probability = (pair_counts - discount).clip(min=0) / followers[:, contexts]
-
-    uses = with_other_words(counts(vocabulary, "uses"))
-    continuations = uses - per_word(words, (pair_counts - 1).clip(min=0))
-    own = np.append(vocabulary["own"].to_numpy(), False)
-    own_probability = own * (continuations - discount).clip(min=0)
-    own_probability /= continuations.sum(axis=1, keepdims=True).clip(min=1)
-    shared = np.where(own, continuations.clip(max=1), continuations).sum(axis=0).clip(min=1)
-    left_over = 1 - own_probability.sum(axis=1, keepdims=True)
-    return ToxicityModel(
-        words=vocabulary["expression"].combine_chunks(),
-        word_probability=own_probability + left_over * shared / shared.sum(),
-        backoff_weight=1 - per_word(contexts, bigram_probability),
-        bigrams=keys,
-        bigram_probability=bigram_probability,
+    vocabulary: DataFrame, bigrams: DataFrame, totals: np.ndarray, discount: float
+) -> tuple[DataFrame, np.ndarray]:
+    """The entries of both models, and the probability of all other words under each.
+
+    A kept count passes one occurrence down, any other all. A word without own counts or a kept
+    bigram needs no entry: the ratio of its two probabilities is that of all other words.
+    """
+
+    def named(measure: str, values: Iterable[Column]) -> list[Column]:
+        return [value.alias(f"{measure}_{label}") for label, value in zip(CLASSES, values)]
+
+    def discounted(count: Column) -> Column:
+        return F.greatest(count - discount, F.lit(0.0))
+
+    def discounted_sum(count: Column) -> Column:
+        # Only whole numbers are added, so the order of the rows does not matter.
+        above = count > discount
+        return F.sum(F.when(above, count).otherwise(0)) - discount * F.count_if(above)
+
+    def per_follower(amounts: Iterable[Column]) -> list[Column]:
+        return [n / F.greatest(of, F.lit(1)) for n, of in zip(amounts, _by_class("followers"))]
+
+    context, word = (F.substring_index("expression", " ", side) for side in (1, -1))
+    pair_counts, own = _by_class("texts"), F.col("own")
+    starting = bigrams.groupBy(context.alias("expression")).agg(
+        *named("kept", map(discounted_sum, pair_counts))
+    )
+    ending = bigrams.groupBy(word.alias("expression")).agg(
+        *named("repeats", [F.sum(F.greatest(count - 1, F.lit(0))) for count in pair_counts])
+    )
+    words = materialize(
+        vocabulary.join(starting, "expression", "left")
+        .join(ending, "expression", "left")
+        .where(own | F.coalesce(*_by_class("kept"), *_by_class("repeats")).isNotNull())
+        .fillna(0)
     )
 
+    continuations = [n - repeats for n, repeats in zip(_by_class("uses"), _by_class("repeats"))]
+    own_counts = [F.when(own, n).otherwise(0) for n in continuations]
+    passed_down = [F.when(own, F.least(n, F.lit(1))).otherwise(n) for n in continuations]
+    shared = F.greatest(sum(passed_down), F.lit(1))
+    sums = words.agg(
+        *map(F.sum, [*_by_class("uses"), *_by_class("repeats")]),
+        *map(discounted_sum, own_counts),
+        F.sum(shared),
+    )
+    *per_class, all_shared = [value or 0 for value in sums.first()]
+    uses, repeats, all_own = np.reshape(per_class, (-1, len(CLASSES)))
+    all_continuations = (totals - repeats).clip(min=1)
+    other_words = max((totals - uses).sum(), 1)
+    per_shared = (1 - all_own / all_continuations) / (all_shared + other_words)
+    word_probability = [
+        discounted(count) / float(size) + shared * float(unit)
+        for count, size, unit in zip(own_counts, all_continuations, per_shared)
+    ]
+
+    word_entries = words.select(
+        "expression",
+        "frequency",
+        *named("probability", word_probability),
+        *named("backoff", [1 - share for share in per_follower(_by_class("kept"))]),
+    )
+    contexts = words.select(F.col("expression").alias("context"), *_by_class("followers"))
+    bigram_entries = bigrams.join(contexts, context == F.col("context")).select(
+        "expression",
+        sum(pair_counts).alias("frequency"),
+        *named("probability", per_follower(map(discounted, pair_counts))),
+    )
+    entries = word_entries.unionByName(bigram_entries, allowMissingColumns=True)
+    return entries, per_shared * other_words
+
 
 class _Bigrams(NamedTuple):
     """Bigrams in reading order, as codes into the ``distinct`` words, which end with START."""
@@ -313,8 +480,23 @@ def _count_bigrams(texts: pa.Array, words: pa.Array) -> list:
     numbers = _word_numbers(found.distinct, words)
     first, second = numbers[found.contexts], numbers[found.words]
     keys = first * (len(words) + 1) + second
-    known = np.flatnonzero(np.maximum(first, second) < len(words))
-    in_text = keys[known] * len(texts) + found.texts[known]
+    return _count_keys(found, keys, np.flatnonzero(np.maximum(first, second) < len(words)))
+
+
+def _count_other_bigrams(texts: pa.Array, words: pa.Array, others: Sieve) -> list:
+    """The same, spelled out, for the bigrams in which one word or both are among the ``others``."""
+    found = _bigrams(texts)
+    size, first, second = len(found.distinct), found.contexts, found.words
+    given = _word_numbers(found.distinct, words) < len(words)
+    usable = given | others.admits(word_hashes(found.distinct))
+    wanted = usable[first] & usable[second] & ~(given[first] & given[second])
+    keys, *measures = _count_keys(found, first * size + second, np.flatnonzero(wanted))
+    return [spell(found.distinct, *np.divmod(keys, size)), *measures]
+
+
+def _count_keys(found: _Bigrams, keys: np.ndarray, known: np.ndarray) -> list:
+    """Each key at the ``known`` places with its number of texts and its settings."""
+    in_text = keys[known] * (found.texts.max(initial=0) + 1) + found.texts[known]
     order = np.argsort(in_text)
     known = known[order]
     starts = np.flatnonzero(np.diff(keys[known], prepend=-1))
@@ -322,6 +504,20 @@ def _count_bigrams(texts: pa.Array, words: pa.Array) -> list:
     return [keys[known[starts]], counts, np.bitwise_or.reduceat(found.settings()[known], starts)]
 
 
+def _admitted(texts: pa.Array, sieve: Sieve) -> tuple[pa.Array, np.ndarray]:
+    """The words and bigrams of the texts that the sieve admits, and the text of each."""
+    found = _bigrams(texts)
+    hashes = word_hashes(found.distinct)
+    # Every context is also a word of its text, but for START.
+    codes = np.append(found.words, np.full(len(texts), len(hashes) - 1))
+    users = np.append(found.texts, np.arange(len(texts)))
+    single = sieve.admits(hashes)[codes]
+    paired = sieve.admits(bigram_hashes(hashes[found.contexts], hashes[found.words]))
+    bigrams = spell(found.distinct, found.contexts[paired], found.words[paired])
+    expressions = pa.concat_arrays([found.distinct.take(codes[single]), bigrams])
+    return expressions, np.append(users[single], found.texts[paired])
+
+
 def _fit_curve(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Platt scaling, whose softened labels keep both finite."""
     toxic, ordinary = counts[labels == TOXIC].sum(), counts[labels == ORDINARY].sum()
