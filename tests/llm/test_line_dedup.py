@@ -1,6 +1,7 @@
 """Patience diff and the deletion of common blocks, against searching all earlier documents."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 from hypothesis import given
@@ -19,9 +20,35 @@ A, B, C, D = (letter * 100 for letter in "abcd")
 lines = st.lists(st.integers(0, 5), max_size=20)
 
 
+def partners(texts: list[str]) -> list[set[int]]:
+    """For each text, the earlier ones that first had the rarest anchor over one of its lines."""
+    anchors, frequency, first = [], Counter(), {}
+    for number, text in enumerate(texts):
+        filled = [line.strip() for line in text.split("\n") if line.strip()]
+        sizes = [len(line) + 1 for line in filled]
+        needed = min(100, sum(sizes))
+        for at in range(len(filled)):
+            onward = ((at, stop) for stop in range(at + 1, len(filled) + 1))
+            back = ((start, at + 1) for start in range(at, -1, -1))
+            shortest = {
+                next(((a, b) for a, b in runs if sum(sizes[a:b]) >= needed), None)
+                for runs in (onward, back)
+            }
+            for start, stop in shortest - {None}:
+                anchor = tuple(filled[start:stop])
+                frequency[anchor] += 1
+                first.setdefault(anchor, number)
+                anchors += [(number, place, anchor) for place in range(start, stop)]
+    rarest, found = {}, [set() for _ in texts]
+    for number, place, anchor in sorted(anchors, key=lambda a: (frequency[a[2]], first[a[2]])):
+        if first[anchor] < number:
+            found[number].add(rarest.setdefault((number, place), first[anchor]))
+    return found
+
+
 def without_earlier_blocks(texts: list[str]) -> list[str]:
-    seen, results = set(), []
-    for text in texts:
+    seen, blocks_of, results = set(), [], []
+    for text, paired in zip(texts, partners(texts)):
         all_lines = text.split("\n")
         filled = [(number, line.strip()) for number, line in enumerate(all_lines) if line.strip()]
         blocks, gone = set(), set()
@@ -29,9 +56,11 @@ def without_earlier_blocks(texts: list[str]) -> list[str]:
             for stop in range(start + 1, len(filled) + 1):
                 block = tuple(line for _, line in filled[start:stop])
                 blocks.add(block)
-                if block in seen and sum(map(len, block)) + len(block) >= 100:
+                in_partner = any(block in blocks_of[earlier] for earlier in paired)
+                if in_partner or block in seen and sum(map(len, block)) + len(block) >= 100:
                     gone.update(range(filled[start][0], filled[stop - 1][0] + 1))
         seen |= blocks
+        blocks_of.append(blocks)
         results.append("\n".join(line for n, line in enumerate(all_lines) if n not in gone))
     return results
 
@@ -69,6 +98,20 @@ def test_moved_and_twice_pasted_blocks_go_but_stock_lines_stay(spark):
     assert cleaned(spark, list(cases)) == [kept or text for text, kept in cases.items()]
 
 
+def test_a_near_copy_loses_its_short_shared_lines_too(spark):
+    cases = {
+        f"title\nold 1\n{A}\nold 2\nshort\nold 3\n{B}\nold 4\nend": None,
+        f"title\nnew 1\n{A}\nnew 2\nshort\nnew 3\n{B}\nnew 4\nend": "new 1\nnew 2\nnew 3\nnew 4",
+        f"end\nown\n{B}\nown\ntitle": "own\nown",
+        f"title\n{C}\nshort\nend": None,
+        "a brief\nnote": None,
+        " a brief\nnote": "",
+        "a brief\nreply": None,
+    }
+    expected = [text if kept is None else kept for text, kept in cases.items()]
+    assert cleaned(spark, list(cases)) == expected
+
+
 def test_a_passage_goes_from_all_later_documents_however_many(spark):
     chance = random.Random(5)
     short_lines = [prose(chance, 6) for _ in range(10)]

@@ -1,15 +1,15 @@
 """Deleting blocks of lines that an earlier document already has.
 
-Overlapping documents are found through *anchors*: the hash of one long line, or of as many short
-lines in a row as make the smallest block. Stock lines such as a licence notice thus never pair
-documents on their own. Each line picks the rarest shared anchor over it, and its document is
-paired with the first one that has that anchor. A passage in a million documents therefore makes a
-million pairs, and no anchor has to be ignored for being frequent. Each pair is then aligned with
-patience diff, from the first to the last anchor that paired it, so a quotation costs the same
-however long its source is. Until the last join only hashes are shuffled, never text.
+Overlapping documents are found through *anchors*: the hash of one long line, of as many short
+lines in a row as make up the same size, or of a whole text that is shorter. Stock lines such as a
+licence notice thus never pair different documents on their own. Each line picks the rarest shared
+anchor over it, and its document is paired with the first one that has that anchor. A passage in a
+million documents therefore makes a million pairs, and no anchor has to be ignored for being
+frequent. Each pair is then aligned with patience diff, from the first to the last line that both
+have, and all its common blocks go. Until the last join only hashes are shuffled, never text.
 """
 
-from itertools import accumulate
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,9 +28,11 @@ def remove_common_blocks(
 ) -> DataFrame:
     """Delete from each text the blocks that it shares with a document of a smaller id.
 
-    Lines end at ``\\n`` and are compared without surrounding white space. A block is a run of
-    lines of at least ``min_block_chars``, line ends included, so the default covers any passage of
-    fifty words. Blank lines do not interrupt a block, and go only if they lie inside one.
+    Lines end at ``\\n`` and are compared without surrounding white space. Documents are paired by a
+    common run of lines of at least ``min_block_chars``, line ends included, so the default covers
+    any passage of fifty words. Shorter documents are paired if all their lines are the same. The
+    later document of a pair loses every block that the earlier one has, however short. Blank lines
+    do not interrupt a block, and go only if they lie inside one.
     ``removed_lines`` lists the deleted lines by their number, from 0.
 
     Every row is returned, even if nothing is left of its text. Null and empty texts stay as they
@@ -41,7 +43,7 @@ def remove_common_blocks(
     def common_lines() -> DataFrame:
         outlines = materialize(_outlines(docs, id_column, text))
         pairs = materialize(_overlapping_pairs(outlines, min_block_chars))
-        return _aligned_lines(pairs, outlines, min_block_chars)
+        return _aligned_lines(pairs, outlines)
 
     deletions = materialize_only(docs.sparkSession, common_lines)
     rows, identity = with_spare_columns(docs, row_identity(id_column, text))
@@ -54,31 +56,21 @@ def remove_common_blocks(
 
 
 def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """Pair each document with the ``earlier`` ones that first had its rarest shared anchors.
-
-    Those anchors lie within its places ``first`` to ``last``, and within ``their_first`` to
-    ``their_last`` of the earlier document.
-    """
+    """Pair each document with the ``earlier`` ones that first had its rarest shared anchors."""
     anchors = materialize(_anchors(outlines, min_block_chars))
-    origin = F.struct(F.struct(*_IDENTITY).alias("earlier"), "first", "last")
     shared = materialize(
         anchors.groupBy("anchor")
-        .agg(F.count("*").alias("frequency"), F.min(origin).alias("origin"))
+        .agg(F.count("*").alias("frequency"), F.min(F.struct(*_IDENTITY)).alias("earlier"))
         .where("frequency > 1")
     )
     return (
         anchors.join(shared, "anchor")
-        .where("origin.earlier.doc < doc")
+        .where("earlier.doc < doc")
         .withColumn("place", F.explode(F.sequence("first", "last")))
         .groupBy(*_IDENTITY, "place")
-        .agg(F.min(F.struct("frequency", "origin", "first", "last")).alias("rarest"))
-        .groupBy(*_IDENTITY, "rarest.origin.earlier")
-        .agg(
-            F.min("rarest.first").alias("first"),
-            F.max("rarest.last").alias("last"),
-            F.min("rarest.origin.first").alias("their_first"),
-            F.max("rarest.origin.last").alias("their_last"),
-        )
+        .agg(F.min(F.struct("frequency", "earlier")).alias("rarest"))
+        .select(*_IDENTITY, "rarest.earlier")
+        .distinct()
     )
 
 
@@ -96,8 +88,9 @@ def _outlines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def _anchors(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """The shortest blocks that start or end at each line. Any longer block is a union of them."""
+    """The shortest runs of ``min_chars`` that start or end at each line, or else the whole text."""
     in_document = Window.partitionBy(*_IDENTITY)
+    chars = F.aggregate("lines.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
 
     def shortest_block(order: Column) -> Column:
         reach = in_document.orderBy(order).rangeBetween(Window.currentRow, min_chars - 1)
@@ -107,12 +100,13 @@ def _anchors(outlines: DataFrame, min_chars: int) -> DataFrame:
             F.min("place").over(reach).alias("first"),
             F.max("place").over(reach).alias("last"),
         )
-        return F.when(F.sum("size").over(reach) >= min_chars, block)
+        return F.when(F.sum("size").over(reach) >= F.col("needed"), block)
 
     end = F.col("end")
     return (
-        outlines.select(*_IDENTITY, F.posexplode("lines").alias("place", "line"))
-        .select(*_IDENTITY, "place", "line.hash", "line.size")
+        outlines.withColumn("needed", F.least(chars, F.lit(min_chars)))
+        .select(*_IDENTITY, "needed", F.posexplode("lines").alias("place", "line"))
+        .select(*_IDENTITY, "needed", "place", "line.hash", "line.size")
         .withColumn("end", F.sum("size").over(in_document.orderBy("place")))
         .withColumns({"onward": shortest_block(end - F.col("size")), "back": shortest_block(-end)})
         .select(*_IDENTITY, F.inline(F.array("onward", F.nullif(F.col("back"), F.col("onward")))))
@@ -120,57 +114,66 @@ def _anchors(outlines: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_chars: int) -> DataFrame:
+def _aligned_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     """For each later document of the pairs, the numbers of the lines in its common blocks."""
 
-    def align(later: pa.Array, sizes: pa.Array, earlier: pa.Array) -> pa.Array:
+    def align(later: pa.Array, earlier: pa.Array) -> pa.Array:
         found = [
-            _long_blocks(*[side.values.to_numpy().tolist() for side in pair], min_chars)
-            for pair in zip(later, sizes, earlier)
+            _common_blocks(*[side.values.to_numpy().tolist() for side in pair])
+            for pair in zip(later, earlier)
         ]
         return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
 
     blocks = F.arrow_udf(align, "array<struct<start: int, stop: int>>")
     lines = F.col("lines")
     numbers = F.transform(
-        blocks("lines.hash", "lines.size", "theirs"),
+        blocks("lines.hash", "theirs"),
         lambda block: F.sequence(lines[block.start]["number"], lines[block.stop - 1]["number"]),
     )
-    ours = F.expr("slice(lines, first + 1, last - first + 1)")
-    theirs = F.expr("slice(theirs, their_first + 1, their_last - their_first + 1)")
+    ours, theirs, common = lines["hash"], F.col("theirs"), F.col("common")
     sources = outlines.select(F.struct(*_IDENTITY), "lines.hash").toDF("earlier", "theirs")
     return (
         pairs.join(outlines, _IDENTITY)
-        .withColumn("lines", ours)
         .join(sources, "earlier")
-        .withColumn("theirs", theirs)
+        .withColumn("common", F.array_intersect(ours, theirs))
+        .withColumn("lines", _overlap(lines, ours, common))
+        .withColumn("theirs", _overlap(theirs, theirs, common))
         .select(*_IDENTITY, F.explode(F.flatten(numbers)).alias("number"))
         .groupBy(*_IDENTITY)
         .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     )
 
 
-def _long_blocks(
-    later: list[int], sizes: list[int], earlier: list[int], min_chars: int
-) -> list[tuple[int, int]]:
-    """The common blocks of the required size, as ranges of ``later``.
+def _overlap(lines: Column, hashes: Column, common: Column) -> Column:
+    """The lines from the first to the last whose hash is among the ``common`` ones."""
+
+    def lines_before(side: Column) -> Column:
+        return F.array_position(side, F.get(F.array_intersect(side, common), 0)).cast("int") - 1
+
+    before, after = lines_before(hashes), lines_before(F.reverse(hashes))
+    return F.slice(lines, before + 1, F.size(lines) - before - after)
+
+
+def _common_blocks(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
+    """The common blocks of any size, as ranges of ``later``.
 
     One alignment cannot hold blocks that were moved or pasted twice, so the stretches that it
-    leaves over are aligned again on their own.
+    leaves over are aligned again on their own. They are first cut wherever no block can continue,
+    so that a line which is repeated many times does not cost as many passes.
     """
-    alignment, chars_before = Alignment(later, earlier), [0, *accumulate(sizes)]
+    alignment, neighbours = Alignment(later, earlier), set(pairwise(earlier))
 
-    def long_enough(start: int, stop: int) -> bool:
-        return chars_before[stop] - chars_before[start] >= min_chars
+    def pieces(start: int, stop: int) -> list[tuple[int, int]]:
+        cuts = [at for at in range(start + 1, stop) if (later[at - 1], later[at]) not in neighbours]
+        return list(pairwise([start, *cuts, stop])) if start < stop else []
 
     found, stretches = [], [(0, len(later))]
     while stretches:
         start, stop = stretches.pop()
         blocks = sorted(block[:2] for block in alignment.common_blocks(start, stop))
-        found += [block for block in blocks if long_enough(*block)]
+        found += blocks
         for block_start, block_stop in [*blocks, (stop, stop)] if blocks else ():
-            if long_enough(start, block_start):
-                stretches.append((start, block_start))
+            stretches += pieces(start, block_start)
             start = max(start, block_stop)
     return found
 
