@@ -38,6 +38,17 @@ LAYOUTS = {
     "title in a header": "<ARTICLE><header>" + STORY.replace("</h1>", "</h1></header>"),
     "unclosed menu": f"<div><nav><a>Home</div><main>{STORY}",
     "page in a form": f"<form><div>{LINKS}</div><main>{STORY}</main></form>",
+    "wrapped in a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article></form>",
+    "wrapped with a sidebar": f'<p>Welcome</p><div class="content-sidebar-wrap"><article>{STORY}'
+    f'</article><div class="sidebar">{CHATTER}</div></div>',
+    "wrapped twice": f'<form><div class="menu-push"><article>{STORY}</article></div></form>',
+    "wrapped with comments": f"<form><article>{STORY}</article><div id=comments><article>{CHATTER}"
+    "</article></div></form>",
+    "wrapped without landmarks": f"<form><nav>{LINKS}</nav><div>{STORY}</div></form>",
+    "wrapped beside a teaser": f"<article>Teaser</article><form>{LINKS}<article>{STORY}</form>",
+    "only comments as articles": f"<div>{STORY}</div><div id=comments><article>{CHATTER}</div>",
+    "long sidebar": f"<div>{STORY}</div><div class=sidebar>{CHATTER}</div>",
+    "hidden article": f"<div>{STORY}</div><form hidden><article>{CHATTER}</article></form>",
     "bare": STORY,
 }
 

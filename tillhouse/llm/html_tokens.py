@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements that do not end a block of text.
@@ -40,6 +41,12 @@ _FURNITURE_WORDS = frozenset(
 # Classes such as "has-sidebar" or "tag-cookies" describe an element without naming it.
 _DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
+# The mark of an element that is not displayed.
+_HIDDEN = "hidden"
+
+# Marks that also name the layout around an article, as in "content-sidebar-wrap".
+_WRAPPER_MARKS = frozenset(["form", "sidebar"])
+
 _WHOLE_PAGE = frozenset(["html", "body", "main"])
 
 _MARKUP = re.compile(
@@ -48,6 +55,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_ARTICLE = re.compile(r"<article[\s>]", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -61,13 +69,90 @@ class Token(NamedTuple):
     landmark: int
 
 
+@dataclass
+class _Part:
+    """A page or a piece of furniture, and what it holds outside any furniture within it."""
+
+    offset: int = -1
+    parent: "_Part | None" = None
+    marks: frozenset[str] = frozenset()
+    words: int = 0
+    has_article: bool = False
+    has_prose: bool = False
+
+
 def tokenize(page: str) -> Iterator[Token]:
     """The tokens of a page in order, in time proportional to its length.
 
     Comments, scripts and styles vanish. A piece of furniture is a single tag with all that it
-    holds. An end tag also closes what was left open inside it. A token's ``landmark`` is 2
-    within an ``article``, 1 elsewhere within ``main``, and otherwise 0.
+    holds, unless it wraps the page's article. An end tag also closes what was left open inside it.
+    A token's ``landmark`` is 2 within an ``article``, 1 elsewhere within ``main``, and otherwise 0.
     """
+    tokens = list(_tokens(page, ()))
+    shows_article = any(token.landmark == 2 and (token.text or "").strip() for token in tokens)
+    wrappers = () if shows_article and len(_ARTICLE.findall(page)) == 1 else _wrappers(page)
+    yield from _tokens(page, wrappers) if wrappers else tokens
+
+
+def _wrappers(page: str) -> set[int]:
+    """The offsets of the elements that are named like furniture but hold the page's article.
+
+    That article has more words than the page has without furniture. Comments and teasers are often
+    articles too, so any mark but those of a wrapper gives way only if the page is otherwise empty.
+    """
+    outside, *furniture = _parts(page)
+
+    def holds_article(part: _Part) -> bool:
+        if part.words <= outside.words or part.marks & {_HIDDEN, "template"}:
+            return False
+        if part.marks <= _WRAPPER_MARKS:
+            return part.has_article or part.has_prose and not outside.has_prose
+        return part.has_article and not outside.words
+
+    def rank(part: _Part) -> tuple[bool, bool, int]:
+        return part.marks <= _WRAPPER_MARKS, part.has_article, part.words
+
+    best, offsets = max(filter(holds_article, furniture), key=rank, default=outside), set()
+    while best is not outside:
+        offsets.add(best.offset)
+        best = best.parent
+    return offsets
+
+
+def _parts(page: str) -> list[_Part]:
+    """The page, then each piece of furniture with its own marks and those around it."""
+    parts, depths, cursor = [_Part()], Counter(), 0
+    open_elements = [(None, parts[0])]
+
+    def count_until(stop: int) -> None:
+        if not depths["a"] and (words := len(page[cursor:stop].split())):
+            part = open_elements[-1][1]
+            part.words += words
+            part.has_article |= depths["article"] > 0
+            part.has_prose |= depths["p"] + depths["article"] + depths["main"] > 0
+
+    for match in _MARKUP.finditer(page):
+        count_until(match.start())
+        cursor = match.end()
+        _, closes, name, attributes = match.groups()
+        if name is None:
+            continue
+        name, part = name.lower(), open_elements[-1][1]
+        if closes:
+            closed = None if depths[name] else name
+            while closed != name:
+                closed, _ = open_elements.pop()
+                depths[closed] -= 1
+        elif _has_content(name, attributes):
+            if marks := _furniture_marks(name, attributes, depths["article"] > 0):
+                parts.append(part := _Part(match.start(), part, part.marks | marks))
+            open_elements.append((name, parts[0] if name == "main" else part))
+            depths[name] += 1
+    count_until(len(page))
+    return parts
+
+
+def _tokens(page: str, wrappers: Container[int]) -> Iterator[Token]:
     open_elements, depths, furniture_depth, cursor = [], Counter(), None, 0
 
     def token(offset: int, name: str, text: str | None = None) -> Token:
@@ -97,8 +182,9 @@ def tokenize(page: str) -> Iterator[Token]:
 
         if name == "main":
             shown, furniture_depth = True, None
-        has_content = name not in _VOID and not f" {attributes}".endswith(('"/', "'/", " /"))
-        if shown and has_content and _is_furniture(name, attributes, depths["article"] > 0):
+        has_content = _has_content(name, attributes)
+        may_hide = shown and has_content and match.start() not in wrappers
+        if may_hide and _furniture_marks(name, attributes, depths["article"] > 0):
             furniture_depth = len(open_elements)
             yield token(match.start(), name if name in INLINE else FURNITURE)
         elif shown:
@@ -110,17 +196,21 @@ def tokenize(page: str) -> Iterator[Token]:
         yield text_until(len(page))
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _has_content(name: str, attributes: str) -> bool:
+    return name not in _VOID and not f" {attributes}".endswith(('"/', "'/", " /"))
+
+
+def _furniture_marks(name: str, attributes: str, in_article: bool) -> set[str]:
     """An article's own header holds its title, so only other headers are furniture."""
     marks = {name} & _FURNITURE_ELEMENTS
     for attribute, value in _ATTRIBUTE.findall(attributes) if name not in _WHOLE_PAGE else ():
         attribute = attribute.lower()
         if attribute == "hidden" or attribute == "style" and _INVISIBLE.search(value):
-            return True
+            return {_HIDDEN}
         # The id of a heading or paragraph is an anchor made from its words.
         if attribute in ("class", "role") or attribute == "id" and name not in PROSE:
             for label in value.split():
                 words = {word.lower() for word in _NAME_PARTS.findall(label)}
                 if not words & _DESCRIBING_WORDS:
                     marks |= words & _FURNITURE_WORDS
-    return bool(marks - {"header"} if in_article else marks)
+    return marks - {"header"} if in_article else marks
