@@ -15,8 +15,9 @@ KEPT, INSERTED, UPDATED, REPLACED = "kept", "inserted", "updated", "replaced"
 DELETE = "delete"
 OPERATIONS = ("add", "change", DELETE)
 
-# The most keys that ``merge_few`` may be given; it broadcasts eight bytes for each.
+# The most keys that ``merge_few`` may be given; it broadcasts a bitmap with some bits for each.
 FEW_UPDATES = 2_000_000
+_BITS_PER_UPDATE = 8
 
 Version = Sequence[str | Column]
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -81,17 +82,25 @@ def changed_keys(
 
 
 def merge_few(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], merge: Merge
+    target: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    merge: Merge,
+    expected: int = FEW_UPDATES,
 ) -> DataFrame:
     """``merge(target, updates)`` for at most ``FEW_UPDATES``, without shuffling the whole target.
 
-    Only the rows whose key hashes like an update's enter the merge. One that enters by a
-    collision finds no partner there and is kept like all the others.
+    Each update sets one bit, by the hash of its key, in a bitmap sized for the ``expected`` number.
+    Only the rows whose bit is set enter the merge. One that enters by a collision, as about one in
+    eight does, finds no partner there and is kept like all the others.
     """
-    hashes = F.broadcast(updates.select(F.xxhash64(*keys).alias("_hash")))
-    alike = F.xxhash64(*keys) == F.col("_hash")
-    merged = merge(target.join(hashes, alike, "left_semi"), updates)
-    return merged.select(target.columns).union(target.join(hashes, alike, "left_anti"))
+    place = F.pmod(F.xxhash64(*keys), F.lit(max(expected, 1) * _BITS_PER_UPDATE))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = F.broadcast(updates.groupBy(word.alias("_word")).agg(mask.alias("_mask")))
+    alike = (word == F.col("_word")) & (F.bit_get("_mask", bit) == 1)
+    merged = merge(target.join(bitmap, alike, "left_semi"), updates)
+    return merged.select(target.columns).union(target.join(bitmap, alike, "left_anti"))
 
 
 def _value_columns(target: DataFrame, keys: Sequence[str]) -> list[str]:

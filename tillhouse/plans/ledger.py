@@ -34,7 +34,8 @@ def pending_files(ledger: Table, listing: DataFrame) -> Delivery:
     """The drops that the ledger does not hold with their present size and modification time."""
     manifest = drop_manifest(listing)
     if ledger.exists():
-        manifest = materialize(manifest.join(ledger.read(), _FILE_STATE, "left_anti"))
+        # Unhinted, every load would fetch the whole growing ledger in order to broadcast it.
+        manifest = materialize(manifest.join(ledger.read().hint("merge"), _FILE_STATE, "left_anti"))
     return Delivery(manifest, not manifest.isEmpty())
 
 

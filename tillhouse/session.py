@@ -48,20 +48,42 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """``default_settings`` for work that outlasts a block: a new session that keeps them."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in {**settings, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    return own
+
+
 def skew_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark split a join's hot key even where the next operator then needs its own shuffle."""
     return default_settings(spark, _SKEW_SETTINGS)
 
 
-def file_settings(spark: SparkSession, paths: int = 0) -> AbstractContextManager[None]:
+def listing_settings(spark: SparkSession, paths: int, mounted: bool) -> dict[str, str]:
+    """How to look up that many paths: many to a task, and not just one.
+
+    On a ``mounted`` file system a look-up costs less than fetching its answer, so no task is used.
+    """
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    tasks = max(spark.sparkContext.defaultParallelism, paths // _PATHS_PER_TASK)
+    directly = {f"{discovery}.threshold": str(paths)} if mounted else {}
+    return {f"{discovery}.parallelism": str(tasks), **directly}
+
+
+def file_settings(
+    spark: SparkSession, paths: int = 0, mounted: bool = False
+) -> AbstractContextManager[None]:
     """Suit Spark to steps that touch many files, each of which has a fixed cost.
 
-    A task lists many of the ``paths`` and not just one, and a partitioned write uses all cores
+    The ``paths`` are looked up under ``listing_settings``, and a partitioned write uses all cores
     even if it has few rows.
     """
-    tasks = max(spark.sparkContext.defaultParallelism, paths // _PATHS_PER_TASK)
     settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        **listing_settings(spark, paths, mounted),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
     return default_settings(spark, settings | _SKEW_SETTINGS)

@@ -146,7 +146,7 @@ def _scan(
     mount, aliases, mount_options = _mounted_aliases(root, sorted(unusual))
     usual = [f"{root.location}/{entry.path}" for entry in batch if entry.path not in unusual]
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in usual] + aliases
-    with file_settings(spark, len(paths)):
+    with file_settings(spark, len(paths), mounted=root.mounted_path is not None):
         text = spark.read.load(paths, source, **options, **mount_options)
 
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

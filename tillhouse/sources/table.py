@@ -144,7 +144,7 @@ class Table:
             stored = self._load(self.path, files)
             stored_bytes = sum(file.size_bytes for held in files.values() for file in held)
             if self.key and reach.rows <= min(FEW_UPDATES, stored_bytes / _SPARSE_UPDATE_BYTES):
-                self._overwrite(files, merge_few(stored, updates, self.key, merge))
+                self._overwrite(files, merge_few(stored, updates, self.key, merge, reach.rows))
             else:
                 self._overwrite(files, merge(stored, updates))
 

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from hashlib import sha256
 from itertools import chain
 from threading import Thread
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tillhouse.plans.drop_etl import ingest_bronze
 from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.ledger import record_loaded
 from tillhouse.sales.rules import RuleSet
+from tillhouse.session import default_settings, listing_settings, session_with
 from tillhouse.sources.drops import FORMATS, is_drop
 from tillhouse.sources.files import describe_files, in_batches
 from tillhouse.sources.filesystem import Folder
@@ -26,11 +28,21 @@ HIDDEN_POLL_SECONDS = 10.0
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A micro-batch is small. What it caches should not keep a task for every shuffle partition.
+_BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
-    """A stream of the ``path``, ``size_bytes`` and ``mtime`` of new files; none is opened."""
-    return (
-        spark.readStream.format("binaryFile")
+    """A stream of the ``path``, ``size_bytes`` and ``mtime`` of new files; none is opened.
+
+    Spark looks up the files of every micro-batch under the settings of the session that defined
+    the source, by default with one task each. So a session of its own defines it, and a view hands
+    it over to the caller's, where the stream then runs.
+    """
+    mounted = Folder(spark, folder).mounted_path is not None
+    watcher = session_with(spark, listing_settings(spark, files_per_batch, mounted))
+    files = (
+        watcher.readStream.format("binaryFile")
         .schema(_BINARY_FILE_DDL)
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -42,6 +54,12 @@ def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch:
             F.col("modificationTime").alias("mtime"),
         )
     )
+    database, view = spark.conf.get("spark.sql.globalTempDatabase"), f"landing_{uuid4().hex}"
+    files.createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def ingest_drops(
@@ -71,10 +89,11 @@ def ingest_drops(
             exact = inventory.select("path", F.col("mtime").alias("exact"))
             listing = listing.join(exact, "path", "left")
             listing = listing.withColumn("mtime", F.coalesce("exact", "mtime"))
-        delivery = ingest_bronze(lake, drop_dir, F.col("mtime"), label, listing)
-        if delivery.has_files:
-            lake.load(lake.bronze_of(delivery.manifest), rules)
-            record_loaded(lake.ledger, delivery, datetime.now(UTC), label, F.col("mtime"))
+        with default_settings(spark, _BATCH_SETTINGS):
+            delivery = ingest_bronze(lake, drop_dir, F.col("mtime"), label, listing)
+            if delivery.has_files:
+                lake.load(lake.bronze_of(delivery.manifest), rules)
+                record_loaded(lake.ledger, delivery, datetime.now(UTC), label, F.col("mtime"))
 
     signals.create()
     _signal_hidden_drops(drops, signals)
