@@ -1,5 +1,6 @@
 """What tasks hold and send must not outgrow the input. All sales and pages are made up."""
 
+import re
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.samples import HEADER, write_files
 from tillhouse.operators import merge
 from tillhouse.plans.lake import SalesLake
 from tillhouse.sales.rules import strict_rules
+from tillhouse.sources.table import Table
 from tillhouse.streaming.drops import ingest_drops
 from tillhouse.streaming.runner import Schedule
 
@@ -40,3 +42,18 @@ def test_rows_that_share_a_bit_with_an_update_stay_as_they_are(spark):
     merged = merge.merge_few(target, updates, ["id"], watched, expected=200)
     assert rows(merged) == rows(upsert(target, updates))
     assert 100 < entered[0] < 500
+
+
+def test_a_repeated_append_gives_no_task_all_stored_rows(spark, out, monkeypatch, capsys):
+    table, append = Table(spark, out, "batch string, id bigint"), Table.append
+    batch = spark.range(100).select(F.lit("a").alias("batch"), "id")
+    table.append(batch.where("id % 3 = 0"))
+
+    def explained(self, new_rows):
+        new_rows.explain()
+        append(self, new_rows)
+
+    monkeypatch.setattr(Table, "append", explained)
+    table.append_new(batch, ["batch", "id"])
+    assert re.findall(r"(\w+Join) .*LeftAnti", capsys.readouterr().out) == ["SortMergeJoin"]
+    assert rows(table.read()) == rows(batch)

@@ -24,7 +24,7 @@ from tillhouse.sales.schema import (
     amount,
 )
 from tillhouse.scratch import checkpoint, materialize, scratch_scope
-from tillhouse.session import side_by_side
+from tillhouse.session import default_settings, side_by_side
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.drops import load_order
 from tillhouse.sources.exports import write_csv, write_markdown
@@ -33,6 +33,9 @@ from tillhouse.sources.filesystem import Folder
 _REPORT = "reporte.md"
 _PUBLISHED = "exports/_PUBLISHED"
 
+# A task sorts its whole split of judged rows, which then take many times their size in Parquet.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m", "parquet.block.size": str(8 * 1024**2)}
+
 
 class SalesLake:
     """Bronze, quarantine, silver and the load ledger, with their exports and report.
@@ -90,7 +93,7 @@ class SalesLake:
 
     def route(self, raw: DataFrame, rules: RuleSet, *sinks: Callable[[DataFrame], None]) -> None:
         """Parse and check the rows once, and hand their ``judged_rows`` to the sinks."""
-        with scratch_scope():
+        with scratch_scope(), default_settings(raw.sparkSession, _SMALL_SPLITS):
             judged = materialize(judged_rows(rules.check(raw), self.position))
             side_by_side(self.spark, *[partial(sink, judged) for sink in sinks])
 

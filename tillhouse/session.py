@@ -23,6 +23,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _PATHS_PER_TASK = 200
+_OPEN_FILES_PER_TASK = 16
 
 
 def build_session(
@@ -80,11 +81,13 @@ def file_settings(
     """Suit Spark to steps that touch many files, each of which has a fixed cost.
 
     The ``paths`` are looked up under ``listing_settings``, and a partitioned write uses all cores
-    even if it has few rows.
+    even if it has few rows. A task that writes to only a few partitions keeps a file open for each,
+    so that it need not hold its rows to sort them.
     """
     settings = {
         **listing_settings(spark, paths, mounted),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK),
     }
     return default_settings(spark, settings | _SKEW_SETTINGS)
 

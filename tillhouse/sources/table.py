@@ -126,7 +126,8 @@ class Table:
         located = self._located(rows if batches is None else batches)
         with cached(located.select(batch, *time, *self.partitions).distinct()) as places:
             nearby = self._read_near(places).select(*identity)
-            stored = nearby.join(places.select(batch), batch, "left_semi")
+            # Identities compress so well that Spark would broadcast millions of them as "small".
+            stored = nearby.join(places.select(batch), batch, "left_semi").hint("merge")
             self.append(rows if stored.isEmpty() else rows.join(stored, [*identity], "left_anti"))
 
     def merge(self, updates: DataFrame, merge: Merge) -> None:
