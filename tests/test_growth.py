@@ -3,12 +3,14 @@
 import re
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows
-from tests.samples import HEADER, write_files
+from tests.samples import CATALOG_DDL, HEADER, at, bronze, frame, write_files
 from tillhouse.operators import merge
 from tillhouse.plans.lake import SalesLake
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sales.rules import strict_rules
 from tillhouse.sources.table import Table
 from tillhouse.streaming.drops import ingest_drops
@@ -57,3 +59,33 @@ def test_a_repeated_append_gives_no_task_all_stored_rows(spark, out, monkeypatch
     table.append_new(batch, ["batch", "id"])
     assert re.findall(r"(\w+Join) .*LeftAnti", capsys.readouterr().out) == ["SortMergeJoin"]
     assert rows(table.read()) == rows(batch)
+
+
+@pytest.mark.parametrize("small_dimension", [True, False])
+def test_a_catalog_refresh_shuffles_no_sale_needlessly(spark, out, monkeypatch, small_dimension):
+    if not small_dimension:
+        monkeypatch.setattr("tillhouse.plans.warehouse._SMALL_DIMENSION_BYTES", 0)
+
+    def catalog(hour, **names):
+        listed = enumerate(names.items())
+        return frame(spark, [(n, *p, "Hogar", "9", at(hour), "c") for n, p in listed], CATALOG_DDL)
+
+    sales = bronze(spark, {}, {"id_cliente": "C002"}, {"id_producto": "P002"})
+    warehouse, write, shuffled = Warehouse(spark, out), Table._write, []
+    warehouse.load(catalog(0, P001="Vieja"), sales)
+    before = warehouse.sale_status(sales, lasting=True).withColumnRenamed("status", "before")
+
+    def watched(table, located, *args, **options):
+        if table is warehouse.fact:
+            shuffled.extend(rows(located.select("id_producto")))
+        write(table, located, *args, **options)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    warehouse.refresh_catalog(catalog(1, P001="Lupa", P002="Atril"))
+    assert shuffled == ([("P002",)] if small_dimension else [("P001",), ("P001",), ("P002",)])
+    after = warehouse.sale_status(before, "before")
+    assert rows(after.select("row_id", "before", "status", "nombre")) == [
+        (1, "fact", "fact", "Lupa"),
+        (2, "fact", "fact", "Lupa"),
+        (3, "unknown_product", "fact", "Atril"),
+    ]

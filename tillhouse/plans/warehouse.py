@@ -26,6 +26,9 @@ _ORIGIN_DDL = "row_id bigint, _source_file string"
 _SALE_ROW = ["_batch_id", "row_id"]
 _SHOWN_IN_FACT = ("nombre", "categoria")
 
+# A stored dimension of up to this size is broadcast during a refresh.
+_SMALL_DIMENSION_BYTES = 8 * 1024 * 1024
+
 # How catalog drops are named, and the other headers that two of their columns may have.
 _CATALOG_PREFIX = "productos"
 _CATALOG_SYNONYMS = {"id_producto": "id", "categoria": "categoría"}
@@ -115,10 +118,12 @@ class Warehouse:
             self._quarantine(released)
         return self.register()
 
-    def sale_status(self, sales: DataFrame) -> DataFrame:
+    def sale_status(self, sales: DataFrame, *carried: str, lasting: bool = False) -> DataFrame:
         """Where each loaded raw sale stands, with name, category and amount if it is in the fact.
 
-        The ``status`` is ``fact``, ``superseded``, ``unknown_product`` or ``invalid``.
+        The ``status`` is ``fact``, ``superseded``, ``unknown_product`` or ``invalid``. The sales
+        keep their ``carried`` columns. A ``lasting`` answer has the status alone, and stays as it
+        is when the tables change. It can be passed in again later, and is then shuffled only once.
         """
         reason = F.col("_reason")
         cause = F.when(reason == PRODUCT_UNKNOWN, "unknown_product").otherwise("invalid")
@@ -127,7 +132,10 @@ class Warehouse:
             *_SALE_ROW, F.lit("fact").alias("status"), *_SHOWN_IN_FACT, "importe"
         )
         known = stored.unionByName(rejected, allowMissingColumns=True)
-        return sales.select(_SALE_ROW).join(known, _SALE_ROW, "left").fillna("superseded", "status")
+        if lasting:
+            known = materialize(known.select(*_SALE_ROW, "status"))
+        asked = sales.select(*_SALE_ROW, *carried)
+        return asked.join(known, _SALE_ROW, "left").fillna("superseded", "status")
 
     def _fact_rows(self, judged: DataFrame) -> DataFrame:
         sales = judged.select(F.struct(*SALE_VALUES).alias("sale"), "is_valid", "row_id", *LINEAGE)
@@ -158,17 +166,35 @@ class Warehouse:
         return judged_rows(checked, "row_id").where(~unknown)
 
     def _refresh_fact(self, released: DataFrame) -> None:
-        """Rewrite the days that gain a sale or show an outdated name or category."""
+        """Rewrite the days that gain a sale or show an outdated name or category.
+
+        A released sale can only meet stored ones of its own product, so no others are shuffled
+        as long as the dimension is small.
+        """
         shown = F.struct(*_SHOWN_IN_FACT)
         current = self.dimension.read().select("id_producto", shown.alias("now"))
         outdated = self.fact.read().join(current, "id_producto").where(shown != F.col("now"))
+        gaining = materialize(released.select("id_producto").distinct())
+        if small := self.dimension.folder.size_bytes() <= _SMALL_DIMENSION_BYTES:
+            current, gaining = F.broadcast(current), F.broadcast(gaining)
 
-        def refreshed(stored: DataFrame) -> DataFrame:
+        def renamed(stored: DataFrame) -> DataFrame:
             latest = {name: F.coalesce("now", shown)[name] for name in _SHOWN_IN_FACT}
-            renamed = stored.join(current, "id_producto", "left").withColumns(latest).drop("now")
-            return upsert_newer(renamed, released, SALE_KEY, self.arrival)
+            return stored.join(current, "id_producto", "left").withColumns(latest).drop("now")
+
+        def contested(stored: DataFrame) -> DataFrame:
+            rivals = renamed(stored.join(gaining, "id_producto", "left_semi"))
+            return upsert_newer(rivals, released, SALE_KEY, self.arrival)
+
+        def uncontested(stored: DataFrame) -> DataFrame:
+            return renamed(stored.join(gaining, "id_producto", "left_anti"))
 
-        self.fact.rewrite(outdated.select("fecha").union(released.select("fecha")), refreshed)
+        days = outdated.select("fecha").union(released.select("fecha"))
+        if small:
+            self.fact.rewrite(days, contested, in_place=uncontested)
+            self.fact.compact()
+        else:
+            self.fact.rewrite(days, lambda rows: contested(rows).unionByName(uncontested(rows)))
 
     def register(self) -> Database:
         """Create the missing SQL tables and both daily views, and refresh those that exist."""

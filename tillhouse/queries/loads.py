@@ -28,7 +28,7 @@ from tillhouse.sales.cleaning import ARRIVAL_ORDER, judged_rows
 from tillhouse.sales.metrics import daily_totals
 from tillhouse.sales.rules import RuleSet, basic_rules, first_failure_rules, strict_rules
 from tillhouse.sales.schema import LINEAGE, MEASURES, SALE_KEY, SALE_VALUES
-from tillhouse.scratch import checkpoint, materialize
+from tillhouse.scratch import checkpoint
 from tillhouse.sources.datasets import read_dataset
 
 MERGED_COLUMNS = (*SALE_VALUES, "_ingest_ts", ACTION)
@@ -87,11 +87,10 @@ def warehouse_catalog_refresh(
     catalog, sales = raw_catalog(spark, data_dir), raw_sales(spark, data_dir)
     came_first = F.col("_ingest_ts") == catalog.agg(F.min("_ingest_ts")).scalar()
     warehouse.load(catalog.where(came_first), sales)
-    status = F.col("status").alias("status_before")
-    before = materialize(warehouse.sale_status(sales).select("row_id", status))
+    before = warehouse.sale_status(sales, lasting=True).withColumnRenamed("status", "status_before")
     warehouse.refresh_catalog(catalog.where(~came_first))
     warehouse.write_report(RUN_TIME)
-    return before.join(warehouse.sale_status(sales).drop("_batch_id"), "row_id")
+    return warehouse.sale_status(before, "status_before").drop("_batch_id")
 
 
 def replace_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -36,6 +36,8 @@ _SPARSE_UPDATE_BYTES = 100
 
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class _Reach(NamedTuple):
     """How many rows a batch has, their partitions' folders, and their time span in microseconds."""
@@ -164,15 +166,20 @@ class Table:
             changed = changed_keys(self._read_near(updates), updates, key, merge)
             self.merge(updates.join(changed, key, "left_semi"), merge)
 
-    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that the ``touched`` rows belong in as ``change(stored rows)``."""
+    def rewrite(self, touched: DataFrame, change: Change, in_place: Change | None = None) -> None:
+        """Rewrite the partitions that the ``touched`` rows belong in as ``change(stored rows)``.
+
+        The rows of ``in_place(stored rows)`` are added to those. They lie together already, so
+        the tasks that read them write them back, into files of their own and without a shuffle.
+        """
         if not self.exists():
             self.append(change(self.read()))
             return
         self._finish_interrupted_swap()
         if folders := self._reach(self._located(touched)).folders:
             files = self._files_in(folders)
-            self._overwrite(files, change(self._load(self.path, files)))
+            stored = self._load(self.path, files)
+            self._overwrite(files, change(stored), in_place(stored) if in_place else None)
 
     def compact(self, max_files: int = 8) -> None:
         """Rewrite the partitions that appends have left with many files of small average size."""
@@ -185,8 +192,13 @@ class Table:
         if cluttered:
             self._swap_in(self._load(self.path, cluttered))
 
-    def _overwrite(self, old_files: Mapping[str, Sequence[FileEntry]], rows: DataFrame) -> None:
-        self._swap_in(self._located(rows))
+    def _overwrite(
+        self,
+        old_files: Mapping[str, Sequence[FileEntry]],
+        rows: DataFrame,
+        gathered: DataFrame | None = None,
+    ) -> None:
+        self._swap_in(self._located(rows), gathered)
 
         # Spark passes over a partition for which the merge left no row, so write it as empty.
         for folder, (old_file, *_) in old_files.items():
@@ -195,8 +207,8 @@ class Table:
                 with self._new_revision():
                     nothing.format(self.format).save(f"{self.path}/{folder}")
 
-    def _swap_in(self, located: DataFrame) -> None:
-        self._write(located, "overwrite", partitionOverwriteMode="dynamic")
+    def _swap_in(self, located: DataFrame, gathered: DataFrame | None = None) -> None:
+        self._write(located, "overwrite", gathered, partitionOverwriteMode="dynamic")
 
     def _finish_interrupted_swap(self) -> None:
         """Publish what a writer that was killed during its swap had staged completely.
@@ -217,13 +229,16 @@ class Table:
         with file_settings(self.spark, len(paths)):
             return reader.load(paths, basePath=root).selectExpr(*self.schema.names)
 
-    def _write(self, located: DataFrame, mode: str, **options: str) -> None:
-        typed = located.selectExpr(
-            *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        )
+    def _write(
+        self, located: DataFrame, mode: str, gathered: DataFrame | None = None, **options: str
+    ) -> None:
+        casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        typed = located.selectExpr(*casts)
         if self.partitions:
             # Rebalancing gathers each partition into few files, and splits an oversized one.
             typed = typed.hint("rebalance", *self.partitions)
+        if gathered is not None:
+            typed = typed.union(self._located(gathered).selectExpr(*casts))
         writer = typed.write.format(self.format).mode(mode).options(**options)
         with file_settings(located.sparkSession), self._new_revision():
             writer.partitionBy(*self.partitions).save(self.path)
