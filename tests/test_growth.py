@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.samples import CATALOG_DDL, HEADER, at, bronze, frame, write_files
+from tests.site_samples import SITE_DATASETS
 from tillhouse.operators import merge
 from tillhouse.plans.lake import SalesLake
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sales.rules import strict_rules
+from tillhouse.site import search
 from tillhouse.sources.table import Table
 from tillhouse.streaming.drops import ingest_drops
 from tillhouse.streaming.runner import Schedule
@@ -89,3 +91,37 @@ def test_a_catalog_refresh_shuffles_no_sale_needlessly(spark, out, monkeypatch,
         (2, "fact", "fact", "Lupa"),
         (3, "unknown_product", "fact", "Atril"),
     ]
+
+
+@pytest.fixture
+def pages_per_task(monkeypatch) -> list[int]:
+    """How many pages each task of a search gets, if it has room for about five ``long_pages``."""
+    postings, counts = search._postings, []
+
+    def watched(documents):
+        placed = postings(documents)
+        tasks = placed.select("slug", F.spark_partition_id().alias("task")).distinct()
+        counts.extend(count for _, count in rows(tasks.groupBy("task").count()))
+        return placed
+
+    monkeypatch.setattr(search, "_TASK_BYTES", 2_000, raising=False)
+    monkeypatch.setattr(search, "_postings", watched)
+    return counts
+
+
+@pytest.fixture
+def long_pages(spark):
+    """Forty pages of 400 bytes for each core."""
+    return spark.range(40 * spark.sparkContext.defaultParallelism).selectExpr(
+        "format_string('p%05d', id) AS slug",
+        "'Nota' AS title",
+        "repeat('uno ', 99) || 'dos' AS body",
+        "false AS draft",
+    )
+
+
+def test_a_search_takes_more_tasks_for_more_text(spark, long_pages, pages_per_task):
+    searches = frame(spark, [(1, "do un")], SITE_DATASETS["site_searches"])
+    hits = search.word_search(search.searchable(long_pages), searches)
+    assert rows(hits) == [(1, n + 1, f"p{n:05}", "content") for n in range(8)]
+    assert max(pages_per_task) < 25

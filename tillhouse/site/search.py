@@ -17,10 +17,13 @@ FIELDS = ("title", "content")
 
 _STEM_LENGTHS = (16, 8, 4, 2, 1)
 
+# The size of the pages that one task searches. Their matches take many times as much memory.
+_TASK_BYTES = 4 * 1024 * 1024
+
 
 def searchable(pages: DataFrame) -> DataFrame:
-    """The published pages with the fields that searches look at."""
-    return published(pages).select("slug", "title", text())
+    """The published pages with the fields that searches look at, as a scratch table."""
+    return materialize(published(pages).select("slug", "title", text()))
 
 
 def tokens(content: Column) -> Column:
@@ -56,7 +59,8 @@ def tag_search(pages: DataFrame, searches: DataFrame, n: int = HITS_PER_FIELD) -
     within = asked.where(rest.contains(" ")).select("search_id", tag.alias("tag"), terms)
     # Only pages that carry an asked tag are reduced to text and cut into words.
     asked_tags = materialize(page_tags.join(within, "tag", "left_semi"))
-    documents = live.join(asked_tags, "slug", "left_semi").select("slug", "title", text())
+    tagged = live.join(asked_tags, "slug", "left_semi")
+    documents = materialize(tagged.select("slug", "title", text()))
     by_words = _answer(documents, within.toDF("search_id", "tag", "terms"), n, asked_tags)
 
     bare = asked.where(~rest.contains(" ")).select("search_id", F.lower(rest).alias("term"))
@@ -68,7 +72,7 @@ def tag_search(pages: DataFrame, searches: DataFrame, n: int = HITS_PER_FIELD) -
 
 def search_snippets(pages: DataFrame, searches: DataFrame) -> DataFrame:
     """The best passage of each hit of ``word_search``."""
-    documents = materialize(searchable(pages))
+    documents = searchable(pages)
     hits = materialize(
         word_search(documents, searches)
         .join(searches, "search_id")
@@ -151,11 +155,18 @@ def _answer(
 
 
 def _postings(documents: DataFrame) -> DataFrame:
-    """Every token with its place. Moving whole pages first spares shuffling their many matches."""
+    """Every token with its place. Moving whole pages first spares shuffling their many matches.
+
+    A task holds all matches of its pages, so the number of tasks follows the size of the pages.
+    Measuring that reads them once more; pass a stored table.
+    """
+    size = documents.agg(F.sum(F.octet_length(F.concat_ws("", "slug", "title", "text")))).first()[0]
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    dealt = documents.repartition(max(cores, (size or 0) // _TASK_BYTES + 1), "slug")
     contents = F.array(collapse_space(F.col("title")), "text")
     fields = F.posexplode(contents).alias("field", "content")
     placed = F.posexplode(words(F.lower("content"))).alias("position", "token")
-    return documents.repartition("slug").select("slug", fields).select("slug", "field", placed)
+    return dealt.select("slug", fields).select("slug", "field", placed)
 
 
 def _match_prefixes(rows: DataFrame, wanted: DataFrame) -> DataFrame:
