@@ -125,3 +125,10 @@ def test_a_search_takes_more_tasks_for_more_text(spark, long_pages, pages_per_ta
     hits = search.word_search(search.searchable(long_pages), searches)
     assert rows(hits) == [(1, n + 1, f"p{n:05}", "content") for n in range(8)]
     assert max(pages_per_task) < 25
+
+
+def test_snippets_take_more_tasks_for_more_text(spark, long_pages, pages_per_task):
+    searches = frame(spark, [(1, "do")], SITE_DATASETS["site_searches"])
+    snippets = search.search_snippets(long_pages, searches)
+    assert rows(snippets) == [(1, f"p{n:05}", 70, 1, f"...{'uno ' * 59}dos") for n in range(8)]
+    assert max(pages_per_task) < 25
