@@ -2,11 +2,12 @@
 
 import re
 from functools import partial
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows
+from tests.compare import assert_rows, rows
 from tests.samples import CATALOG_DDL, HEADER, at, bronze, frame, write_files
 from tests.site_samples import SITE_DATASETS
 from tillhouse.operators import merge
@@ -132,3 +133,34 @@ def test_snippets_take_more_tasks_for_more_text(spark, long_pages, pages_per_tas
     snippets = search.search_snippets(long_pages, searches)
     assert rows(snippets) == [(1, f"p{n:05}", 70, 1, f"...{'uno ' * 59}dos") for n in range(8)]
     assert max(pages_per_task) < 25
+
+
+def test_snippets_take_more_tasks_for_more_searches(spark, long_pages, monkeypatch):
+    rank, counts = search.top_per_group, []
+
+    def watched(matched, *args):
+        tasks = matched.groupBy(F.spark_partition_id()).count()
+        counts.extend(count for _, count in rows(tasks))
+        return rank(matched, *args)
+
+    monkeypatch.setattr(search, "_TASK_ROWS", 300, raising=False)
+    monkeypatch.setattr(search, "top_per_group", watched)
+    body = "a b c d e f g h"
+    texts = [" ".join(pair) for pair in permutations(body.split(), 2)]
+    searches = frame(spark, list(enumerate(texts)), SITE_DATASETS["site_searches"])
+    snippets = search.search_snippets(long_pages.withColumn("body", F.lit(body)), searches)
+    assert_rows(
+        snippets, [(asked, f"p{n:05}", 0, 2, body) for asked in range(len(texts)) for n in range(8)]
+    )
+    assert max(counts) < 25 * len(texts)
+
+
+def test_a_search_needs_every_word_and_ranks_by_the_first_not_the_rarest(spark):
+    texts = [("a", "raro y uno"), ("b", "uno y raro"), (None, "y uno raro"), ("c", "raro")]
+    texts += [("d", "uno"), ("d", "uno"), ("e", "uno")]
+    documents = frame(spark, texts, "slug string, text string").withColumn("title", F.lit("Nota"))
+    searches = frame(spark, [(1, "un raro"), (2, "uno nada")], SITE_DATASETS["site_searches"])
+    assert_rows(
+        search.word_search(documents, searches),
+        [(1, 1, "b", "content"), (1, 2, None, "content"), (1, 3, "a", "content")],
+    )

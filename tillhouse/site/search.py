@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import collapse_space, trim, words
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.scratch import checkpoint, materialize
+from tillhouse.session import default_settings
 from tillhouse.site.pages import all_tags, published, text
 
 HITS_PER_FIELD = 8
@@ -20,6 +22,9 @@ _STEM_LENGTHS = (16, 8, 4, 2, 1)
 # The size of the pages that one task searches. Their matches take many times as much memory.
 _TASK_BYTES = 4 * 1024 * 1024
 
+# How many candidates and found terms, taken together, one task checks and ranks.
+_TASK_ROWS = 250_000
+
 
 def searchable(pages: DataFrame) -> DataFrame:
     """The published pages with the fields that searches look at, as a scratch table."""
@@ -124,25 +129,18 @@ def _answer(
     """List the hits of searches given as ``tag`` and ``terms``; equal searches share the work."""
     searches = searches.where(F.size("terms") > 0)
     distinct = materialize(searches.groupBy("tag", "terms").agg(F.min("search_id").alias("query")))
-    each_term = F.posexplode("terms").alias("index", "term")
-    wanted = distinct.select("query", "tag", F.size("terms").alias("needed"), each_term)
-    matched = (
-        _match_prefixes(_postings(documents), wanted)
-        .groupBy("slug", "field", "term")
-        .agg(F.min("position").alias("position"))
-        .join(wanted, "term")
-        .groupBy("query", "tag", "needed", "slug", "field")
-        .agg(
-            F.count("*").alias("found"),
-            F.min(F.when(F.col("index") == 0, F.col("position"))).alias("position"),
-        )
-        .where("found = needed")
-    )
+    wanted = distinct.withColumn("term", F.explode("terms"))
+    matched, tasks = _match_searches(_found_terms(documents, wanted), wanted)
     if page_tags is not None:
         matched = matched.join(page_tags, ["slug", "tag"], "left_semi")
+    # Each task passes on its best n per search, so ranking them needs more tasks as well.
+    ranking = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)}
+    with default_settings(documents.sparkSession, ranking):
+        best = checkpoint(
+            top_per_group(matched, ["query", "field"], ["position", "slug"], n, "rank")
+        )
     listed = (
-        checkpoint(top_per_group(matched, ["query", "field"], ["position", "slug"], n, "rank"))
-        .groupBy("query", "slug")
+        best.groupBy("query", "slug")
         .agg(F.min(F.struct("field", "rank")).alias("best"))
         .withColumn("pos", F.row_number().over(Window.partitionBy("query").orderBy("best")))
     )
@@ -154,6 +152,49 @@ def _answer(
     )
 
 
+def _found_terms(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A scratch table with one ``entry`` per page and field: the first ``places`` of its terms."""
+    return materialize(
+        _match_prefixes(_postings(documents), wanted)
+        .groupBy("slug", "field", "term")
+        .agg(F.min("position").alias("position"))
+        .groupBy("slug", "field")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "position"))).alias("places"))
+        .withColumn("entry", F.monotonically_increasing_id())
+    )
+
+
+def _match_searches(found: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+    """Each search with the fields that have all its terms, and how many tasks share these pairs.
+
+    Only the fields with a search's rarest term are its candidates. They are counted before they
+    are made, so that more pages or more searches lead to more tasks and not to larger ones.
+    """
+    places = F.col("places")
+    each_term = F.explode(F.map_keys(places)).alias("term")
+    counted = wanted.join(found.select(each_term).groupBy("term").count(), "term", "left")
+    rarest = materialize(
+        counted.groupBy("query", "tag", "terms")
+        .agg(F.min(F.struct(or_zero(F.col("count")).alias("rows"), "term")).alias("rarest"))
+        .select("query", "tag", "terms", "rarest.*")
+    )
+    size = rarest.select("rows").union(found.select(F.size(places))).agg(F.sum("rows")).first()[0]
+    tasks = _task_count(found, size, _TASK_ROWS)
+    dealt = found.repartition(tasks, "entry")
+    candidates = dealt.select("entry", each_term).join(rarest, "term")
+    # Stored places are packed so tightly that Spark would broadcast far too many of them.
+    matched = (
+        candidates.join(dealt.hint("merge"), "entry")
+        .where(F.forall("terms", lambda term: places[term].isNotNull()))
+        .select("query", "tag", "slug", "field", places[F.col("terms")[0]].alias("position"))
+    )
+    return matched, tasks
+
+
+def _task_count(df: DataFrame, size: int | None, per_task: int) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, (size or 0) // per_task + 1)
+
+
 def _postings(documents: DataFrame) -> DataFrame:
     """Every token with its place. Moving whole pages first spares shuffling their many matches.
 
@@ -161,8 +202,7 @@ def _postings(documents: DataFrame) -> DataFrame:
     Measuring that reads them once more; pass a stored table.
     """
     size = documents.agg(F.sum(F.octet_length(F.concat_ws("", "slug", "title", "text")))).first()[0]
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    dealt = documents.repartition(max(cores, (size or 0) // _TASK_BYTES + 1), "slug")
+    dealt = documents.repartition(_task_count(documents, size, _TASK_BYTES), "slug")
     contents = F.array(collapse_space(F.col("title")), "text")
     fields = F.posexplode(contents).alias("field", "content")
     placed = F.posexplode(words(F.lower("content"))).alias("position", "token")
