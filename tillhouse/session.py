@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -55,7 +56,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     inherited = own.conf.getAll
     for name, value in {**settings, **spark.conf.getAll}.items():
         if inherited.get(name) != value:
-            own.conf.set(name, value)
+            # A second getOrCreate can leave application settings here, which no session may set.
+            with suppress(AnalysisException):
+                own.conf.set(name, value)
     return own
 
 
